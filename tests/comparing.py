@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillstar.plans.sql import statement
+
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB session with one view per Parquet table of the folder."""
@@ -19,6 +23,15 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def daily_totals(folder: str | Path) -> dict[int, dict[date, Decimal]]:
+    """The revenue of each known store on each day on which it has an amount."""
+    totals: dict[int, dict[date, Decimal]] = {}
+    for store, day, total in connect(folder).sql(statement("known_store_days")).fetchall():
+        if total is not None:
+            totals.setdefault(store, {})[day] = total
+    return totals
+
+
 def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str, ordered=False) -> None:
     """Names, types and values must be equal; only doubles may differ, in their last digits."""
     actual, expected = result.toArrow(), connect(folder).sql(sql).to_arrow_table()
@@ -32,7 +45,7 @@ def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str, ordered=
         if actual[name].equals(expected[name]):
             continue
         for row, values in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-            assert _same(*values), (name, *(t.slice(row, 1).to_pylist() for t in (actual, expected)))
+            assert _same(*values), [side.slice(row, 1).to_pylist() for side in (actual, expected)]
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

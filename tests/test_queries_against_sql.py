@@ -1,0 +1,43 @@
+"""Every ready-made query that SQL can state is compared with DuckDB's answer."""
+
+import pytest
+
+from tests.comparing import assert_matches_sql
+from tillstar.plans import sql
+from tillstar.plans.catalogue import all_queries
+
+QUERIES = all_queries()
+WITH_SQL = [name for name in QUERIES if name in sql.statement_names()]
+ORDERED = {
+    "sales_by_category",
+    "monthly_revenue",
+    "top_products",
+    "regional_performance",
+    "anomaly_check",
+    "anomaly_report",
+}
+
+
+def compare(spark, name, folder):
+    assert_matches_sql(QUERIES[name](spark, folder), folder, sql.statement(name), name in ORDERED)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_two_years_of_a_chain(spark, name, chain_folder):
+    compare(spark, name, chain_folder)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_awkward_rows_under_daylight_saving(
+    spark, name, awkward_folder, like_a_cluster, configure
+):
+    configure({"spark.sql.session.timeZone": "America/New_York"})
+    compare(spark, name, awkward_folder)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, name, empty_folder):
+    if name in WITH_SQL:
+        compare(spark, name, empty_folder)
+    else:
+        assert QUERIES[name](spark, empty_folder).collect() == []

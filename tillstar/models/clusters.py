@@ -54,7 +54,7 @@ def _profiles(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataF
     takings = F.map_from_entries(F.collect_list(F.struct(F.struct("category"), "revenue")))
     profile = F.transform(
         categories,
-        lambda category: F.coalesce(ratio(F.col("takings")[category], F.col("revenue")), F.lit(0.0)),
+        lambda key: F.coalesce(ratio(F.col("takings")[key], F.col("revenue")), F.lit(0.0)),
     )
     return (
         of_known_stores(by_category, stores)
@@ -67,6 +67,7 @@ def _profiles(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataF
 def _cluster(profiles: DataFrame, k: int, seed: int) -> tuple[DataFrame, list]:
     """The profiles with a ``label``, and one row per cluster with its ``label`` and ``mean``."""
     features = array_to_vector(F.col("profile")).alias("features")
+    mean = Summarizer.mean(F.col("features")).alias("mean")
     stores = profiles.select("*", features)
     distinct = profiles.groupBy("profile").count().sortWithinPartitions("profile")
     wanted = distinct.limit(k).count()
@@ -75,14 +76,11 @@ def _cluster(profiles: DataFrame, k: int, seed: int) -> tuple[DataFrame, list]:
             kmeans = KMeans(
                 k=wanted, seed=seed + attempt, maxIter=100, weightCol="count", predictionCol="label"
             )
-            clustered = kmeans.setTol(1e-9).fit(distinct.select(features, "count")).transform(stores)
+            model = kmeans.setTol(1e-9).fit(distinct.select(features, "count"))
+            clustered = model.transform(stores)
         else:
             clustered = stores.withColumn("label", F.lit(0))
-        clusters = (
-            clustered.groupBy("label")
-            .agg(F.min("store_id").alias("lowest"), Summarizer.mean(F.col("features")).alias("mean"))
-            .collect()
-        )
+        clusters = clustered.groupBy("label").agg(F.min("store_id").alias("lowest"), mean).collect()
         # An unlucky start can leave a cluster empty.
         if len(clusters) == wanted:
             return clustered, sorted(clusters, key=lambda cluster: cluster.lowest)

@@ -37,7 +37,8 @@ def drop_risk_scores(
     examined = days.widened(before=training_days)
     span = examined.widened(before=max(LEVEL_DAYS, rule.reach))
     start = date_literal(days.first)
-    daily = materialize(of_known_stores(daily_revenue(sales.where(span.holds("sale_date"))), stores))
+    recent = sales.where(span.holds("sale_date"))
+    daily = materialize(of_known_stores(daily_revenue(recent), stores))
     factors = fit_day_factors(daily.where(F.col("sale_date") < start))
     checks = weekday_history(daily, examined, rule.weeks).select(
         *_KEY,

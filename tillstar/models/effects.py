@@ -64,7 +64,7 @@ def store_and_day_effects(
 
 
 def _store_factors_by_day(patterns: DataFrame, day_factors: np.ndarray) -> np.ndarray:
-    """Fit each store's factor to its revenue, and sum the factors of the stores open on each day."""
+    """Fit each store's factor to its revenue, and sum those of the stores open on each day."""
     factors = array_literal(day_factors, "double")
     exposure = F.aggregate("slots", F.lit(0.0), lambda total, slot: total + F.get(factors, slot))
     sums = (

@@ -36,6 +36,7 @@ def smoothed_weekday_baseline(
     in_date_order = F.sort_array(
         F.collect_list(F.struct("sale_date", F.col("revenue").cast("double").alias("total")))
     )
+    all_weekdays = Window.partitionBy("store_id", "alpha_pct")
     trials = (
         store_day_totals(sales, stores)
         .repartition("store_id")
@@ -44,6 +45,6 @@ def smoothed_weekday_baseline(
         .withColumn("alpha_pct", F.explode(F.lit(sorted(set(alphas_pct)))))
         .withColumn("fit", F.aggregate(totals, state(totals[0], F.lit(0.0)), observe))
         .select("store_id", "weekday", "alpha_pct", F.size(totals).alias("days_used"), "fit.*")
-        .withColumn("loss", F.sum("squared_error").over(Window.partitionBy("store_id", "alpha_pct")))
+        .withColumn("loss", F.sum("squared_error").over(all_weekdays))
     )
     return best_per_store(trials, "loss", "alpha_pct").drop("squared_error", "loss")

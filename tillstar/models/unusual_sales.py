@@ -34,7 +34,7 @@ def score_sales(sales: DataFrame, products: DataFrame, min_peers: int = 10) -> D
     cause. ``expected_amount`` is what the sale would be worth without that fault, and
     ``distortion`` is what the fault adds to the day's revenue. Refunds are scored by their size.
     With fewer than ``min_peers`` peers, the price is held against the list price and the units are
-    not judged.
+    not scored.
     """
     units, amount = F.col("units_sold").cast("double"), F.col("total_amount").cast("double")
     rows = retail_calendar(

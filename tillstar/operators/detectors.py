@@ -136,8 +136,9 @@ def clean_baseline_drops(
                 & (revenue * (today["days_used"] * 100) <= total * (100 - drop_pct))
             )
             latest_clean = F.slice(F.concat(F.array(today), state["clean"]), 1, max_days)
+            more_flagged = F.concat(state["flagged"], F.array(today))
             return (
-                F.when(dropped, progress(state["clean"], F.concat(state["flagged"], F.array(today))))
+                F.when(dropped, progress(state["clean"], more_flagged))
                 .when(today["revenue"].isNotNull(), progress(latest_clean, state["flagged"]))
                 .otherwise(state)
             )

@@ -165,7 +165,8 @@ def alerts_on_dates(
 ) -> DataFrame:
     """The alerts of the scattered days that ``dates`` lists in its column ``check_date``."""
     checked = dates.select("check_date").distinct()
-    weeks = F.sequence(F.date_sub("check_date", rule.reach), "check_date", F.expr("interval 1 week"))
+    oldest = F.date_sub("check_date", rule.reach)
+    weeks = F.sequence(oldest, "check_date", F.expr("interval 1 week"))
     needed = checked.select(F.explode(weeks).alias("sale_date"))
     daily = daily_revenue(sales.join(needed, "sale_date", "left_semi"))
     spread = spread_over_checks(daily, rule.weeks).join(checked, "check_date", "left_semi")

@@ -47,9 +47,8 @@ def stockout_suspects(
     """
     dated = sales.dropna(subset=list(STORE_DAY))
     newest_first = Window.partitionBy("store_id").orderBy(F.desc("sale_date"))
-    calendar = (
-        dated.select(*STORE_DAY).distinct().withColumn("days_left", F.row_number().over(newest_first))
-    )
+    days_left = F.row_number().over(newest_first)
+    calendar = dated.select(*STORE_DAY).distinct().withColumn("days_left", days_left)
 
     def days_left_on(day: str) -> DataFrame:
         return calendar.withColumnsRenamed({"sale_date": day, "days_left": f"left_on_{day}"})

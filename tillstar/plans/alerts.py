@@ -9,142 +9,164 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.functions.dates import DateRange
 from tillstar.jobs import checks
 from tillstar.operators import alert_analysis, detectors, drops, gaps, incidents
-from tillstar.operators.drops import WEEKDAY_AVERAGE, DropRule
+from tillstar.operators.drops import DEFAULT_RULE, WEEKDAY_AVERAGE, DropRule
 from tillstar.plans.defaults import CHECKED_DAY, HISTORY, RUN_AT, RUN_DATE
-from tillstar.sources.folder import ParquetFolder, read_tables
+from tillstar.sources.locations import Location, Target, open_source, open_warehouse, read_tables
 from tillstar.sources.scratch import materialize, scratch_path
 from tillstar.sources.tables import CHECK_RUNS, LOADED_SALES, PRODUCTS, SALES, STORES
-from tillstar.sources.warehouse import Warehouse
 
 
-def store_day_revenue(spark: SparkSession, folder: str, *, day: date = CHECKED_DAY) -> DataFrame:
+def store_day_revenue(spark: SparkSession, data: Location, *, day: date = CHECKED_DAY) -> DataFrame:
     """One day's revenue of every store, including those that sold nothing."""
-    return drops.store_day_revenue(*read_tables(spark, folder, SALES, STORES), day)
+    return drops.store_day_revenue(*read_tables(spark, data, SALES, STORES), day)
 
 
-def weekday_baseline(spark: SparkSession, folder: str, *, day: date = CHECKED_DAY) -> DataFrame:
+def weekday_baseline(spark: SparkSession, data: Location, *, day: date = CHECKED_DAY) -> DataFrame:
     """Every store's mean revenue on the same weekday of the four weeks before a day."""
-    return drops.weekday_baseline(*read_tables(spark, folder, SALES, STORES), day)
+    return drops.weekday_baseline(*read_tables(spark, data, SALES, STORES), day)
 
 
 def weekday_average_drops(
-    spark: SparkSession, folder: str, *, day: date = CHECKED_DAY
+    spark: SparkSession, data: Location, *, day: date = CHECKED_DAY, rule: DropRule = DEFAULT_RULE
 ) -> DataFrame:
     """The stores whose revenue on a day fell 30% or more below their four-week weekday mean."""
-    return drops.weekday_average_drops(*read_tables(spark, folder, SALES, STORES), day)
+    return drops.weekday_average_drops(*read_tables(spark, data, SALES, STORES), day, rule)
 
 
-def week_over_week_drops(spark: SparkSession, folder: str, *, day: date = CHECKED_DAY) -> DataFrame:
+def week_over_week_drops(
+    spark: SparkSession, data: Location, *, day: date = CHECKED_DAY, rule: DropRule = DEFAULT_RULE
+) -> DataFrame:
     """The stores whose revenue on a day fell 30% or more below that of a week earlier."""
-    return drops.week_over_week_drops(*read_tables(spark, folder, SALES, STORES), day)
+    return drops.week_over_week_drops(*read_tables(spark, data, SALES, STORES), day, rule)
 
 
 def anomaly_check(
-    spark: SparkSession, folder: str, *, run_date: date = RUN_DATE, warehouse: str | None = None
+    spark: SparkSession,
+    data: Location,
+    *,
+    run_date: date = RUN_DATE,
+    rule: DropRule = DEFAULT_RULE,
+    warehouse: Target = None,
 ) -> DataFrame:
     """Check the day before the run date with both methods, log the report, return the alerts."""
-    source, target = ParquetFolder(spark, folder), Warehouse.at(spark, warehouse)
-    return checks.daily_check(source, target, run_date).alerts
+    source, target = open_source(spark, data), open_warehouse(spark, warehouse)
+    return checks.daily_check(source, target, run_date, rule).alerts
 
 
 def anomaly_report(
-    spark: SparkSession, folder: str, *, run_at: datetime = RUN_AT, output: str | None = None
+    spark: SparkSession,
+    data: Location,
+    *,
+    run_at: datetime = RUN_AT,
+    rule: DropRule = DEFAULT_RULE,
+    output: str | None = None,
 ) -> DataFrame:
     """Write the text report of one run of the check to a new folder, and return its lines."""
-    run = checks.run_check(ParquetFolder(spark, folder), run_at.date(), run_at=run_at)
+    run = checks.run_check(open_source(spark, data), run_at.date(), rule, run_at)
     report = materialize(run.report)
     checks.write_report(report, output or scratch_path(spark, "report"))
     return report.select("line_no", "line").orderBy("line_no")
 
 
 def append_anomaly_log(
-    spark: SparkSession, folder: str, *, warehouse: str | None = None
+    spark: SparkSession, data: Location, *, rule: DropRule = DEFAULT_RULE, warehouse: Target = None
 ) -> DataFrame:
     """Log a report for every nightly call and manual replay, and return the whole log."""
-    source, target = ParquetFolder(spark, folder), Warehouse.at(spark, warehouse)
-    checks.log_check_runs(source, target, source.read(CHECK_RUNS))
+    source, target = open_source(spark, data), open_warehouse(spark, warehouse)
+    checks.log_check_runs(source, target, source.read(CHECK_RUNS), rule)
     return target.read(checks.ALERT_LOG)
 
 
 def anomaly_backfill(
-    spark: SparkSession, folder: str, *, days: DateRange = HISTORY, warehouse: str | None = None
+    spark: SparkSession,
+    data: Location,
+    *,
+    days: DateRange = HISTORY,
+    rule: DropRule = DEFAULT_RULE,
+    warehouse: Target = None,
 ) -> DataFrame:
     """Replay the check for every day of a range, and store its alerts."""
-    source, target = ParquetFolder(spark, folder), Warehouse.at(spark, warehouse)
-    return checks.backfill_alerts(source, target, days)
+    source, target = open_source(spark, data), open_warehouse(spark, warehouse)
+    return checks.backfill_alerts(source, target, days, rule)
 
 
-def alert_episodes(spark: SparkSession, folder: str, *, days: DateRange = HISTORY) -> DataFrame:
+def alert_episodes(
+    spark: SparkSession, data: Location, *, days: DateRange = HISTORY, rule: DropRule = DEFAULT_RULE
+) -> DataFrame:
     """Runs of consecutive alert days per store, and the revenue that each lost."""
-    alerts = drops.anomaly_backfill(*read_tables(spark, folder, SALES, STORES), days)
+    alerts = drops.anomaly_backfill(*read_tables(spark, data, SALES, STORES), days, rule)
     return alert_analysis.alert_episodes(alerts)
 
 
-def alert_incidents(spark: SparkSession, folder: str, *, days: DateRange = HISTORY) -> DataFrame:
+def alert_incidents(spark: SparkSession, data: Location, *, days: DateRange = HISTORY) -> DataFrame:
     """Weekday-average alerts grouped into incidents by their links in place and time."""
-    sales, stores = read_tables(spark, folder, SALES, STORES)
+    sales, stores = read_tables(spark, data, SALES, STORES)
     alerts = drops.anomaly_backfill(sales, stores, days, DropRule(methods=(WEEKDAY_AVERAGE,)))
     return incidents.alert_incidents(alerts, stores)
 
 
 def alert_category_breakdown(
-    spark: SparkSession, folder: str, *, days: DateRange = HISTORY
+    spark: SparkSession, data: Location, *, days: DateRange = HISTORY
 ) -> DataFrame:
     """The categories that lost or gained revenue in each week-over-week alert."""
-    inputs = read_tables(spark, folder, SALES, STORES, PRODUCTS)
+    inputs = read_tables(spark, data, SALES, STORES, PRODUCTS)
     return alert_analysis.alert_category_breakdown(*inputs, days)
 
 
-def threshold_sweep(spark: SparkSession, folder: str, *, days: DateRange = HISTORY) -> DataFrame:
+def threshold_sweep(spark: SparkSession, data: Location, *, days: DateRange = HISTORY) -> DataFrame:
     """How many alerts each threshold would raise, and how often the two methods would agree."""
-    return alert_analysis.threshold_sweep(*read_tables(spark, folder, SALES, STORES), days)
+    return alert_analysis.threshold_sweep(*read_tables(spark, data, SALES, STORES), days)
 
 
-def regional_drop_days(spark: SparkSession, folder: str, *, days: DateRange = HISTORY) -> DataFrame:
+def regional_drop_days(
+    spark: SparkSession, data: Location, *, days: DateRange = HISTORY
+) -> DataFrame:
     """Days on which a drop hit at least half of a region's stores."""
-    return alert_analysis.regional_drop_days(*read_tables(spark, folder, SALES, STORES), days)
+    return alert_analysis.regional_drop_days(*read_tables(spark, data, SALES, STORES), days)
 
 
 def late_data_alert_revisions(
-    spark: SparkSession, folder: str, *, days: DateRange = HISTORY
+    spark: SparkSession, data: Location, *, days: DateRange = HISTORY, rule: DropRule = DEFAULT_RULE
 ) -> DataFrame:
     """Which morning alerts late rows confirmed or withdrew, and which ones the morning missed."""
-    inputs = read_tables(spark, folder, LOADED_SALES, STORES)
-    return alert_analysis.late_data_alert_revisions(*inputs, days)
+    inputs = read_tables(spark, data, LOADED_SALES, STORES)
+    return alert_analysis.late_data_alert_revisions(*inputs, days, rule)
 
 
 def region_category_drops(
-    spark: SparkSession, folder: str, *, days: DateRange = HISTORY
+    spark: SparkSession, data: Location, *, days: DateRange = HISTORY, rule: DropRule = DEFAULT_RULE
 ) -> DataFrame:
     """Drops in a region's revenue from one category."""
-    inputs = read_tables(spark, folder, SALES, STORES, PRODUCTS)
-    return detectors.region_category_drops(*inputs, days)
+    inputs = read_tables(spark, data, SALES, STORES, PRODUCTS)
+    return detectors.region_category_drops(*inputs, days, rule)
 
 
 def chain_adjusted_drops(
-    spark: SparkSession, folder: str, *, days: DateRange = HISTORY
+    spark: SparkSession, data: Location, *, days: DateRange = HISTORY
 ) -> DataFrame:
     """Week-over-week drops that the rest of the chain did not share."""
-    return detectors.chain_adjusted_drops(*read_tables(spark, folder, SALES, STORES), days)
+    return detectors.chain_adjusted_drops(*read_tables(spark, data, SALES, STORES), days)
 
 
 def clean_baseline_drops(
-    spark: SparkSession, folder: str, *, days: DateRange = HISTORY
+    spark: SparkSession, data: Location, *, days: DateRange = HISTORY
 ) -> DataFrame:
     """Drops against a baseline that leaves out the days already flagged."""
-    return detectors.clean_baseline_drops(*read_tables(spark, folder, SALES, STORES), days)
+    return detectors.clean_baseline_drops(*read_tables(spark, data, SALES, STORES), days)
 
 
-def robust_revenue_outliers(spark: SparkSession, folder: str) -> DataFrame:
+def robust_revenue_outliers(spark: SparkSession, data: Location) -> DataFrame:
     """Drops and spikes by each store's own usual spread."""
-    return detectors.robust_revenue_outliers(*read_tables(spark, folder, SALES, STORES))
+    return detectors.robust_revenue_outliers(*read_tables(spark, data, SALES, STORES))
 
 
-def silent_store_gaps(spark: SparkSession, folder: str, *, days: DateRange = HISTORY) -> DataFrame:
+def silent_store_gaps(
+    spark: SparkSession, data: Location, *, days: DateRange = HISTORY
+) -> DataFrame:
     """The spells in which a store reported no sales."""
-    return gaps.silent_store_gaps(*read_tables(spark, folder, SALES, STORES), days)
+    return gaps.silent_store_gaps(*read_tables(spark, data, SALES, STORES), days)
 
 
-def stockout_suspects(spark: SparkSession, folder: str) -> DataFrame:
+def stockout_suspects(spark: SparkSession, data: Location) -> DataFrame:
     """Products that sold regularly in a store and then stopped while the store kept trading."""
-    return gaps.stockout_suspects(*read_tables(spark, folder, SALES))
+    return gaps.stockout_suspects(*read_tables(spark, data, SALES))

@@ -7,29 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.jobs import extracts
 from tillstar.models import unusual_sales
 from tillstar.operators import audits
-from tillstar.sources.folder import ParquetFolder, read_tables
+from tillstar.sources.locations import Location, Target, open_source, open_warehouse, read_tables
 from tillstar.sources.tables import LOADED_SALES, PRODUCTS, SALES
-from tillstar.sources.warehouse import Warehouse
 
 
 def star_integrity_audit(
-    spark: SparkSession, folder: str, *, warehouse: str | None = None
+    spark: SparkSession, data: Location, *, warehouse: Target = None
 ) -> DataFrame:
     """Store the sales that break a constraint, and return the rows and amount per constraint."""
-    source, target = ParquetFolder(spark, folder), Warehouse.at(spark, warehouse)
+    source, target = open_source(spark, data), open_warehouse(spark, warehouse)
     return audits.integrity_summary(extracts.store_failing_sales(source, target))
 
 
-def repeated_sales_audit(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_sales_audit(spark: SparkSession, data: Location) -> DataFrame:
     """Sales that may have been loaded twice, and the revenue that their copies add."""
-    return audits.repeated_sales(*read_tables(spark, folder, LOADED_SALES))
+    return audits.repeated_sales(*read_tables(spark, data, LOADED_SALES))
 
 
-def load_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+def load_delay_profile(spark: SparkSession, data: Location) -> DataFrame:
     """How late each store's rows arrive."""
-    return audits.load_delay_profile(*read_tables(spark, folder, LOADED_SALES))
+    return audits.load_delay_profile(*read_tables(spark, data, LOADED_SALES))
 
 
-def unusual_sales_rows(spark: SparkSession, folder: str, *, min_score: float = 5.0) -> DataFrame:
+def unusual_sales_rows(spark: SparkSession, data: Location, *, min_score: float = 5.0) -> DataFrame:
     """Likely keying errors, with their score, their cause and how far they distort revenue."""
-    return unusual_sales.unusual_sales_rows(*read_tables(spark, folder, SALES, PRODUCTS), min_score)
+    return unusual_sales.unusual_sales_rows(*read_tables(spark, data, SALES, PRODUCTS), min_score)

@@ -5,25 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators import affinity, customers
-from tillstar.sources.folder import read_tables
+from tillstar.sources.locations import Location, read_tables
 from tillstar.sources.tables import CUSTOMERS, PRODUCTS, SALES
 
 
-def segment_performance(spark: SparkSession, folder: str) -> DataFrame:
+def segment_performance(spark: SparkSession, data: Location) -> DataFrame:
     """Revenue, buyers and revenue per buyer for each customer segment and category."""
-    return customers.segment_performance(*read_tables(spark, folder, SALES, CUSTOMERS, PRODUCTS))
+    return customers.segment_performance(*read_tables(spark, data, SALES, CUSTOMERS, PRODUCTS))
 
 
-def customer_revenue_classes(spark: SparkSession, folder: str) -> DataFrame:
+def customer_revenue_classes(spark: SparkSession, data: Location) -> DataFrame:
     """All customers ranked by revenue, and classed A, B or C by their cumulative share."""
-    return customers.customer_revenue_classes(*read_tables(spark, folder, SALES, CUSTOMERS))
+    return customers.customer_revenue_classes(*read_tables(spark, data, SALES, CUSTOMERS))
 
 
-def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def customer_cohort_retention(spark: SparkSession, data: Location) -> DataFrame:
     """How many of each month's new customers buy again in the months after."""
-    return customers.customer_cohort_retention(*read_tables(spark, folder, SALES, CUSTOMERS))
+    return customers.customer_cohort_retention(*read_tables(spark, data, SALES, CUSTOMERS))
 
 
-def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
+def product_pair_affinity(spark: SparkSession, data: Location) -> DataFrame:
     """Products that are bought on the same visit, and how much more often than by chance."""
-    return affinity.product_pair_affinity(*read_tables(spark, folder, SALES, PRODUCTS))
+    return affinity.product_pair_affinity(*read_tables(spark, data, SALES, PRODUCTS))

@@ -6,39 +6,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.jobs import extracts
 from tillstar.operators import estimates
-from tillstar.sources.folder import ParquetFolder, read_tables
+from tillstar.sources.locations import Location, Target, open_source, open_warehouse, read_tables
 from tillstar.sources.tables import PRODUCTS, SALES, STORES
-from tillstar.sources.warehouse import Warehouse
 
 
 def approx_customer_reach(
-    spark: SparkSession, folder: str, *, warehouse: str | None = None
+    spark: SparkSession, data: Location, *, warehouse: Target = None
 ) -> DataFrame:
     """Distinct buyers per region and month, rolled up from stored sketches."""
-    source, target = ParquetFolder(spark, folder), Warehouse.at(spark, warehouse)
+    source, target = open_source(spark, data), open_warehouse(spark, warehouse)
     return estimates.customer_reach(extracts.store_buyer_sketches(source, target))
 
 
-def approx_store_day_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_store_day_quantiles(spark: SparkSession, data: Location) -> DataFrame:
     """Percentiles of store-day revenue for each kind of day."""
-    return estimates.store_day_quantiles(*read_tables(spark, folder, SALES, STORES))
+    return estimates.store_day_quantiles(*read_tables(spark, data, SALES, STORES))
 
 
-def approx_frequent_customers(spark: SparkSession, folder: str, *, one_in: int = 500) -> DataFrame:
+def approx_frequent_customers(
+    spark: SparkSession, data: Location, *, one_in: int = 500
+) -> DataFrame:
     """The few accounts that hold a large share of all transactions."""
-    return estimates.frequent_customers(*read_tables(spark, folder, SALES), one_in)
+    return estimates.frequent_customers(*read_tables(spark, data, SALES), one_in)
 
 
 def sampled_category_revenue(
     spark: SparkSession,
-    folder: str,
+    data: Location,
     *,
     one_in: int = 10,
     seed: int = 1,
-    warehouse: str | None = None,
+    warehouse: Target = None,
 ) -> DataFrame:
     """Store a sample of the sales, and estimate the revenue per category from it."""
-    source, target = ParquetFolder(spark, folder), Warehouse.at(spark, warehouse)
+    source, target = open_source(spark, data), open_warehouse(spark, warehouse)
     sample = extracts.store_sales_sample(source, target, one_in, seed)
     sales, products = source.read(SALES), source.read(PRODUCTS)
     return estimates.estimate_category_revenue(sample, sales, products, one_in)

@@ -15,53 +15,53 @@ from tillstar.models import (
     smoothing,
 )
 from tillstar.plans.defaults import HISTORY, LAST_FOUR_WEEKS, LAST_QUARTER
-from tillstar.sources.folder import read_tables
+from tillstar.sources.locations import Location, read_tables
 from tillstar.sources.tables import PRODUCTS, SALES, STORES
 
 
 def store_revenue_forecast(
-    spark: SparkSession, folder: str, *, days: DateRange = LAST_FOUR_WEEKS
+    spark: SparkSession, data: Location, *, days: DateRange = LAST_FOUR_WEEKS
 ) -> DataFrame:
     """Each store's daily revenue as forecast from the days before a range, beside the outcome."""
-    return forecast.backtest_forecast(*read_tables(spark, folder, SALES, STORES), days)
+    return forecast.backtest_forecast(*read_tables(spark, data, SALES, STORES), days)
 
 
 def drop_risk_scores(
-    spark: SparkSession, folder: str, *, days: DateRange = LAST_QUARTER
+    spark: SparkSession, data: Location, *, days: DateRange = LAST_QUARTER
 ) -> DataFrame:
     """The chance, as of the evening before, that a store triggers the weekday-average alert."""
-    return drop_risk.drop_risk_scores(*read_tables(spark, folder, SALES, STORES), days)
+    return drop_risk.drop_risk_scores(*read_tables(spark, data, SALES, STORES), days)
 
 
-def smoothed_weekday_baseline(spark: SparkSession, folder: str) -> DataFrame:
+def smoothed_weekday_baseline(spark: SparkSession, data: Location) -> DataFrame:
     """An exponentially smoothed level per store and weekday."""
-    return smoothing.smoothed_weekday_baseline(*read_tables(spark, folder, SALES, STORES))
+    return smoothing.smoothed_weekday_baseline(*read_tables(spark, data, SALES, STORES))
 
 
-def store_and_day_effects(spark: SparkSession, folder: str) -> DataFrame:
+def store_and_day_effects(spark: SparkSession, data: Location) -> DataFrame:
     """Each store-day's revenue against what the store's size and the chain's day would give."""
-    return effects.store_and_day_effects(*read_tables(spark, folder, SALES, STORES))
+    return effects.store_and_day_effects(*read_tables(spark, data, SALES, STORES))
 
 
 def revenue_level_shifts(
-    spark: SparkSession, folder: str, *, days: DateRange = HISTORY
+    spark: SparkSession, data: Location, *, days: DateRange = HISTORY
 ) -> DataFrame:
     """The week in which each store's share of the chain changed for good."""
-    sales, stores = read_tables(spark, folder, SALES, STORES)
+    sales, stores = read_tables(spark, data, SALES, STORES)
     whole_weeks = days.num_days // DAYS_PER_WEEK
     return level_shifts.revenue_level_shifts(sales, stores, days.first, whole_weeks)
 
 
-def fit_demand_uplifts(spark: SparkSession, folder: str) -> DataFrame:
+def fit_demand_uplifts(spark: SparkSession, data: Location) -> DataFrame:
     """Each category's base units and its weekend, festival and season factors."""
-    return demand_response.fit_demand_uplifts(*read_tables(spark, folder, SALES, PRODUCTS))
+    return demand_response.fit_demand_uplifts(*read_tables(spark, data, SALES, PRODUCTS))
 
 
-def price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+def price_elasticity(spark: SparkSession, data: Location) -> DataFrame:
     """How strongly each product's units respond to its realised price."""
-    return demand_response.price_elasticity(*read_tables(spark, folder, SALES, PRODUCTS))
+    return demand_response.price_elasticity(*read_tables(spark, data, SALES, PRODUCTS))
 
 
-def store_mix_clusters(spark: SparkSession, folder: str, *, k: int = 4) -> DataFrame:
+def store_mix_clusters(spark: SparkSession, data: Location, *, k: int = 4) -> DataFrame:
     """Peer groups of stores with a similar mix of categories."""
-    return clusters.store_mix_clusters(*read_tables(spark, folder, SALES, STORES, PRODUCTS), k)
+    return clusters.store_mix_clusters(*read_tables(spark, data, SALES, STORES, PRODUCTS), k)

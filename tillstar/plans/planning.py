@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.functions.dates import DateRange
 from tillstar.operators import capping, demand, enrichment, planning
 from tillstar.plans.defaults import PLANNING_WEEK
-from tillstar.sources.folder import read_tables
+from tillstar.sources.locations import Location, read_tables
 from tillstar.sources.tables import (
     DEMAND_LINES,
     DEMAND_RULES,
@@ -19,84 +19,84 @@ from tillstar.sources.tables import (
 )
 
 
-def retail_calendar(spark: SparkSession, folder: str) -> DataFrame:
+def retail_calendar(spark: SparkSession, data: Location) -> DataFrame:
     """Every sale with its day type, festival flag and season."""
-    (sales,) = read_tables(spark, folder, SALES)
+    (sales,) = read_tables(spark, data, SALES)
     return enrichment.retail_calendar(sales.drop("customer_id", "units_sold"))
 
 
 def planning_grid(
-    spark: SparkSession, folder: str, *, days: DateRange = PLANNING_WEEK
+    spark: SparkSession, data: Location, *, days: DateRange = PLANNING_WEEK
 ) -> DataFrame:
     """Every day, store and product of a planning period."""
-    return planning.planning_grid(*read_tables(spark, folder, STORES, PRODUCTS), days)
+    return planning.planning_grid(*read_tables(spark, data, STORES, PRODUCTS), days)
 
 
-def demand_band(spark: SparkSession, folder: str) -> DataFrame:
+def demand_band(spark: SparkSession, data: Location) -> DataFrame:
     """The range of units expected on each demand line."""
-    lines, products, rules = read_tables(spark, folder, DEMAND_LINES, PRODUCTS, DEMAND_RULES)
+    lines, products, rules = read_tables(spark, data, DEMAND_LINES, PRODUCTS, DEMAND_RULES)
     banded = enrichment.demand_band(enrichment.with_product(lines, products, "category"), rules)
     return banded.select("demand_id", "category", "min_units", "max_units")
 
 
-def apply_product_mix(spark: SparkSession, folder: str) -> DataFrame:
+def apply_product_mix(spark: SparkSession, data: Location) -> DataFrame:
     """The demand lines that still have units after their product's multiplier."""
-    lines, products, mix = read_tables(spark, folder, DEMAND_LINES, PRODUCTS, PRODUCT_MIX)
+    lines, products, mix = read_tables(spark, data, DEMAND_LINES, PRODUCTS, PRODUCT_MIX)
     named = enrichment.with_product(lines, products, "product_name")
     mixed = enrichment.apply_product_mix(named, mix)
     return mixed.select("demand_id", "product_id", "multiplier", "units_sold")
 
 
-def price_lines(spark: SparkSession, folder: str) -> DataFrame:
+def price_lines(spark: SparkSession, data: Location) -> DataFrame:
     """Each demand line's amount at the realised share of its list price."""
-    lines, products = read_tables(spark, folder, DEMAND_LINES, PRODUCTS)
+    lines, products = read_tables(spark, data, DEMAND_LINES, PRODUCTS)
     priced = enrichment.price_lines(lines, products, units_col="base_units")
     return priced.select("demand_id", "unit_price", "total_amount")
 
 
-def revenue_cap_band(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_cap_band(spark: SparkSession, data: Location) -> DataFrame:
     """Where each store-day's revenue stands in the range of its ceiling."""
-    return capping.ceiling_standing(*read_tables(spark, folder, SALES))
+    return capping.ceiling_standing(*read_tables(spark, data, SALES))
 
 
-def cap_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def cap_daily_revenue(spark: SparkSession, data: Location) -> DataFrame:
     """Every sale, scaled down in proportion where its store-day exceeds the ceiling."""
-    return capping.cap_daily_revenue(*read_tables(spark, folder, SALES, STORE_DAY_CAPS))
+    return capping.cap_daily_revenue(*read_tables(spark, data, SALES, STORE_DAY_CAPS))
 
 
-def cap_impact(spark: SparkSession, folder: str) -> DataFrame:
+def cap_impact(spark: SparkSession, data: Location) -> DataFrame:
     """The revenue and units that the ceilings would remove, per region and category."""
-    return capping.cap_impact(*read_tables(spark, folder, SALES, STORE_DAY_CAPS, STORES, PRODUCTS))
+    return capping.cap_impact(*read_tables(spark, data, SALES, STORE_DAY_CAPS, STORES, PRODUCTS))
 
 
 def store_revenue_plan(
-    spark: SparkSession, folder: str, *, days: DateRange = PLANNING_WEEK
+    spark: SparkSession, data: Location, *, days: DateRange = PLANNING_WEEK
 ) -> DataFrame:
     """The low and high revenue to expect of every store on each day of a planning period."""
-    inputs = read_tables(spark, folder, SALES, STORES, PRODUCTS, DEMAND_RULES, PRODUCT_MIX)
+    inputs = read_tables(spark, data, SALES, STORES, PRODUCTS, DEMAND_RULES, PRODUCT_MIX)
     return planning.store_revenue_plan(*inputs, days)
 
 
-def plan_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
+def plan_vs_actual(spark: SparkSession, data: Location) -> DataFrame:
     """The sales that demand would give against the sales on record, per store and day."""
     sales, lines, stores, products, mix, caps = read_tables(
-        spark, folder, SALES, DEMAND_LINES, STORES, PRODUCTS, PRODUCT_MIX, STORE_DAY_CAPS
+        spark, data, SALES, DEMAND_LINES, STORES, PRODUCTS, PRODUCT_MIX, STORE_DAY_CAPS
     )
     planned = demand.derive_sales(demand.screen_demand(lines, stores, products), mix, caps)
     return demand.plan_vs_actual(planned, sales, stores)
 
 
-def demand_band_compliance(spark: SparkSession, folder: str) -> DataFrame:
+def demand_band_compliance(spark: SparkSession, data: Location) -> DataFrame:
     """How many sales fell below, within and above their expected units."""
-    inputs = read_tables(spark, folder, SALES, PRODUCTS, DEMAND_RULES, PRODUCT_MIX)
+    inputs = read_tables(spark, data, SALES, PRODUCTS, DEMAND_RULES, PRODUCT_MIX)
     return planning.demand_band_compliance(*inputs)
 
 
-def calendar_uplift(spark: SparkSession, folder: str) -> DataFrame:
+def calendar_uplift(spark: SparkSession, data: Location) -> DataFrame:
     """How weekends, seasons and festivals lift each category's revenue."""
-    return planning.calendar_uplift(*read_tables(spark, folder, SALES, PRODUCTS))
+    return planning.calendar_uplift(*read_tables(spark, data, SALES, PRODUCTS))
 
 
-def price_realisation(spark: SparkSession, folder: str) -> DataFrame:
+def price_realisation(spark: SparkSession, data: Location) -> DataFrame:
     """Takings against list value per product and month."""
-    return planning.price_realisation(*read_tables(spark, folder, SALES, PRODUCTS))
+    return planning.price_realisation(*read_tables(spark, data, SALES, PRODUCTS))

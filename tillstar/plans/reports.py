@@ -8,67 +8,66 @@ from tillstar.functions.dates import DateRange
 from tillstar.jobs import dashboard
 from tillstar.operators import reports, trends
 from tillstar.plans.defaults import HISTORY
-from tillstar.sources.folder import ParquetFolder, read_tables
+from tillstar.sources.locations import Location, Target, open_source, open_warehouse, read_tables
 from tillstar.sources.tables import PRODUCTS, SALES, STORES
-from tillstar.sources.warehouse import Warehouse
 
 
-def sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
+def sales_by_category(spark: SparkSession, data: Location) -> DataFrame:
     """Revenue, units and transactions per product category."""
-    return reports.sales_by_category(*read_tables(spark, folder, SALES, PRODUCTS))
+    return reports.sales_by_category(*read_tables(spark, data, SALES, PRODUCTS))
 
 
-def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_revenue(spark: SparkSession, data: Location) -> DataFrame:
     """Revenue and transactions per calendar month."""
-    return reports.monthly_revenue(*read_tables(spark, folder, SALES))
+    return reports.monthly_revenue(*read_tables(spark, data, SALES))
 
 
-def top_products(spark: SparkSession, folder: str, *, n: int = 10) -> DataFrame:
+def top_products(spark: SparkSession, data: Location, *, n: int = 10) -> DataFrame:
     """The products with the highest revenue."""
-    return reports.top_products(*read_tables(spark, folder, SALES, PRODUCTS), n)
+    return reports.top_products(*read_tables(spark, data, SALES, PRODUCTS), n)
 
 
-def regional_performance(spark: SparkSession, folder: str) -> DataFrame:
+def regional_performance(spark: SparkSession, data: Location) -> DataFrame:
     """Totals per region, and revenue per selling store."""
-    return reports.regional_performance(*read_tables(spark, folder, SALES, STORES))
+    return reports.regional_performance(*read_tables(spark, data, SALES, STORES))
 
 
 def dashboard_refresh(
-    spark: SparkSession, folder: str, *, warehouse: str | None = None
+    spark: SparkSession, data: Location, *, warehouse: Target = None
 ) -> DataFrame:
     """Publish the four dashboard reports together, and return all published rows."""
-    target = Warehouse.at(spark, warehouse)
-    dashboard.refresh_dashboard(ParquetFolder(spark, folder), target)
+    target = open_warehouse(spark, warehouse)
+    dashboard.refresh_dashboard(open_source(spark, data), target)
     return dashboard.read_dashboard(target)
 
 
-def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+def sales_cube(spark: SparkSession, data: Location) -> DataFrame:
     """Every drill-down of region, category and month, with subtotals."""
-    return trends.sales_cube(*read_tables(spark, folder, SALES, STORES, PRODUCTS))
+    return trends.sales_cube(*read_tables(spark, data, SALES, STORES, PRODUCTS))
 
 
-def monthly_growth(spark: SparkSession, folder: str, *, days: DateRange = HISTORY) -> DataFrame:
+def monthly_growth(spark: SparkSession, data: Location, *, days: DateRange = HISTORY) -> DataFrame:
     """Each category's growth on the previous month and year, and its year to date."""
-    return trends.monthly_growth(*read_tables(spark, folder, SALES, PRODUCTS), days)
+    return trends.monthly_growth(*read_tables(spark, data, SALES, PRODUCTS), days)
 
 
-def same_store_growth(spark: SparkSession, folder: str) -> DataFrame:
+def same_store_growth(spark: SparkSession, data: Location) -> DataFrame:
     """Year-on-year growth per region and month, of the stores that traded in both years."""
-    return trends.same_store_growth(*read_tables(spark, folder, SALES, STORES))
+    return trends.same_store_growth(*read_tables(spark, data, SALES, STORES))
 
 
-def top_products_per_store(spark: SparkSession, folder: str, *, n: int = 10) -> DataFrame:
+def top_products_per_store(spark: SparkSession, data: Location, *, n: int = 10) -> DataFrame:
     """The products with the highest revenue in every store."""
-    return trends.top_products_per_store(*read_tables(spark, folder, SALES, STORES, PRODUCTS), n)
+    return trends.top_products_per_store(*read_tables(spark, data, SALES, STORES, PRODUCTS), n)
 
 
-def store_league_table(spark: SparkSession, folder: str) -> DataFrame:
+def store_league_table(spark: SparkSession, data: Location) -> DataFrame:
     """Each store's monthly rank and share within its region."""
-    return trends.store_league_table(*read_tables(spark, folder, SALES, STORES))
+    return trends.store_league_table(*read_tables(spark, data, SALES, STORES))
 
 
 def rolling_store_revenue(
-    spark: SparkSession, folder: str, *, days: DateRange = HISTORY
+    spark: SparkSession, data: Location, *, days: DateRange = HISTORY
 ) -> DataFrame:
     """Every store's daily revenue without gaps, with trailing 7-day and 28-day totals."""
-    return trends.rolling_store_revenue(*read_tables(spark, folder, SALES, STORES), days)
+    return trends.rolling_store_revenue(*read_tables(spark, data, SALES, STORES), days)

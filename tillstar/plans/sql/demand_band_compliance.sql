@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH placed AS (
     SELECT category, date_trunc('month', sale_date)::DATE AS month,
            CASE WHEN units_sold < trunc(coalesce(rule_min, 1) * coalesce(multiplier, 1)) THEN -1
                 WHEN units_sold > trunc(coalesce(rule_max, 2) * coalesce(multiplier, 1)) THEN 1
@@ -13,5 +13,5 @@ SELECT category, month,
        count(*) FILTER (side = -1) AS rows_below,
        count(*) FILTER (side = 0) AS rows_within,
        count(*) FILTER (side = 1) AS rows_above
-FROM judged
+FROM placed
 GROUP BY category, month

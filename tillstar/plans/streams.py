@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.dates import DateRange
+from tillstar.operators.drops import DEFAULT_RULE, DropRule
 from tillstar.plans.defaults import HISTORY
 from tillstar.sources.folder import ParquetFolder
+from tillstar.sources.locations import Target, open_warehouse
 from tillstar.sources.tables import (
     LOADED_SALES,
     PRODUCTS,
@@ -19,7 +21,6 @@ from tillstar.sources.tables import (
     STORE_DAY_CAPS,
     STORES,
 )
-from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming import feed, live_reports, watches
 
 
@@ -27,11 +28,11 @@ def stream_feed_ingest(
     spark: SparkSession,
     folder: str,
     *,
-    warehouse: str | None = None,
+    warehouse: Target = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Load sales files as they land, each line once, and return a receipt per file."""
-    source, target = ParquetFolder(spark, folder), Warehouse.at(spark, warehouse)
+    source, target = ParquetFolder(spark, folder), open_warehouse(spark, warehouse)
     lines = source.stream(SALES_FEED, files_per_batch)
     feed.start_feed_ingest(lines, source, target).awaitTermination()
     return feed.read_receipts(target)
@@ -41,11 +42,11 @@ def stream_store_day_totals(
     spark: SparkSession,
     folder: str,
     *,
-    warehouse: str | None = None,
+    warehouse: Target = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Live totals per store and day, with the rows more than three days late set aside."""
-    source, target = ParquetFolder(spark, folder), Warehouse.at(spark, warehouse)
+    source, target = ParquetFolder(spark, folder), open_warehouse(spark, warehouse)
     sales = source.stream(LOADED_SALES, files_per_batch)
     live_reports.start_store_day_totals(sales, target).awaitTermination()
     return target.read(live_reports.LIVE_STORE_DAYS)
@@ -55,11 +56,11 @@ def stream_regional_performance(
     spark: SparkSession,
     folder: str,
     *,
-    warehouse: str | None = None,
+    warehouse: Target = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The live regional report of every month."""
-    source, target = ParquetFolder(spark, folder), Warehouse.at(spark, warehouse)
+    source, target = ParquetFolder(spark, folder), open_warehouse(spark, warehouse)
     sales = source.stream(SALES, files_per_batch)
     live_reports.start_regional_performance(sales, source.read(STORES), target).awaitTermination()
     return target.read(live_reports.LIVE_REGIONS)
@@ -69,11 +70,11 @@ def stream_top_products(
     spark: SparkSession,
     folder: str,
     *,
-    warehouse: str | None = None,
+    warehouse: Target = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The live top ten products of every trailing seven days."""
-    source, target = ParquetFolder(spark, folder), Warehouse.at(spark, warehouse)
+    source, target = ParquetFolder(spark, folder), open_warehouse(spark, warehouse)
     sales = source.stream(SALES, files_per_batch)
     live_reports.start_top_products(sales, source.read(PRODUCTS), target).awaitTermination()
     return target.read(live_reports.LIVE_TOP_PRODUCTS)
@@ -84,13 +85,14 @@ def stream_drop_alerts(
     folder: str,
     *,
     days: DateRange = HISTORY,
-    warehouse: str | None = None,
+    rule: DropRule = DEFAULT_RULE,
+    warehouse: Target = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Revenue-drop alerts that are raised and withdrawn as sales arrive."""
-    source, target = ParquetFolder(spark, folder), Warehouse.at(spark, warehouse)
+    source, target = ParquetFolder(spark, folder), open_warehouse(spark, warehouse)
     sales = source.stream(SALES, files_per_batch)
-    watches.start_drop_alerts(sales, source.read(STORES), target, days).awaitTermination()
+    watches.start_drop_alerts(sales, source.read(STORES), target, days, rule).awaitTermination()
     return target.read(watches.LIVE_ALERTS)
 
 
@@ -98,11 +100,11 @@ def stream_cap_crossings(
     spark: SparkSession,
     folder: str,
     *,
-    warehouse: str | None = None,
+    warehouse: Target = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The moments at which a store's running revenue for a day first passed its ceiling."""
-    source, target = ParquetFolder(spark, folder), Warehouse.at(spark, warehouse)
+    source, target = ParquetFolder(spark, folder), open_warehouse(spark, warehouse)
     sales = source.stream(LOADED_SALES, files_per_batch)
     watches.start_cap_crossings(sales, source.read(STORE_DAY_CAPS), target).awaitTermination()
     return target.read(watches.CAP_CROSSINGS)
@@ -112,11 +114,11 @@ def stream_upload_silences(
     spark: SparkSession,
     folder: str,
     *,
-    warehouse: str | None = None,
+    warehouse: Target = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The stretches of more than 36 hours in which a store sent no data."""
-    source, target = ParquetFolder(spark, folder), Warehouse.at(spark, warehouse)
+    source, target = ParquetFolder(spark, folder), open_warehouse(spark, warehouse)
     sales = source.stream(LOADED_SALES, files_per_batch)
     watches.start_upload_silences(sales, source.read(STORES), target).awaitTermination()
     return target.read(watches.UPLOAD_SILENCES)

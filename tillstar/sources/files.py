@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,11 @@ from pyspark.sql import SparkSession
 _LOCAL = "file:"
 
 
+def as_pattern(path: str) -> str:
+    """A path with the characters escaped that Spark's readers would take for wildcards."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk."""
 
@@ -29,7 +35,7 @@ class Folder:
     def is_same(self, other: Folder) -> bool:
         """Whether both name one folder, following symbolic links on a local disk."""
         if self.uri.startswith(_LOCAL) and other.uri.startswith(_LOCAL):
-            here, there = (os.path.realpath(each.uri.removeprefix(_LOCAL)) for each in (self, other))
+            here, there = (os.path.realpath(one.uri.removeprefix(_LOCAL)) for one in (self, other))
             return here == there
         return self.uri == other.uri
 

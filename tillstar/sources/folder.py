@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.dates import DateRange
+from tillstar.sources.files import as_pattern
 from tillstar.sources.tables import Table
 
 
@@ -24,7 +24,7 @@ class ParquetFolder:
         The files' own schema is checked against the declared one. Forcing the declared schema
         onto the reader would silently fill a missing column with nulls.
         """
-        files = self.spark.read.parquet(f"{self._pattern}/{table.name}.parquet")
+        files = self.spark.read.parquet(f"{as_pattern(self.root)}/{table.name}.parquet")
         return table.within(table.conform(files), days)
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
@@ -33,13 +33,4 @@ class ParquetFolder:
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path has to be a directory, whereas a pattern may also match a single file.
-        return reader.parquet(f"{self._pattern}/{{{table.name}.parquet}}")
-
-    @property
-    def _pattern(self) -> str:
-        return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", self.root)
-
-
-def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    """Read several tables of one folder."""
-    return [ParquetFolder(spark, folder).read(table) for table in tables]
+        return reader.parquet(f"{as_pattern(self.root)}/{{{table.name}.parquet}}")

@@ -22,9 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import DateRange
-from tillstar.sources.files import Folder
+from tillstar.sources.files import Folder, as_pattern
 from tillstar.sources.periods import UNDATED, Grain
-from tillstar.sources.scratch import scratch_path
 from tillstar.sources.tables import Source, Table
 
 _EDITIONS = "_editions"
@@ -65,7 +64,7 @@ class Edition:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema)
             return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.schema(table.schema)
-        return reader.parquet(*(f"{self._folder.uri}/{path}" for path in paths))
+        return reader.parquet(*(as_pattern(f"{self.root}/{path}") for path in paths))
 
 
 class Draft(Edition):
@@ -92,7 +91,7 @@ class Draft(Edition):
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         path = f"{table.name}/{uuid.uuid4().hex}"
-        target = f"{self._folder.uri}/{path}"
+        target = f"{self.root}/{path}"
         if table.dated_by is None:
             rows.write.parquet(target)
             return {UNDATED: path}
@@ -115,11 +114,6 @@ class Warehouse:
         self._grain = Grain(grain)
         self.root = self._folder.uri
 
-    @classmethod
-    def at(cls, spark: SparkSession, root: str | None) -> Warehouse:
-        """The warehouse at ``root``, or a new one in the shared scratch folder if that is None."""
-        return cls(spark, root or scratch_path(spark, "warehouse"))
-
     def current(self) -> Edition:
         """The latest edition. Read several tables from it to see them in one state."""
         return Edition(self.spark, self._folder, self._load(self.edition_number()))

@@ -80,7 +80,8 @@ def start_regional_performance(
         totals = sales_totals(batch, "store_id", month_of("sale_date"))
         changed = add_totals(draft, LIVE_STORE_MONTHS, ("store_id", "month"), totals)
         store_months = draft.read_periods(LIVE_STORE_MONTHS, changed).join(stores, "store_id")
-        draft.replace_periods(LIVE_REGIONS, changed, roll_up_stores(store_months, "region", "month"))
+        report = roll_up_stores(store_months, "region", "month")
+        draft.replace_periods(LIVE_REGIONS, changed, report)
 
     dated = sales.dropna(subset="sale_date").select(*STORE_DAY, "units_sold", "total_amount")
     return start_stream("regional_performance", dated, warehouse, apply, every)
