@@ -174,12 +174,12 @@ def test_a_refresh_refuses_its_own_source_as_target(spark, source, tmp_path):
 
 def test_batches_are_counted_and_finished_or_empty_ones_add_nothing(spark, warehouse):
     batch = frame(spark, LOADED_SALES, [("2025-01-01", 1, 1, 1, 1, 2, "2025-01-02")] * 1001)
-    assert star_load.append_sales(batch, warehouse, "a") == 1001
-    assert star_load.append_sales(batch, warehouse, "a") == 0
-    assert star_load.append_sales(batch.limit(0), warehouse, "b") == 0
-    assert star_load.append_sales(batch.limit(2), warehouse, "b") == 2
+    assert star_load.append_sales({"a": batch}, warehouse) == 1001
+    assert star_load.append_sales({"a": batch}, warehouse) == 0
+    assert star_load.append_sales({"b": batch.limit(0)}, warehouse) == 0
+    assert star_load.append_sales({"b": batch.limit(2)}, warehouse) == 2
     with pytest.raises(SchemaError):
-        star_load.append_sales(batch.withColumn("total_amount", F.lit(0.1)), warehouse, "c")
+        star_load.append_sales({"c": batch.withColumn("total_amount", F.lit(0.1))}, warehouse)
     assert warehouse.read(SALES).count() == 1003
     receipts = [("a", 1001, 2002, 1001), ("b", 2, 4, 1003)]
     assert_rows(warehouse.read(star_load.SALES_BATCHES), receipts)

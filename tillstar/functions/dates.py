@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DAYS_PER_WEEK = 7
@@ -27,6 +27,16 @@ class DateRange:
         """The ``days`` days that begin with ``first``."""
         return cls(first, first + timedelta(days=days - 1))
 
+    @classmethod
+    def spanning(cls, rows: DataFrame, column: str) -> DateRange | None:
+        """From the earliest to the latest date of a column; None if it holds no date."""
+        known = rows.where(cls(date.min, date.max).holds(column))
+        first, last = known.agg(F.min(column), F.max(column)).first()
+        return None if first is None else cls(first, last)
+
+    def __str__(self) -> str:
+        return f"{self.first}..{self.last}"
+
     @property
     def num_days(self) -> int:
         return (self.last - self.first).days + 1

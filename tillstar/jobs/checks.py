@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import DateRange, clock_literal, date_literal
+from tillstar.functions.dates import DateRange
 from tillstar.jobs.merging import replace_days
 from tillstar.operators import drops
 from tillstar.operators.alert_text import render_reports, with_check_date
@@ -25,9 +25,8 @@ ALERTS = Table(
     "revenue double, baseline double, pct_change double",
     dated_by="check_date",
 )
-ALERT_LOG = Table(
-    "alert_log", "run_id bigint, run_at timestamp_ntz, check_date date, line_no int, line string"
-)
+_RUN = Table("run", "run_id bigint, run_at timestamp_ntz, check_date date")
+ALERT_LOG = Table("alert_log", f"{_RUN.ddl}, line_no int, line string")
 REFUSED_RUNS = Table("refused_runs", CHECK_RUNS.ddl)
 
 logger = logging.getLogger(__name__)
@@ -54,11 +53,8 @@ def run_check(
     """
     day = drops.checked_day(run_date)
     alerts = materialize(_alerts(source, DateRange(day, day), rule))
-    run = alerts.sparkSession.range(1).select(
-        F.lit(time.time_ns() // 1000 if run_id is None else run_id).cast("bigint").alias("run_id"),
-        clock_literal(run_at or datetime.now()).alias("run_at"),
-        date_literal(day).alias("check_date"),
-    )
+    run_id = time.time_ns() // 1000 if run_id is None else run_id
+    run = _RUN.row(alerts.sparkSession, run_id, str(run_at or datetime.now()), str(day))
     return CheckRun(alerts.orderBy("method", "store_id"), render_reports(alerts, run, rule))
 
 
@@ -81,7 +77,10 @@ def daily_check(
 
 
 def write_report(report: DataFrame, path: str) -> None:
-    """Write a report as UTF-8 text to a new folder, whose parts in name order hold it in order."""
+    """Write one report, or the whole log, as UTF-8 text.
+
+    ``path`` is a new folder. Its parts, read in the order of their names, give the lines in order.
+    """
     report.orderBy("run_at", "run_id", "line_no").select("line").write.text(path)
 
 
@@ -97,8 +96,10 @@ def log_check_runs(
     valid = F.col("check_date").isNotNull()
     with warehouse.edit() as draft:
         runs = _not_yet_in(draft, ALERT_LOG, dated.where(valid))
-        alerts = drops.alerts_on_dates(source.read(SALES), source.read(STORES), runs, rule)
-        draft.append(ALERT_LOG, render_reports(alerts, runs, rule))
+        if days := DateRange.spanning(runs, "check_date"):
+            sales = source.read(SALES, days.widened(before=rule.reach))
+            alerts = drops.alerts_on_dates(sales, source.read(STORES), runs, rule)
+            draft.append(ALERT_LOG, render_reports(alerts, runs, rule))
         refused = draft.append(REFUSED_RUNS, _not_yet_in(draft, REFUSED_RUNS, dated.where(~valid)))
     if num_refused := refused.count():
         logger.warning("refused %d runs with a malformed date; see refused_runs", num_refused)

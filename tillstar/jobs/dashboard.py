@@ -4,29 +4,25 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators import reports
-from tillstar.operators.ordering import assign_keys
-from tillstar.operators.reports import PRODUCT_LABEL, by_revenue
 from tillstar.sources.tables import PRODUCTS, SALES, STORES, Source, Table
 from tillstar.sources.warehouse import Draft, Warehouse
 
 _TOTALS = "total_revenue decimal(28,2), total_units bigint"
 
 SALES_BY_CATEGORY = Table(
-    "sales_by_category", f"row_no int, category string, {_TOTALS}, num_transactions bigint"
+    "sales_by_category", f"category string, {_TOTALS}, num_transactions bigint"
 )
 MONTHLY_REVENUE = Table(
-    "monthly_revenue",
-    "row_no int, month date, monthly_revenue decimal(28,2), num_transactions bigint",
+    "monthly_revenue", "month date, monthly_revenue decimal(28,2), num_transactions bigint"
 )
-TOP_PRODUCTS = Table("top_products", f"row_no int, product_name string, category string, {_TOTALS}")
+TOP_PRODUCTS = Table("top_products", f"product_name string, category string, {_TOTALS}")
 REGIONAL_PERFORMANCE = Table(
     "regional_performance",
-    f"row_no int, region string, {_TOTALS}, num_transactions bigint, "
-    "avg_revenue_per_store decimal(28,2)",
+    f"region string, {_TOTALS}, num_transactions bigint, avg_revenue_per_store decimal(28,2)",
 )
 
 
@@ -37,24 +33,16 @@ def refresh_dashboard(source: Source, warehouse: Warehouse) -> None:
 
 
 def publish_reports(source: Source, draft: Draft) -> None:
-    """Replace the report tables as part of a larger edit.
-
-    Each input is opened once, which fixes its list of files, so all reports see the same rows.
-    """
-    sales, products, stores = map(source.read, (SALES, PRODUCTS, STORES))
-
-    def publish(table: Table, report: DataFrame, order: list[Column]) -> None:
-        numbered = assign_keys(report, "row_no", order)
-        draft.replace(table, numbered.withColumn("row_no", F.col("row_no").cast("int")))
-
-    publish(SALES_BY_CATEGORY, reports.sales_by_category(sales, products), by_revenue("category"))
-    publish(MONTHLY_REVENUE, reports.monthly_revenue(sales), [F.asc_nulls_last("month")])
-    publish(TOP_PRODUCTS, reports.top_products(sales, products), by_revenue(*PRODUCT_LABEL))
-    publish(REGIONAL_PERFORMANCE, reports.regional_performance(sales, stores), by_revenue("region"))
+    """Replace the report tables as part of a larger edit."""
+    computed = reports.all_reports(*map(source.read, (SALES, PRODUCTS, STORES)))
+    draft.replace(SALES_BY_CATEGORY, computed.sales_by_category)
+    draft.replace(MONTHLY_REVENUE, computed.monthly_revenue)
+    draft.replace(TOP_PRODUCTS, computed.top_products)
+    draft.replace(REGIONAL_PERFORMANCE, computed.regional_performance)
 
 
 def read_dashboard(warehouse: Warehouse) -> DataFrame:
-    """All rows of the published reports in one shape, with nulls for columns a report lacks."""
+    """The rows of all published reports in one shape, numbered in each report's own order."""
     edition = warehouse.current()
     renames = {
         SALES_BY_CATEGORY: {"category": "label", "total_revenue": "revenue"},
@@ -68,9 +56,13 @@ def read_dashboard(warehouse: Warehouse) -> DataFrame:
         .withColumns({"report": F.lit(table.name), "label": F.col("label").cast("string")})
         for table, names in renames.items()
     )
+    ranking = F.when(F.col("report") != MONTHLY_REVENUE.name, F.col("revenue"))
+    report_order = Window.partitionBy("report").orderBy(
+        ranking.desc_nulls_first(), F.asc_nulls_last("label"), F.asc_nulls_last("category")
+    )
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(
         "report",
-        "row_no",
+        F.row_number().over(report_order).alias("row_no"),
         "label",
         "category",
         "revenue",

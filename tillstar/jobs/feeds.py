@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import DateRange
-from tillstar.functions.money import total_of
 from tillstar.jobs.checks import recheck
 from tillstar.jobs.dashboard import publish_reports
 from tillstar.jobs.merging import replace_groups
 from tillstar.operators.drops import DEFAULT_RULE, DropRule
 from tillstar.operators.feed import ACCEPTED, accepted_sales, rejected_lines, validate_lines
+from tillstar.operators.reports import sales_totals
 from tillstar.operators.series import STORE_DAY
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import DIMENSIONS, SALES, SALES_FEED, STORED_SALES, Source, Table
@@ -53,10 +53,21 @@ def restate_store_days(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     ``kept``. Only the partitions that the feed touches are rewritten.
     """
     with warehouse.edit() as draft:
-        before = draft.read(SALES)
         lines = _validated(feed, draft)
-        _restate(draft, lines)
-        return _describe_restatement(before, accepted_sales(lines), draft.read(SALES))
+        replaced = _restate(draft, lines)
+    restated = (
+        accepted_sales(lines)
+        .select(*STORE_DAY, F.lit(False).alias("was_stored"))
+        .union(replaced.select(*STORE_DAY, F.lit(True)))
+        .groupBy(*STORE_DAY)
+        .agg(F.when(F.bool_or("was_stored"), "replaced").otherwise("added").alias("action"))
+    )
+    return (
+        sales_totals(warehouse.read(SALES), *STORE_DAY)
+        .join(restated, list(STORE_DAY), "left")
+        .select(*STORE_DAY, "action", "num_transactions", F.col("total_revenue").alias("revenue"))
+        .fillna({"action": "kept"})
+    )
 
 
 def nightly_load_and_check(
@@ -94,9 +105,9 @@ def _validated(feed: DataFrame, dimensions: Source) -> DataFrame:
     return materialize(validate_lines(SALES_FEED.conform(feed), *map(dimensions.read, DIMENSIONS)))
 
 
-def _restate(draft: Draft, lines: DataFrame) -> None:
+def _restate(draft: Draft, lines: DataFrame) -> DataFrame:
     draft.append(QUARANTINE, _not_yet_in(draft, QUARANTINE, rejected_lines(lines)))
-    replace_groups(draft, STORED_SALES, STORE_DAY, accepted_sales(lines))
+    return replace_groups(draft, STORED_SALES, STORE_DAY, accepted_sales(lines))
 
 
 def _not_yet_in(draft: Draft, table: Table, lines: DataFrame) -> DataFrame:
@@ -106,25 +117,3 @@ def _not_yet_in(draft: Draft, table: Table, lines: DataFrame) -> DataFrame:
     lowest, highest = lines.agg(F.min("line_id"), F.max("line_id")).first()
     known = draft.read(table).where(F.col("line_id").between(lowest, highest))
     return lines.join(known, "line_id", "left_anti")
-
-
-def _describe_restatement(before: DataFrame, incoming: DataFrame, after: DataFrame) -> DataFrame:
-    def side(name: str, rows: DataFrame) -> DataFrame:
-        return rows.select(*STORE_DAY, "total_amount", F.lit(name).alias("side"))
-
-    was_there, came_in, is_stored = (F.col("side") == name for name in ("old", "feed", "new"))
-    overwritten = before.join(F.broadcast(incoming.select("sale_date").distinct()), "sale_date")
-    return (
-        side("new", after)
-        .union(side("old", overwritten))
-        .union(side("feed", incoming))
-        .groupBy(*STORE_DAY)
-        .agg(
-            F.when(~F.bool_or(came_in), "kept")
-            .when(F.bool_or(was_there), "replaced")
-            .otherwise("added")
-            .alias("action"),
-            F.count_if(is_stored).alias("num_transactions"),
-            total_of(F.when(is_stored, F.col("total_amount"))).alias("revenue"),
-        )
-    )

@@ -20,12 +20,17 @@ def replace_days(draft: Draft, table: Table, days: DateRange, rows: DataFrame) -
     draft.replace_periods(table, periods, other_days.unionByName(table.within(rows, days)))
 
 
-def replace_groups(draft: Draft, table: Table, keys: Sequence[str], rows: DataFrame) -> None:
-    """Let ``rows`` replace all stored rows with the same keys, one of which is the table's date."""
+def replace_groups(draft: Draft, table: Table, keys: Sequence[str], rows: DataFrame) -> DataFrame:
+    """Let ``rows`` replace all stored rows with the same keys, one of which is the table's date.
+
+    Returns the stored rows that were replaced.
+    """
     groups = materialize(rows.select(*keys).distinct())
     periods = draft.grain.periods_of(groups, table.dated_by)
-    other_groups = draft.read_periods(table, periods).join(groups, list(keys), "left_anti")
+    stored = draft.read_periods(table, periods)
+    other_groups = stored.join(groups, list(keys), "left_anti")
     draft.replace_periods(table, periods, other_groups.unionByName(rows))
+    return stored.join(groups, list(keys), "left_semi")
 
 
 def add_totals(

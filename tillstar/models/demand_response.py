@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.retail_calendar import TAGS
 from tillstar.operators.enrichment import retail_calendar
+from tillstar.operators.partitioning import splittable_join
 
 
 def fit_demand_uplifts(sales: DataFrame, products: DataFrame, penalty: float = 1.0) -> DataFrame:
@@ -98,7 +99,7 @@ def price_elasticity(
     y, x = F.log(units), F.log(amount.cast("double") / units)
     plausible = (
         sales.where(F.col("sale_date").isNotNull() & (units > 0) & (amount > 0))
-        .join(products, "product_id")
+        .transform(splittable_join, products, ["product_id"])
         .where(amount <= units * F.col("unit_price"))
     )
     slope = F.sum("sxy") / F.sum("sxx")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.models.selection import best_per_store
+from tillstar.operators.partitioning import distribute
 from tillstar.operators.series import store_day_totals
 
 ALPHAS_PCT = tuple(range(10, 100, 10))
@@ -38,8 +39,7 @@ def smoothed_weekday_baseline(
     )
     all_weekdays = Window.partitionBy("store_id", "alpha_pct")
     trials = (
-        store_day_totals(sales, stores)
-        .repartition("store_id")
+        distribute(store_day_totals(sales, stores), "store_id")
         .groupBy("store_id", (F.weekday("sale_date") + 1).alias("weekday"))
         .agg(in_date_order["total"].alias("totals"))
         .withColumn("alpha_pct", F.explode(F.lit(sorted(set(alphas_pct)))))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import TOTAL
 from tillstar.functions.retail_calendar import TAGS
-from tillstar.operators.enrichment import retail_calendar, with_product
+from tillstar.operators.enrichment import retail_calendar
+from tillstar.operators.partitioning import splittable_join
 from tillstar.sources.scratch import materialize
 
 # The least spreads, in natural logarithms. They keep a promotion, or two units instead of the
@@ -41,10 +42,12 @@ def score_sales(sales: DataFrame, products: DataFrame, min_peers: int = 10) -> D
         sales.dropna(subset=["product_id", "units_sold", "total_amount"])
     ).withColumns({"units": F.log(F.abs(units)), "price": F.log(F.try_divide(amount, units))})
     product, product_day = ["product_id"], ["product_id", *TAGS]
+    prices = _yardsticks(rows, product, "price", min_peers)
+    quantities = _yardsticks(rows, product_day, "units", min_peers)
     compared = (
-        with_product(rows, products, "unit_price")
-        .join(_yardsticks(rows, product, "price", min_peers), product, "left")
-        .join(_yardsticks(rows, product_day, "units", min_peers), product_day, "left")
+        splittable_join(rows, products.select("product_id", "unit_price"), product, "left")
+        .transform(splittable_join, prices, product, "left")
+        .join(quantities, product_day, "left")
         .withColumn("usual_price", F.coalesce("usual_price", F.log("unit_price")))
     )
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.partitioning import distribute, splittable_join
 from tillstar.sources.scratch import materialize
 
 _VISIT = ["customer_id", "store_id", "sale_date"]
@@ -35,7 +36,9 @@ def product_pair_affinity(
     )
     crowded = materialize(lines.groupBy(_VISIT).count().where(F.col("count") > basket_lines))
     baskets = materialize(
-        lines.join(crowded, _VISIT, "left_anti")
+        splittable_join(lines, crowded, _VISIT, "left_anti")
+        # A visit has too few lines to gain from collecting them before the shuffle.
+        .repartition(*_VISIT)
         .groupBy(_VISIT)
         .agg(F.sort_array(F.collect_set("product_id")).alias("basket"))
         .groupBy("basket")
@@ -45,7 +48,7 @@ def product_pair_affinity(
     bought = baskets.select(F.explode("basket").alias("product_id"), "visits")
     num_crowded = crowded.count()
     if num_crowded:
-        items = materialize(lines.join(crowded, _VISIT, "left_semi").distinct())
+        items = materialize(splittable_join(lines, crowded, _VISIT, "left_semi").distinct())
         pairs = _add_crowded_visits(pairs, items, basket_lines)
         bought = bought.unionByName(items.select("product_id", F.lit(1).alias("visits")))
 
@@ -105,7 +108,7 @@ def _tiled_pairs(items: DataFrame, tile_size: int) -> DataFrame:
     """Cut each visit into tiles of about ``tile_size`` products; two tiles are one unit of work."""
     num_tiles = F.ceil(F.count("*") / tile_size).alias("num_tiles")
     tiles = (
-        items.join(materialize(items.groupBy(_VISIT).agg(num_tiles)), _VISIT)
+        splittable_join(items, materialize(items.groupBy(_VISIT).agg(num_tiles)), _VISIT)
         .groupBy(*_VISIT, "num_tiles", F.pmod(F.xxhash64("product_id"), "num_tiles").alias("tile"))
         .agg(F.collect_list("product_id").alias("products"))
     )
@@ -124,7 +127,7 @@ def _tiled_pairs(items: DataFrame, tile_size: int) -> DataFrame:
     )
     unit = [*_VISIT, "lower", "upper"]
     return (
-        as_lower.repartition(items.sparkSession.sparkContext.defaultParallelism, *unit)
+        distribute(as_lower, *unit)
         .join(as_upper, unit)
         .withColumn("this", F.explode("these"))
         .withColumn("that", F.explode("those"))

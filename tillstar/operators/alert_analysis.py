@@ -8,10 +8,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import DAYS_PER_WEEK, DateRange, next_day_at
+from tillstar.functions.dates import DAYS_PER_WEEK, DateRange
 from tillstar.functions.money import TOTAL, total_of, total_or_zero
 from tillstar.operators import drops
 from tillstar.operators.drops import DEFAULT_RULE, WEEK_OVER_WEEK, WEEKDAY_AVERAGE, DropRule
+from tillstar.operators.partitioning import distribute
 from tillstar.operators.series import STORE_DAY, daily_revenue, of_known_stores
 from tillstar.sources.scratch import materialize
 
@@ -158,30 +159,34 @@ def late_data_alert_revisions(
     ``sales`` needs ``loaded_at``. The ``verdict`` of an alert is ``confirmed``, ``withdrawn`` if
     only the morning raised it, or ``missed`` if only the complete data does.
     """
-
-    def check_time(weeks_later: int):
-        return next_day_at(F.date_add("sale_date", weeks_later * DAYS_PER_WEEK), check_hour)
-
-    # One pass gives each day's final total and the total that each of its checks saw.
+    # A day's rows serve its own check and one more each week. Count how many of those a row missed.
+    mornings_late = F.datediff(
+        (F.col("loaded_at") - F.make_dt_interval(hours=F.lit(check_hour))).cast("date"), "sale_date"
+    )
+    missed = F.greatest(F.ceil(mornings_late / DAYS_PER_WEEK), F.lit(0))
+    parts = daily_revenue(
+        sales.where(drops.days_to_read(days, rule.weeks)).withColumn("missed", missed),
+        ["store_id", "missed"],
+    )
     seen = (
-        total_of(F.when(F.col("loaded_at") < check_time(week), F.col("total_amount")))
-        for week in range(rule.weeks + 1)
+        total_of(F.when(F.col("missed") <= weeks_back, F.col("revenue")))
+        for weeks_back in range(rule.weeks + 1)
     )
     daily = (
-        sales.where(drops.days_to_read(days, rule.weeks))
+        distribute(of_known_stores(parts, stores), "store_id")
         .groupBy(*STORE_DAY)
         .agg(
-            total_of("total_amount").alias("final"),
+            total_of("revenue").alias("final"),
             F.array(*seen).alias("seen"),
-            F.min("loaded_at").alias("first_loaded"),
+            F.min("missed").alias("missed"),
         )
     )
     is_final = F.col("is_final")
     views = (
-        drops.spread_over_checks(of_known_stores(daily, stores), rule.weeks)
+        drops.spread_over_checks(daily, rule.weeks)
         .where(days.holds("check_date"))
         .withColumn("is_final", F.explode(F.lit([False, True])))
-        .where(is_final | (F.col("first_loaded") < next_day_at("check_date", check_hour)))
+        .where(is_final | (F.col("missed") <= F.col("weeks_back")))
         .withColumn(
             "revenue", F.when(is_final, F.col("final")).otherwise(F.get("seen", "weeks_back"))
         )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import AMOUNT, scaled_amount, scaled_units, total_of, total_or_zero
 from tillstar.operators.enrichment import revenue_cap_band
+from tillstar.operators.partitioning import splittable_join
 from tillstar.operators.series import STORE_DAY, daily_revenue
 from tillstar.sources.scratch import materialize
 
@@ -32,7 +33,7 @@ def cap_daily_revenue(lines: DataFrame, cap: Cap, keys: Sequence[str] = STORE_DA
     was_capped = F.col("_cap").isNotNull()
     uncapped_amount = F.round("total_amount", 2).cast(AMOUNT)
     return (
-        lines.join(_groups_over_cap(lines, cap, keys), list(keys), "left")
+        splittable_join(lines, _groups_over_cap(lines, cap, keys), keys, "left")
         .withColumns(
             {
                 "units_sold": F.when(was_capped, _capped_units()).otherwise(F.col("units_sold")),
@@ -46,7 +47,7 @@ def cap_daily_revenue(lines: DataFrame, cap: Cap, keys: Sequence[str] = STORE_DA
 def cap_impact(sales: DataFrame, cap: Cap, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue and units of the capped lines before and after capping, per region and category."""
     per_store_day = (
-        sales.join(_groups_over_cap(sales, cap, STORE_DAY), list(STORE_DAY))
+        splittable_join(sales, _groups_over_cap(sales, cap, STORE_DAY), STORE_DAY)
         .join(products, "product_id", "left")
         .groupBy(*STORE_DAY, "category")
         .agg(

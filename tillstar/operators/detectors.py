@@ -10,6 +10,7 @@ from tillstar.functions.dates import DAYS_PER_WEEK, DateRange, date_literal
 from tillstar.functions.money import TOTAL, growth, nearest_mean, ratio, total_of
 from tillstar.operators import drops
 from tillstar.operators.drops import DEFAULT_RULE, DropRule
+from tillstar.operators.partitioning import distribute
 from tillstar.operators.series import daily_revenue, of_known_stores, store_day_totals
 from tillstar.sources.scratch import materialize
 
@@ -82,7 +83,7 @@ def robust_revenue_outliers(
 
     distance_x4, mad_x4 = F.col("revenue") * 4 - F.col("median_x2") * 2, F.col("mad_x4")
     return (
-        store_day_totals(sales, stores)
+        distribute(store_day_totals(sales, stores), "store_id")
         .withColumn("history", F.collect_list("revenue").over(same_weekday))
         .where(F.size(history) >= min_days)
         # As a generator, the spread is computed once and not again for the filter below.
@@ -151,7 +152,7 @@ def clean_baseline_drops(
     flagged_days = F.aggregate(weekly, progress(no_days, no_days), step)["flagged"]
     revenue, days_used = F.coalesce("revenue", F.lit(0)), F.col("days_used")
     return (
-        store_day_totals(sales.where(span.holds("sale_date")), stores)
+        distribute(store_day_totals(sales.where(span.holds("sale_date")), stores), "store_id")
         .groupBy("store_id", F.weekday("sale_date"))
         .agg(
             F.min("sale_date").alias("first_day"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.ordering import assign_keys, running_totals
+from tillstar.operators.partitioning import distribute
 from tillstar.operators.reports import PRODUCT_LABEL
 from tillstar.sources.tables import PRODUCTS
 
@@ -35,9 +36,11 @@ def expand_segments(batches: DataFrame, start: int = 1, chunk_size: int = 100_00
         "customer_segment",
         last_id.alias("last_id"),
         F.explode(F.sequence(first_id, last_id, F.lit(chunk_size))).alias("chunk_start"),
-    ).repartition(batches.sparkSession.sparkContext.defaultParallelism, "chunk_start")
+    )
     ids = F.sequence("chunk_start", F.least(F.col("chunk_start") + chunk_size - 1, "last_id"))
-    return chunks.select(F.explode(ids).alias("customer_id"), "batch_id", "customer_segment")
+    return distribute(chunks, "chunk_start").select(
+        F.explode(ids).alias("customer_id"), "batch_id", "customer_segment"
+    )
 
 
 def rejected_entries(feed: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import DAYS_PER_WEEK, DateRange, date_literal
 from tillstar.functions.money import nearest_mean, total_of, total_or_zero
 from tillstar.functions.parsing import date_argument
+from tillstar.operators.partitioning import distribute
 from tillstar.operators.series import STORE, daily_revenue
 
 WEEKDAY_AVERAGE = 1
@@ -95,7 +96,7 @@ def spread_over_checks(daily: DataFrame, weeks: int, keys: Sequence[str] = STORE
     totals are shuffled by series before they are multiplied, and grouping needs no more shuffles.
     """
     return (
-        daily.repartition(*keys)
+        distribute(daily, *keys)
         .withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
         .withColumn("check_date", F.date_add("sale_date", F.col("weeks_back") * DAYS_PER_WEEK))
     )
@@ -167,9 +168,10 @@ def alerts_on_dates(
     checked = dates.select("check_date").distinct()
     oldest = F.date_sub("check_date", rule.reach)
     weeks = F.sequence(oldest, "check_date", F.expr("interval 1 week"))
-    needed = checked.select(F.explode(weeks).alias("sale_date"))
-    daily = daily_revenue(sales.join(needed, "sale_date", "left_semi"))
-    spread = spread_over_checks(daily, rule.weeks).join(checked, "check_date", "left_semi")
+    needed = checked.select(F.explode(weeks).alias("sale_date")).distinct()
+    # Both broadcast sides have one row per calendar day at most.
+    daily = daily_revenue(sales.join(F.broadcast(needed), "sale_date", "left_semi"))
+    spread = spread_over_checks(daily, rule.weeks).join(F.broadcast(checked), "check_date")
     return store_alerts(gather_checks(spread), stores, rule)
 
 

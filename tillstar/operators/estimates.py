@@ -71,14 +71,18 @@ def frequent_customers(sales: DataFrame, one_in: int = 500) -> DataFrame:
     """
     buyers = sales.select("customer_id").dropna()
     summary = buyers.freqItems(["customer_id"], support=1 / (2 * one_in))
-    # The summary holds at most 2 * one_in ids.
-    candidates = F.broadcast(summary.select(F.explode(summary[0]).alias("customer_id")))
-    everyone = buyers.agg(F.count("*")).scalar()
+    # There are 2 * one_in candidates at most, which bounds both the broadcast and the list.
+    candidates = F.broadcast(summary.select(F.explode(summary[0]).alias("candidate")))
     return (
-        buyers.join(candidates, "customer_id", "left_semi")
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("num_transactions"))
-        .withColumn("total_transactions", everyone)
+        buyers.join(candidates, F.col("customer_id") == F.col("candidate"), "left")
+        .groupBy("candidate")
+        .count()
+        .agg(
+            F.collect_list(F.struct("candidate", "count")).alias("counts"),
+            F.sum("count").alias("total_transactions"),
+        )
+        .select(F.inline("counts").alias("customer_id", "num_transactions"), "total_transactions")
+        .where(F.col("customer_id").isNotNull())
         .where(F.col("num_transactions") * one_in >= F.col("total_transactions"))
     )
 

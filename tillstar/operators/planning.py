@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import DAYS_PER_WEEK, DateRange, month_of
 from tillstar.functions.money import TOTAL, ratio, total_of, total_or_zero, whole_units
 from tillstar.functions.retail_calendar import TAGS
+from tillstar.operators.capping import cap_daily_revenue
 from tillstar.operators.enrichment import (
+    apply_product_mix,
     demand_band,
+    line_amount,
     retail_calendar,
     revenue_cap_band,
     with_multiplier,
 )
+from tillstar.operators.partitioning import distribute, parallelism, splittable_join
 from tillstar.operators.rules import LOWEST_PRICE_SHARE
 from tillstar.operators.series import STORE_DAY, daily_revenue
 
@@ -24,17 +30,50 @@ def planning_grid(stores: DataFrame, products: DataFrame, days: DateRange) -> Da
     The catalogue is hashed onto shelves, and every store is joined with each shelf by its number.
     So the work is spread over the whole cluster, and neither dimension has to fit in one task.
     """
-    shelves = stores.sparkSession.sparkContext.defaultParallelism
+    shelves = parallelism(stores.sparkSession)
     shelved = products.select("product_id", F.pmod(F.hash("product_id"), shelves).alias("shelf"))
     every_shelf = F.explode(F.sequence(F.lit(0), F.lit(shelves - 1))).alias("shelf")
     return (
-        stores.select("store_id", every_shelf)
-        .repartition(shelves, "store_id", "shelf")
+        distribute(stores.select("store_id", every_shelf), "store_id", "shelf")
         .join(shelved, "shelf")
         .select(days.each_day().alias("sale_date"), "store_id", "product_id")
     )
 
 
+def scenario_sales(
+    stores: DataFrame,
+    products: DataFrame,
+    rules: DataFrame,
+    mix: DataFrame,
+    days: DateRange,
+    level_pct: int = 50,
+) -> DataFrame:
+    """The sales that the rules give if every store offers every priced product on every day.
+
+    Demand, the realised price and the daily ceiling each lie ``level_pct`` percent of the way from
+    the low to the high end of their range.
+    """
+    if not 0 <= level_pct <= 100:
+        raise ValueError(f"level_pct must lie between 0 and 100, not {level_pct}")
+    level = Decimal(level_pct) / 100
+
+    def within(low: str, high: str) -> Column:
+        return F.col(low) + (F.col(high) - F.col(low)) * level
+
+    priced = products.where(F.col("unit_price").isNotNull())
+    grid = planning_grid(stores, priced, days).join(priced, "product_id")
+    wanted = demand_band(grid, rules).withColumns(
+        {
+            "base_units": within("min_units", "max_units").cast("int"),
+            "price_factor": F.lit(LOWEST_PRICE_SHARE + (1 - LOWEST_PRICE_SHARE) * level),
+        }
+    )
+    lines = apply_product_mix(wanted, mix).withColumn("total_amount", line_amount("units_sold"))
+    return cap_daily_revenue(revenue_cap_band(lines), within("min_cap", "max_cap")).select(
+        "sale_date", "store_id", "product_id", "units_sold", "total_amount", "was_capped"
+    )
+
+
 def store_revenue_plan(
     sales: DataFrame,
     stores: DataFrame,
@@ -52,11 +91,11 @@ def store_revenue_plan(
         sales.where(days.shifted(-DAYS_PER_WEEK).holds("sale_date"))
         .select("store_id", "product_id", F.date_add("sale_date", DAYS_PER_WEEK).alias("plan_date"))
         .distinct()
-        .join(with_multiplier(products.dropna(subset="unit_price"), mix), "product_id")
+        .join(products.where(F.col("unit_price").isNotNull()), "product_id")
     )
     low, high = (F.greatest(units, F.lit(0)) for units in _mixed_band())
     expected = (
-        demand_band(assortment, rules, "plan_date")
+        demand_band(with_multiplier(assortment, mix), rules, "plan_date")
         .groupBy("store_id", "plan_date")
         .agg(
             F.count("*").alias("num_products"),
@@ -93,7 +132,7 @@ def demand_band_compliance(
     sold = sales.where(F.col("sale_date").isNotNull() & (units > 0))
     low, high = _mixed_band()
     return (
-        demand_band(sold.join(with_multiplier(products, mix), "product_id"), rules)
+        demand_band(with_multiplier(sold.join(products, "product_id"), mix), rules)
         .select("category", month_of("sale_date"), units < low, units > high)
         .toDF("category", "month", "below", "above")
         .groupBy("category", "month")
@@ -138,7 +177,7 @@ def price_realisation(sales: DataFrame, products: DataFrame) -> DataFrame:
     return (
         sales.dropna(subset=["sale_date", "total_amount"])
         .where(F.col("units_sold") > 0)
-        .join(products.where(F.col("unit_price") > 0), "product_id")
+        .transform(splittable_join, products.where(F.col("unit_price") > 0), ["product_id"])
         .withColumn("list_value", F.col("units_sold") * F.col("unit_price"))
         .groupBy("product_id", month_of("sale_date"))
         .agg(

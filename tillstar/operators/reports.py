@@ -8,23 +8,30 @@ compared exactly.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_of
 from tillstar.functions.money import per_head, total_of
+from tillstar.sources.scratch import materialize
 
 PRODUCT_LABEL = ("product_name", "category")
 
 
+class Reports(NamedTuple):
+    """The four reports, each as the function of the same name returns it."""
+
+    sales_by_category: DataFrame
+    monthly_revenue: DataFrame
+    top_products: DataFrame
+    regional_performance: DataFrame
+
+
 def sales_totals(sales: DataFrame, *keys: Column | str) -> DataFrame:
     """``total_revenue``, ``total_units`` and ``num_transactions`` per key."""
-    return sales.groupBy(*keys).agg(
-        total_of("total_amount").alias("total_revenue"),
-        F.sum("units_sold").alias("total_units"),
-        F.count("*").alias("num_transactions"),
-    )
+    return _totals(sales.groupBy(*keys))
 
 
 def summed_totals() -> list[Column]:
@@ -63,40 +70,66 @@ def best_products(product_totals: DataFrame, per: Sequence[str], n: int) -> Data
 
 def sales_by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, units and transactions per category that has sales."""
-    return (
-        sales_totals(sales, "product_id")
-        .join(products, "product_id")
-        .groupBy("category")
-        .agg(*summed_totals())
-        .orderBy(*by_revenue("category"))
-    )
+    return _category_report(sales_totals(sales, "product_id").join(products, "product_id"))
 
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
     """Revenue and transactions per calendar month with rows; undated rows come last."""
-    return (
-        sales_totals(sales, month_of("sale_date"))
-        .select("month", F.col("total_revenue").alias("monthly_revenue"), "num_transactions")
-        .orderBy(F.asc_nulls_last("month"))
-    )
+    return _month_report(sales_totals(sales, month_of("sale_date")))
 
 
 def top_products(sales: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products with the highest revenue. Ids that share name and category are merged."""
-    return (
-        sales_totals(sales, "product_id")
-        .join(products, "product_id")
-        .groupBy(*PRODUCT_LABEL)
-        .agg(*summed_totals())
-        .drop("num_transactions")
-        .orderBy(*by_revenue(*PRODUCT_LABEL))
-        .limit(n)
-    )
+    return _product_report(sales_totals(sales, "product_id").join(products, "product_id"), n)
 
 
 def regional_performance(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Totals per region, and its revenue per store that has sales."""
-    store_totals = sales_totals(sales, "store_id").join(stores, "store_id")
-    return (
-        roll_up_stores(store_totals, "region").drop("selling_stores").orderBy(*by_revenue("region"))
+    return _region_report(sales_totals(sales, "store_id").join(stores, "store_id"))
+
+
+def all_reports(sales: DataFrame, products: DataFrame, stores: DataFrame, n: int = 10) -> Reports:
+    """The four reports from one scan of each input, so that they describe the very same rows."""
+    keys = ("product_id", "store_id", "month")
+    dated = sales.select("*", month_of("sale_date"))
+    is_month = (F.grouping("month") == 0).alias("is_month")
+    totals = materialize(
+        _totals(dated.groupingSets([[key] for key in keys], *keys), is_month)
+        .join(products.withColumn("is_product", F.lit(True)), "product_id", "left")
+        .join(stores.withColumn("is_store", F.lit(True)), "store_id", "left")
+    )
+    return Reports(
+        _category_report(totals.where("is_product")),
+        _month_report(totals.where("is_month")),
+        _product_report(totals.where("is_product"), n),
+        _region_report(totals.where("is_store")),
     )
+
+
+def _totals(groups: GroupedData, *further: Column) -> DataFrame:
+    return groups.agg(
+        total_of("total_amount").alias("total_revenue"),
+        F.sum("units_sold").alias("total_units"),
+        F.count("*").alias("num_transactions"),
+        *further,
+    )
+
+
+def _category_report(product_totals: DataFrame) -> DataFrame:
+    return product_totals.groupBy("category").agg(*summed_totals()).orderBy(*by_revenue("category"))
+
+
+def _month_report(month_totals: DataFrame) -> DataFrame:
+    revenue = F.col("total_revenue").alias("monthly_revenue")
+    report = month_totals.select("month", revenue, "num_transactions")
+    return report.orderBy(F.asc_nulls_last("month"))
+
+
+def _product_report(product_totals: DataFrame, n: int) -> DataFrame:
+    merged = product_totals.groupBy(*PRODUCT_LABEL).agg(*summed_totals()).drop("num_transactions")
+    return merged.orderBy(*by_revenue(*PRODUCT_LABEL)).limit(n)
+
+
+def _region_report(store_totals: DataFrame) -> DataFrame:
+    report = roll_up_stores(store_totals, "region").drop("selling_stores")
+    return report.orderBy(*by_revenue("region"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import DateRange, date_literal
 from tillstar.functions.money import total_of
+from tillstar.operators.partitioning import distribute
 
 STORE = ("store_id",)
 STORE_DAY = ("store_id", "sale_date")
@@ -45,7 +46,7 @@ def trading_days(daily: DataFrame, stores: DataFrame, days: DateRange) -> DataFr
     traded = of_known_stores(daily.where(days.holds("sale_date")), stores)
     eve = stores.select("store_id", F.date_sub(date_literal(days.first), 1).alias("sale_date"))
     next_day = F.lead("sale_date").over(Window.partitionBy("store_id").orderBy("sale_date"))
-    return traded.unionByName(eve, allowMissingColumns=True).withColumn(
+    return distribute(traded.unionByName(eve, allowMissingColumns=True), "store_id").withColumn(
         "quiet_until", F.coalesce(F.date_sub(next_day, 1), date_literal(days.last))
     )
 

@@ -1,5 +1,5 @@
-"""Ready-made queries. Each takes a session and a folder of Parquet tables, and returns a DataFrame.
+"""Ready-made queries. Each takes a session and the location of the data, and returns a DataFrame.
 
-A query that stores tables takes a ``warehouse`` folder too. Without one it makes a trial run in a
-new warehouse under ``spark.checkpoint.dir``.
+The data is a folder of Parquet tables, a warehouse or a database. A query that stores tables also
+takes a ``warehouse``; without one it makes a trial run under ``spark.checkpoint.dir``.
 """

@@ -69,6 +69,14 @@ def cap_impact(spark: SparkSession, data: Location) -> DataFrame:
     return capping.cap_impact(*read_tables(spark, data, SALES, STORE_DAY_CAPS, STORES, PRODUCTS))
 
 
+def scenario_sales(
+    spark: SparkSession, data: Location, *, days: DateRange = PLANNING_WEEK, level_pct: int = 50
+) -> DataFrame:
+    """The sales that calendar, demand rules, product mix, prices and ceilings give together."""
+    inputs = read_tables(spark, data, STORES, PRODUCTS, DEMAND_RULES, PRODUCT_MIX)
+    return planning.scenario_sales(*inputs, days, level_pct)
+
+
 def store_revenue_plan(
     spark: SparkSession, data: Location, *, days: DateRange = PLANNING_WEEK
 ) -> DataFrame:

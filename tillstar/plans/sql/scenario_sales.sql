@@ -1,0 +1,22 @@
+-- Amounts are in thousandths of a cent and ceilings in cents, to keep the arithmetic on integers.
+WITH priced AS (
+    SELECT sale_date, store_id, product_id,
+           trunc((coalesce(rule_min, 1) + coalesce(rule_max, 2)) // 2 * coalesce(multiplier, 1))
+               ::HUGEINT AS units,
+           units * (unit_price::DECIMAL(28, 2) * 100)::HUGEINT * 975 AS a
+    FROM ($planning_grid)
+    JOIN products USING (product_id)
+    LEFT JOIN product_mix USING (product_name)
+    LEFT JOIN ($daily_demand_rules) USING (sale_date, category)
+    WHERE unit_price IS NOT NULL AND units >= 1
+), totalled AS (
+    SELECT *, sum(a) OVER (PARTITION BY store_id, sale_date) AS t,
+           ((min_cap + max_cap) * 50)::HUGEINT AS c
+    FROM priced JOIN ($calendar_days) USING (sale_date)
+)
+SELECT sale_date, store_id, product_id,
+       if(t > c * 1000, greatest(1, units * c * 1000 // t), units)::INT AS units_sold,
+       (sign(a) * if(t > c * 1000, (2 * abs(a) * c + t) // (2 * t), (abs(a) + 500) // 1000) * 0.01)
+           ::DECIMAL(18, 2) AS total_amount,
+       t > c * 1000 AS was_capped
+FROM totalled

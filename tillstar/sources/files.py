@@ -25,12 +25,22 @@ class Folder:
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._system.makeQualified(given).toString()
 
+    def exists(self, name: str) -> bool:
+        """Whether the folder holds a file or subfolder of that name."""
+        return self._system.exists(self._path(name))
+
     def names(self, subfolder: str) -> list[str]:
         """The names in a subfolder; none if it does not exist."""
-        path = self._path(subfolder)
-        if not self._system.exists(path):
+        if not self.exists(subfolder):
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(path)]
+        entries = self._system.listStatus(self._path(subfolder))
+        return [entry.getPath().getName() for entry in entries]
+
+    def partitions(self, subfolder: str, column: str) -> dict[str, str]:
+        """The folders that a write partitioned by ``column`` has made, by the column's value."""
+        prefix = f"{column}="
+        names = (name for name in self.names(subfolder) if name.startswith(prefix))
+        return {name.removeprefix(prefix): f"{subfolder}/{name}" for name in names}
 
     def is_same(self, other: Folder) -> bool:
         """Whether both name one folder, following symbolic links on a local disk."""

@@ -7,9 +7,9 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillstar.sources.files import as_pattern
+from tillstar.sources.files import Folder, as_pattern
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,3 +44,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(as_pattern(path))
+
+
+def split(rows: DataFrame, label: Column) -> dict[str, DataFrame]:
+    """Materialize rows in a single pass, as one DataFrame for each value of a plain text label."""
+    spark = rows.sparkSession
+    folder = Folder(spark, scratch_path(spark, "split"))
+    rows.withColumn("part", label).write.partitionBy("part").parquet(f"{folder.uri}/rows")
+    return {
+        name: spark.read.schema(rows.schema).parquet(as_pattern(f"{folder.uri}/{path}"))
+        for name, path in folder.partitions("rows", "part").items()
+    }

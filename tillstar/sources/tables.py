@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,6 +61,12 @@ class Table:
             raise SchemaError(f"table {self.name}: {'; '.join(faults)}")
         return rows.select(*columns)
 
+    def row(self, spark: SparkSession, *values: object) -> DataFrame:
+        """A single row of this table, made in the JVM. Dates and times are given as text."""
+        fields = F.struct(*map(F.lit, values)).cast(self.schema)
+        # Plain constants would be folded into a join on this row, and leave it without a key.
+        return spark.range(1, numPartitions=1).select(F.inline(F.array(fields)))
+
     def within(self, rows: DataFrame, days: DateRange | None) -> DataFrame:
         """The rows dated on one of ``days``, or all rows if that is None."""
         return rows if days is None else rows.where(days.holds(self.dated_by))

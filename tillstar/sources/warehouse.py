@@ -19,7 +19,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar.functions.dates import DateRange
 from tillstar.sources.files import Folder, as_pattern
@@ -61,8 +60,7 @@ class Edition:
 
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema)
-            return self.spark.range(1).select(*nulls).limit(0)
+            return table.row(self.spark, *[None] * len(table.columns)).limit(0)
         reader = self.spark.read.schema(table.schema)
         return reader.parquet(*(as_pattern(f"{self.root}/{path}") for path in paths))
 
@@ -98,7 +96,7 @@ class Draft(Edition):
         # Rebalancing gathers each partition into few files, and splits a crowded one across tasks.
         dated = rows.withColumn(_PERIOD, self.grain.period(table.dated_by))
         dated.hint("rebalance", _PERIOD).write.partitionBy(_PERIOD).parquet(target)
-        return _partitions(self._folder, path)
+        return self._folder.partitions(path, _PERIOD)
 
 
 class Warehouse:
@@ -113,6 +111,8 @@ class Warehouse:
         self._folder = Folder(spark, root)
         self._grain = Grain(grain)
         self.root = self._folder.uri
+        editions = (name for name in self._folder.names(_EDITIONS) if name.endswith(".json"))
+        self._latest = max((int(name.removesuffix(".json")) for name in editions), default=0)
 
     def current(self) -> Edition:
         """The latest edition. Read several tables from it to see them in one state."""
@@ -139,8 +139,9 @@ class Warehouse:
 
     def edition_number(self) -> int:
         """How many editions have been published."""
-        names = [name for name in self._folder.names(_EDITIONS) if name.endswith(".json")]
-        return max((int(name.removesuffix(".json")) for name in names), default=0)
+        while self._folder.exists(_edition_file(self._latest + 1)):
+            self._latest += 1
+        return self._latest
 
     def unused_folders(self) -> list[str]:
         """The data folders that the latest edition does not list, for a retention policy.
@@ -152,7 +153,7 @@ class Warehouse:
             used = {path for paths in listed.values() for path in paths}
             for write in self._folder.names(name):
                 path = f"{name}/{write}"
-                unused |= set(_partitions(self._folder, path).values() or [path]) - used
+                unused |= set(self._folder.partitions(path, _PERIOD).values() or [path]) - used
         return sorted(f"{self.root}/{path}" for path in unused)
 
     def _load(self, number: int) -> dict:
@@ -163,10 +164,3 @@ class Warehouse:
 
 def _edition_file(number: int) -> str:
     return f"{_EDITIONS}/{number:08d}.json"
-
-
-def _partitions(folder: Folder, path: str) -> dict[str, str]:
-    """The partition folders of one write, by period."""
-    prefix = f"{_PERIOD}="
-    names = (name for name in folder.names(path) if name.startswith(prefix))
-    return {name.removeprefix(prefix): f"{path}/{name}" for name in names}

@@ -14,6 +14,7 @@ from tillstar.jobs.checks import ALERTS
 from tillstar.jobs.merging import add_totals
 from tillstar.operators.drops import DEFAULT_RULE, DropRule, store_alerts, weekday_history
 from tillstar.operators.ordering import running_totals
+from tillstar.operators.partitioning import splittable_join
 from tillstar.operators.series import STORE_DAY, daily_revenue, of_known_stores
 from tillstar.sources.tables import Table
 from tillstar.sources.warehouse import Draft, Warehouse
@@ -97,7 +98,7 @@ def first_crossings(uploads: DataFrame, caps: DataFrame) -> DataFrame:
     running = running_totals(uploads, ["loaded_at"], {"amount": F.col("amount")}, STORE_DAY)
     revenue = (F.col("amount_before") + F.col("amount")).cast(TOTAL)
     return (
-        running.join(caps, list(STORE_DAY))
+        splittable_join(running, caps, STORE_DAY)
         .where((revenue > 0) & (revenue > F.col("revenue_cap")))
         .groupBy(*STORE_DAY, "revenue_cap")
         .agg(
