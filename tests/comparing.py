@@ -32,9 +32,12 @@ def daily_totals(folder: str | Path) -> dict[int, dict[date, Decimal]]:
     return totals
 
 
-def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str, ordered=False) -> None:
+def assert_matches_sql(
+    result: DataFrame | pa.Table, folder: str | Path, sql: str, ordered: bool = False
+) -> None:
     """Names, types and values must be equal; only doubles may differ, in their last digits."""
-    actual, expected = result.toArrow(), connect(folder).sql(sql).to_arrow_table()
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = connect(folder).sql(sql).to_arrow_table()
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     if not ordered:

@@ -8,6 +8,7 @@ from hypothesis import settings
 
 from tests.awkward import awkward_tables
 from tests.building import write_folder
+from tests.running import CLUSTER_LIKE
 from tillstar.session import build_session
 from tillstar.sources.warehouse import Warehouse
 
@@ -23,6 +24,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "2g",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
         },
@@ -51,13 +53,7 @@ def configure(spark):
 
 @pytest.fixture
 def like_a_cluster(configure):
-    """Treat small tables as large ones: shuffle every join and keep every partition."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(CLUSTER_LIKE)
 
 
 @pytest.fixture

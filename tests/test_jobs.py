@@ -1,6 +1,6 @@
 """What the batch jobs store, and that a stop or a second run loses and doubles nothing."""
 
-from contextlib import contextmanager
+import re
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import assert_rows, bag, frame, write_folder
+from tests.running import Stopped, StoppingWarehouse, recorded_plans, side_by_side
 from tillstar.functions.dates import DateRange
 from tillstar.jobs import checks, daily_totals, dashboard, dimensions, extracts, feeds, star_load
 from tillstar.operators.drops import DropRule
 from tillstar.plans import alerts, loading, reports
 from tillstar.sources import tables
-from tillstar.sources.files import Folder
 from tillstar.sources.folder import ParquetFolder
 from tillstar.sources.tables import DIMENSIONS, LOADED_SALES, SALES, STORED_SALES, SchemaError
 from tillstar.sources.warehouse import Warehouse
@@ -36,25 +36,7 @@ RESTARTS = [
 ]
 
 
-class Stopped(Exception):
-    """Stands for the end of a process just before it would have published its work."""
-
-
-@contextmanager
-def stopped_after(editions):
-    publish, allowance = Folder.create_text, iter(range(editions))
-
-    def publish_or_stop(*arguments):
-        if next(allowance, None) is None:
-            raise Stopped
-        publish(*arguments)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Folder, "create_text", publish_or_stop)
-        yield
-
-
-@pytest.fixture
+@pytest.fixture(scope="module")
 def source(spark, awkward_folder):
     return ParquetFolder(spark, awkward_folder)
 
@@ -64,19 +46,31 @@ def feed_of(spark, lines, first_id):
     return frame(spark, tables.SALES_FEED, rows)
 
 
-@pytest.mark.parametrize(("job", "stored", "editions"), RESTARTS)
-def test_a_stop_and_two_reruns_equal_one_run(spark, source, tmp_path, job, stored, editions):
-    def run(name):
-        target = Warehouse(spark, str(tmp_path / name))
-        job(spark, source, warehouse=target)
-        return [bag(target.read(table)) for table in stored]
+@pytest.fixture(scope="module")
+def restarted(request, spark, source, tmp_path_factory):
+    """For each job, its tables after one run, and after each of two runs that follow a stop."""
+    root = tmp_path_factory.mktemp("restarts")
+
+    def restart(case):
+        job, stored, editions = case
+        calm, disturbed = (str(root / f"{job.__name__}-{editions}-{n}") for n in (1, 2))
+
+        def run(target):
+            job(spark, source, warehouse=target)
+            return [bag(target.read(table)) for table in stored]
 
-    expected = run("undisturbed")
-    assert all(expected)
-    with stopped_after(editions):
-        run("disturbed")
-    assert run("disturbed") == expected
-    assert run("disturbed") == expected
+        with pytest.raises(Stopped):
+            run(StoppingWarehouse(spark, disturbed, before_edition=editions + 1))
+        return [run(Warehouse(spark, folder)) for folder in (calm, disturbed, disturbed)]
+
+    return side_by_side(request, restart)
+
+
+@pytest.mark.parametrize("case", RESTARTS, ids=lambda case: case[0].__name__)
+def test_a_stop_and_two_reruns_equal_one_run(case, restarted):
+    undisturbed, resumed, repeated = restarted[case].result()
+    assert all(undisturbed)
+    assert undisturbed == resumed == repeated
 
 
 def test_every_check_is_logged_even_without_alerts(source, warehouse):
@@ -129,13 +123,29 @@ def test_a_backfill_replaces_only_its_own_days(source, warehouse):
 
 def test_a_stopped_dashboard_refresh_leaves_the_last_edition(spark, source, tiny_folder, warehouse):
     previous = bag(reports.dashboard_refresh(spark, tiny_folder, warehouse=warehouse))
-    with stopped_after(0):
-        dashboard.refresh_dashboard(source, warehouse)
+    stopping = StoppingWarehouse(spark, warehouse.root, before_edition=2)
+    with pytest.raises(Stopped):
+        dashboard.refresh_dashboard(source, stopping)
     assert bag(dashboard.read_dashboard(warehouse)) == previous
     dashboard.refresh_dashboard(source, warehouse)
     assert bag(dashboard.read_dashboard(warehouse)) == bag(reports.dashboard_refresh(spark, source))
 
 
+def test_reports_on_stored_sales_follow_them_partition_by_partition(spark, source, warehouse):
+    def scanned_partitions():
+        with recorded_plans() as plans:
+            published = reports.dashboard_refresh(spark, warehouse.root, warehouse=warehouse)
+        assert bag(published) == bag(reports.dashboard_refresh(spark, warehouse.root))
+        return int(re.search(r"FileScan.*total_amount.*\((\d+) paths", "".join(plans))[1])
+
+    star_load.refresh_star(source, warehouse)
+    assert scanned_partitions() == len(warehouse.current().periods(SALES))
+    with warehouse.edit() as draft:
+        one_sale = frame(spark, SALES, [("2025-12-03", 1, 1, 1, 1, 1)])
+        draft.replace_periods(SALES, {"2025-11-01", "2025-12-01", "undated"}, one_sale)
+    assert scanned_partitions() == 1
+
+
 def test_rejected_demand_is_kept_with_its_reason(spark, warehouse, tmp_path):
     lines = {
         None: ("2025-01-01", 1, 1, 99, 2, 1),
@@ -210,9 +220,10 @@ def test_a_restatement_rewrites_only_the_partitions_of_its_days(spark, source, w
 
 def test_the_next_night_checks_the_days_that_a_stopped_night_left(spark, source, warehouse):
     star_load.refresh_star(source, warehouse)
-    with stopped_after(1):
-        slump = ["2025-10-13,1,1,1,1,900", "2025-10-20,1,1,1,1,9"]
-        feeds.nightly_load_and_check(feed_of(spark, slump, 1), warehouse)
+    slump = feed_of(spark, ["2025-10-13,1,1,1,1,900", "2025-10-20,1,1,1,1,9"], 1)
+    stopping = StoppingWarehouse(spark, warehouse.root, before_edition=3)
+    with pytest.raises(Stopped):
+        feeds.nightly_load_and_check(slump, stopping)
     feeds.nightly_load_and_check(feed_of(spark, ["2026-03-01,1,1,1,1,5"], 10), warehouse)
     alert = "check_date = '2025-10-20' AND store_id = 1 AND method = 2"
     assert_rows(warehouse.read(checks.ALERTS).where(alert).select("pct_change"), [(-0.99,)])

@@ -1,18 +1,16 @@
 """Properties of the physical plans that decide whether a query survives a large table."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tillstar.operators import drops, reports
+from tests.running import plan_of, recorded_plans
+from tillstar.operators import drops
 from tillstar.plans.catalogue import all_queries
 from tillstar.sources.folder import ParquetFolder
 from tillstar.sources.locations import read_tables
-from tillstar.sources.tables import LOADED_SALES, PRODUCTS, SALES, STORES
+from tillstar.sources.tables import LOADED_SALES, SALES, STORES
 
 QUERIES = all_queries()
 
@@ -29,25 +27,6 @@ ROW_LEVEL_JOINS = {
 }
 
 
-def plan_of(rows) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue().partition("== Initial Plan ==")[0]
-
-
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plans of everything that is written to Parquet during a test."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def record(writer, path):
-        plans.append(plan_of(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    return plans
-
-
 class WithHotKey(ParquetFolder):
     """A folder's tables, with over a third of the sales on one store, day, product and customer."""
 
@@ -60,14 +39,6 @@ class WithHotKey(ParquetFolder):
         return rows.union(table.conform(copies)).repartition(8)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_cross_join_python_or_global_window(spark, name, tiny_folder, written_plans):
-    result = QUERIES[name](spark, tiny_folder)
-    for plan in (plan_of(result), *written_plans):
-        assert not re.search("NestedLoop|Cartesian|Python|Pandas", plan)
-        assert not re.search(r"Sort \[.*\n.*Exchange SinglePartition", plan)
-
-
 @pytest.mark.parametrize(("name", "joins"), ROW_LEVEL_JOINS.items())
 def test_a_hot_key_is_split_where_nothing_is_broadcast(spark, name, joins, chain_folder, configure):
     configure(
@@ -91,7 +62,7 @@ def test_the_daily_check_reads_three_columns_of_five_days_once(spark, tiny_folde
     assert "struct<sale_date:date,store_id:bigint,total_amount:decimal(18,2)>" in scan
 
 
-def test_the_four_reports_share_one_scan(spark, tiny_folder, written_plans):
-    computed = reports.all_reports(*read_tables(spark, tiny_folder, SALES, PRODUCTS, STORES))
-    plans = "\n".join([*written_plans, *map(plan_of, computed)])
-    assert len(re.findall("FileScan.*total_amount", plans)) == 1
+def test_the_four_reports_share_one_scan(spark, tiny_folder):
+    with recorded_plans() as plans:
+        QUERIES["dashboard_refresh"](spark, tiny_folder)
+    assert len(re.findall("FileScan.*total_amount", "\n".join(plans))) == 1

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,10 +10,10 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward import awkward_tables
 from tests.building import assert_rows, land_file, write_folder
 from tests.comparing import assert_matches_sql
+from tests.running import StoppingWarehouse, side_by_side
 from tillstar.functions.dates import DateRange
 from tillstar.plans import sql, streams
 from tillstar.plans.catalogue import all_queries
-from tillstar.sources.files import Folder
 from tillstar.sources.folder import ParquetFolder
 from tillstar.sources.tables import LOADED_SALES, SALES, SALES_FEED, STORE_DAY_CAPS, STORES
 from tillstar.sources.warehouse import Warehouse
@@ -32,35 +33,36 @@ def inbox(spark, tmp_path):
     return tmp_path / "inbox"
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_files_and_two_crashes_change_nothing(spark, name, tmp_path, monkeypatch):
-    folder, inputs = tmp_path / "inbox", awkward_tables()
+@pytest.fixture(scope="module")
+def shuffled_folder(spark, tmp_path_factory):
+    folder, inputs = tmp_path_factory.mktemp("shuffled"), awkward_tables()
     for table in (LOADED_SALES, SALES_FEED):
         rows = inputs.pop(table)
         random.Random(1).shuffle(rows)
         # The last file is small, so that it leaves most partitions untouched.
         for part in (rows[3::2], rows[4::2], rows[:3]):
             land_file(folder, table, part)
-    write_folder(folder, inputs)
-
-    publish, fates = Folder.create_text, iter(["lives", "dies before", "dies after"])
-
-    def publish_or_crash(*arguments):
-        fate = next(fates, "lives")
-        if fate != "dies before":
-            publish(*arguments)
-        if fate != "lives":
-            raise RuntimeError(f"the process {fate} publishing")
-
-    def run():
-        query = all_queries()[name]
-        return query(spark, str(folder), warehouse=tmp_path / "warehouse", files_per_batch=1)
-
-    monkeypatch.setattr(Folder, "create_text", publish_or_crash)
-    for crash in ("dies before", "dies after"):
-        with pytest.raises(StreamingQueryException, match=crash):
-            run()
-    assert_matches_sql(run(), folder, sql.statement(name))
+    return write_folder(folder, inputs)
+
+
+@pytest.fixture(scope="module")
+def crashed_twice(request, spark, shuffled_folder, tmp_path_factory):
+    """Each stream's result after stops just before and just after it publishes its second batch."""
+    root = tmp_path_factory.mktemp("streams")
+
+    def run(name):
+        stream = partial(all_queries()[name], spark, shuffled_folder, files_per_batch=1)
+        for stop in ({"before_edition": 2}, {"after_edition": 2}):
+            with pytest.raises(StreamingQueryException, match="Stopped"):
+                stream(warehouse=StoppingWarehouse(spark, str(root / name), **stop))
+        return stream(warehouse=root / name)
+
+    return side_by_side(request, run)
+
+
+@pytest.mark.parametrize("case", STREAMS)
+def test_shuffled_files_and_two_crashes_change_nothing(case, crashed_twice, shuffled_folder):
+    assert_matches_sql(crashed_twice[case].result(), shuffled_folder, sql.statement(case))
 
 
 @pytest.mark.parametrize("grain", ["day", "week", "month"])

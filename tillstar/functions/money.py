@@ -73,7 +73,7 @@ def scaled_amount(amount: Column, part: Column, whole: Column) -> Column:
 
 def scaled_units(units: Column, part: Column, whole: Column) -> Column:
     """``units * part / whole``, computed exactly and truncated toward zero."""
-    return F.call_function("div", units * part, whole).cast("int")
+    return F.call_function("div", units * part, whole)
 
 
 def whole_units(units: Column, factor: Column) -> Column:

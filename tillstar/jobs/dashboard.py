@@ -24,21 +24,35 @@ REGIONAL_PERFORMANCE = Table(
     "regional_performance",
     f"region string, {_TOTALS}, num_transactions bigint, avg_revenue_per_store decimal(28,2)",
 )
+# What the reports need from each partition of the warehouse's own sales.
+REPORT_TOTALS = Table(
+    "report_totals",
+    "period_start date, product_id bigint, store_id bigint, month date, is_month boolean, "
+    f"{_TOTALS}, num_transactions bigint",
+    dated_by="period_start",
+)
+
+_TOTALLED_VERSIONS = "dashboard_totalled_versions"
 
 
 def refresh_dashboard(source: Source, warehouse: Warehouse) -> None:
     """Replace all four report tables at once; until then the previous ones stay readable."""
     with warehouse.edit() as draft:
-        publish_reports(source, draft)
+        if warehouse.is_same_place(source):
+            publish_stored_sales(draft)
+        else:
+            _publish(reports.report_totals(source.read(SALES)), source, draft)
 
 
-def publish_reports(source: Source, draft: Draft) -> None:
-    """Replace the report tables as part of a larger edit."""
-    computed = reports.all_reports(*map(source.read, (SALES, PRODUCTS, STORES)))
-    draft.replace(SALES_BY_CATEGORY, computed.sales_by_category)
-    draft.replace(MONTHLY_REVENUE, computed.monthly_revenue)
-    draft.replace(TOP_PRODUCTS, computed.top_products)
-    draft.replace(REGIONAL_PERFORMANCE, computed.regional_performance)
+def publish_stored_sales(draft: Draft) -> None:
+    """Report on the warehouse's own sales, scanning only the partitions changed since last time."""
+    totalled, current = draft.marks.get(_TOTALLED_VERSIONS, {}), draft.versions(SALES)
+    changed = {period for period, _ in totalled.items() ^ current.items()}
+    period_start = draft.grain.period("sale_date").try_cast("date")
+    sales = draft.read_periods(SALES, changed).withColumn("period_start", period_start)
+    draft.replace_periods(REPORT_TOTALS, changed, reports.report_totals(sales, "period_start"))
+    draft.marks[_TOTALLED_VERSIONS] = current
+    _publish(draft.read(REPORT_TOTALS), draft, draft)
 
 
 def read_dashboard(warehouse: Warehouse) -> DataFrame:
@@ -70,3 +84,11 @@ def read_dashboard(warehouse: Warehouse) -> DataFrame:
         "num_transactions",
         "avg_revenue_per_store",
     )
+
+
+def _publish(totals: DataFrame, dimensions: Source, draft: Draft) -> None:
+    computed = reports.all_reports(totals, dimensions.read(PRODUCTS), dimensions.read(STORES))
+    draft.replace(SALES_BY_CATEGORY, computed.sales_by_category)
+    draft.replace(MONTHLY_REVENUE, computed.monthly_revenue)
+    draft.replace(TOP_PRODUCTS, computed.top_products)
+    draft.replace(REGIONAL_PERFORMANCE, computed.regional_performance)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import DateRange
 from tillstar.jobs.checks import recheck
-from tillstar.jobs.dashboard import publish_reports
+from tillstar.jobs.dashboard import publish_stored_sales
 from tillstar.jobs.merging import replace_groups
 from tillstar.operators.drops import DEFAULT_RULE, DropRule
 from tillstar.operators.feed import ACCEPTED, accepted_sales, rejected_lines, validate_lines
@@ -97,7 +97,7 @@ def nightly_load_and_check(
     if _STALE_REPORTS in warehouse.current().marks:
         with warehouse.edit() as draft:
             del draft.marks[_STALE_REPORTS]
-            publish_reports(draft, draft)
+            publish_stored_sales(draft)
     return None if first is None else DateRange(first, last)
 
 

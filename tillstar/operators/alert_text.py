@@ -23,8 +23,8 @@ NO_ALERTS = "no anomalies"
 CLOSING_LINE = "-" * 40
 
 _RUN = ("run_id", "run_at", "check_date")
-_HEADER_LINES = 2
-_TITLE_LINES = 2
+# A report's sections in order: the header, one per method under the method's number, the footer.
+_HEADER, _FOOTER = 0, 3
 
 
 def with_check_date(calls: DataFrame) -> DataFrame:
@@ -40,49 +40,36 @@ def with_check_date(calls: DataFrame) -> DataFrame:
 def render_reports(alerts: DataFrame, runs: DataFrame, rule: DropRule = DEFAULT_RULE) -> DataFrame:
     """The report of each run (``run_id``, ``run_at``, ``check_date``) as ``line_no`` and ``line``.
 
-    There is one section per method of the rule, with its alerts in order of store. No report is
-    assembled in one place: each line works out its number from the lengths of the sections.
+    There is one section per method of the rule, with its alerts in order of store. The lines are
+    numbered across the cluster, so no report is ever assembled in one place.
     """
     methods = sorted(set(rule.methods))
-    placed = running_totals(
-        alerts.select("check_date", "method", "store_id", _alert_line().alias("line")),
-        order_by=["store_id"],
-        measures={"alerts": F.lit(1)},
-        group_by=["check_date", "method"],
+    fixed_text = {
+        _HEADER: [
+            F.format_string(RUN_LINE, clock_text(F.col("run_at"))),
+            F.format_string(DAY_LINE, F.col("check_date").cast("string")),
+        ],
+        **{method: [F.lit(""), _title(method, rule)] for method in methods},
+        _FOOTER: [F.lit(CLOSING_LINE)],
+    }
+    placed_text = (
+        F.struct(F.lit(section).alias("section"), F.lit(place).alias("place"), text.alias("line"))
+        for section, texts in fixed_text.items()
+        for place, text in enumerate(texts)
     )
-    sizes = placed.groupBy("check_date").agg(
-        *(F.count_if(F.col("method") == method).alias(f"size_{method}") for method in methods)
+    findings = (
+        runs.select(*_RUN, F.explode(F.lit(methods)).alias("method"))
+        .join(alerts.withColumn("line", _alert_line()), ["check_date", "method"], "left")
+        .select(*_RUN, F.col("method").alias("section"), "store_id", "line")
+        .fillna({"line": NO_ALERTS})
     )
-    sized_runs = runs.select(*_RUN).join(sizes, "check_date", "left")
-
-    frame = [
-        (F.lit(1), F.format_string(RUN_LINE, clock_text(F.col("run_at")))),
-        (F.lit(2), F.format_string(DAY_LINE, F.col("check_date").cast("string"))),
-    ]
-    last_line, first_alert_lines = F.lit(_HEADER_LINES), []
-    for method in methods:
-        size = F.coalesce(f"size_{method}", F.lit(0))
-        title = last_line + _TITLE_LINES
-        frame += [
-            (title - 1, F.lit("")),
-            (title, _title(method, rule)),
-            (title + 1, F.when(size == 0, NO_ALERTS)),
-        ]
-        first_alert_lines.append(F.when(F.col("method") == method, title + 1))
-        last_line = title + F.greatest(size, F.lit(1))
-    frame.append((last_line + 1, F.lit(CLOSING_LINE)))
-
-    frame_lines = sized_runs.select(
-        *_RUN, F.inline(F.array(*(F.struct(*_numbered(*line)) for line in frame)))
-    ).where(F.col("line").isNotNull())
-    alert_lines = sized_runs.join(placed, "check_date").select(
-        *_RUN, *_numbered(F.coalesce(*first_alert_lines) + F.col("alerts_before"), F.col("line"))
-    )
-    return frame_lines.unionByName(alert_lines)
-
-
-def _numbered(number: Column, text: Column) -> tuple[Column, Column]:
-    return number.cast("int").alias("line_no"), text.alias("line")
+    lines = runs.select(*_RUN, F.inline(F.array(*placed_text)))
+    return running_totals(
+        lines.unionByName(findings, allowMissingColumns=True),
+        order_by=["section", F.asc_nulls_last("place"), "store_id"],
+        measures={"lines": F.lit(1)},
+        group_by=["run_id"],
+    ).select(*_RUN, (F.col("lines_before") + 1).cast("int").alias("line_no"), "line")
 
 
 def _title(method: int, rule: DropRule) -> Column:

@@ -96,4 +96,4 @@ def _capped_amount() -> Column:
 def _capped_units() -> Column:
     units = F.col("units_sold")
     scaled = scaled_units(units, F.col("_cap"), F.col("_total"))
-    return F.when(units.isNotNull(), F.greatest(scaled, F.lit(1)))
+    return F.when(units.isNotNull(), F.greatest(scaled, F.lit(1))).cast("int")

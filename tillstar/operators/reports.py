@@ -88,13 +88,20 @@ def regional_performance(sales: DataFrame, stores: DataFrame) -> DataFrame:
     return _region_report(sales_totals(sales, "store_id").join(stores, "store_id"))
 
 
-def all_reports(sales: DataFrame, products: DataFrame, stores: DataFrame, n: int = 10) -> Reports:
-    """The four reports from one scan of each input, so that they describe the very same rows."""
+def report_totals(sales: DataFrame, *parts: str) -> DataFrame:
+    """Totals per product, per store and per month from one scan, kept apart by any ``parts``."""
     keys = ("product_id", "store_id", "month")
-    dated = sales.select("*", month_of("sale_date"))
-    is_month = (F.grouping("month") == 0).alias("is_month")
+    groups = sales.select("*", month_of("sale_date")).groupingSets(
+        [[*parts, key] for key in keys], *parts, *keys
+    )
+    return _totals(groups, (F.grouping("month") == 0).alias("is_month"))
+
+
+def all_reports(totals: DataFrame, products: DataFrame, stores: DataFrame, n: int = 10) -> Reports:
+    """The four reports from :func:`report_totals`. Each input is read once, so they agree."""
     totals = materialize(
-        _totals(dated.groupingSets([[key] for key in keys], *keys), is_month)
+        totals.groupBy("product_id", "store_id", "month", "is_month")
+        .agg(*summed_totals())
         .join(products.withColumn("is_product", F.lit(True)), "product_id", "left")
         .join(stores.withColumn("is_store", F.lit(True)), "store_id", "left")
     )

@@ -12,7 +12,7 @@ from tillstar.operators import alert_analysis, detectors, drops, gaps, incidents
 from tillstar.operators.drops import DEFAULT_RULE, WEEKDAY_AVERAGE, DropRule
 from tillstar.plans.defaults import CHECKED_DAY, HISTORY, RUN_AT, RUN_DATE
 from tillstar.sources.locations import Location, Target, open_source, open_warehouse, read_tables
-from tillstar.sources.scratch import materialize, scratch_path
+from tillstar.sources.scratch import scratch_path
 from tillstar.sources.tables import CHECK_RUNS, LOADED_SALES, PRODUCTS, SALES, STORES
 
 
@@ -63,9 +63,8 @@ def anomaly_report(
 ) -> DataFrame:
     """Write the text report of one run of the check to a new folder, and return its lines."""
     run = checks.run_check(open_source(spark, data), run_at.date(), rule, run_at)
-    report = materialize(run.report)
-    checks.write_report(report, output or scratch_path(spark, "report"))
-    return report.select("line_no", "line").orderBy("line_no")
+    checks.write_report(run.report, output or scratch_path(spark, "report"))
+    return run.report.select("line_no", "line").orderBy("line_no")
 
 
 def append_anomaly_log(

@@ -47,6 +47,10 @@ class Edition:
         """The partitions that a table has; none if it was never written."""
         return set(self._tables.get(table.name, {}))
 
+    def versions(self, table: Table) -> dict[str, str]:
+        """For each partition of a table, a text that changes whenever the partition is written."""
+        return {period: paths[-1] for period, paths in self._tables.get(table.name, {}).items()}
+
     def read(self, table: Table, days: DateRange | None = None) -> DataFrame:
         """A table's rows. With ``days``, only the partitions of those days are opened."""
         periods = self.periods(table) if days is None else self.grain.covering(days)

@@ -16,6 +16,7 @@ from tillstar.operators.drops import DEFAULT_RULE, DropRule, store_alerts, weekd
 from tillstar.operators.ordering import running_totals
 from tillstar.operators.partitioning import splittable_join
 from tillstar.operators.series import STORE_DAY, daily_revenue, of_known_stores
+from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import Table
 from tillstar.sources.warehouse import Draft, Warehouse
 from tillstar.streaming.runner import start_stream
@@ -77,17 +78,26 @@ def start_cap_crossings(
     """Store the time at which each store-day's running revenue first passed its ceiling.
 
     The revenue runs in order of ``loaded_at``, not of arrival here, so the amount of each upload
-    is kept: a file that comes out of turn can move a crossing.
+    is kept: a file that comes out of turn can move a crossing. Uploads are only ever appended, and
+    a micro-batch works out the crossings of just the store-days that it touches.
     """
     ceilings = caps.dropna(subset="revenue_cap")
-    upload = (*STORE_DAY, "loaded_at")
+    store_day, upload = list(STORE_DAY), [*STORE_DAY, "loaded_at"]
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        amounts = batch.groupBy(*upload).agg(total_of("total_amount").alias("amount"))
-        watched = amounts.join(ceilings, list(STORE_DAY), "left_semi")
-        changed = add_totals(draft, WATCHED_UPLOADS, upload, watched)
-        crossings = first_crossings(draft.read_periods(WATCHED_UPLOADS, changed), ceilings)
-        draft.replace_periods(CAP_CROSSINGS, changed, crossings)
+        amounts = batch.groupBy(upload).agg(total_of("total_amount").alias("amount"))
+        added = draft.append(WATCHED_UPLOADS, amounts.join(ceilings, store_day, "left_semi"))
+        touched = materialize(added.select(store_day).distinct())
+        periods = draft.grain.periods_of(touched, "sale_date")
+        uploads = (
+            draft.read_periods(WATCHED_UPLOADS, periods)
+            .transform(splittable_join, touched, store_day, "left_semi")
+            .groupBy(upload)
+            .agg(total_of("amount").alias("amount"))
+        )
+        others = draft.read_periods(CAP_CROSSINGS, periods).join(touched, store_day, "left_anti")
+        crossings = others.unionByName(first_crossings(uploads, ceilings))
+        draft.replace_periods(CAP_CROSSINGS, periods, crossings)
 
     priced = sales.select(*upload, "total_amount").dropna()
     return start_stream("cap_crossings", priced, warehouse, apply, every)
