@@ -25,7 +25,7 @@ def side_by_side(request: pytest.FixtureRequest, work: Callable) -> dict[object,
     On small tables Spark mostly plans on one core, so several cases take little longer than one.
     """
     users = (item for item in request.session.items if request.fixturename in item.fixturenames)
-    cases = dict.fromkeys(item.callspec.params["case"] for item in users)
+    cases = [item.callspec.params["case"] for item in users if hasattr(item, "callspec")]
     with ThreadPoolExecutor(max_workers=6) as pool:
         return {case: pool.submit(work, case) for case in cases}
 

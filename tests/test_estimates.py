@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from tests.building import bag, frame, write_folder
+from tests.building import bag, frame, plain_stores, write_folder
 from tests.comparing import connect
 from tillstar.operators import estimates as operators
 from tillstar.plans import estimates, sql
@@ -28,6 +28,15 @@ def test_reach_is_close_at_every_grain(spark, folder):
     }
 
 
+def test_reach_ignores_repeats_and_the_order_of_rows(spark):
+    sales = frame(spark, SALES, [("2025-01-01", 1, 1, buyer, 1, 1) for buyer in range(30_000)])
+    once, twice = (
+        bag(operators.customer_reach(operators.reach_sketches(rows, plain_stores(spark, [1]))))
+        for rows in (sales.coalesce(1), sales.union(sales).repartition(5))
+    )
+    assert once == twice
+
+
 def test_quantiles_are_within_half_a_percent_in_rank(spark, folder):
     query = f"""
         SELECT day_type, is_festival, list(total ORDER BY total)

@@ -231,6 +231,19 @@ def test_the_next_night_checks_the_days_that_a_stopped_night_left(spark, source,
     assert_rows(march.select("monthly_revenue"), [(5,)])
 
 
+def test_a_finished_feed_is_merged_again_into_refreshed_sales(spark, source, warehouse):
+    for _ in range(2):
+        star_load.refresh_star(source, warehouse)
+        feeds.nightly_load_and_check(feed_of(spark, ["2026-03-01,1,1,1,1,5"], 1), warehouse)
+    assert warehouse.read(STORED_SALES).where("line_id = 1").count() == 1
+
+
+def test_a_warehouse_without_an_input_table_is_not_taken_for_empty(spark, source, warehouse):
+    star_load.refresh_star(source, warehouse)
+    with pytest.raises(LookupError, match="no table demand_lines"):
+        loading.star_reload(spark, warehouse.root, warehouse=warehouse)
+
+
 def test_a_merge_needs_only_the_new_rows(spark, warehouse):
     def merge(*rows):
         sales = [(day, 1, 1, 1, None, amount, loaded) for day, amount, loaded in rows]

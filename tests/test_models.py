@@ -198,13 +198,14 @@ def test_planted_keying_errors_are_found_and_explained(spark):
     chance = random.Random(2)
     ordinary = [
         (MONDAY, 1, 1, 0, units, units * chance.choice([100] * 6 + [98, 95, 70]))
-        for units in chance.choices([2, 3, 3, 4, -3], k=300)
+        for units in chance.choices([20, 30, 30, 30, 30, 40, -1], k=300)
     ]
     planted = [
-        ((MONDAY, 1, 1, 1, 3, 3000), "price_too_high", 300),
-        ((MONDAY, 1, 1, 2, 3, 30), "price_too_low", 300),
-        ((MONDAY, 1, 1, 3, 300, 30000), "too_many_units", 300),
-        ((MONDAY, 1, 1, 4, 3, -300), "amount_contradicts_units", 300),
+        ((MONDAY, 1, 1, 1, 30, 30_000), "price_too_high", 3000),
+        ((MONDAY, 1, 1, 2, 30, 300), "price_too_low", 3000),
+        ((MONDAY, 1, 1, 3, 3000, 300_000), "too_many_units", 3000),
+        ((MONDAY, 1, 1, 4, 30, -3000), "amount_contradicts_units", 3000),
+        ((MONDAY, 1, 1, 9, 1, 100), "too_few_units", 3000),
         ((None, 1, 2, 5, 1, 500), "price_too_high", 50),
     ]
     unscorable = [(MONDAY, 1, 99, 6, 1, 10**6), (MONDAY, 1, 1, 7, None, 1), (MONDAY, 1, 1, 8, 0, 0)]

@@ -3,6 +3,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.building import assert_rows, bag, frame, write_folder
 from tillstar.functions.dates import DateRange
@@ -149,6 +150,20 @@ def test_a_database_returns_every_value_unchanged(spark, tiny_folder, awkward_fo
             export_star(database, database)
 
 
+def test_rows_that_a_lost_executor_sent_twice_are_loaded_afresh(spark, monkeypatch):
+    rows, save = frame(spark, CUSTOMERS, [(1, "Web")]), DataFrameWriter.save
+    with private_database(spark) as database:
+
+        def save_twice_once(writer):
+            monkeypatch.undo()
+            save(writer)
+            rows.write.jdbc(database.url, CUSTOMERS.name, mode="append")
+
+        monkeypatch.setattr(DataFrameWriter, "save", save_twice_once)
+        assert database.replace(CUSTOMERS, rows) == 1
+        assert_rows(database.read(CUSTOMERS), [(1, "Web")])
+
+
 def test_credentials_stay_out_of_logs(spark):
     # The address and the password are made up for the test.
     database = Database(spark, "jdbc:example://host?token=sesame", {"password": "sesame"})

@@ -23,9 +23,9 @@ from tillstar.sources.warehouse import Draft, Warehouse
 FEED_LINES = Table("feed_lines", f"line_id bigint, status string, {SALES.ddl}")
 QUARANTINE = Table("quarantine", f"{SALES_FEED.ddl}, status string")
 
+# Marks that exist only while a night's work is unfinished.
 _MERGED_FEED = "nightly_merged_feed"
 _UNCHECKED_DAYS = "nightly_unchecked_days"
-_STALE_REPORTS = "nightly_stale_reports"
 
 
 def ingest_feed(feed: DataFrame, dimensions: Source, warehouse: Warehouse) -> DataFrame:
@@ -52,8 +52,8 @@ def restate_store_days(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     Returns the totals of every stored store-day, and whether it was ``replaced``, ``added`` or
     ``kept``. Only the partitions that the feed touches are rewritten.
     """
+    lines = _validated(feed, warehouse.as_source())
     with warehouse.edit() as draft:
-        lines = _validated(feed, draft)
         replaced = _restate(draft, lines)
     restated = (
         accepted_sales(lines)
@@ -78,7 +78,7 @@ def nightly_load_and_check(
     Each step is published together with a note of what is left to do, so after a stop the next
     run takes up the remaining work, even if it brings another feed. Returns the days spanned.
     """
-    lines = _validated(feed, warehouse.current())
+    lines = _validated(feed, warehouse.as_source())
     accepted_on = F.when(F.col("status") == ACCEPTED, F.col("sale_date"))
     fingerprint, first, last = lines.agg(
         F.bit_xor(F.xxhash64(*lines.columns)), F.min(accepted_on), F.max(accepted_on)
@@ -87,17 +87,16 @@ def nightly_load_and_check(
     if warehouse.current().marks.get(_MERGED_FEED) != str(fingerprint):
         with warehouse.edit() as draft:
             _restate(draft, lines)
-            draft.marks.update({_MERGED_FEED: str(fingerprint), _STALE_REPORTS: True})
+            draft.marks[_MERGED_FEED] = str(fingerprint)
             if first is not None:
                 draft.marks.setdefault(_UNCHECKED_DAYS, []).extend(map(str, (first, last)))
     if _UNCHECKED_DAYS in warehouse.current().marks:
         with warehouse.edit() as draft:
             unchecked = sorted(map(date.fromisoformat, draft.marks.pop(_UNCHECKED_DAYS)))
             recheck(draft, draft, DateRange(unchecked[0], unchecked[-1]), rule)
-    if _STALE_REPORTS in warehouse.current().marks:
-        with warehouse.edit() as draft:
-            del draft.marks[_STALE_REPORTS]
-            publish_stored_sales(draft)
+    with warehouse.edit() as draft:
+        publish_stored_sales(draft)
+        del draft.marks[_MERGED_FEED]
     return None if first is None else DateRange(first, last)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import islice
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -16,19 +18,29 @@ from tillstar.sources.scratch import materialize
 # Profiles and cluster means are dense vectors with one entry per category.
 MAX_CATEGORIES = 10_000
 
-_MAX_ATTEMPTS = 10
+_SPARE_RUNS = 10
 
 
 def store_mix_clusters(
-    sales: DataFrame, stores: DataFrame, products: DataFrame, k: int = 4, seed: int = 1
+    sales: DataFrame,
+    stores: DataFrame,
+    products: DataFrame,
+    k: int = 4,
+    seed: int = 1,
+    restarts: int = 3,
 ) -> DataFrame:
     """Split the selling stores into ``k`` clusters by their revenue share in each category.
 
     There are fewer clusters only if there are fewer distinct profiles. They are numbered from 0 by
     their lowest store id. ``distance`` is that of a store's profile from its cluster's mean.
     """
-    profiles = materialize(_profiles(sales, stores, products))
-    clustered, clusters = _cluster(profiles, k, seed)
+    clustered = _cluster(materialize(_profiles(sales, stores, products)), k, seed, restarts)
+    clusters = (
+        clustered.groupBy("label")
+        .agg(F.min("store_id").alias("lowest"), Summarizer.mean(F.col("features")).alias("mean"))
+        .orderBy("lowest")
+        .take(k)
+    )
     position = F.array_position(array_literal([c.label for c in clusters], "int"), F.col("label"))
     means = array_literal([c.mean.toArray().tolist() for c in clusters], "array<double>")
     squares = F.zip_with("profile", F.get(means, "cluster_id"), lambda a, b: (a - b) * (a - b))
@@ -64,24 +76,20 @@ def _profiles(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataF
     )
 
 
-def _cluster(profiles: DataFrame, k: int, seed: int) -> tuple[DataFrame, list]:
-    """The profiles with a ``label``, and one row per cluster with its ``label`` and ``mean``."""
+def _cluster(profiles: DataFrame, k: int, seed: int, restarts: int) -> DataFrame:
+    """The profiles with the ``label`` that the best of several k-means runs gives them."""
     features = array_to_vector(F.col("profile")).alias("features")
-    mean = Summarizer.mean(F.col("features")).alias("mean")
     stores = profiles.select("*", features)
-    distinct = profiles.groupBy("profile").count().sortWithinPartitions("profile")
-    wanted = distinct.limit(k).count()
-    for attempt in range(_MAX_ATTEMPTS):
-        if wanted > 1:
-            kmeans = KMeans(
-                k=wanted, seed=seed + attempt, maxIter=100, weightCol="count", predictionCol="label"
-            )
-            model = kmeans.setTol(1e-9).fit(distinct.select(features, "count"))
-            clustered = model.transform(stores)
-        else:
-            clustered = stores.withColumn("label", F.lit(0))
-        clusters = clustered.groupBy("label").agg(F.min("store_id").alias("lowest"), mean).collect()
-        # An unlucky start can leave a cluster empty.
-        if len(clusters) == wanted:
-            return clustered, sorted(clusters, key=lambda cluster: cluster.lowest)
-    raise RuntimeError(f"found no split into {wanted} clusters in {_MAX_ATTEMPTS} attempts")
+    distinct = materialize(profiles.groupBy("profile").count().sortWithinPartitions("profile"))
+    k = min(k, distinct.count())
+    if k <= 1:
+        return stores.withColumn("label", F.lit(0))
+    kmeans = KMeans(k=k, maxIter=100, tol=1e-9, weightCol="count", predictionCol="label")
+    weighted = distinct.select(features, "count")
+    runs = (kmeans.setSeed(seed + run).fit(weighted) for run in range(restarts + _SPARE_RUNS))
+    # An unlucky start can leave a cluster empty.
+    complete = (run for run in runs if sum(map(bool, run.summary.clusterSizes)) == k)
+    best = min(islice(complete, restarts), key=lambda run: run.summary.trainingCost, default=None)
+    if best is None:
+        raise RuntimeError(f"found no split into {k} clusters; try another seed")
+    return best.transform(stores)

@@ -13,6 +13,9 @@ from tillstar.sources.scratch import materialize
 
 NAIVE_WEEKS = 4
 
+# Spark weighs a percentile by whole numbers.
+_FULL_WEIGHT = 1_000_000
+
 
 def forecast_revenue(
     daily: DataFrame,
@@ -23,16 +26,16 @@ def forecast_revenue(
 ) -> DataFrame:
     """A ``forecast`` per store and day of the horizon, from the daily totals before it.
 
-    The level is a mean of the store's days with the calendar taken out, in which a day's weight
-    halves every ``half_life_days``. So a festival just past does not inflate it. A store without
-    revenue in the last ``closed_after_days`` is taken to stay closed.
+    The level is a weighted median of the store's days with the calendar taken out, so neither a
+    festival just past nor a keying error inflates it. A day's weight halves every
+    ``half_life_days``. A store without revenue in the last ``closed_after_days`` stays closed.
     """
     start = date_literal(horizon.first)
     history = daily.where((F.col("sale_date") < start) & (F.col("revenue") > 0))
     factors = fit_day_factors(history)
     age = F.datediff(start, "sale_date")
-    weight = F.pow(0.5, age / half_life_days)
-    level = F.try_divide(F.sum(weight * F.col("revenue") / F.col("factor")), F.sum(weight))
+    weight = F.ceil(F.pow(0.5, age / half_life_days) * _FULL_WEIGHT)
+    level = F.percentile(F.col("revenue") / F.col("factor"), 0.5, weight)
     levels = (
         with_day_factor(history, factors)
         .groupBy("store_id")

@@ -33,9 +33,9 @@ def score_sales(sales: DataFrame, products: DataFrame, min_peers: int = 10) -> D
 
     ``score`` is the distance from the peers in robust standard deviations and ``reason`` its main
     cause. ``expected_amount`` is what the sale would be worth without that fault, and
-    ``distortion`` is what the fault adds to the day's revenue. Refunds are scored by their size.
-    With fewer than ``min_peers`` peers, the price is held against the list price and the units are
-    not scored.
+    ``distortion`` is what the fault adds to the day's revenue. A small refund is not unusual,
+    since customers return part of a purchase. With fewer than ``min_peers`` peers, the price is
+    held against the list price and the units are not scored.
     """
     units, amount = F.col("units_sold").cast("double"), F.col("total_amount").cast("double")
     rows = retail_calendar(
@@ -51,7 +51,8 @@ def score_sales(sales: DataFrame, products: DataFrame, min_peers: int = 10) -> D
         .withColumn("usual_price", F.coalesce("usual_price", F.log("unit_price")))
     )
 
-    price_z, units_z = _deviation("price", MIN_PRICE_SPREAD), _deviation("units", MIN_UNITS_SPREAD)
+    price_z, size_z = _deviation("price", MIN_PRICE_SPREAD), _deviation("units", MIN_UNITS_SPREAD)
+    units_z = F.when(units < 0, F.greatest(size_z, F.lit(0.0))).otherwise(size_z)
     contradictory = F.signum(units) != F.signum(amount)
     units_at_fault = ~contradictory & (F.abs(units_z) > F.abs(price_z))
     reason = (

@@ -37,7 +37,9 @@ def customer_reach(sketches: DataFrame) -> DataFrame:
         .when(by_month, "month")
         .otherwise("all")
     )
-    buyers = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    # The estimate of a sketch that was never merged depends on the order of its rows.
+    merged = F.hll_union_agg("sketch")
+    buyers = F.hll_sketch_estimate(F.hll_union(merged, merged))
     return (
         sketches.cube("region", "month")
         .agg(grain.alias("grain"), buyers.alias("buyers"))

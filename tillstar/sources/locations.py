@@ -21,7 +21,7 @@ def open_source(spark: SparkSession, location: Location) -> Source:
         return location
     warehouse = Warehouse(spark, os.fspath(location))
     if warehouse.edition_number():
-        return warehouse.current()
+        return warehouse.as_source()
     return ParquetFolder(spark, os.fspath(location))
 
 

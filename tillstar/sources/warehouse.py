@@ -69,6 +69,15 @@ class Edition:
         return reader.parquet(*(as_pattern(f"{self.root}/{path}") for path in paths))
 
 
+class InputEdition(Edition):
+    """An edition as the input of a job, which must not mistake a missing table for an empty one."""
+
+    def read(self, table: Table, days: DateRange | None = None) -> DataFrame:
+        if table.name not in self._tables:
+            raise LookupError(f"the warehouse {self.root} has no table {table.name}")
+        return super().read(table, days)
+
+
 class Draft(Edition):
     """The next edition while a job writes it. Reads see the draft's own changes."""
 
@@ -122,8 +131,12 @@ class Warehouse:
         """The latest edition. Read several tables from it to see them in one state."""
         return Edition(self.spark, self._folder, self._load(self.edition_number()))
 
+    def as_source(self) -> InputEdition:
+        """The latest edition, refusing to read a table that was never written."""
+        return InputEdition(self.spark, self._folder, self._load(self.edition_number()))
+
     def read(self, table: Table, days: DateRange | None = None) -> DataFrame:
-        """A table's rows in the latest edition."""
+        """A table's rows in the latest edition; none if it was never written."""
         return self.current().read(table, days)
 
     @contextmanager
