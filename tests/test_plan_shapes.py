@@ -54,6 +54,12 @@ def test_a_hot_key_is_split_where_nothing_is_broadcast(spark, name, joins, chain
     assert plan_of(result).count("skew=true") == joins
 
 
+def test_the_planning_grid_is_made_by_all_cores(spark, chain_folder):
+    grid = QUERIES["planning_grid"](spark, chain_folder)
+    sizes = [row["count"] for row in grid.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= 4 * sum(sizes) / spark.sparkContext.defaultParallelism
+
+
 def test_the_daily_check_reads_three_columns_of_five_days_once(spark, tiny_folder, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     alerts = drops.anomaly_check(*read_tables(spark, tiny_folder, SALES, STORES), "2025-12-07")

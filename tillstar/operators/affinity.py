@@ -128,7 +128,7 @@ def _tiled_pairs(items: DataFrame, tile_size: int) -> DataFrame:
     unit = [*_VISIT, "lower", "upper"]
     return (
         distribute(as_lower, *unit)
-        .join(as_upper, unit)
+        .join(as_upper.hint("merge"), unit)
         .withColumn("this", F.explode("these"))
         .withColumn("that", F.explode("those"))
         .where((F.col("lower") < F.col("upper")) | (F.col("this") < F.col("that")))

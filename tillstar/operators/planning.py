@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,19 +24,27 @@ from tillstar.operators.partitioning import distribute, parallelism, splittable_
 from tillstar.operators.rules import LOWEST_PRICE_SHARE
 from tillstar.operators.series import STORE_DAY, daily_revenue
 
+_TILES_PER_TASK = 8
+
 
 def planning_grid(stores: DataFrame, products: DataFrame, days: DateRange) -> DataFrame:
     """One row for every day, store and product.
 
-    The catalogue is hashed onto shelves, and every store is joined with each shelf by its number.
+    The grid is cut into square tiles, and each store and product is sent to the tiles of its band.
     So the work is spread over the whole cluster, and neither dimension has to fit in one task.
     """
-    shelves = parallelism(stores.sparkSession)
-    shelved = products.select("product_id", F.pmod(F.hash("product_id"), shelves).alias("shelf"))
-    every_shelf = F.explode(F.sequence(F.lit(0), F.lit(shelves - 1))).alias("shelf")
+    bands = math.ceil(math.sqrt(_TILES_PER_TASK * parallelism(stores.sparkSession)))
+    tile = ["store_band", "product_band"]
+
+    def tiled(dimension: DataFrame, key: str, own_band: str, other_band: str) -> DataFrame:
+        own = F.pmod(F.hash(key), bands).alias(own_band)
+        every = F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias(other_band)
+        return distribute(dimension.select(key, own, every), *tile)
+
+    catalogue = tiled(products, "product_id", "product_band", "store_band")
     return (
-        distribute(stores.select("store_id", every_shelf), "store_id", "shelf")
-        .join(shelved, "shelf")
+        tiled(stores, "store_id", "store_band", "product_band")
+        .join(catalogue.hint("shuffle_hash"), tile)
         .select(days.each_day().alias("sale_date"), "store_id", "product_id")
     )
 

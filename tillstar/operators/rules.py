@@ -7,7 +7,9 @@ from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillstar.functions.arrays import array_literal
 from tillstar.functions.retail_calendar import DAY_TYPES, SEASONS
 from tillstar.sources.tables import DEMAND_RULES
 
@@ -58,5 +60,7 @@ def standard_demand_rules(spark: SparkSession) -> DataFrame:
         units = demand.weekend if day_type == "weekend" else demand.workday
         at_peak = season in demand.peak or (festival and "festival" in demand.peak)
         uplift = demand.uplift if at_peak else ("1", "1")
-        rows.append((category, day_type, season, festival, *units, *map(Decimal, uplift)))
-    return spark.createDataFrame(rows, DEMAND_RULES.schema)
+        values = (category, day_type, season, festival, *units, *uplift)
+        rows.append(dict(zip(DEMAND_RULES.columns, values)))
+    # As a constant of the plan, the table is known to be small enough to broadcast.
+    return spark.range(1).select(F.inline(array_literal(rows, DEMAND_RULES.schema.simpleString())))
