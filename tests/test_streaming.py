@@ -1,5 +1,6 @@
 """The streams give the batch answer however their input is cut, ordered, stopped or replayed."""
 
+import os
 import random
 from datetime import date
 from functools import partial
@@ -15,7 +16,14 @@ from tillstar.functions.dates import DateRange
 from tillstar.plans import sql, streams
 from tillstar.plans.catalogue import all_queries
 from tillstar.sources.folder import ParquetFolder
-from tillstar.sources.tables import LOADED_SALES, SALES, SALES_FEED, STORE_DAY_CAPS, STORES
+from tillstar.sources.tables import (
+    LOADED_SALES,
+    SALES,
+    SALES_FEED,
+    STORE_DAY_CAPS,
+    STORES,
+    SchemaError,
+)
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming import watches
 
@@ -107,3 +115,31 @@ def test_a_late_upload_splits_a_silence(spark, inbox, warehouse):
     assert_rows(silences("2025-03-01", "2025-03-05"), [(1, "2025-03-01", "2025-03-05", 96)])
     assert_rows(silences("2025-03-02 12:00"), [(1, "2025-03-02 12:00", "2025-03-05", 60)])
     assert_rows(silences("2025-03-04"), [])
+
+
+def test_a_stream_starts_empty_and_takes_files_with_old_time_stamps(spark, inbox, warehouse):
+    def revenue():
+        totals = streams.stream_store_day_totals(spark, str(inbox), warehouse=warehouse)
+        return [row.revenue for row in totals.collect()]
+
+    (inbox / "fact_sales.parquet").mkdir()
+    assert revenue() == []
+    land_sales(inbox, ("2025-03-01", 1, "2025-03-02"))
+    assert revenue() == [1]
+    land_sales(inbox, ("2025-03-01", 2, "2025-03-02"))
+    os.utime(inbox / "fact_sales.parquet" / "part-1.parquet", (10**9, 10**9))
+    assert revenue() == [3]
+
+
+def test_files_without_a_declared_column_are_not_streamed(spark, inbox):
+    land_file(inbox, SALES, [])
+    with pytest.raises(SchemaError, match="loaded_at is missing"):
+        ParquetFolder(spark, str(inbox)).stream(LOADED_SALES)
+
+
+def test_a_stream_without_its_checkpoint_refuses_to_go_on(spark, inbox, warehouse):
+    land_sales(inbox, ("2025-03-01", 1, "2025-03-02"))
+    with warehouse.edit() as draft:
+        draft.marks["store_day_totals_last_batch"] = 7
+    with pytest.raises(StreamingQueryException, match="does not match published batch 7"):
+        streams.stream_store_day_totals(spark, str(inbox), warehouse=warehouse)

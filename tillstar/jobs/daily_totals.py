@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import clock_literal
+from tillstar.functions.dates import DateRange, clock_literal
 from tillstar.functions.money import total_of
 from tillstar.jobs.merging import add_totals
 from tillstar.operators.series import STORE_DAY
-from tillstar.sources.tables import Table
+from tillstar.sources.tables import SALES, Source, Table
 from tillstar.sources.warehouse import Warehouse
 
 DAILY_TOTALS = Table(
@@ -24,6 +25,25 @@ DAILY_TOTALS = Table(
 _MERGED_THROUGH = "daily_totals_merged_through"
 
 
+@dataclass(frozen=True)
+class StoredTotals:
+    """A source for the revenue-drop check that serves the stored totals in place of the sales.
+
+    The check needs only each store's revenue per day, so it gives the same alerts from far fewer
+    rows. The totals follow appended sales; they do not see restatements.
+    """
+
+    warehouse: Warehouse
+    dimensions: Source
+
+    def read(self, table: Table, days: DateRange | None = None) -> DataFrame:
+        """One row per store and day for the sales, and any other table from ``dimensions``."""
+        if table != SALES:
+            return self.dimensions.read(table, days)
+        totals = self.warehouse.as_source().read(DAILY_TOTALS, days)
+        return totals.select(*STORE_DAY, F.col("revenue").alias("total_amount"))
+
+
 def merge_daily_totals(
     sales: DataFrame, warehouse: Warehouse, loaded_before: datetime | None = None
 ) -> DataFrame:

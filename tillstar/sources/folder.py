@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.dates import DateRange
@@ -29,7 +30,14 @@ class ParquetFolder:
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, including those that land later."""
-        reader = self.spark.readStream.schema(table.schema)
+        try:
+            self.read(table)
+        except AnalysisException as error:
+            # A directory that is still empty has no schema to check yet.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+        # By default Spark would pass over a file that is moved in with a week-old time stamp.
+        reader = self.spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path has to be a directory, whereas a pattern may also match a single file.

@@ -31,8 +31,11 @@ def start_stream(
     last_batch = f"{name}_last_batch"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= warehouse.current().marks.get(last_batch, -1):
+        published = warehouse.current().marks.get(last_batch, -1)
+        if batch_id == published:
             return
+        if batch_id != published + 1:
+            raise RuntimeError(f"{name}: the checkpoint does not match published batch {published}")
         with warehouse.edit() as draft:
             apply(draft, batch)
             draft.marks[last_batch] = batch_id
