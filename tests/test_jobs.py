@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.building import assert_rows, bag, frame, write_folder
@@ -184,17 +185,26 @@ def test_a_refresh_refuses_its_own_source_as_target(spark, source, tmp_path):
 
 def test_batches_are_counted_and_finished_or_empty_ones_add_nothing(spark, warehouse):
     batch = frame(spark, LOADED_SALES, [("2025-01-01", 1, 1, 1, 1, 2, "2025-01-02")] * 1001)
-    assert star_load.append_sales({"a": batch}, warehouse) == 1001
-    assert star_load.append_sales({"a": batch}, warehouse) == 0
-    assert star_load.append_sales({"b": batch.limit(0)}, warehouse) == 0
-    assert star_load.append_sales({"b": batch.limit(2)}, warehouse) == 2
+    assert star_load.append_sales(batch, warehouse, "a") == 1001
+    assert star_load.append_sales(batch, warehouse, "a") == 0
+    assert star_load.append_sales(batch.limit(0), warehouse, "b") == 0
+    assert star_load.append_sales(batch.limit(2), warehouse, "b") == 2
     with pytest.raises(SchemaError):
-        star_load.append_sales({"c": batch.withColumn("total_amount", F.lit(0.1))}, warehouse)
+        star_load.append_sales(batch.withColumn("total_amount", F.lit(0.1)), warehouse, "c")
     assert warehouse.read(SALES).count() == 1003
     receipts = [("a", 1001, 2002, 1001), ("b", 2, 4, 1003)]
     assert_rows(warehouse.read(star_load.SALES_BATCHES), receipts)
 
 
+def test_any_text_names_a_batch_but_every_row_needs_one(spark, warehouse):
+    batch = frame(spark, LOADED_SALES, [(None, 1, 1, 1, 1, 2, None)])
+    for written in (1, 0):
+        assert star_load.append_sales(batch, warehouse, "hub/7 at 06:00 [100%]") == written
+    assert not any("batch=" in folder for folder in warehouse.unused_folders())
+    with pytest.raises(PySparkException, match="no batch name"):
+        star_load.append_by_quarter(batch, warehouse)
+
+
 def test_ingest_loads_new_lines_only_and_quarantines_raw_text(spark, source, warehouse):
     # The second line is broken on purpose.
     lines = ["2026-01-02,1,1,1,1,5", "not a sale", "2026-01-02,1,1,1,1,5"]

@@ -88,7 +88,11 @@ def read_dashboard(warehouse: Warehouse) -> DataFrame:
 
 def _publish(totals: DataFrame, dimensions: Source, draft: Draft) -> None:
     computed = reports.all_reports(totals, dimensions.read(PRODUCTS), dimensions.read(STORES))
-    draft.replace(SALES_BY_CATEGORY, computed.sales_by_category)
-    draft.replace(MONTHLY_REVENUE, computed.monthly_revenue)
-    draft.replace(TOP_PRODUCTS, computed.top_products)
-    draft.replace(REGIONAL_PERFORMANCE, computed.regional_performance)
+    draft.replace_all(
+        {
+            SALES_BY_CATEGORY: computed.sales_by_category,
+            MONTHLY_REVENUE: computed.monthly_revenue,
+            TOP_PRODUCTS: computed.top_products,
+            REGIONAL_PERFORMANCE: computed.regional_performance,
+        }
+    )

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.sources.concurrency import concurrent_map
 from tillstar.sources.folder import ParquetFolder
 from tillstar.sources.scratch import scratch_path
 from tillstar.sources.tables import Source, Table
@@ -34,4 +35,4 @@ def open_warehouse(spark: SparkSession, target: Target) -> Warehouse:
 
 def read_tables(spark: SparkSession, location: Location, *tables: Table) -> list[DataFrame]:
     """Read several tables of one source."""
-    return list(map(open_source(spark, location).read, tables))
+    return concurrent_map(spark, open_source(spark, location).read, tables)

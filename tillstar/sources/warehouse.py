@@ -15,19 +15,26 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.functions.dates import DateRange
+from tillstar.sources.concurrency import concurrent_map
 from tillstar.sources.files import Folder, as_pattern
 from tillstar.sources.periods import UNDATED, Grain
 from tillstar.sources.tables import Source, Table
 
 _EDITIONS = "_editions"
+_BATCH = "batch"
 _PERIOD = "period"
 
+# The folders of one write, by period.
+Written = dict[str, str]
+
 
 class Edition:
     """One published state of all tables. It stays readable whatever is published later.
@@ -81,14 +88,18 @@ class InputEdition(Edition):
 class Draft(Edition):
     """The next edition while a job writes it. Reads see the draft's own changes."""
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows that fit the table's schema, and return them as stored."""
-        written = self._write(table, table.conform(rows))
+    def attach(self, table: Table, written: Written) -> DataFrame:
+        """Add rows that are already written, and return them."""
         listed = self._tables.setdefault(table.name, {})
         for period, path in written.items():
             listed.setdefault(period, []).append(path)
         return self._scan(table, list(written.values()))
 
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows that fit the table's schema, and return them as stored."""
+        path = _write(self._folder, self.grain, table, table.conform(rows))
+        return self.attach(table, _written(self._folder, table, path))
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole contents, and return them as stored."""
         self._tables[table.name] = {}
@@ -100,16 +111,9 @@ class Draft(Edition):
             del self._tables[table.name][period]
         self.append(table, rows.where(self.grain.period(table.dated_by).isin(sorted(periods))))
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        path = f"{table.name}/{uuid.uuid4().hex}"
-        target = f"{self.root}/{path}"
-        if table.dated_by is None:
-            rows.write.parquet(target)
-            return {UNDATED: path}
-        # Rebalancing gathers each partition into few files, and splits a crowded one across tasks.
-        dated = rows.withColumn(_PERIOD, self.grain.period(table.dated_by))
-        dated.hint("rebalance", _PERIOD).write.partitionBy(_PERIOD).parquet(target)
-        return self._folder.partitions(path, _PERIOD)
+    def replace_all(self, contents: Mapping[Table, DataFrame]) -> list[DataFrame]:
+        """Replace several tables at the same time."""
+        return concurrent_map(self.spark, self.replace, contents.keys(), contents.values())
 
 
 class Warehouse:
@@ -150,6 +154,19 @@ class Warehouse:
         except FileExistsError as error:
             raise RuntimeError(f"another job has published to {self.root}; run again") from error
 
+    def prepare(self, table: Table, rows: DataFrame, batch: Column) -> dict[str, Written]:
+        """Write many batches in one pass, for later edits to attach one by one.
+
+        ``batch`` names each row's batch. Nothing is visible until it is attached and published.
+        """
+        name = F.coalesce(F.nullif(batch, F.lit("")), F.raise_error("a row has no batch name"))
+        labelled = table.conform(rows).withColumn(_BATCH, name)
+        path = _write(self._folder, self.current().grain, table, labelled, _BATCH)
+        return {
+            unquote(name): _written(self._folder, table, folder)
+            for name, folder in self._folder.partitions(path, _BATCH).items()
+        }
+
     def is_same_place(self, source: Source) -> bool:
         """Whether a source reads from this warehouse's own folder, however its path is spelt."""
         return hasattr(source, "root") and self._folder.is_same(Folder(self.spark, source.root))
@@ -168,9 +185,9 @@ class Warehouse:
         unused = set()
         for name, listed in self._load(self.edition_number())["tables"].items():
             used = {path for paths in listed.values() for path in paths}
-            for write in self._folder.names(name):
-                path = f"{name}/{write}"
-                unused |= set(self._folder.partitions(path, _PERIOD).values() or [path]) - used
+            for write in (f"{name}/{entry}" for entry in self._folder.names(name)):
+                for path in self._folder.partitions(write, _BATCH).values() or [write]:
+                    unused |= set(self._folder.partitions(path, _PERIOD).values() or [path]) - used
         return sorted(f"{self.root}/{path}" for path in unused)
 
     def _load(self, number: int) -> dict:
@@ -181,3 +198,18 @@ class Warehouse:
 
 def _edition_file(number: int) -> str:
     return f"{_EDITIONS}/{number:08d}.json"
+
+
+def _write(folder: Folder, grain: Grain, table: Table, rows: DataFrame, *by: str) -> str:
+    """Write rows to a new folder, partitioned by the given columns and the period."""
+    path = f"{table.name}/{uuid.uuid4().hex}"
+    if table.dated_by is not None:
+        by = (*by, _PERIOD)
+        # Rebalancing gathers each partition into few files, and splits a crowded one across tasks.
+        rows = rows.withColumn(_PERIOD, grain.period(table.dated_by)).hint("rebalance", *by)
+    rows.write.partitionBy(*by).parquet(f"{folder.uri}/{path}")
+    return path
+
+
+def _written(folder: Folder, table: Table, path: str) -> Written:
+    return {UNDATED: path} if table.dated_by is None else folder.partitions(path, _PERIOD)
