@@ -16,15 +16,15 @@ def affinity(spark, visits, **options):
     return {row[:2]: row[2:] for row in product_pair_affinity(sales, products, **options).collect()}
 
 
-@pytest.mark.parametrize("basket_lines", [1, 4, 20, 1000])
-def test_crowded_visits_are_counted_like_any_other(spark, like_a_cluster, basket_lines):
+@pytest.mark.parametrize("basket_size", [1, 4, 20, 1000])
+def test_crowded_visits_are_counted_like_any_other(spark, like_a_cluster, basket_size):
     chance = random.Random(3)
     sizes = [1, 2, 3, 4] * 60 + [12, 15, 25, 30, 40]
     visits = [chance.choices(range(40), k=size) for size in sizes]
 
     shared = Counter(pair for visit in visits for pair in combinations(sorted(set(visit)), 2))
     alone = Counter(item for visit in visits for item in set(visit))
-    assert affinity(spark, visits, basket_lines=basket_lines) == {
+    assert affinity(spark, visits, basket_size=basket_size) == {
         (a, b): (count, pytest.approx(count * len(visits) / (alone[a] * alone[b])))
         for (a, b), count in shared.items()
         if count >= 2

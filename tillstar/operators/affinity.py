@@ -2,13 +2,13 @@
 
 Ordinary visits are short, so listing their pairs costs a bounded amount per sold line, and equal
 baskets are listed only once. A house account can put the whole catalogue into a single visit. Such
-crowded visits are set apart and counted exactly by another route, which never holds one in a
-single task and does not list pairs that only one of them contains.
+crowded visits are set apart and counted exactly by another route, which spreads their pairs over
+the cluster and does not list pairs that only one of them contains.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.partitioning import distribute, splittable_join
@@ -19,39 +19,25 @@ _PAIR = ["product_a", "product_b"]
 
 
 def product_pair_affinity(
-    sales: DataFrame, products: DataFrame, min_shared: int = 2, basket_lines: int = 64
+    sales: DataFrame, products: DataFrame, min_shared: int = 2, basket_size: int = 64
 ) -> DataFrame:
     """Pairs of products that share at least ``min_shared`` visits, with their ``lift``.
 
-    A lift of 1 is what chance would give. Visits of more than ``basket_lines`` lines count as
+    A lift of 1 is what chance would give. Visits of more than ``basket_size`` products count as
     crowded; that changes how the work is done, never the result.
     """
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2: one common visit is no affinity")
-    lines = (
-        sales.dropna(subset=_VISIT)
-        .where(F.col("units_sold") > 0)
-        .join(products, "product_id", "left_semi")
-        .select(*_VISIT, "product_id")
-    )
-    crowded = materialize(lines.groupBy(_VISIT).count().where(F.col("count") > basket_lines))
-    baskets = materialize(
-        splittable_join(lines, crowded, _VISIT, "left_anti")
-        # A visit has too few lines to gain from collecting them before the shuffle.
-        .repartition(*_VISIT)
-        .groupBy(_VISIT)
-        .agg(F.sort_array(F.collect_set("product_id")).alias("basket"))
-        .groupBy("basket")
-        .agg(F.count("*").alias("visits"))
+    packed = materialize(_pack_visits(sales, products, basket_size))
+    baskets = packed.where(F.col("crowded_visit").isNull())
+    items = packed.dropna(subset="crowded_visit").select(
+        "crowded_visit.*", F.col("basket")[0].alias("product_id")
     )
     pairs = _basket_pairs(baskets)
-    bought = baskets.select(F.explode("basket").alias("product_id"), "visits")
-    num_crowded = crowded.count()
-    if num_crowded:
-        items = materialize(splittable_join(lines, crowded, _VISIT, "left_semi").distinct())
-        pairs = _add_crowded_visits(pairs, items, basket_lines)
-        bought = bought.unionByName(items.select("product_id", F.lit(1).alias("visits")))
+    if num_crowded := items.select(_VISIT).distinct().count():
+        pairs = _add_crowded_visits(pairs, items, basket_size)
 
+    bought = packed.select(F.explode("basket").alias("product_id"), "visits")
     popularity = bought.groupBy("product_id").agg(F.sum("visits").cast("double"))
     all_visits = baskets.agg(F.coalesce(F.sum("visits"), F.lit(0)) + num_crowded).scalar()
     by_chance = F.col("visits_a") * F.col("visits_b") / all_visits
@@ -63,6 +49,29 @@ def product_pair_affinity(
     )
 
 
+def _pack_visits(sales: DataFrame, products: DataFrame, basket_size: int) -> DataFrame:
+    """Each distinct ``basket`` with its number of ``visits``.
+
+    A crowded visit is left unpacked, as one row per product that names the ``crowded_visit``.
+    """
+    items = (
+        sales.dropna(subset=_VISIT)
+        .where(F.col("units_sold") > 0)
+        .select(*_VISIT, "product_id")
+        # Repeats go inside the scanning tasks, which leaves a visit one row per product at most.
+        .distinct()
+        .join(products, "product_id", "left_semi")
+        .withColumn("crowded", F.count("*").over(Window.partitionBy(_VISIT)) > basket_size)
+    )
+    crowded = F.col("crowded")
+    return (
+        items.groupBy(*_VISIT, crowded, F.when(crowded, F.col("product_id")))
+        .agg(F.sort_array(F.collect_list("product_id")).alias("basket"))
+        .groupBy("basket", F.when(crowded, F.struct(*_VISIT)).alias("crowded_visit"))
+        .agg(F.count("*").alias("visits"))
+    )
+
+
 def _basket_pairs(baskets: DataFrame) -> DataFrame:
     later = F.slice("basket", F.col("position") + 2, F.size("basket"))
     return (
