@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.building import assert_rows, bag, frame, write_folder
 from tillstar.functions.dates import DateRange
@@ -144,6 +145,8 @@ def test_a_database_returns_every_value_unchanged(spark, tiny_folder, awkward_fo
         for table in (*DIMENSIONS, LOADED_SALES):
             assert bag(database.read(table)) == bag(source.read(table))
             assert counts[table.name] == source.read(table).count()
+        per_connection = database.read(SALES).groupBy(F.spark_partition_id()).count().collect()
+        assert max(row["count"] for row in per_connection) < 0.4 * counts[SALES.name]
         december = DateRange.starting(date(2025, 12, 1), 31)
         assert bag(database.read(SALES, december)) == bag(source.read(SALES, december))
         with pytest.raises(ValueError, match="both the source and the target"):

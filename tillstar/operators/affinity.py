@@ -58,7 +58,7 @@ def _pack_visits(sales: DataFrame, products: DataFrame, basket_size: int) -> Dat
         sales.dropna(subset=_VISIT)
         .where(F.col("units_sold") > 0)
         .select(*_VISIT, "product_id")
-        # Repeats go inside the scanning tasks, which leaves a visit one row per product at most.
+        # The scanning tasks drop repeats, which leaves a visit one row per product at most.
         .distinct()
         .join(products, "product_id", "left_semi")
         .withColumn("crowded", F.count("*").over(Window.partitionBy(_VISIT)) > basket_size)
