@@ -159,9 +159,11 @@ def calendar_uplift(sales: DataFrame, products: DataFrame) -> DataFrame:
     The ``uplift`` is 1 on ordinary days: Monday to Thursday, normal season, no festival.
     """
     sold = sales.dropna(subset=list(STORE_DAY)).join(products, "product_id")
+    # Joining on the tags one by one would make Spark work them out for every sale, to drop nulls.
+    day_class = F.struct(*TAGS).alias("day_class")
     store_days = (
         retail_calendar(sold.select(*STORE_DAY).distinct())
-        .groupBy(*TAGS)
+        .groupBy(day_class)
         .agg(F.count("*").alias("store_days"))
     )
     ordinary = (
@@ -171,10 +173,11 @@ def calendar_uplift(sales: DataFrame, products: DataFrame) -> DataFrame:
     usual = F.max(F.when(ordinary & (F.col("revenue") > 0), per_store_day))
     return (
         retail_calendar(daily_revenue(sold, ["category"]))
-        .groupBy("category", *TAGS)
+        .groupBy("category", day_class)
         .agg(total_or_zero("revenue").alias("revenue"))
         # The three tags have 18 combinations.
-        .join(F.broadcast(store_days), list(TAGS))
+        .join(F.broadcast(store_days), "day_class")
+        .select("*", "day_class.*")
         .select("category", "day_type", "season", "is_festival", "store_days", "revenue")
         .withColumn("uplift", per_store_day / usual.over(Window.partitionBy("category")))
     )
