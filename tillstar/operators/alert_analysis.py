@@ -159,28 +159,7 @@ def late_data_alert_revisions(
     ``sales`` needs ``loaded_at``. The ``verdict`` of an alert is ``confirmed``, ``withdrawn`` if
     only the morning raised it, or ``missed`` if only the complete data does.
     """
-    # A day's rows serve its own check and one more each week. Count how many of those a row missed.
-    mornings_late = F.datediff(
-        (F.col("loaded_at") - F.make_dt_interval(hours=F.lit(check_hour))).cast("date"), "sale_date"
-    )
-    missed = F.greatest(F.ceil(mornings_late / DAYS_PER_WEEK), F.lit(0))
-    parts = daily_revenue(
-        sales.where(drops.days_to_read(days, rule.weeks)).withColumn("missed", missed),
-        ["store_id", "missed"],
-    )
-    seen = (
-        total_of(F.when(F.col("missed") <= weeks_back, F.col("revenue")))
-        for weeks_back in range(rule.weeks + 1)
-    )
-    daily = (
-        distribute(of_known_stores(parts, stores), "store_id")
-        .groupBy(*STORE_DAY)
-        .agg(
-            total_of("revenue").alias("final"),
-            F.array(*seen).alias("seen"),
-            F.min("missed").alias("missed"),
-        )
-    )
+    daily = _totals_as_seen(sales, stores, days, rule.weeks, check_hour)
     is_final = F.col("is_final")
     views = (
         drops.spread_over_checks(daily, rule.weeks)
@@ -207,3 +186,34 @@ def late_data_alert_revisions(
         )
         .select(*alert, verdict.alias("verdict"), "early_change", "final_change")
     )
+
+
+def _totals_as_seen(
+    sales: DataFrame, stores: DataFrame, days: DateRange, weeks: int, check_hour: int
+) -> DataFrame:
+    """Each store-day's ``final`` total, and the total ``seen`` by each check that uses it.
+
+    ``missed`` is the number of those checks that ran before any of the day's rows were in.
+    """
+    # A day's rows serve its own check and one more each week. Count how many of those a row missed.
+    mornings_late = F.datediff(
+        (F.col("loaded_at") - F.make_dt_interval(hours=F.lit(check_hour))).cast("date"), "sale_date"
+    )
+    missed = F.greatest(F.ceil(mornings_late / DAYS_PER_WEEK), F.lit(0))
+    parts = daily_revenue(
+        sales.where(drops.days_to_read(days, weeks)).withColumn("missed", missed),
+        ["store_id", "missed"],
+    )
+    seen = (
+        total_of(F.when(F.col("missed") <= weeks_back, F.col("revenue")))
+        for weeks_back in range(weeks + 1)
+    )
+    return (
+        distribute(of_known_stores(parts, stores), "store_id")
+        .groupBy(*STORE_DAY)
+        .agg(
+            total_of("revenue").alias("final"),
+            F.array(*seen).alias("seen"),
+            F.min("missed").alias("missed"),
+        )
+    )

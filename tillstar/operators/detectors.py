@@ -116,8 +116,36 @@ def clean_baseline_drops(
     order; such a series has one entry per week of the range.
     """
     span = days.widened(before=weeks * DAYS_PER_WEEK)
-    day_type = f"struct<check_date:date,revenue:{TOTAL},days_used:int,clean_total:{TOTAL}>"
-    no_days = F.array().cast(f"array<{day_type}>")
+    flagged_days = _flag_in_order(days, drop_pct, weeks, min_days, max_days)
+    revenue, days_used = F.coalesce("revenue", F.lit(0)), F.col("days_used")
+    return (
+        distribute(store_day_totals(sales.where(span.holds("sale_date")), stores), "store_id")
+        .groupBy("store_id", F.weekday("sale_date"))
+        .agg(
+            F.min("sale_date").alias("first_day"),
+            F.map_from_entries(F.collect_list(F.struct("sale_date", "revenue"))).alias("totals"),
+        )
+        .select("store_id", F.inline(flagged_days))
+        .select(
+            "check_date",
+            "store_id",
+            revenue.alias("revenue"),
+            "days_used",
+            nearest_mean(F.col("clean_total"), days_used).alias("baseline"),
+            growth((revenue * days_used).cast(TOTAL), F.col("clean_total")).alias("pct_change"),
+        )
+    )
+
+
+def _flag_in_order(
+    days: DateRange, drop_pct: int, weeks: int, min_days: int, max_days: int
+) -> Column:
+    """The flagged days of a weekly series, given as its ``first_day`` and a map of ``totals``.
+
+    The fold carries the latest clean days, newest first, and the days flagged so far.
+    """
+    day_schema = f"struct<check_date:date,revenue:{TOTAL},days_used:int,clean_total:{TOTAL}>"
+    no_days = F.array().cast(f"array<{day_schema}>")
 
     def progress(clean: Column, flagged: Column) -> Column:
         return F.struct(clean.alias("clean"), flagged.alias("flagged"))
@@ -125,7 +153,7 @@ def clean_baseline_drops(
     def describe(day: Column, clean: Column) -> Column:
         zero = F.lit(0).cast(TOTAL)
         clean_total = F.aggregate(clean, zero, lambda sum_, d: (sum_ + d["revenue"]).cast(TOTAL))
-        return F.struct(day, F.col("totals")[day], F.size(clean), clean_total).cast(day_type)
+        return F.struct(day, F.col("totals")[day], F.size(clean), clean_total).cast(day_schema)
 
     def step(state: Column, day: Column) -> Column:
         def decide(today: Column) -> Column:
@@ -149,22 +177,4 @@ def clean_baseline_drops(
         return let(let(recent, lambda clean: describe(day, clean)), decide)
 
     weekly = F.sequence("first_day", date_literal(days.last), F.expr("interval 1 week"))
-    flagged_days = F.aggregate(weekly, progress(no_days, no_days), step)["flagged"]
-    revenue, days_used = F.coalesce("revenue", F.lit(0)), F.col("days_used")
-    return (
-        distribute(store_day_totals(sales.where(span.holds("sale_date")), stores), "store_id")
-        .groupBy("store_id", F.weekday("sale_date"))
-        .agg(
-            F.min("sale_date").alias("first_day"),
-            F.map_from_entries(F.collect_list(F.struct("sale_date", "revenue"))).alias("totals"),
-        )
-        .select("store_id", F.inline(flagged_days))
-        .select(
-            "check_date",
-            "store_id",
-            revenue.alias("revenue"),
-            "days_used",
-            nearest_mean(F.col("clean_total"), days_used).alias("baseline"),
-            growth((revenue * days_used).cast(TOTAL), F.col("clean_total")).alias("pct_change"),
-        )
-    )
+    return F.aggregate(weekly, progress(no_days, no_days), step)["flagged"]

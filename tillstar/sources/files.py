@@ -50,6 +50,7 @@ class Folder:
         return self.uri == other.uri
 
     def read_text(self, name: str) -> str:
+        """The contents of a small UTF-8 file."""
         stream = self._system.open(self._path(name))
         try:
             return bytes(stream.readAllBytes()).decode()
