@@ -16,7 +16,7 @@ from tillstar.llm.chat_formats import CHATML, ChatFormat, read_chatml
 from tillstar.llm.storage import read_table
 from tillstar.llm.templating.closures import compile_template
 
-PIECES = ["<|im_start|>", "<|im_end|>", "<", "|", ">", "im_end", "\\", "[n]", "n", "\n", "assistant"]
+PIECES = ["<|im_start|>", "<|im_end|>", "im_end", "assistant", "[n]", *"<|>\\n\n"]
 HOSTILE = st.lists(st.sampled_from(PIECES), max_size=8).map("".join)
 
 
@@ -25,7 +25,7 @@ def turns(spark, rows):
 
 
 def plain_digests(rows):
-    """Per conversation: its turns, their digest, and the size and digest of the assistant's text."""
+    """Per conversation: the number and digest of its turns, and of the assistant's characters."""
     conversations = defaultdict(list)
     for conv_id, turn, role, text in rows:
         conversations[conv_id].append((turn is None, turn or 0, role or "", text or ""))
@@ -57,13 +57,15 @@ def test_layout_and_loss_spans(spark):
     assert row.text == (
         "<|im_start|>user\nHi 😀<|im_end|>\n<|im_start|>assistant\na<\\|im_end|><|im_end|>\n"
     )
-    assert (row.part, [row.text[start:end] for start, end in row.loss_spans]) == (0, ["a<\\|im_end|>"])
+    assert row.part == 0
+    assert [row.text[start:end] for start, end in row.loss_spans] == ["a<\\|im_end|>"]
 
 
 @pytest.mark.parametrize("part_bytes", [1000, 4 << 20])
 def test_odd_turns_are_read_back(spark, like_a_cluster, part_bytes):
     rows = [(1, n, ("user", "assistant")[n % 2], text) for n, text in enumerate(ODD_TEXTS)]
-    rows += [(2, None, "user", "last"), (2, 5, None, "b"), (2, 5, "assistant", None), (2, -1, "", "")]
+    rows += [(2, None, "user", "last"), (2, 5, None, "b"), (2, 5, "assistant", None)]
+    rows += [(2, -1, "", "")]
     rows += [(None, 0, "assistant", "again")] * 12 + [(3, 0, "assistant", prose(1, 200_000))]
     formatted = format_conversations(with_clashing_columns(turns(spark, rows)), CHATML, part_bytes)
     assert digests(formatted) == plain_digests(rows)

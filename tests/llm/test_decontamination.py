@@ -41,13 +41,15 @@ def test_search_equals_brute_force_for_items_of_every_size():
         filler = prose(1000 + seed, chance.choice([0, 3, 50, 3000]))
         texts.append(" ".join([*words[middle:], filler, *words[: middle + 4]]))
     found = list(ContainmentIndex(items, 5, 0.8, 1e-9).search(pa.array(texts)))
-    expected = [(n, *hit) for n, text in enumerate(texts) for hit in brute_force(text, enumerate(items))]
+    hits = (brute_force(text, enumerate(items)) for text in texts)
+    expected = [(n, *hit) for n, own in enumerate(hits) for hit in own]
     assert found == expected
     assert 100 < len(found) < 200
 
 
 def test_sample_matches_brute_force(spark, tiny_folder, sample_texts):
-    items = [tuple(row.values()) for row in pq.read_table(f"{tiny_folder}/benchmark.parquet").to_pylist()]
+    given = pq.read_table(f"{tiny_folder}/benchmark.parquet").to_pylist()
+    items = [(row["item_id"], row["text"]) for row in given]
     rows = queries.contamination_report(spark, tiny_folder).collect()
     assert {row.doc_id: row.matches for row in rows} == {
         doc_id: brute_force(text, items) for doc_id, text in sample_texts.items()

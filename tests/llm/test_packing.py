@@ -60,7 +60,8 @@ def test_odd_documents_come_back_whole(spark, tmp_path, vocabulary):
     rows = [(n, chance.choices(range(vocabulary), k=size)) for n, size in enumerate(sizes)]
     rows += [rows[3], (None, [vocabulary - 1, 0]), (-1, []), (-2, None)]
     folder = str(tmp_path / "odd folder [1]")
-    manifest = write_packed_sequences(encoded(spark, rows), folder, vocabulary, 16, 7, 300).collect()
+    written = write_packed_sequences(encoded(spark, rows), folder, vocabulary, 16, 7, 300)
+    manifest = written.collect()
 
     assert Counter(segments(read_packed_sequences(spark, folder), 16, pad_id=7)) == Counter(
         (doc_id, start, tuple(ids[start : start + 16]))

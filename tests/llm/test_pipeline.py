@@ -20,7 +20,8 @@ def tables(spark, configure, tmp_path):
 
 
 def corpus(spark, rows):
-    return table(spark, [(n, text, None, "web", text and len(text) or None) for n, text in rows], DOCUMENTS)
+    full = [(n, text, None, "web", None if text is None else len(text)) for n, text in rows]
+    return table(spark, full, DOCUMENTS)
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, tables, library):
@@ -49,7 +50,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tables, library):
     list(zip(dict(corpus_pipeline.STAGES).values(), [4, 14, 18, 18, 18], strict=True)),
 )
 def test_every_stage_takes_odd_rows(spark, tables, stage, count):
-    rows = [*enumerate(ODD_TEXTS), (None, prose(1, 50)), *[(50, prose(2, 50))] * 2, (51, prose(3, 30_000))]
+    rows = [*enumerate(ODD_TEXTS), (None, prose(1, 50)), (51, prose(3, 30_000))]
+    rows += [(50, prose(2, 50))] * 2
     given = settle(with_clashing_columns(corpus(spark, rows)))
     result = settle(stage(spark, given, tables))
     assert result.count() == count

@@ -40,7 +40,8 @@ def brute_force(rows, window=50):
 
 
 def assert_exact(spark, rows, window=50, **options):
-    result = remove_repeated_passages(with_clashing_columns(documents(spark, rows)), window, **options)
+    given = with_clashing_columns(documents(spark, rows))
+    result = remove_repeated_passages(given, window, **options)
     found = [(*row[:2], tuple(map(tuple, row.spans)), bytes(row.kept)) for row in result.collect()]
     assert Counter(found) == Counter(brute_force(rows, window))
 
@@ -65,7 +66,8 @@ def test_every_window_is_in_one_passage_and_equal_ones_share_an_anchor(window):
         for at in range(start, start + count):
             assert anchors.setdefault(texts[text][at : at + window], anchor) == anchor
             places.append((text, at))
-    assert places == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - window + 1)]
+    starts = (range(len(text) - window + 1) for text in texts)
+    assert places == [(n, at) for n, own in enumerate(starts) for at in own]
 
 
 def test_sample_matches_brute_force(spark, tiny_folder, sample_texts):

@@ -19,7 +19,8 @@ LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
-    shingles = Counter(" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words))))
+    starts = range(max(len(words) - 2, bool(words)))
+    shingles = Counter(" ".join(words[at : at + 3]) for at in starts)
     hashes = [(xxhash.xxh64_intdigest(text.encode(), 42), n) for text, n in shingles.items()]
     votes = [sum(n for value, n in hashes if value >> bit & 1) for bit in range(64)]
     return sum(1 << bit for bit in range(64) if 2 * votes[bit] > shingles.total())
@@ -50,7 +51,8 @@ def test_sample_matches_brute_force(spark, tiny_folder, sample_texts):
 def test_odd_rows_and_near_copies_match_brute_force(spark):
     near_copies = [f"{prose(1, 300)} {prose(seed, 4)}" for seed in range(40)]
     texts = [*ODD_TEXTS, "two words", "a tie of four", (prose(2, 70) + " ") * 1000, *near_copies]
-    rows = [*enumerate(texts, -3), (1, "one"), (None, "one"), (None, prose(3, 30)), (1, prose(4, 30))]
+    odd_ids = [(1, "one"), (None, "one"), (None, prose(3, 30)), (1, prose(4, 30))]
+    rows = [*enumerate(texts, -3), *odd_ids]
     result = near_duplicate_groups(with_clashing_columns(documents(spark, rows))).collect()
     found = Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in result)
     assert found == plain_groups(rows)

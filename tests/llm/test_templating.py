@@ -21,14 +21,15 @@ RENDERINGS = {
     "{{ 'a' ~ 1 ~ \"\\n}}\\\"\" }}": 'a1\n}}"',
     "{{ '<' + messages[0].content | trim | upper + '>' }}": "<BE BRIEF.>",
     "{{ messages[-1]['content'] }}{{ messages[9].role }}{{ missing.field }}": "{{ 1 }}",
-    "{{ missing | default(name) }} {{ missing is defined }} {{ name is not none }}": "bot False True",
+    "{{ gone | default(name) }} {{ gone is defined }} {{ name is not none }}": "bot False True",
     "{{ 'x' if messages | length > 3 else 'y' if name else 'z' }}{{ 1 if false }}": "y",
     "{{ '' or name }} {{ name and 0 }} {{ not name == 'bot' or 'b' not in ['a'] }}": "bot 0 True",
     "{{ messages[1].content.split(' ')[0].lower() }} {{ [1, 'é'] | tojson }}": 'hi [1, "é"]',
     "{% for m in messages[1:] %}{{ loop.index }}{{ ',' if not loop.last }}{% endfor %}": "1,2",
     "{% for m in messages %}{% if loop.first %}a{% elif loop.index0 is odd %}b{% else %}c"
     "{% endif %}{% endfor %}": "abc",
-    "{% for a in [1, 2] %}{% for b in 'xy' %}{{ b }}{% endfor %}{{ loop.index }}{% endfor %}": "xy1xy2",
+    "{% for a in [1, 2] %}{% for b in 'xy' %}{{ b }}{% endfor %}{{ loop.index }}"
+    "{% endfor %}": "xy1xy2",
     "{% for name in [1] %}{{ name }}{% endfor %}{{ name }}": "1bot",
     "{% set n = 1 %}{% for m in messages %}{% set n = n + 1 %}{{ n }}{% endfor %}{{ n }}": "2221",
     "{% if messages %}{% set name = 'new' %}{% endif %}{{ name }}": "new",

@@ -45,7 +45,8 @@ def test_queue_and_rounds_make_the_same_merges(model):
     words = [" " + word for word in prose(1, 300).split()] + [" " * 40, "x"]
     symbols = model.symbol_of_code_point[[ord(letter) for word in words for letter in word]]
     lengths = np.array([len(word) for word in words])
-    assert (merge_by_queue(model, symbols, lengths) == merge_in_rounds(model, symbols, lengths)).all()
+    queued = merge_by_queue(model, symbols, lengths)
+    assert queued.tolist() == merge_in_rounds(model, symbols, lengths).tolist()
 
 
 def test_odd_rows_are_encoded_and_decoded(spark, model, library):
@@ -83,4 +84,4 @@ def test_round_trip_of_the_sample(spark, tiny_folder, sample_texts, library):
         return len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(decoded).hexdigest()
 
     rows = queries.token_round_trip(spark, tiny_folder).collect()
-    assert sorted(rows) == sorted((doc_id, *expected(text)) for doc_id, text in sample_texts.items())
+    assert sorted(rows) == sorted((n, *expected(text)) for n, text in sample_texts.items())

@@ -38,7 +38,8 @@ def passages(
     texts = np.searchsorted(offsets, starts, "right") - 1
     ends = np.minimum(np.append(starts[1:], len(data)), offsets[texts + 1] - window + 1)
     inside = np.flatnonzero(ends > starts)
-    return anchors[inside], texts[inside], (starts - offsets[texts])[inside], (ends - starts)[inside]
+    columns = anchors, texts, starts - offsets[texts], ends - starts
+    return tuple(column[inside] for column in columns)
 
 
 def _anchor_changes(

@@ -118,13 +118,15 @@ class _Partition:
 
 def normalise(texts: pa.Array) -> list[bytes]:
     """Lower-case UTF-8 in which all but letters, marks and digits is a space. Null is empty."""
-    lowered = pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), _OTHER_PUNCTUATION, " ")
-    return [text.translate(_PUNCTUATION_TO_SPACE) for text in lowered.cast(pa.binary()).to_pylist()]
+    lowered = pc.utf8_lower(pc.replace_substring_regex(texts, _OTHER_PUNCTUATION, " "))
+    encoded = lowered.fill_null("").cast(pa.binary()).to_pylist()
+    return [text.translate(_PUNCTUATION_TO_SPACE) for text in encoded]
 
 
 def _shingle_hashes(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every shingle of the texts, laid end to end, and each text's offset."""
-    per_text = [np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64) for text in texts]
+    hashed = (map(xxhash.xxh3_64_intdigest, text.split()) for text in texts)
+    per_text = [np.fromiter(words, np.uint64) for words in hashed]
     word_counts = np.array([len(words) for words in per_text], np.int64)
     words = np.concatenate([*per_text, np.zeros(width, np.uint64)])
     hashes = np.zeros(len(words) - width, np.uint64)

@@ -46,7 +46,8 @@ class Feistel:
         def mix(letters: Column, turn: Column) -> Column:
             def shifted(seed: Column) -> Column:
                 def step(letter: Column, at: Column) -> Column:
-                    rotated = _rotate(letter, F.shiftrightunsigned(F.xxhash64(seed, at), 2), alphabets)
+                    steps = F.shiftrightunsigned(F.xxhash64(seed, at), 2)
+                    rotated = _rotate(letter, steps, alphabets)
                     return F.when((at + turn) % 2 == 0, rotated).otherwise(letter)
 
                 return F.transform(letters, step)

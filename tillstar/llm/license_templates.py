@@ -53,7 +53,12 @@ _GNU_HEADER = """
     You should have received a copy of the {name} along with this program.
 """
 _COMMONS_VARIANTS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
-_COMMONS_TERMS = {"BY": "Attribution", "SA": "ShareAlike", "ND": "NoDerivatives", "NC": "NonCommercial"}
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "SA": "ShareAlike",
+    "ND": "NoDerivatives",
+    "NC": "NonCommercial",
+}
 _COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
 
 
@@ -62,7 +67,8 @@ def standard_templates() -> list[LicenseTemplate]:
     templates = read_templates(files(__package__) / "license_texts")
     for license, (name, version) in _GNU_LICENSES.items():
         grant = f"{name} as published by the Free Software Foundation, either version {version}"
-        templates.append(LicenseTemplate(license, _GNU_HEADER.format(name=name, grant=grant), grant))
+        header = _GNU_HEADER.format(name=name, grant=grant)
+        templates.append(LicenseTemplate(license, header, grant))
     names = list(_names())
     for license, name in names:
         templates += [LicenseTemplate(license, notice.format(name), name) for notice in _NOTICES]

@@ -79,7 +79,8 @@ class _Scanner:
                 }
             )
             known |= bigrams
-            # A match has all required bigrams, and one of any size - fewest + 1. Long ones are rare.
+            # A match has all required bigrams, and one of any size - fewest + 1 of the template's.
+            # The longest make the best cues, since they are the rarest.
             needed = [" ".join(pair) for pair in pairwise(required)]
             by_length = sorted(needed or bigrams, key=lambda bigram: (-len(bigram), bigram))
             cues.update(by_length[: 1 if needed else size - fewest + 1])
@@ -141,7 +142,10 @@ class _Scanner:
                 def match(shared: Column) -> Column:
                     dice = 2 * shared / (size + template.size)
                     return record(
-                        license=template.license, dice=dice, shared_bigrams=shared, line=passage.line
+                        license=template.license,
+                        dice=dice,
+                        shared_bigrams=shared,
+                        line=passage.line,
                     )
 
                 return let(F.size(F.array_intersect(bigrams, template.bigrams)), match)

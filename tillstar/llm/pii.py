@@ -17,7 +17,9 @@ _CUE = "[0-9@]"
 _WORD_START = "(?<![0-9A-Za-z])"
 
 
-def pseudonymize(documents: DataFrame, key: str | bytes, kinds: Sequence[Kind] = KINDS) -> DataFrame:
+def pseudonymize(
+    documents: DataFrame, key: str | bytes, kinds: Sequence[Kind] = KINDS
+) -> DataFrame:
     """Replace personal data in ``text`` by pseudonyms, and count them per row.
 
     A pseudonym is a valid value of the same format. One key gives equal values the same pseudonym
@@ -42,7 +44,9 @@ def pseudonymize(documents: DataFrame, key: str | bytes, kinds: Sequence[Kind] =
     name = unused_name(documents, "pieces")
     cut = attach(documents, F.struct(_pieces(F.col("text").cast("string"), key, kinds).alias(name)))
     found = F.array_compact(F.col(name).kind)
-    counts = {f"n_{kind.name}": _count(found) - _count(F.array_remove(found, kind.name)) for kind in kinds}
+    counts = {
+        f"n_{kind.name}": _count(found) - _count(F.array_remove(found, kind.name)) for kind in kinds
+    }
     rewritten = with_text(cut, F.array_join(F.col(name).text, ""))
     return rewritten.withColumns({"n_pseudonyms": _count(found), **counts}).drop(name)
 
@@ -79,7 +83,8 @@ def _attempt(gap: Column, value: Column, kind: Kind, cipher: Feistel) -> Column:
     def piece(text: Column) -> Column:
         return F.when(text.isNotNull(), record(text=F.concat(gap, text), kind=F.lit(kind.name)))
 
-    return F.when(value.rlike(rf"\A(?:{kind.pattern})\z"), let(kind.pseudonym(value, cipher), piece))
+    is_of_kind = value.rlike(rf"\A(?:{kind.pattern})\z")
+    return F.when(is_of_kind, let(kind.pseudonym(value, cipher), piece))
 
 
 def _plain(text: Column) -> Column:

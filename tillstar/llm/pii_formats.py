@@ -159,7 +159,9 @@ def _date(value: Column, cipher: Feistel) -> Column:
 
         return let(F.try_to_timestamp(value, layout).cast("date"), permuted)
 
-    layouts = (F.when(value.rlike(rf"\A{look}\z"), layout) for look, layout in _DATE_LAYOUTS.items())
+    layouts = (
+        F.when(value.rlike(rf"\A{look}\z"), layout) for look, layout in _DATE_LAYOUTS.items()
+    )
     return let(F.coalesce(*layouts), pseudonym)
 
 
@@ -170,7 +172,9 @@ def _digits(value: Column) -> Column:
 def _laid_out_like(value: Column, characters: Column, replaced: str = r"\d") -> Column:
     """Write ``characters`` over those of ``value`` that match ``replaced``, keeping separators."""
     pieces = F.zip_with(
-        F.split(value, replaced), F.split(characters, ""), lambda gap, new: F.concat_ws("", gap, new)
+        F.split(value, replaced),
+        F.split(characters, ""),
+        lambda gap, new: F.concat_ws("", gap, new),
     )
     return F.array_join(pieces, "")
 

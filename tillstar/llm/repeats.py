@@ -154,7 +154,9 @@ def _merged(packed: Column) -> Column:
 
     opening = F.filter(packed, lambda span, at: apart(F.get(packed, at - 1), span))
     closing = F.filter(packed, lambda span, at: apart(span, F.get(packed, at + 1)))
-    return F.zip_with(opening, closing, lambda first, last: record(start=start(first), end=end(last)))
+    return F.zip_with(
+        opening, closing, lambda first, last: record(start=start(first), end=end(last))
+    )
 
 
 def _kept() -> Column:
@@ -163,7 +165,7 @@ def _kept() -> Column:
     ends = F.array_append(F.col("spans.start"), F.octet_length("body"))
 
     def stretches(body: Column) -> Column:
-        return F.zip_with(starts, ends, lambda start, end: F.substring(body, start + 1, end - start))
+        return F.zip_with(starts, ends, lambda at, end: F.substring(body, at + 1, end - at))
 
     # Spark joins only strings. Its casts and the join copy bytes without reading them as text.
     return F.concat_ws("", let(F.col("body"), stretches).cast("array<string>")).cast("binary")

@@ -19,7 +19,7 @@ _TRIAL_KEY = "public key for trial runs"
 def piece_model(path: str | Path | None = None) -> PieceModel:
     """The model at ``path``, or else the standard one in the folder that TOKENIZER_DIR names."""
     if path is None and "TOKENIZER_DIR" not in os.environ:
-        raise RuntimeError(f"give a model's path, or set TOKENIZER_DIR to the folder of {MODEL_FILE}")
+        raise RuntimeError(f"name a model, or set TOKENIZER_DIR to the folder of {MODEL_FILE}")
     return load_piece_model(path or Path(os.environ["TOKENIZER_DIR"], MODEL_FILE))
 
 

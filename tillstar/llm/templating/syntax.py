@@ -198,7 +198,8 @@ class _Parser:
             return tree.Constant(int(self._advance().text))
         if self._token.kind == "string":
             quoted = self._advance().text[1:-1]
-            return tree.Constant(re.sub(r"\\(.)", lambda pair: _ESCAPES.get(pair[1], pair[0]), quoted))
+            text = re.sub(r"\\(.)", lambda pair: _ESCAPES.get(pair[1], pair[0]), quoted)
+            return tree.Constant(text)
         name = self._name()
         if self._accept("("):
             return tree.Apply(self._allowed(FUNCTIONS, name, "function"), self._items(")"))

@@ -140,7 +140,8 @@ def write_archives(
 
     limit_batches(pages.sparkSession)
     planned = _with_references(pages, min_revisit_bytes)
-    return publish(planned.mapInArrow(write, "archive string, n_records long, n_bytes long"), folder)
+    written = planned.mapInArrow(write, "archive string, n_records long, n_bytes long")
+    return publish(written, folder)
 
 
 def _with_references(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -163,7 +164,8 @@ def _with_references(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 def _record_id() -> Column:
     """A UUID drawn from the page itself, so that a retried task writes the same one."""
     digits = F.sha2(F.to_json(F.struct("page_id", "url", "digest")), 256)
-    return F.regexp_replace(digits, "(.{8})(.{4})(...)(...)(.{12}).*", "<urn:uuid:$1-$2-8$3-8$4-$5>")
+    groups = "(.{8})(.{4})(.{3})(.{3})(.{12}).*"
+    return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-8$3-8$4-$5>")
 
 
 def _archive_paths(spark: SparkSession, path: str) -> DataFrame:
