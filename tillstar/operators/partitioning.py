@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.session import runs_in_one_process
+
 
 def parallelism(spark: SparkSession) -> int:
     """Enough tasks to keep every core busy. A growing cluster understates its cores."""
     cores = spark.sparkContext.defaultParallelism
-    if spark.sparkContext.master.startswith("local"):
+    if runs_in_one_process(spark):
         return cores
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 

@@ -30,3 +30,8 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session has no executors apart from its own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

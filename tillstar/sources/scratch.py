@@ -9,6 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.session import runs_in_one_process
 from tillstar.sources.files import as_pattern
 
 
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not runs_in_one_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     temporary = tempfile.mkdtemp(prefix="tillstar-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)
