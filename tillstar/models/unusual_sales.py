@@ -3,12 +3,13 @@
 A sale is compared with its peers on two log scales: its price per unit with that of its product,
 and its units with those of its product on the same kind of day. Medians and quartiles describe the
 peers, so the errors that are sought do not distort the yardstick.
+
+Few peers make a poor yardstick, so every one leans on a wider one, the more the fewer peers it has:
+units on those of the product and then of its category, and the price on the list price.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,27 +29,23 @@ _BINS_PER_LOG_UNIT = 200
 _CONTRADICTION_SCORE = 100.0
 
 
-def score_sales(sales: DataFrame, products: DataFrame, min_peers: int = 10) -> DataFrame:
+def score_sales(sales: DataFrame, products: DataFrame, prior_weight: float = 10) -> DataFrame:
     """Score every sale that has a product, units and an amount.
 
     ``score`` is the distance from the peers in robust standard deviations and ``reason`` its main
     cause. ``expected_amount`` is what the sale would be worth without that fault, and
     ``distortion`` is what the fault adds to the day's revenue. A small refund is not unusual,
-    since customers return part of a purchase. With fewer than ``min_peers`` peers, the price is
-    held against the list price and the units are not scored.
+    since customers return part of a purchase. Each yardstick is blended with the next wider one,
+    which counts as much as ``prior_weight`` peers.
     """
     units, amount = F.col("units_sold").cast("double"), F.col("total_amount").cast("double")
-    rows = retail_calendar(
-        sales.dropna(subset=["product_id", "units_sold", "total_amount"])
-    ).withColumns({"units": F.log(F.abs(units)), "price": F.log(F.try_divide(amount, units))})
-    product, product_day = ["product_id"], ["product_id", *TAGS]
-    prices = _yardsticks(rows, product, "price", min_peers)
-    quantities = _yardsticks(rows, product_day, "units", min_peers)
-    compared = (
-        splittable_join(rows, products.select("product_id", "unit_price"), product, "left")
-        .transform(splittable_join, prices, product, "left")
-        .join(quantities, product_day, "left")
-        .withColumn("usual_price", F.coalesce("usual_price", F.log("unit_price")))
+    measures = {"units": F.log(F.abs(units)), "price": F.log(F.try_divide(amount, units))}
+    scorable = retail_calendar(sales.dropna(subset=["product_id", "units_sold", "total_amount"]))
+    # Packed in a struct, the null tags of undated sales form a class like any other.
+    rows = scorable.withColumns({**measures, "day_class": F.struct(*TAGS)})
+    prices, quantities = _yardsticks(rows, products, prior_weight)
+    compared = splittable_join(rows, prices, ["product_id"], "left").join(
+        quantities, ["product_id", "day_class"], "left"
     )
 
     price_z, size_z = _deviation("price", MIN_PRICE_SPREAD), _deviation("units", MIN_UNITS_SPREAD)
@@ -78,29 +75,70 @@ def unusual_sales_rows(sales: DataFrame, products: DataFrame, min_score: float =
     return score_sales(sales, products).where(F.col("score") >= min_score)
 
 
-def _yardsticks(rows: DataFrame, peers: Sequence[str], measure: str, min_peers: int) -> DataFrame:
-    """The median and spread of a measure per peer group, from a fine histogram.
+def _yardsticks(
+    rows: DataFrame, products: DataFrame, prior_weight: float
+) -> tuple[DataFrame, DataFrame]:
+    """The usual price per product, and the usual units per product and kind of day.
 
-    A logarithm has few bins, so memory is bounded, and the result is the same on every run.
+    Both come from one fine histogram. A logarithm has few bins, so memory is bounded, and the
+    result is the same on every run.
     """
-    binned = F.rint(F.col(measure) * _BINS_PER_LOG_UNIT) / _BINS_PER_LOG_UNIT
-    lower, median, upper = (F.col("quartiles")[position] for position in range(3))
-    return materialize(
-        rows.dropna(subset=measure)
-        .groupBy(*peers, binned.alias("bin"))
+
+    def binned(measure: str, day_class: Column) -> Column:
+        position = F.rint(F.col(measure) * _BINS_PER_LOG_UNIT) / _BINS_PER_LOG_UNIT
+        fields = {"measure": F.lit(measure), "day_class": day_class, "bin": position}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    entries = F.inline(F.array(binned("units", F.col("day_class")), binned("price", F.lit(None))))
+    histogram = materialize(
+        rows.select("product_id", entries)
+        .dropna(subset="bin")
+        .groupBy("product_id", "measure", "day_class", "bin")
         .count()
-        .groupBy(*peers)
-        .agg(
-            F.percentile("bin", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles"),
-            F.sum("count").alias("num_peers"),
-        )
-        .where(F.col("num_peers") >= min_peers)
-        .select(
-            *peers,
-            median.alias(f"usual_{measure}"),
-            ((upper - lower) / _QUARTILE_RANGE_IN_DEVIATIONS).alias(f"{measure}_spread"),
-        )
+        .join(products.select("product_id", "category"), "product_id", "left")
+        .withColumn("category", F.struct("category"))
     )
+    of_units, of_prices = (histogram.where(F.col("measure") == name) for name in ("units", "price"))
+
+    list_price = F.struct(F.log("unit_price").alias("usual"), F.lit(0.0).alias("spread"))
+    price = _blend(F.col("of_product"), list_price, prior_weight)
+    prices = _describe(of_prices, "of_product", "product_id").join(products, "product_id", "full")
+
+    product_units = _blend(F.col("of_product"), F.col("of_category"), prior_weight)
+    units = _blend(F.col("of_class"), product_units, prior_weight)
+    quantities = (
+        _describe(of_units, "of_class", "category", "product_id", "day_class")
+        .join(_describe(of_units, "of_product", "product_id"), "product_id")
+        .join(_describe(of_units, "of_category", "category"), "category")
+    )
+    return (
+        materialize(prices.select("product_id", *_named(price, "price"))),
+        materialize(quantities.select("product_id", "day_class", *_named(units, "units"))),
+    )
+
+
+def _describe(histogram: DataFrame, name: str, *group: str) -> DataFrame:
+    """The median and spread of each group, and how many peers each of its sales has."""
+    quartiles = F.percentile("bin", [0.25, 0.5, 0.75], F.col("count"))
+    spread = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_DEVIATIONS
+    peers = F.sum("count") - 1
+    summary = F.struct(quartiles[1].alias("usual"), spread.alias("spread"), peers.alias("peers"))
+    return histogram.groupBy(*group).agg(summary.alias(name))
+
+
+def _blend(own: Column, wider: Column, prior_weight: float) -> Column:
+    """A group's yardstick drawn toward a wider one; either alone if the other is unknown."""
+    trust = own.peers / (own.peers + prior_weight)
+
+    def blended(name: str) -> Column:
+        mixed = trust * own[name] + (1 - trust) * wider[name]
+        return F.coalesce(mixed, own[name], wider[name]).alias(name)
+
+    return F.struct(blended("usual"), blended("spread"))
+
+
+def _named(yardstick: Column, measure: str) -> tuple[Column, Column]:
+    return yardstick.usual.alias(f"usual_{measure}"), yardstick.spread.alias(f"{measure}_spread")
 
 
 def _deviation(measure: str, min_spread: float) -> Column:
