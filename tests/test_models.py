@@ -194,6 +194,31 @@ def test_few_distinct_profiles_each_get_a_cluster(spark, profiles):
     assert_rows(found, [(store, store + 1, item, 0.0) for store, item in bought.items()])
 
 
+def test_any_number_of_categories_can_be_clustered(spark):
+    products = frame(spark, PRODUCTS, [(n, None, str(n), 1) for n in range(25_000)])
+    # Two stores share 12,000 categories evenly but for one, and two others sell only that one.
+    bought = {1: range(12_000), 2: range(1, 12_001), 3: [0], 4: [0]}
+    rows = [(None, store, item, 1, 1, 1) for store, items in bought.items() for item in items]
+    sales, stores = frame(spark, SALES, rows), plain_stores(spark, bought)
+    found = clusters.store_mix_clusters(sales, stores, products, k=2)
+    apart = pytest.approx(math.sqrt(2) / 24_000, rel=1e-6)
+    expected = [(1, 12_000, 0, apart), (2, 12_000, 0, apart), (3, 1, 1, 0), (4, 1, 1, 0)]
+    assert sorted(found.collect()) == expected
+
+
+def test_thousandfold_units_are_found_however_few_peers_their_day_has(spark):
+    saturday, sizes = MONDAY + timedelta(5), [1, 2, 9, 10]
+    rows = [(MONDAY, 1, size, 0, 2, 20) for size in sizes] * 200
+    rows += [(saturday, 1, size, 0, 2, 20) for size in sizes for _ in range(size - 1)]
+    # Product 11 has no other sale at all, so its category is the yardstick.
+    errors = [(saturday, 1, product, 0, 2000, 20_000) for product in [*sizes, 11]]
+    errors.append((None, 1, 1, 0, 2000, 20_000))
+    products = frame(spark, PRODUCTS, [(n, None, "Cables", 10) for n in range(12)])
+    found = unusual_sales.unusual_sales_rows(frame(spark, SALES, rows + errors), products)
+    expected = [(*row, "too_many_units") for row in errors]
+    assert_rows(found.select(*SALES.columns, "reason"), expected)
+
+
 def test_planted_keying_errors_are_found_and_explained(spark):
     chance = random.Random(2)
     ordinary = [

@@ -5,19 +5,17 @@ from __future__ import annotations
 from itertools import islice
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstar.functions.arrays import array_literal
 from tillstar.functions.money import ratio, total_of
+from tillstar.operators.ordering import assign_keys
 from tillstar.operators.series import of_known_stores
 from tillstar.sources.scratch import materialize
 
-# Profiles and cluster means are dense vectors with one entry per category.
-MAX_CATEGORIES = 10_000
-
 _SPARE_RUNS = 10
 
 
@@ -34,51 +32,76 @@ def store_mix_clusters(
     There are fewer clusters only if there are fewer distinct profiles. They are numbered from 0 by
     their lowest store id. ``distance`` is that of a store's profile from its cluster's mean.
     """
-    clustered = _cluster(materialize(_profiles(sales, stores, products)), k, seed, restarts)
-    clusters = (
-        clustered.groupBy("label")
-        .agg(F.min("store_id").alias("lowest"), Summarizer.mean(F.col("features")).alias("mean"))
-        .orderBy("lowest")
-        .take(k)
-    )
-    position = F.array_position(array_literal([c.label for c in clusters], "int"), F.col("label"))
-    means = array_literal([c.mean.toArray().tolist() for c in clusters], "array<double>")
-    squares = F.zip_with("profile", F.get(means, "cluster_id"), lambda a, b: (a - b) * (a - b))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return clustered.withColumn("cluster_id", position.cast("int") - 1).select(
-        "store_id", "revenue", "cluster_id", distance.alias("distance")
+    profiles, dimensions = _profiles(sales, stores, products)
+    clustered = materialize(_cluster(profiles, dimensions, k, seed, restarts).drop("features"))
+    clusters = clustered.groupBy("label").agg(
+        F.min("store_id").alias("lowest"), F.count("*").alias("members")
     )
+    ordered = clusters.orderBy("lowest").take(k)
+    position = F.array_position(array_literal([c.label for c in ordered], "int"), F.col("label"))
+    numbered = clustered.withColumn("cluster_id", position.cast("int") - 1)
+    members = F.get(array_literal([c.members for c in ordered], "bigint"), "cluster_id")
+    return _with_distances(numbered, members)
 
 
-def _profiles(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
-    """Each store's ``revenue`` from positive amounts, and its ``profile`` of category shares."""
-    named = products.select("category").distinct().orderBy("category").take(MAX_CATEGORIES + 1)
-    if len(named) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories; cluster on a coarser attribute")
-    # Packed in a struct, the null category can be a map key like any other.
-    categories = array_literal([row.asDict() for row in named], "struct<category:string>")
-    by_category = (
+def _profiles(sales: DataFrame, stores: DataFrame, products: DataFrame) -> tuple[DataFrame, int]:
+    """Each store's ``revenue`` and sparse ``profile``, and the number of categories ever sold."""
+    by_category = materialize(
         sales.where(F.col("total_amount") > 0)
         .join(products, "product_id")
-        .groupBy("store_id", "category")
-        .agg(total_of("total_amount").alias("revenue"))
+        # Packed in a struct, the null category joins like any other.
+        .groupBy("store_id", F.struct("category").alias("category"))
+        .agg(total_of("total_amount").alias("amount"))
+        .transform(of_known_stores, stores)
     )
-    takings = F.map_from_entries(F.collect_list(F.struct(F.struct("category"), "revenue")))
-    profile = F.transform(
-        categories,
-        lambda key: F.coalesce(ratio(F.col("takings")[key], F.col("revenue")), F.lit(0.0)),
+    axes = assign_keys(by_category.select("category").distinct(), "axis", ["category"], start=0)
+
+    def share(entry: Column) -> Column:
+        part = ratio(entry.amount, F.col("revenue"))
+        return F.struct(entry.axis.alias("axis"), part.alias("share"))
+
+    takings = F.sort_array(F.collect_list(F.struct("axis", "amount")))
+    profiles = (
+        by_category.join(axes, "category")
+        .groupBy("store_id")
+        .agg(total_of("amount").alias("revenue"), takings.alias("takings"))
+        .select("store_id", "revenue", F.transform("takings", share).alias("profile"))
     )
+    return materialize(profiles), axes.count()
+
+
+def _with_distances(stores: DataFrame, members: Column) -> DataFrame:
+    """A category that a store lacks adds the square of the cluster's mean share to its distance."""
+    shares = stores.select("store_id", "revenue", "cluster_id", F.inline("profile"))
+    means = shares.groupBy("cluster_id", "axis").agg((F.sum("share") / members).alias("mean"))
+    extent = F.struct(F.count("*").alias("axes"), F.sum(F.col("mean") ** 2).alias("square"))
+    own, whole = F.col("own"), F.col("whole")
+    lacking = F.when(own.axes < whole.axes, F.abs(whole.square - own.square)).otherwise(0.0)
+    distance = F.sqrt(F.col("deviation") + lacking).alias("distance")
     return (
-        of_known_stores(by_category, stores)
-        .groupBy("store_id")
-        .agg(total_of("revenue").alias("revenue"), takings.alias("takings"))
-        .select("store_id", "revenue", profile.alias("profile"))
+        shares.join(means, ["cluster_id", "axis"])
+        .groupBy("store_id", "revenue", "cluster_id")
+        .agg(F.sum((F.col("share") - F.col("mean")) ** 2).alias("deviation"), extent.alias("own"))
+        .join(means.groupBy("cluster_id").agg(extent.alias("whole")), "cluster_id")
+        .select("store_id", "revenue", "cluster_id", distance)
     )
 
 
-def _cluster(profiles: DataFrame, k: int, seed: int, restarts: int) -> DataFrame:
+def _sparse_vector(profile: Column, dimensions: int) -> Column:
+    """Spark SQL has no function that makes a sparse vector, but it reads one from JSON."""
+    parts = {
+        "type": F.lit(0),
+        "size": F.lit(dimensions),
+        "indices": profile.axis,
+        "values": profile.share,
+    }
+    vector = F.struct(*(value.alias(name) for name, value in parts.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector
+
+
+def _cluster(profiles: DataFrame, dimensions: int, k: int, seed: int, restarts: int) -> DataFrame:
     """The profiles with the ``label`` that the best of several k-means runs gives them."""
-    features = array_to_vector(F.col("profile")).alias("features")
+    features = _sparse_vector(F.col("profile"), dimensions).alias("features")
     stores = profiles.select("*", features)
     distinct = materialize(profiles.groupBy("profile").count().sortWithinPartitions("profile"))
     k = min(k, distinct.count())
