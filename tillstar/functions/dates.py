@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.parsing import date_argument
+
 DAYS_PER_WEEK = 7
 
 
@@ -34,9 +37,19 @@ class DateRange:
         first, last = known.agg(F.min(column), F.max(column)).first()
         return None if first is None else cls(first, last)
 
+    @classmethod
+    def parse(cls, text: str) -> DateRange:
+        """Read a range written as ``FIRST..LAST``."""
+        first, last = text.split("..")
+        return cls(date_argument(first), date_argument(last))
+
     def __str__(self) -> str:
         return f"{self.first}..{self.last}"
 
+    @property
+    def ranges(self) -> tuple[DateRange, ...]:
+        return (self,)
+
     @property
     def num_days(self) -> int:
         return (self.last - self.first).days + 1
@@ -60,6 +73,40 @@ class DateRange:
         return F.explode(F.sequence(date_literal(self.first), date_literal(self.last)))
 
 
+@dataclass(frozen=True)
+class DaySet:
+    """Scattered days, as ordered ranges that do not touch."""
+
+    ranges: tuple[DateRange, ...]
+
+    @classmethod
+    def of(cls, ranges: Iterable[DateRange]) -> DaySet:
+        """The days that lie in any of the ranges."""
+        merged: list[DateRange] = []
+        for days in sorted(ranges, key=lambda days: days.first):
+            if merged and (days.first - merged[-1].last).days <= 1:
+                merged[-1] = DateRange(merged[-1].first, max(merged[-1].last, days.last))
+            else:
+                merged.append(days)
+        return cls(tuple(merged))
+
+    @classmethod
+    def of_days(cls, days: Iterable[date]) -> DaySet:
+        """The given days."""
+        return cls.of(DateRange(day, day) for day in days)
+
+    def holds(self, column: str) -> Column:
+        """Whether a date column lies in the set, in a form that scans can push down."""
+        if len(self.ranges) <= 1:
+            return self.ranges[0].holds(column) if self.ranges else F.lit(False)
+        # Halving keeps the expression shallow, however many ranges there are.
+        half = len(self.ranges) // 2
+        return DaySet(self.ranges[:half]).holds(column) | DaySet(self.ranges[half:]).holds(column)
+
+
+Days = DateRange | DaySet
+
+
 def date_literal(day: date) -> Column:
     """A constant date that no time zone can shift."""
     return F.lit(day.isoformat()).cast("date")

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import DateRange
+from tillstar.functions.dates import DateRange, DaySet
 from tillstar.jobs.merging import replace_days
 from tillstar.operators import drops
 from tillstar.operators.alert_text import render_reports, with_check_date
@@ -89,15 +89,17 @@ def log_check_runs(
 ) -> DataFrame:
     """Run the check for each call that is not logged yet, and append all their reports.
 
-    ``calls`` has ``run_id``, ``run_at`` and ``date_arg``. All runs share one scan of the sales.
+    ``calls`` has ``run_id``, ``run_at`` and ``date_arg``. All runs share one scan of their days.
     Calls with a malformed date go to ``refused_runs``, and are returned.
     """
     dated = with_check_date(CHECK_RUNS.conform(calls))
     valid = F.col("check_date").isNotNull()
     with warehouse.edit() as draft:
         runs = _not_yet_in(draft, ALERT_LOG, dated.where(valid))
-        if days := DateRange.spanning(runs, "check_date"):
-            sales = source.read(SALES, days.widened(before=rule.reach))
+        # As text, since the eve of the year 1 is no date in Python. It has no sales to read.
+        if checked := runs.select(F.col("check_date").cast("string")).distinct().collect():
+            days = (date.fromisoformat(day) for (day,) in checked if day >= str(date.min))
+            sales = source.read(SALES, drops.days_needed(DaySet.of_days(days), rule.weeks))
             alerts = drops.alerts_on_dates(sales, source.read(STORES), runs, rule)
             draft.append(ALERT_LOG, render_reports(alerts, runs, rule))
         refused = draft.append(REFUSED_RUNS, _not_yet_in(draft, REFUSED_RUNS, dated.where(~valid)))
@@ -121,7 +123,7 @@ def recheck(source: Source, draft: Draft, days: DateRange, rule: DropRule) -> No
 
 
 def _alerts(source: Source, days: DateRange, rule: DropRule) -> DataFrame:
-    sales = source.read(SALES, days.widened(before=rule.reach))
+    sales = source.read(SALES, drops.days_needed(days, rule.weeks))
     return drops.anomaly_backfill(sales, source.read(STORES), days, rule)
 
 

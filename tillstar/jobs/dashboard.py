@@ -50,7 +50,7 @@ def publish_stored_sales(draft: Draft) -> None:
     changed = {period for period, _ in totalled.items() ^ current.items()}
     period_start = draft.grain.period("sale_date").try_cast("date")
     sales = draft.read_periods(SALES, changed).withColumn("period_start", period_start)
-    draft.replace_periods(REPORT_TOTALS, changed, reports.report_totals(sales, "period_start"))
+    draft.swap_periods(REPORT_TOTALS, changed, reports.report_totals(sales, "period_start"))
     draft.marks[_TOTALLED_VERSIONS] = current
     _publish(draft.read(REPORT_TOTALS), draft, draft)
 

@@ -7,17 +7,17 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import DateRange
+from tillstar.functions.dates import Days
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import Table
 from tillstar.sources.warehouse import Draft
 
 
-def replace_days(draft: Draft, table: Table, days: DateRange, rows: DataFrame) -> None:
+def replace_days(draft: Draft, table: Table, days: Days, rows: DataFrame) -> None:
     """Make ``rows`` the table's contents on ``days``, also on days for which it has no rows."""
-    periods = draft.grain.covering(days)
+    periods = draft.periods(table, days)
     other_days = draft.read_periods(table, periods).where(~days.holds(table.dated_by))
-    draft.replace_periods(table, periods, other_days.unionByName(table.within(rows, days)))
+    draft.swap_periods(table, periods, other_days.unionByName(table.within(rows, days)))
 
 
 def replace_groups(draft: Draft, table: Table, keys: Sequence[str], rows: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def replace_groups(draft: Draft, table: Table, keys: Sequence[str], rows: DataFr
     periods = draft.grain.periods_of(groups, table.dated_by)
     stored = draft.read_periods(table, periods)
     other_groups = stored.join(groups, list(keys), "left_anti")
-    draft.replace_periods(table, periods, other_groups.unionByName(rows))
+    draft.swap_periods(table, periods, other_groups.unionByName(rows))
     return stored.join(groups, list(keys), "left_semi")
 
 
@@ -55,5 +55,5 @@ def add_totals(
         if field.name not in keys
     )
     both = draft.read_periods(table, periods).unionByName(totals)
-    draft.replace_periods(table, periods, both.groupBy(*keys).agg(*merged_columns))
+    draft.swap_periods(table, periods, both.groupBy(*keys).agg(*merged_columns))
     return periods

@@ -14,7 +14,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import DAYS_PER_WEEK, DateRange, date_literal
+from tillstar.functions.dates import DAYS_PER_WEEK, DateRange, Days, DaySet, date_literal
 from tillstar.functions.money import nearest_mean, total_of, total_or_zero
 from tillstar.functions.parsing import date_argument
 from tillstar.operators.partitioning import distribute
@@ -80,6 +80,17 @@ def checked_day(run_date: date | str | None = None) -> date:
     return run_date - timedelta(days=1)
 
 
+def days_needed(days: Days, weeks: int) -> DaySet:
+    """The checked days and those of their baselines: all that a source has to open."""
+    shifts = range(0, -(weeks + 1) * DAYS_PER_WEEK, -DAYS_PER_WEEK)
+    return DaySet.of(
+        span.shifted(shift)
+        for span in days.ranges
+        for shift in shifts
+        if span.last.toordinal() + shift >= date.min.toordinal()
+    )
+
+
 def days_to_read(days: DateRange, weeks: int) -> Column:
     """A filter on ``sale_date`` for the checked days and their baselines that reaches the scan."""
     span = days.widened(before=weeks * DAYS_PER_WEEK)

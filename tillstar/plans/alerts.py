@@ -18,26 +18,26 @@ from tillstar.sources.tables import CHECK_RUNS, LOADED_SALES, PRODUCTS, SALES, S
 
 def store_day_revenue(spark: SparkSession, data: Location, *, day: date = CHECKED_DAY) -> DataFrame:
     """One day's revenue of every store, including those that sold nothing."""
-    return drops.store_day_revenue(*read_tables(spark, data, SALES, STORES), day)
+    return drops.store_day_revenue(*_read_for(spark, data, day, weeks=0), day)
 
 
 def weekday_baseline(spark: SparkSession, data: Location, *, day: date = CHECKED_DAY) -> DataFrame:
     """Every store's mean revenue on the same weekday of the four weeks before a day."""
-    return drops.weekday_baseline(*read_tables(spark, data, SALES, STORES), day)
+    return drops.weekday_baseline(*_read_for(spark, data, day), day)
 
 
 def weekday_average_drops(
     spark: SparkSession, data: Location, *, day: date = CHECKED_DAY, rule: DropRule = DEFAULT_RULE
 ) -> DataFrame:
     """The stores whose revenue on a day fell 30% or more below their four-week weekday mean."""
-    return drops.weekday_average_drops(*read_tables(spark, data, SALES, STORES), day, rule)
+    return drops.weekday_average_drops(*_read_for(spark, data, day, rule.weeks), day, rule)
 
 
 def week_over_week_drops(
     spark: SparkSession, data: Location, *, day: date = CHECKED_DAY, rule: DropRule = DEFAULT_RULE
 ) -> DataFrame:
     """The stores whose revenue on a day fell 30% or more below that of a week earlier."""
-    return drops.week_over_week_drops(*read_tables(spark, data, SALES, STORES), day, rule)
+    return drops.week_over_week_drops(*_read_for(spark, data, day, weeks=1), day, rule)
 
 
 def anomaly_check(
@@ -93,13 +93,13 @@ def alert_episodes(
     spark: SparkSession, data: Location, *, days: DateRange = HISTORY, rule: DropRule = DEFAULT_RULE
 ) -> DataFrame:
     """Runs of consecutive alert days per store, and the revenue that each lost."""
-    alerts = drops.anomaly_backfill(*read_tables(spark, data, SALES, STORES), days, rule)
+    alerts = drops.anomaly_backfill(*_read_for(spark, data, days, rule.weeks), days, rule)
     return alert_analysis.alert_episodes(alerts)
 
 
 def alert_incidents(spark: SparkSession, data: Location, *, days: DateRange = HISTORY) -> DataFrame:
     """Weekday-average alerts grouped into incidents by their links in place and time."""
-    sales, stores = read_tables(spark, data, SALES, STORES)
+    sales, stores = _read_for(spark, data, days)
     alerts = drops.anomaly_backfill(sales, stores, days, DropRule(methods=(WEEKDAY_AVERAGE,)))
     return incidents.alert_incidents(alerts, stores)
 
@@ -108,27 +108,28 @@ def alert_category_breakdown(
     spark: SparkSession, data: Location, *, days: DateRange = HISTORY
 ) -> DataFrame:
     """The categories that lost or gained revenue in each week-over-week alert."""
-    inputs = read_tables(spark, data, SALES, STORES, PRODUCTS)
+    inputs = read_tables(spark, data, SALES, STORES, PRODUCTS, days=drops.days_needed(days, 1))
     return alert_analysis.alert_category_breakdown(*inputs, days)
 
 
 def threshold_sweep(spark: SparkSession, data: Location, *, days: DateRange = HISTORY) -> DataFrame:
     """How many alerts each threshold would raise, and how often the two methods would agree."""
-    return alert_analysis.threshold_sweep(*read_tables(spark, data, SALES, STORES), days)
+    return alert_analysis.threshold_sweep(*_read_for(spark, data, days), days)
 
 
 def regional_drop_days(
     spark: SparkSession, data: Location, *, days: DateRange = HISTORY
 ) -> DataFrame:
     """Days on which a drop hit at least half of a region's stores."""
-    return alert_analysis.regional_drop_days(*read_tables(spark, data, SALES, STORES), days)
+    return alert_analysis.regional_drop_days(*_read_for(spark, data, days), days)
 
 
 def late_data_alert_revisions(
     spark: SparkSession, data: Location, *, days: DateRange = HISTORY, rule: DropRule = DEFAULT_RULE
 ) -> DataFrame:
     """Which morning alerts late rows confirmed or withdrew, and which ones the morning missed."""
-    inputs = read_tables(spark, data, LOADED_SALES, STORES)
+    needed = drops.days_needed(days, rule.weeks)
+    inputs = read_tables(spark, data, LOADED_SALES, STORES, days=needed)
     return alert_analysis.late_data_alert_revisions(*inputs, days, rule)
 
 
@@ -136,7 +137,8 @@ def region_category_drops(
     spark: SparkSession, data: Location, *, days: DateRange = HISTORY, rule: DropRule = DEFAULT_RULE
 ) -> DataFrame:
     """Drops in a region's revenue from one category."""
-    inputs = read_tables(spark, data, SALES, STORES, PRODUCTS)
+    needed = drops.days_needed(days, rule.weeks)
+    inputs = read_tables(spark, data, SALES, STORES, PRODUCTS, days=needed)
     return detectors.region_category_drops(*inputs, days, rule)
 
 
@@ -163,9 +165,17 @@ def silent_store_gaps(
     spark: SparkSession, data: Location, *, days: DateRange = HISTORY
 ) -> DataFrame:
     """The spells in which a store reported no sales."""
-    return gaps.silent_store_gaps(*read_tables(spark, data, SALES, STORES), days)
+    return gaps.silent_store_gaps(*_read_for(spark, data, days, weeks=0), days)
 
 
 def stockout_suspects(spark: SparkSession, data: Location) -> DataFrame:
     """Products that sold regularly in a store and then stopped while the store kept trading."""
     return gaps.stockout_suspects(*read_tables(spark, data, SALES))
+
+
+def _read_for(
+    spark: SparkSession, data: Location, checked: date | DateRange, weeks: int = DEFAULT_RULE.weeks
+) -> list[DataFrame]:
+    """The sales of the checked days and of their weekdays in the weeks before, and the stores."""
+    days = DateRange(checked, checked) if isinstance(checked, date) else checked
+    return read_tables(spark, data, SALES, STORES, days=drops.days_needed(days, weeks))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.functions.dates import DateRange
+from tillstar.functions.dates import Days
 from tillstar.sources.files import as_pattern
-from tillstar.sources.tables import Table
+from tillstar.sources.tables import Part, Table
 
 
 @dataclass(frozen=True)
@@ -19,7 +21,7 @@ class ParquetFolder:
     spark: SparkSession
     root: str
 
-    def read(self, table: Table, days: DateRange | None = None) -> DataFrame:
+    def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """The table's rows, or those of some days, in its declared columns and types.
 
         The files' own schema is checked against the declared one. Forcing the declared schema
@@ -28,6 +30,20 @@ class ParquetFolder:
         files = self.spark.read.parquet(f"{as_pattern(self.root)}/{table.name}.parquet")
         return table.within(table.conform(files), days)
 
+    def parts(self, table: Table) -> list[Part]:
+        """The table's files. One that is overwritten gets another version."""
+        path = f"{as_pattern(self.root)}/{table.name}.parquet"
+        files = self.spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        version = F.concat_ws(":", "length", F.unix_millis("modificationTime"))
+        return [Part(*file, None) for file in files.select("path", version).collect()]
+
+    def read_parts(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+        """The rows of some files, with any columns that their folders' names give."""
+        reader = self.spark.read
+        if not parts[0].path.endswith(f"/{table.name}.parquet"):
+            reader = reader.option("basePath", f"{self.root}/{table.name}.parquet")
+        return table.conform(reader.parquet(*(as_pattern(part.path) for part in parts)))
+
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, including those that land later."""
         try:

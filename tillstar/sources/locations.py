@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.functions.dates import Days
 from tillstar.sources.concurrency import concurrent_map
 from tillstar.sources.folder import ParquetFolder
 from tillstar.sources.scratch import scratch_path
@@ -33,6 +34,9 @@ def open_warehouse(spark: SparkSession, target: Target) -> Warehouse:
     return Warehouse(spark, os.fspath(target or scratch_path(spark, "warehouse")))
 
 
-def read_tables(spark: SparkSession, location: Location, *tables: Table) -> list[DataFrame]:
-    """Read several tables of one source."""
-    return concurrent_map(spark, open_source(spark, location).read, tables)
+def read_tables(
+    spark: SparkSession, location: Location, *tables: Table, days: Days | None = None
+) -> list[DataFrame]:
+    """Read several tables of one source. Of the dated ones, only ``days`` are opened."""
+    own_days = [days if table.dated_by else None for table in tables]
+    return concurrent_map(spark, open_source(spark, location).read, tables, own_days)

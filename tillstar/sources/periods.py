@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import calendar
+from bisect import bisect_left, bisect_right
 from datetime import date
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import DAYS_PER_WEEK, DateRange
+from tillstar.functions.dates import DAYS_PER_WEEK, DateRange, Days, DaySet
 
 UNDATED = "undated"
 
@@ -31,19 +32,32 @@ class Grain(str, Enum):
         """The periods that rows fall into. The calendar, not the data, bounds their number."""
         return {row[0] for row in rows.select(self.period(column)).distinct().collect()}
 
-    def covering(self, days: DateRange) -> set[str]:
-        """The periods that hold any of the days."""
-        span = self._span(days.first)
-        periods = {span.first.isoformat()}
-        while span.last < days.last:
-            span = self._span(span.widened(after=1).last)
-            periods.add(span.first.isoformat())
-        return periods
+    def overlapping(self, periods: set[str], days: Days) -> set[str]:
+        """Those of the periods that hold any of the days, however far the days reach."""
+        ordered, found = sorted(periods), set()
+        for span in days.ranges:
+            start = bisect_left(ordered, self._span(span.first).first.isoformat())
+            found.update(ordered[start : bisect_right(ordered, span.last.isoformat())])
+        return found
+
+    def days_of(self, period: str) -> DateRange:
+        """The days of a dated period."""
+        return self._span(date.fromisoformat(period))
+
+    def holds(self, periods: set[str], column: str) -> Column:
+        """Whether a date column lies in one of the periods, in a form that scans can push down."""
+        dated = DaySet.of(map(self.days_of, periods - {UNDATED})).holds(column)
+        return dated | F.isnull(column) if UNDATED in periods else dated
 
     def around(self, periods: set[str], before: int = 0, after: int = 0) -> set[str]:
         """The given periods and all that lie within so many days before or after them."""
-        spans = (self._span(date.fromisoformat(period)) for period in periods - {UNDATED})
-        return periods.union(*(self.covering(span.widened(before, after)) for span in spans))
+        spans = (self.days_of(period).widened(before, after) for period in periods - {UNDATED})
+        days = (
+            date.fromordinal(number)
+            for span in DaySet.of(spans).ranges
+            for number in range(span.first.toordinal(), span.last.toordinal() + 1)
+        )
+        return periods | {self._span(day).first.isoformat() for day in days}
 
     def _span(self, day: date) -> DateRange:
         if self is Grain.MONTH:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstar.functions.dates import DateRange
+from tillstar.functions.dates import DateRange, Days
 
 # Decimal digits that each integer type can need.
 _INTEGER_DIGITS = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
@@ -22,11 +24,15 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and columns. The warehouse partitions it by the ``dated_by`` column."""
+    """A table's name and columns. The warehouse partitions it by the ``dated_by`` column.
+
+    Rows may come without the ``optional`` columns, which are then null.
+    """
 
     name: str
     ddl: str
     dated_by: str | None = None
+    optional: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> T.StructType:
@@ -36,9 +42,9 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
-    def extended(self, ddl: str) -> Table:
+    def extended(self, ddl: str, optional: tuple[str, ...] = ()) -> Table:
         """The same table, seen with further columns."""
-        return Table(self.name, f"{self.ddl}, {ddl}", self.dated_by)
+        return replace(self, ddl=f"{self.ddl}, {ddl}", optional=self.optional + optional)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the table's columns in their declared types, refusing any loss of values."""
@@ -46,7 +52,9 @@ class Table:
         faults, columns = [], []
         for field in self.schema:
             actual, wanted = found.get(field.name), field.dataType
-            if actual is None:
+            if actual is None and field.name in self.optional:
+                columns.append(F.lit(None).cast(wanted).alias(field.name))
+            elif actual is None:
                 faults.append(f"{field.name} is missing")
             elif actual.simpleString() == wanted.simpleString():
                 columns.append(field.name)
@@ -67,17 +75,41 @@ class Table:
         # Plain constants would be folded into a join on this row, and leave it without a key.
         return spark.range(1, numPartitions=1).select(F.inline(F.array(fields)))
 
-    def within(self, rows: DataFrame, days: DateRange | None) -> DataFrame:
+    def rows(self, spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+        """Bookkeeping rows of this table, made in the JVM from the text of their values."""
+        listed = F.from_json(F.lit(json.dumps(list(rows), default=str)), "array<array<string>>")
+        texts = spark.range(1, numPartitions=1).select(F.explode(listed))
+        fields = enumerate(self.schema)
+        return texts.select([texts[0][at].cast(one.dataType).alias(one.name) for at, one in fields])
+
+    def within(self, rows: DataFrame, days: Days | None) -> DataFrame:
         """The rows dated on one of ``days``, or all rows if that is None."""
         return rows if days is None else rows.where(days.holds(self.dated_by))
 
 
+class Part(NamedTuple):
+    """A piece of a table, whose rows stay the same while its path and version do.
+
+    ``days`` are the only days that it can hold, if those are known.
+    """
+
+    path: str
+    version: str
+    days: DateRange | None
+
+
 class Source(Protocol):
     """Anything that tables can be read from: a Parquet folder, the warehouse or a database."""
 
-    def read(self, table: Table, days: DateRange | None = None) -> DataFrame:
+    def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """The table's rows, or those of some days, in its declared columns and types."""
 
+    def parts(self, table: Table) -> list[Part]:
+        """The pieces that hold the table's dated rows, for jobs that read only what is new."""
+
+    def read_parts(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+        """The rows of some of those pieces."""
+
 
 def _widens(actual: T.DataType, wanted: T.DataType) -> bool:
     """Whether every value of one type is also a value of the other."""
@@ -112,8 +144,10 @@ SALES = Table(
 )
 # The sales with their time of arrival, which only some jobs need.
 LOADED_SALES = SALES.extended("loaded_at timestamp_ntz")
+# The sales as a load takes them, with their time of arrival if they have one.
+OFFERED_SALES = replace(LOADED_SALES, optional=("loaded_at",))
 # The sales as the warehouse keeps them, traceable to a demand line or feed line where one exists.
-STORED_SALES = LOADED_SALES.extended("demand_id bigint, line_id bigint")
+STORED_SALES = OFFERED_SALES.extended("demand_id bigint, line_id bigint", ("demand_id", "line_id"))
 
 DEMAND_LINES = Table(
     "demand_lines",

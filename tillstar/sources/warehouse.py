@@ -15,18 +15,17 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillstar.functions.dates import DateRange
+from tillstar.functions.dates import Days
 from tillstar.sources.concurrency import concurrent_map
 from tillstar.sources.files import Folder, as_pattern
 from tillstar.sources.periods import UNDATED, Grain
-from tillstar.sources.tables import Source, Table
+from tillstar.sources.tables import Part, Source, Table
 
 _EDITIONS = "_editions"
 _BATCH = "batch"
@@ -47,21 +46,26 @@ class Edition:
         self.root = folder.uri
         self.grain = Grain(state["grain"])
         self.marks: dict = state["marks"]
-        self._tables: dict[str, dict[str, list[str]]] = state["tables"]
+        # A dropped table keeps its name, so that its folders can still be found as unused.
+        self._tables: dict[str, dict[str, list[str]] | None] = state["tables"]
         self._folder = folder
 
-    def periods(self, table: Table) -> set[str]:
-        """The partitions that a table has; none if it was never written."""
-        return set(self._tables.get(table.name, {}))
+    def has(self, table: Table) -> bool:
+        """Whether the table was ever written, if only without rows."""
+        return self._tables.get(table.name) is not None
+
+    def periods(self, table: Table, days: Days | None = None) -> set[str]:
+        """The partitions that a table has, or those of them that hold any of ``days``."""
+        stored = set(self._listed(table))
+        return stored if days is None else self.grain.overlapping(stored, days)
 
     def versions(self, table: Table) -> dict[str, str]:
         """For each partition of a table, a text that changes whenever the partition is written."""
-        return {period: paths[-1] for period, paths in self._tables.get(table.name, {}).items()}
+        return {period: paths[-1] for period, paths in self._listed(table).items()}
 
-    def read(self, table: Table, days: DateRange | None = None) -> DataFrame:
+    def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """A table's rows. With ``days``, only the partitions of those days are opened."""
-        periods = self.periods(table) if days is None else self.grain.covering(days)
-        return table.within(self.read_periods(table, periods), days)
+        return table.within(self.read_periods(table, self.periods(table, days)), days)
 
     def read_periods(self, table: Table, periods: set[str]) -> DataFrame:
         """The rows of some partitions."""
@@ -69,6 +73,21 @@ class Edition:
         paths = [path for period in present for path in self._tables[table.name][period]]
         return self._scan(table, paths)
 
+    def parts(self, table: Table) -> list[Part]:
+        """The folders of the table's dated partitions. A folder never changes once it is listed."""
+        return [
+            Part(path, "", self.grain.days_of(period))
+            for period in sorted(self.periods(table) - {UNDATED})
+            for path in self._tables[table.name][period]
+        ]
+
+    def read_parts(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+        """The rows of some folders."""
+        return self._scan(table, [part.path for part in parts])
+
+    def _listed(self, table: Table) -> dict[str, list[str]]:
+        return self._tables.get(table.name) or {}
+
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         if not paths:
             return table.row(self.spark, *[None] * len(table.columns)).limit(0)
@@ -79,37 +98,48 @@ class Edition:
 class InputEdition(Edition):
     """An edition as the input of a job, which must not mistake a missing table for an empty one."""
 
-    def read(self, table: Table, days: DateRange | None = None) -> DataFrame:
-        if table.name not in self._tables:
+    def periods(self, table: Table, days: Days | None = None) -> set[str]:
+        if not self.has(table):
             raise LookupError(f"the warehouse {self.root} has no table {table.name}")
-        return super().read(table, days)
+        return super().periods(table, days)
 
 
 class Draft(Edition):
     """The next edition while a job writes it. Reads see the draft's own changes."""
 
-    def attach(self, table: Table, written: Written) -> DataFrame:
-        """Add rows that are already written, and return them."""
-        listed = self._tables.setdefault(table.name, {})
+    def attach(self, table: Table, written: Written) -> None:
+        """Add rows that are already written."""
+        listed = self._tables[table.name] = self._listed(table)
         for period, path in written.items():
             listed.setdefault(period, []).append(path)
-        return self._scan(table, list(written.values()))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows that fit the table's schema, and return them as stored."""
         path = _write(self._folder, self.grain, table, table.conform(rows))
-        return self.attach(table, _written(self._folder, table, path))
+        written = _written(self._folder, table, path)
+        self.attach(table, written)
+        return self._scan(table, list(written.values()))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole contents, and return them as stored."""
         self._tables[table.name] = {}
         return self.append(table, rows)
 
-    def replace_periods(self, table: Table, periods: set[str], rows: DataFrame) -> None:
-        """Replace some partitions by those of ``rows`` that fall into them."""
+    def swap_periods(self, table: Table, periods: set[str], rows: DataFrame) -> None:
+        """Take some partitions out of a table, and add all of ``rows``."""
         for period in periods & self.periods(table):
             del self._tables[table.name][period]
-        self.append(table, rows.where(self.grain.period(table.dated_by).isin(sorted(periods))))
+        self.append(table, rows)
+
+    def replace_periods(self, table: Table, periods: set[str], rows: DataFrame) -> None:
+        """Replace some partitions by those of ``rows`` that fall into them."""
+        belongs = self.grain.period(table.dated_by).isin(sorted(periods))
+        self.swap_periods(table, periods, rows.where(belongs))
+
+    def drop(self, table: Table) -> None:
+        """Leave a table out of the edition, as if it had never been written. Its files stay."""
+        if self.has(table):
+            self._tables[table.name] = None
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> list[DataFrame]:
         """Replace several tables at the same time."""
@@ -139,7 +169,7 @@ class Warehouse:
         """The latest edition, refusing to read a table that was never written."""
         return InputEdition(self.spark, self._folder, self._load(self.edition_number()))
 
-    def read(self, table: Table, days: DateRange | None = None) -> DataFrame:
+    def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """A table's rows in the latest edition; none if it was never written."""
         return self.current().read(table, days)
 
@@ -159,8 +189,7 @@ class Warehouse:
 
         ``batch`` names each row's batch. Nothing is visible until it is attached and published.
         """
-        name = F.coalesce(F.nullif(batch, F.lit("")), F.raise_error("a row has no batch name"))
-        labelled = table.conform(rows).withColumn(_BATCH, name)
+        labelled = table.conform(rows).withColumn(_BATCH, batch)
         path = _write(self._folder, self.current().grain, table, labelled, _BATCH)
         return {
             unquote(name): _written(self._folder, table, folder)
@@ -184,7 +213,7 @@ class Warehouse:
         """
         unused = set()
         for name, listed in self._load(self.edition_number())["tables"].items():
-            used = {path for paths in listed.values() for path in paths}
+            used = {path for paths in (listed or {}).values() for path in paths}
             for write in (f"{name}/{entry}" for entry in self._folder.names(name)):
                 for path in self._folder.partitions(write, _BATCH).values() or [write]:
                     unused |= set(self._folder.partitions(path, _PERIOD).values() or [path]) - used
