@@ -1,13 +1,14 @@
 """Each estimate against the exact answer, within its stated error."""
 
 import math
+import shutil
 
 import pytest
 
 from tests.building import bag, frame, plain_stores, write_folder
 from tests.comparing import connect
 from tillstar.operators import estimates as operators
-from tillstar.plans import estimates, sql
+from tillstar.plans import estimates, loading, sql
 from tillstar.sources.locations import read_tables
 from tillstar.sources.tables import SALES
 
@@ -95,3 +96,20 @@ def test_a_sample_depends_on_its_seed_and_not_on_the_scan(spark, tiny_folder, co
     first = sample(1)
     configure({"spark.sql.files.maxPartitionBytes": "20k"})
     assert sample(1) == first != sample(2)
+
+
+def test_renamed_and_refreshed_copies_give_the_same_sample(spark, tiny_folder, warehouse, tmp_path):
+    (tmp_path / "fact_sales.parquet").mkdir()
+    shutil.copy(f"{tiny_folder}/fact_sales.parquet", tmp_path / "fact_sales.parquet/other.parquet")
+    loading.refresh_star(spark, tiny_folder, warehouse=warehouse)
+    original, renamed, refreshed = (
+        bag(operators.sample_rows(*read_tables(spark, place, SALES), 10, 1))
+        for place in (tiny_folder, tmp_path, warehouse.root)
+    )
+    assert original == renamed == refreshed
+
+
+def test_a_frequent_row_is_drawn_the_same_in_chunks(spark):
+    rows = frame(spark, SALES, [(None, 1, 1, 1, 1, 1)] * 1001 + [(None, 2, 1, 1, 1, 1)] * 8)
+    in_chunks = operators.sample_rows(rows, 2, 1, chunk_size=100)
+    assert bag(in_chunks) == bag(operators.sample_rows(rows, 2, 1))

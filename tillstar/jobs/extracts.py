@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillstar.operators import audits, estimates
-from tillstar.sources.tables import DIMENSIONS, LOADED_SALES, SALES, STORES, Source, Table
+from tillstar.sources.tables import (
+    DIMENSIONS,
+    LOADED_SALES,
+    OFFERED_SALES,
+    SALES,
+    STORES,
+    Source,
+    Table,
+)
 from tillstar.sources.warehouse import Warehouse
 
 FAILING_SALES = Table("failing_sales", f"{LOADED_SALES.ddl}, failed_checks array<string>")
@@ -28,7 +36,7 @@ def store_buyer_sketches(source: Source, warehouse: Warehouse) -> DataFrame:
 
 
 def store_sales_sample(source: Source, warehouse: Warehouse, one_in: int, seed: int) -> DataFrame:
-    """Store and return a repeatable sample of the sales in a Parquet folder or warehouse."""
-    sample = estimates.sample_rows(source.read(LOADED_SALES), one_in, seed)
+    """Store and return a repeatable sample of the sales."""
+    sample = estimates.sample_rows(source.read(OFFERED_SALES), one_in, seed)
     with warehouse.edit() as draft:
         return draft.replace(SALES_SAMPLE, sample)

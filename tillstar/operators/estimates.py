@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.checksums import row_hash
 from tillstar.functions.dates import month_of
 from tillstar.functions.money import TOTAL, total_of, total_or_zero
 from tillstar.operators.enrichment import retail_calendar
+from tillstar.operators.partitioning import distribute
 from tillstar.operators.series import store_day_totals
 
 PERCENTILES = (5, 25, 50, 75, 95, 99)
@@ -89,15 +91,31 @@ def frequent_customers(sales: DataFrame, one_in: int = 500) -> DataFrame:
     )
 
 
-def sample_rows(rows: DataFrame, one_in: int, seed: int) -> DataFrame:
-    """Keep each row of a Parquet table with a chance of one in ``one_in``.
+def sample_rows(rows: DataFrame, one_in: int, seed: int, chunk_size: int = 100_000) -> DataFrame:
+    """Keep each row with a chance of one in ``one_in``.
 
-    The draw hashes a row's values and its place in its file. So copies of a row are drawn
-    independently, and the sample does not depend on how the scan is split or on retried tasks.
+    The draw hashes the seed, a row's values and its number among equal rows. So copies are drawn
+    independently, and the sample is the same wherever and in whatever order the rows are stored.
+    The copies of a very frequent row are drawn by many tasks, ``chunk_size`` at a time.
     """
-    place = (F.col("_metadata.file_name"), F.col("_metadata.row_index"))
-    draw = F.xxhash64(F.lit(seed), *place, *rows.columns)
-    return rows.where(F.shiftrightunsigned(draw, 1) <= (2**63 - 1) // one_in)
+
+    def is_drawn(copy: Column) -> Column:
+        draw = row_hash([F.lit(seed), copy, *rows.columns])
+        return F.shiftrightunsigned(draw, 1) <= (2**63 - 1) // one_in
+
+    first, copies = F.col("_first"), F.col("_copies")
+    chunks = (
+        rows.groupBy(rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(chunk_size))))
+        .where((first < copies) | is_drawn(first))
+    )
+    return (
+        distribute(chunks, *rows.columns, "_first")
+        .withColumn("_copy", F.explode(F.sequence(first, F.least(first + chunk_size - 1, copies))))
+        .where(is_drawn(F.col("_copy")))
+        .select(rows.columns)
+    )
 
 
 def estimate_category_revenue(
