@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,18 +10,16 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import DAYS_PER_WEEK, DateRange, month_of
 from tillstar.functions.money import TOTAL, ratio, total_of, total_or_zero, whole_units
 from tillstar.functions.retail_calendar import TAGS
-from tillstar.operators.capping import cap_daily_revenue
 from tillstar.operators.enrichment import (
-    apply_product_mix,
     demand_band,
-    line_amount,
     retail_calendar,
     revenue_cap_band,
     with_multiplier,
 )
 from tillstar.operators.partitioning import distribute, parallelism, splittable_join
 from tillstar.operators.rules import LOWEST_PRICE_SHARE
-from tillstar.operators.series import STORE_DAY, daily_revenue
+from tillstar.operators.series import STORE_DAY
+from tillstar.sources.scratch import materialize
 
 _TILES_PER_TASK = 8
 
@@ -49,40 +46,6 @@ def planning_grid(stores: DataFrame, products: DataFrame, days: DateRange) -> Da
     )
 
 
-def scenario_sales(
-    stores: DataFrame,
-    products: DataFrame,
-    rules: DataFrame,
-    mix: DataFrame,
-    days: DateRange,
-    level_pct: int = 50,
-) -> DataFrame:
-    """The sales that the rules give if every store offers every priced product on every day.
-
-    Demand, the realised price and the daily ceiling each lie ``level_pct`` percent of the way from
-    the low to the high end of their range.
-    """
-    if not 0 <= level_pct <= 100:
-        raise ValueError(f"level_pct must lie between 0 and 100, not {level_pct}")
-    level = Decimal(level_pct) / 100
-
-    def within(low: str, high: str) -> Column:
-        return F.col(low) + (F.col(high) - F.col(low)) * level
-
-    priced = products.where(F.col("unit_price").isNotNull())
-    grid = planning_grid(stores, priced, days).join(priced, "product_id")
-    wanted = demand_band(grid, rules).withColumns(
-        {
-            "base_units": within("min_units", "max_units").cast("int"),
-            "price_factor": F.lit(LOWEST_PRICE_SHARE + (1 - LOWEST_PRICE_SHARE) * level),
-        }
-    )
-    lines = apply_product_mix(wanted, mix).withColumn("total_amount", line_amount("units_sold"))
-    return cap_daily_revenue(revenue_cap_band(lines), within("min_cap", "max_cap")).select(
-        "sale_date", "store_id", "product_id", "units_sold", "total_amount", "was_capped"
-    )
-
-
 def store_revenue_plan(
     sales: DataFrame,
     stores: DataFrame,
@@ -159,25 +122,26 @@ def calendar_uplift(sales: DataFrame, products: DataFrame) -> DataFrame:
     The ``uplift`` is 1 on ordinary days: Monday to Thursday, normal season, no festival.
     """
     sold = sales.dropna(subset=list(STORE_DAY)).join(products, "product_id")
-    # Joining on the tags one by one would make Spark work them out for every sale, to drop nulls.
-    day_class = F.struct(*TAGS).alias("day_class")
-    store_days = (
-        retail_calendar(sold.select(*STORE_DAY).distinct())
-        .groupBy(day_class)
-        .agg(F.count("*").alias("store_days"))
+    # One scan gives both the trading store-days and the daily revenue of each category.
+    daily = sold.groupingSets([STORE_DAY, ("category", "sale_date")], *STORE_DAY, "category").agg(
+        (F.grouping("category") == 1).alias("of_stores"), total_of("total_amount").alias("revenue")
+    )
+    totals = materialize(
+        retail_calendar(daily)
+        .groupBy("of_stores", "category", *TAGS)
+        .agg(F.count("*").alias("store_days"), total_or_zero("revenue").alias("revenue"))
     )
+    store_days = totals.where("of_stores").select(*TAGS, "store_days")
     ordinary = (
         (F.col("day_type") == "weekday") & (F.col("season") == "normal") & ~F.col("is_festival")
     )
     per_store_day = F.col("revenue").cast("double") / F.col("store_days")
     usual = F.max(F.when(ordinary & (F.col("revenue") > 0), per_store_day))
     return (
-        retail_calendar(daily_revenue(sold, ["category"]))
-        .groupBy("category", day_class)
-        .agg(total_or_zero("revenue").alias("revenue"))
+        totals.where(~F.col("of_stores"))
+        .drop("store_days")
         # The three tags have 18 combinations.
-        .join(F.broadcast(store_days), "day_class")
-        .select("*", "day_class.*")
+        .join(F.broadcast(store_days), list(TAGS))
         .select("category", "day_type", "season", "is_festival", "store_days", "revenue")
         .withColumn("uplift", per_store_day / usual.over(Window.partitionBy("category")))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.functions.dates import DateRange
+from tillstar.functions.dates import DAYS_PER_WEEK, DateRange
 from tillstar.operators import capping, demand, enrichment, planning
 from tillstar.plans.defaults import PLANNING_WEEK
 from tillstar.sources.locations import Location, read_tables
@@ -69,19 +69,12 @@ def cap_impact(spark: SparkSession, data: Location) -> DataFrame:
     return capping.cap_impact(*read_tables(spark, data, SALES, STORE_DAY_CAPS, STORES, PRODUCTS))
 
 
-def scenario_sales(
-    spark: SparkSession, data: Location, *, days: DateRange = PLANNING_WEEK, level_pct: int = 50
-) -> DataFrame:
-    """The sales that calendar, demand rules, product mix, prices and ceilings give together."""
-    inputs = read_tables(spark, data, STORES, PRODUCTS, DEMAND_RULES, PRODUCT_MIX)
-    return planning.scenario_sales(*inputs, days, level_pct)
-
-
 def store_revenue_plan(
     spark: SparkSession, data: Location, *, days: DateRange = PLANNING_WEEK
 ) -> DataFrame:
     """The low and high revenue to expect of every store on each day of a planning period."""
-    inputs = read_tables(spark, data, SALES, STORES, PRODUCTS, DEMAND_RULES, PRODUCT_MIX)
+    tables = SALES, STORES, PRODUCTS, DEMAND_RULES, PRODUCT_MIX
+    inputs = read_tables(spark, data, *tables, days=days.shifted(-DAYS_PER_WEEK))
     return planning.store_revenue_plan(*inputs, days)
 
 
