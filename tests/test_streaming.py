@@ -25,7 +25,7 @@ from tillstar.sources.tables import (
     SchemaError,
 )
 from tillstar.sources.warehouse import Warehouse
-from tillstar.streaming import watches
+from tillstar.streaming import silences, watches
 
 STREAMS = [name for name in all_queries() if name.startswith("stream_")]
 
@@ -108,13 +108,28 @@ def test_only_an_earlier_refund_moves_a_crossing(spark, inbox, warehouse):
 
 
 def test_a_late_upload_splits_a_silence(spark, inbox, warehouse):
-    def silences(*uploads):
+    def found(*uploads):
         land_sales(inbox, *((None, None, at) for at in uploads))
         return streams.stream_upload_silences(spark, str(inbox), warehouse=warehouse)
 
-    assert_rows(silences("2025-03-01", "2025-03-05"), [(1, "2025-03-01", "2025-03-05", 96)])
-    assert_rows(silences("2025-03-02 12:00"), [(1, "2025-03-02 12:00", "2025-03-05", 60)])
-    assert_rows(silences("2025-03-04"), [])
+    assert_rows(found("2025-03-01", "2025-03-05"), [(1, "2025-03-01", "2025-03-05", 96)])
+    assert_rows(found("2025-03-02 12:00"), [(1, "2025-03-02 12:00", "2025-03-05", 60)])
+    assert_rows(found("2025-03-04"), [])
+
+
+def test_a_micro_batch_rewrites_only_the_silences_that_it_splits(spark, inbox, warehouse):
+    def rewritten(*uploads):
+        before = warehouse.current().versions(silences.CLOSED_SILENCES)
+        land_sales(inbox, *((None, None, at) for at in uploads))
+        streams.stream_upload_silences(spark, str(inbox), warehouse=warehouse)
+        after = warehouse.current().versions(silences.CLOSED_SILENCES)
+        return sorted({period[:7] for period, _ in before.items() ^ after.items()})
+
+    months = ["2025-01", "2025-02", "2025-03"]
+    assert rewritten("2025-01-01", "2025-01-20", "2025-02-20", "2025-03-20") == months
+    assert rewritten("2025-03-21") == []
+    assert rewritten("2025-04-02") == ["2025-04"]
+    assert rewritten("2025-01-10") == ["2025-01"]
 
 
 def test_a_stream_starts_empty_and_takes_files_with_old_time_stamps(spark, inbox, warehouse):

@@ -21,7 +21,7 @@ from tillstar.sources.tables import (
     STORE_DAY_CAPS,
     STORES,
 )
-from tillstar.streaming import feed, live_reports, watches
+from tillstar.streaming import feed, live_reports, silences, watches
 
 
 def stream_feed_ingest(
@@ -120,5 +120,5 @@ def stream_upload_silences(
     """The stretches of more than 36 hours in which a store sent no data."""
     source, target = ParquetFolder(spark, folder), open_warehouse(spark, warehouse)
     sales = source.stream(LOADED_SALES, files_per_batch)
-    watches.start_upload_silences(sales, source.read(STORES), target).awaitTermination()
-    return target.read(watches.UPLOAD_SILENCES)
+    silences.start_upload_silences(sales, source.read(STORES), target).awaitTermination()
+    return silences.read_silences(target)
