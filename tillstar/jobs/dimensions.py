@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillstar.operators import dimensions
+from tillstar.operators import dimensions, prices
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import CUSTOMERS, PRODUCT_FEED, PRODUCTS, Table
 from tillstar.sources.warehouse import Warehouse
@@ -17,6 +17,11 @@ ENROLLED_CUSTOMERS = Table(
     CUSTOMERS.name, "customer_id bigint, batch_id bigint, customer_segment string"
 )
 REJECTED_ENTRIES = Table("rejected_catalogue_entries", f"{PRODUCT_FEED.ddl}, reason string")
+PRICE_PERIODS = Table(
+    "price_periods",
+    "product_name string, category string, valid_from date, valid_to date, "
+    "unit_price decimal(18,2)",
+)
 
 
 def store_product_keys(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -44,3 +49,9 @@ def upsert_products(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
             REJECTED_ENTRIES, rejected.join(draft.read(REJECTED_ENTRIES), "change_id", "left_anti")
         )
     return merged
+
+
+def store_price_periods(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace ``price_periods`` by those of a whole catalogue feed, and return them."""
+    with warehouse.edit() as draft:
+        return draft.replace(PRICE_PERIODS, prices.price_periods(feed))

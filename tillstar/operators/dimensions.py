@@ -43,6 +43,11 @@ def expand_segments(batches: DataFrame, start: int = 1, chunk_size: int = 100_00
     )
 
 
+def valid_entries(feed: DataFrame) -> DataFrame:
+    """The catalogue entries that have a name and a price of zero or more."""
+    return feed.where(_entry_fault().isNull())
+
+
 def rejected_entries(feed: DataFrame) -> DataFrame:
     """The catalogue entries that cannot be applied, each once, with the ``reason``."""
     return feed.withColumn("reason", _entry_fault()).dropna(subset="reason").distinct()
@@ -57,7 +62,7 @@ def apply_catalogue(products: DataFrame, feed: DataFrame) -> DataFrame:
     # Packed in a struct, a null category matches a null category.
     label = F.struct(*PRODUCT_LABEL).alias("label")
     latest = F.max(F.struct("changed_at", "change_id", "unit_price")).alias("entry")
-    winners = feed.where(_entry_fault().isNull()).groupBy(label).agg(latest)
+    winners = valid_entries(feed).groupBy(label).agg(latest)
     labelled = products.select("*", label)
 
     price = F.coalesce("entry.unit_price", "unit_price")
