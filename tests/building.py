@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillstar.sources.tables import SALES, STORES, Table
+from tillstar.sources.tables import SALES, SALES_FEED, STORES, Table
 
 _READERS = {
     T.DateType: date.fromisoformat,
@@ -53,6 +53,11 @@ def plain_stores(spark: SparkSession, ids: Iterable[int]) -> DataFrame:
     return frame(spark, STORES, [(store, f"Store {store}", "North", "Ashby") for store in ids])
 
 
+def feed_of(spark: SparkSession, lines: Iterable[str], first_id: int) -> DataFrame:
+    rows = [(n, "night.csv", "2026-02-01", line) for n, line in enumerate(lines, first_id)]
+    return frame(spark, SALES_FEED, rows)
+
+
 def write_folder(path: Path, tables: Mapping[Table, Iterable[tuple]]) -> str:
     """Write each table as one Parquet file."""
     path.mkdir(parents=True, exist_ok=True)

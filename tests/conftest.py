@@ -62,13 +62,20 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def tiny_folder():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def chain_folder():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def tiny_folder(sample_root):
+    return str(sample_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def chain_folder(sample_root):
+    return str(sample_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 
 from tillstar.sources.warehouse import Warehouse
 
@@ -48,6 +48,20 @@ def recorded_plans() -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def opened_files() -> Iterator[set[str]]:
+    """Collect the files behind every Parquet table that is opened."""
+    files, read = set(), DataFrameReader.parquet
+
+    def read_and_record(reader: DataFrameReader, *paths: str) -> DataFrame:
+        rows = read(reader, *paths)
+        files.update(rows.inputFiles())
+        return rows
+
+    with patch.object(DataFrameReader, "parquet", read_and_record):
+        yield files
+
+
 class Stopped(Exception):
     """Stands for the sudden end of a process."""
 

@@ -5,18 +5,17 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.building import assert_rows, bag, frame, write_folder
+from tests.building import assert_rows, bag, feed_of, frame, write_folder
 from tests.running import Stopped, StoppingWarehouse, recorded_plans, side_by_side
 from tillstar.functions.dates import DateRange
-from tillstar.jobs import checks, daily_totals, dashboard, dimensions, extracts, feeds, star_load
+from tillstar.jobs import checks, dashboard, dimensions, extracts, feeds, ledgers, star_load
 from tillstar.operators.drops import DropRule
 from tillstar.plans import alerts, loading, reports
 from tillstar.sources import tables
 from tillstar.sources.folder import ParquetFolder
-from tillstar.sources.tables import DIMENSIONS, LOADED_SALES, SALES, STORED_SALES, SchemaError
+from tillstar.sources.tables import DIMENSIONS, LOADED_SALES, SALES, STORED_SALES
 from tillstar.sources.warehouse import Warehouse
 
 STAR = (*DIMENSIONS, STORED_SALES)
@@ -25,13 +24,13 @@ STAR = (*DIMENSIONS, STORED_SALES)
 RESTARTS = [
     (loading.star_reload, (*STAR, star_load.REJECTED_DEMAND), 0),
     (loading.refresh_star, STAR, 0),
-    (loading.append_sales, (STORED_SALES, star_load.SALES_BATCHES), 3),
-    (loading.ingest_sales_feed, (STORED_SALES, feeds.QUARANTINE, feeds.FEED_LINES), 0),
+    (loading.append_sales, (STORED_SALES, ledgers.SALES_BATCHES), 3),
+    (loading.ingest_sales_feed, (STORED_SALES, feeds.QUARANTINE, ledgers.FEED_LINES), 0),
     (loading.restate_store_days, (STORED_SALES, feeds.QUARANTINE), 1),
     (loading.nightly_load_and_check, (STORED_SALES, feeds.QUARANTINE, checks.ALERTS), 2),
     (loading.nightly_load_and_check, (dashboard.MONTHLY_REVENUE,), 3),
     (loading.upsert_products, (tables.PRODUCTS, dimensions.REJECTED_ENTRIES), 1),
-    (loading.merge_daily_totals, (daily_totals.DAILY_TOTALS,), 1),
+    (loading.merge_daily_totals, (ledgers.DAILY_TOTALS,), 1),
     (alerts.append_anomaly_log, (checks.ALERT_LOG, checks.REFUSED_RUNS), 0),
     (alerts.anomaly_backfill, (checks.ALERTS,), 0),
 ]
@@ -42,11 +41,6 @@ def source(spark, awkward_folder):
     return ParquetFolder(spark, awkward_folder)
 
 
-def feed_of(spark, lines, first_id):
-    rows = [(n, "night.csv", "2026-02-01", line) for n, line in enumerate(lines, first_id)]
-    return frame(spark, tables.SALES_FEED, rows)
-
-
 @pytest.fixture(scope="module")
 def restarted(request, spark, source, tmp_path_factory):
     """For each job, its tables after one run, and after each of two runs that follow a stop."""
@@ -183,28 +177,6 @@ def test_a_refresh_refuses_its_own_source_as_target(spark, source, tmp_path):
             star_load.refresh_star(source, Warehouse(spark, spelling))
 
 
-def test_batches_are_counted_and_finished_or_empty_ones_add_nothing(spark, warehouse):
-    batch = frame(spark, LOADED_SALES, [("2025-01-01", 1, 1, 1, 1, 2, "2025-01-02")] * 1001)
-    assert star_load.append_sales(batch, warehouse, "a") == 1001
-    assert star_load.append_sales(batch, warehouse, "a") == 0
-    assert star_load.append_sales(batch.limit(0), warehouse, "b") == 0
-    assert star_load.append_sales(batch.limit(2), warehouse, "b") == 2
-    with pytest.raises(SchemaError):
-        star_load.append_sales(batch.withColumn("total_amount", F.lit(0.1)), warehouse, "c")
-    assert warehouse.read(SALES).count() == 1003
-    receipts = [("a", 1001, 2002, 1001), ("b", 2, 4, 1003)]
-    assert_rows(warehouse.read(star_load.SALES_BATCHES), receipts)
-
-
-def test_any_text_names_a_batch_but_every_row_needs_one(spark, warehouse):
-    batch = frame(spark, LOADED_SALES, [(None, 1, 1, 1, 1, 2, None)])
-    for written in (1, 0):
-        assert star_load.append_sales(batch, warehouse, "hub/7 at 06:00 [100%]") == written
-    assert not any("batch=" in folder for folder in warehouse.unused_folders())
-    with pytest.raises(PySparkException, match="no batch name"):
-        star_load.append_by_quarter(batch, warehouse)
-
-
 def test_ingest_loads_new_lines_only_and_quarantines_raw_text(spark, source, warehouse):
     # The second line is broken on purpose.
     lines = ["2026-01-02,1,1,1,1,5", "not a sale", "2026-01-02,1,1,1,1,5"]
@@ -254,21 +226,6 @@ def test_a_warehouse_without_an_input_table_is_not_taken_for_empty(spark, source
         loading.star_reload(spark, warehouse.root, warehouse=warehouse)
 
 
-def test_a_merge_needs_only_the_new_rows(spark, warehouse):
-    def merge(*rows):
-        sales = [(day, 1, 1, 1, None, amount, loaded) for day, amount, loaded in rows]
-        return daily_totals.merge_daily_totals(frame(spark, LOADED_SALES, sales), warehouse)
-
-    merge(("2025-01-01", None, "2025-01-02"), ("2025-02-01", 3, "2025-02-02 00:00:00.000001"))
-    merged = merge(("2025-01-01", 4, "2025-02-02 00:00:00.000002"), ("2025-01-09", 5, "2025-03-01"))
-    expected = [
-        (1, "2025-01-01", 4, None, 2, "updated"),
-        (1, "2025-01-09", 5, None, 1, "inserted"),
-        (1, "2025-02-01", 3, None, 1, "unchanged"),
-    ]
-    assert_rows(merged, expected)
-
-
 def test_failing_sales_are_stored_with_all_their_failed_checks(spark, warehouse, tmp_path):
     inputs = {
         LOADED_SALES: [

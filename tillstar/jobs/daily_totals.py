@@ -1,28 +1,25 @@
-"""Store-day totals that are kept up to date from newly loaded rows alone."""
+"""Store-day totals that are kept up to date from the files that are new since the last merge."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import DateRange, clock_literal
+from tillstar.functions.dates import DateRange, Days, DaySet
 from tillstar.functions.money import total_of
-from tillstar.jobs.merging import add_totals
+from tillstar.jobs.ledgers import DAILY_TOTALS, MERGED_PARTS
+from tillstar.jobs.merging import add_totals, replace_days
 from tillstar.operators.series import STORE_DAY
-from tillstar.sources.tables import SALES, Source, Table
-from tillstar.sources.warehouse import Warehouse
+from tillstar.sources.tables import OFFERED_SALES, SALES, Part, Source, Table
+from tillstar.sources.warehouse import Draft, Edition, Warehouse
 
-DAILY_TOTALS = Table(
-    "daily_totals",
-    "store_id bigint, sale_date date, revenue decimal(28,2), total_units bigint, "
-    "num_transactions bigint, first_loaded timestamp_ntz, last_loaded timestamp_ntz",
-    dated_by="sale_date",
-)
-
-_MERGED_THROUGH = "daily_totals_merged_through"
+# How far a part is merged is an ISO time, and these two sort before and after all of those.
+_NOTHING, _EVERYTHING = "", "all"
 
 
 @dataclass(frozen=True)
@@ -30,13 +27,13 @@ class StoredTotals:
     """A source for the revenue-drop check that serves the stored totals in place of the sales.
 
     The check needs only each store's revenue per day, so it gives the same alerts from far fewer
-    rows. The totals follow appended sales; they do not see restatements.
+    rows. The totals are as of the last :func:`merge_daily_totals`.
     """
 
     warehouse: Warehouse
     dimensions: Source
 
-    def read(self, table: Table, days: DateRange | None = None) -> DataFrame:
+    def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """One row per store and day for the sales, and any other table from ``dimensions``."""
         if table != SALES:
             return self.dimensions.read(table, days)
@@ -45,36 +42,86 @@ class StoredTotals:
 
 
 def merge_daily_totals(
-    sales: DataFrame, warehouse: Warehouse, loaded_before: datetime | None = None
+    source: Source, warehouse: Warehouse, loaded_before: datetime | None = None
 ) -> DataFrame:
-    """Add the rows loaded since the last merge to the stored totals, however old their day is.
+    """Bring the stored totals in line with the source's sales.
+
+    The files that were merged are saved with the totals, and only the others are read, whatever
+    their days and load times. Where a merged file has gone or changed, as after a restatement, its
+    days are totalled afresh. A database has no files, so it is always totalled afresh.
 
-    The latest ``loaded_at`` that was merged is saved with the totals, so no row is added twice.
-    While rows are still being stamped, set ``loaded_before`` to a time that loading has passed.
-    Returns all totals, and whether this merge left each ``unchanged``, ``inserted`` or ``updated``.
+    Rows loaded at ``loaded_before`` or later are left for the next merge. Returns all totals, and
+    whether this merge left each ``unchanged``, ``inserted`` or ``updated``.
     """
-    new_rows = sales.dropna(subset=list(STORE_DAY))
-    if loaded_before is not None:
-        new_rows = new_rows.where(F.col("loaded_at") < clock_literal(loaded_before))
+    limit = _EVERYTHING if loaded_before is None else loaded_before.isoformat()
+    before, parts = warehouse.current(), source.parts(SALES)
     with warehouse.edit() as draft:
-        merged_through = F.lit(draft.marks.get(_MERGED_THROUGH)).cast("timestamp_ntz")
-        if _MERGED_THROUGH in draft.marks:
-            new_rows = new_rows.where(F.col("loaded_at") > merged_through)
-        totals = new_rows.groupBy(*STORE_DAY).agg(
+        merged = _still_merged(draft, parts)
+        pending = defaultdict(list)
+        for part in parts:
+            if (reached := merged.get(part, _NOTHING)) < limit:
+                pending[reached].append(part)
+                merged[part] = limit
+        new_rows = [
+            source.read_parts(OFFERED_SALES, own).where(_loaded(limit) & ~_loaded(reached))
+            for reached, own in pending.items()
+        ]
+        if new_rows or not draft.has(DAILY_TOTALS):
+            sales = reduce(DataFrame.union, new_rows, OFFERED_SALES.rows(draft.spark, []))
+            add_totals(draft, DAILY_TOTALS, STORE_DAY, _totals(sales))
+        entries = [(*part, reached) for part, reached in merged.items()]
+        draft.replace(MERGED_PARTS, MERGED_PARTS.rows(draft.spark, entries))
+    return _with_actions(before, warehouse.current())
+
+
+def _still_merged(draft: Draft, parts: list[Part]) -> dict[Part, str]:
+    """How far each part is merged, after taking out the days of all parts that are gone."""
+    merged = {
+        Part(path, version, days and DateRange.parse(days)): reached
+        for path, version, days, reached in draft.read(MERGED_PARTS).collect()
+    }
+    stale = {part.days for part in merged.keys() - set(parts)}
+    if None in stale:
+        draft.drop(DAILY_TOTALS)
+        return {}
+    if stale:
+        replace_days(draft, DAILY_TOTALS, DaySet.of(stale), DAILY_TOTALS.rows(draft.spark, []))
+    return {part: reached for part, reached in merged.items() if part.days not in stale}
+
+
+def _loaded(before: str) -> Column:
+    """Whether a row was loaded before some time. One without a load time always was."""
+    if before in (_NOTHING, _EVERYTHING):
+        return F.lit(before == _EVERYTHING)
+    return F.isnull("loaded_at") | (F.col("loaded_at") < F.lit(before).cast("timestamp_ntz"))
+
+
+def _totals(sales: DataFrame) -> DataFrame:
+    return (
+        sales.dropna(subset=list(STORE_DAY))
+        .groupBy(*STORE_DAY)
+        .agg(
             total_of("total_amount").alias("revenue"),
             F.sum("units_sold").alias("total_units"),
             F.count("*").alias("num_transactions"),
-            F.min("loaded_at").alias("first_loaded"),
-            F.max("loaded_at").alias("last_loaded"),
         )
-        extremes = {"first_loaded": F.min, "last_loaded": F.max}
-        if changed := add_totals(draft, DAILY_TOTALS, STORE_DAY, totals, extremes):
-            latest = F.max("last_loaded").cast("string")
-            (mark,) = draft.read_periods(DAILY_TOTALS, changed).agg(latest).first()
-            draft.marks[_MERGED_THROUGH] = mark
+    )
+
+
+def _with_actions(before: Edition, after: Edition) -> DataFrame:
+    versions = after.versions(DAILY_TOTALS).items()
+    changed = {period for period, _ in versions - before.versions(DAILY_TOTALS).items()}
+    figures = F.struct("revenue", "total_units", "num_transactions")
+    earlier = before.read_periods(DAILY_TOTALS, changed).select(
+        *STORE_DAY, figures.alias("earlier")
+    )
     action = (
-        F.when(F.col("last_loaded") <= merged_through, "unchanged")
-        .when(F.col("first_loaded") <= merged_through, "updated")
-        .otherwise("inserted")
+        F.when(F.isnull("earlier"), "inserted")
+        .when(F.col("earlier") != figures, "updated")
+        .otherwise("unchanged")
+    )
+    compared = after.read_periods(DAILY_TOTALS, changed).join(earlier, list(STORE_DAY), "left")
+    untouched = after.read_periods(DAILY_TOTALS, after.periods(DAILY_TOTALS) - changed)
+    return compared.select(*DAILY_TOTALS.columns, action.alias("action")).union(
+        untouched.withColumn("action", F.lit("unchanged"))
     )
-    return warehouse.read(DAILY_TOTALS).withColumn("action", action).drop(*extremes)

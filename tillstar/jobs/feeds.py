@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import DateRange
 from tillstar.jobs.checks import recheck
 from tillstar.jobs.dashboard import publish_stored_sales
+from tillstar.jobs.ledgers import FEED_LINES, MERGED_FEED
 from tillstar.jobs.merging import replace_groups
 from tillstar.operators.drops import DEFAULT_RULE, DropRule
 from tillstar.operators.feed import ACCEPTED, accepted_sales, rejected_lines, validate_lines
@@ -19,19 +20,16 @@ from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import DIMENSIONS, SALES, SALES_FEED, STORED_SALES, Source, Table
 from tillstar.sources.warehouse import Draft, Warehouse
 
-# Every line that was ever ingested, which is how a line is known when it comes again.
-FEED_LINES = Table("feed_lines", f"line_id bigint, status string, {SALES.ddl}")
 QUARANTINE = Table("quarantine", f"{SALES_FEED.ddl}, status string")
 
-# Marks that exist only while a night's work is unfinished.
-_MERGED_FEED = "nightly_merged_feed"
+# A mark that exists only while a night's work is unfinished.
 _UNCHECKED_DAYS = "nightly_unchecked_days"
 
 
 def ingest_feed(feed: DataFrame, dimensions: Source, warehouse: Warehouse) -> DataFrame:
     """Append a feed's good lines to the sales, quarantine the rest, and return the new lines.
 
-    A line that was ingested before, however long ago, is passed over.
+    A line that any of these jobs has taken in since the sales were last replaced is passed over.
     """
     with warehouse.edit() as draft:
         return ingest_lines(draft, feed, dimensions)
@@ -42,7 +40,7 @@ def ingest_lines(draft: Draft, feed: DataFrame, dimensions: Source) -> DataFrame
     lines = _validated(_not_yet_in(draft, FEED_LINES, feed), dimensions)
     draft.append(FEED_LINES, lines)
     draft.append(STORED_SALES, accepted_sales(lines))
-    draft.append(QUARANTINE, rejected_lines(lines))
+    draft.append(QUARANTINE, _not_yet_in(draft, QUARANTINE, rejected_lines(lines)))
     return lines
 
 
@@ -84,10 +82,10 @@ def nightly_load_and_check(
         F.bit_xor(F.xxhash64(*lines.columns)), F.min(accepted_on), F.max(accepted_on)
     ).first()
 
-    if warehouse.current().marks.get(_MERGED_FEED) != str(fingerprint):
+    if warehouse.current().marks.get(MERGED_FEED) != str(fingerprint):
         with warehouse.edit() as draft:
             _restate(draft, lines)
-            draft.marks[_MERGED_FEED] = str(fingerprint)
+            draft.marks[MERGED_FEED] = str(fingerprint)
             if first is not None:
                 draft.marks.setdefault(_UNCHECKED_DAYS, []).extend(map(str, (first, last)))
     if _UNCHECKED_DAYS in warehouse.current().marks:
@@ -96,7 +94,7 @@ def nightly_load_and_check(
             recheck(draft, draft, DateRange(unchecked[0], unchecked[-1]), rule)
     with warehouse.edit() as draft:
         publish_stored_sales(draft)
-        del draft.marks[_MERGED_FEED]
+        del draft.marks[MERGED_FEED]
     return None if first is None else DateRange(first, last)
 
 
@@ -105,6 +103,7 @@ def _validated(feed: DataFrame, dimensions: Source) -> DataFrame:
 
 
 def _restate(draft: Draft, lines: DataFrame) -> DataFrame:
+    draft.append(FEED_LINES, _not_yet_in(draft, FEED_LINES, lines))
     draft.append(QUARANTINE, _not_yet_in(draft, QUARANTINE, rejected_lines(lines)))
     return replace_groups(draft, STORED_SALES, STORE_DAY, accepted_sales(lines))
 
