@@ -6,11 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.running import plan_of, recorded_plans
-from tillstar.operators import drops
+from tillstar.jobs.merging import replace_groups
+from tillstar.operators import audits, demand, drops
+from tillstar.operators.differences import matching_rows
+from tillstar.operators.series import STORE_DAY
 from tillstar.plans.catalogue import all_queries
 from tillstar.sources.folder import ParquetFolder
 from tillstar.sources.locations import read_tables
-from tillstar.sources.tables import LOADED_SALES, SALES, STORES
+from tillstar.sources.scratch import materialize
+from tillstar.sources.tables import DEMAND_LINES, DIMENSIONS, LOADED_SALES, PRODUCTS, SALES, STORES
 
 QUERIES = all_queries()
 
@@ -23,24 +27,35 @@ ROW_LEVEL_JOINS = {
     "price_realisation": 1,
     "price_elasticity": 1,
     "demand_band_compliance": 3,
-    "unusual_sales_rows": 3,
+    "unusual_sales_rows": 2,
+    "demand_band": 2,
+    "apply_product_mix": 2,
+    "price_lines": 1,
+}
+HOT_ROWS = {
+    SALES.name: (LOADED_SALES, "units_sold", ("2025-12-06", 1, 7, 1, 1, 500, "2025-12-06 12:00")),
+    DEMAND_LINES.name: (DEMAND_LINES, "demand_id", (0, "2025-12-06", 1, 7, 1, 5, 1)),
 }
 
 
 class WithHotKey(ParquetFolder):
-    """A folder's tables, with over a third of the sales on one store, day, product and customer."""
+    """Tables with over a third of the sales and demand on one store, day, product and customer."""
 
     def read(self, table, days=None):
         rows = super().read(table, days)
-        if table.name != SALES.name:
+        if table.name not in HOT_ROWS:
             return rows
-        hot = LOADED_SALES.row(self.spark, "2025-12-06", 1, 7, 1, 1, 500, "2025-12-06 12:00:00")
-        copies = hot.withColumn("units_sold", F.explode(F.sequence(F.lit(1), F.lit(60_000))))
+        widest, varied, values = HOT_ROWS[table.name]
+        counter = F.explode(F.sequence(F.lit(1), F.lit(60_000)))
+        copies = widest.row(self.spark, *values).withColumn(varied, counter)
+        # Spark judges skew by compressed size, so the copies must differ in what a query reads.
+        copies = copies.withColumn("total_amount", F.pmod(F.hash(varied), 50_000))
         return rows.union(table.conform(copies)).repartition(8)
 
 
-@pytest.mark.parametrize(("name", "joins"), ROW_LEVEL_JOINS.items())
-def test_a_hot_key_is_split_where_nothing_is_broadcast(spark, name, joins, chain_folder, configure):
+@pytest.fixture
+def skewed(spark, chain_folder, configure):
+    """Tables with a hot key, in a session that broadcasts nothing."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -49,9 +64,54 @@ def test_a_hot_key_is_split_where_nothing_is_broadcast(spark, name, joins, chain
             "spark.sql.shuffle.partitions": "64",
         }
     )
-    result = QUERIES[name](spark, WithHotKey(spark, chain_folder))
-    result.toArrow()
-    assert plan_of(result).count("skew=true") == joins
+    return WithHotKey(spark, chain_folder)
+
+
+def split_joins(rows):
+    rows.toArrow()
+    return plan_of(rows).count("skew=true")
+
+
+@pytest.mark.parametrize(("name", "joins"), ROW_LEVEL_JOINS.items())
+def test_a_hot_key_is_split_where_nothing_is_broadcast(spark, name, joins, skewed):
+    assert split_joins(QUERIES[name](spark, skewed)) == joins
+
+
+def test_a_hot_key_is_split_in_the_steps_of_loads_and_audits(skewed):
+    screened = demand.screen_demand(*map(skewed.read, (DEMAND_LINES, STORES, PRODUCTS)))
+    assert split_joins(screened) == 2
+    assert split_joins(audits.flag_unknown_ids(*map(skewed.read, (SALES, *DIMENSIONS)))) == 3
+    sales = materialize(skewed.read(SALES))
+    others = matching_rows(sales, sales.where("units_sold = 9"), STORE_DAY, "left_anti")
+    assert split_joins(others) == 1
+
+
+def test_a_hot_store_day_is_split_when_it_is_restated(skewed, warehouse):
+    sales = skewed.read(SALES)
+    with warehouse.edit() as draft:
+        for part in range(4):
+            draft.append(SALES, sales.where(F.pmod("units_sold", F.lit(4)) == part))
+        replaced = replace_groups(draft, SALES, STORE_DAY, sales.where("units_sold = 60000"))
+    assert split_joins(replaced) == 1
+
+
+def test_a_hot_product_is_split_in_the_category_breakdown(spark, skewed):
+    assert split_joins(QUERIES["alert_category_breakdown"](spark, skewed)) >= 1
+
+
+def test_the_audit_of_repeats_shuffles_all_sales_only_once(spark, chain_folder):
+    with recorded_plans() as plans:
+        result = QUERIES["repeated_sales_audit"](spark, chain_folder)
+    assert "".join(plans).count("Exchange") == 1
+    # The second look at the sales drops the settled ones before anything is shuffled.
+    above_scan = plan_of(result).rpartition("fact_sales")[0]
+    assert "LeftSemi" in above_scan.rpartition("Exchange")[2]
+
+
+def test_the_calendar_uplift_scans_the_sales_once(spark, tiny_folder):
+    with recorded_plans() as plans:
+        plans.append(plan_of(QUERIES["calendar_uplift"](spark, tiny_folder)))
+    assert len(re.findall("FileScan.*total_amount", "\n".join(plans))) == 1
 
 
 def test_the_planning_grid_is_made_by_all_cores(spark, chain_folder):
