@@ -1,4 +1,7 @@
-"""The dates that the ready-made queries use unless they are given others."""
+"""The reporting period that the ready-made functions use when they are called without dates.
+
+The command line never falls back on these: it goes by the clock, or asks for a range.
+"""
 
 from datetime import date, datetime
 
