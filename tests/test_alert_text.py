@@ -58,3 +58,27 @@ def test_numbers_print_by_their_exact_value(spark, cases):
         f"S: {revenue:,.2f} vs avg {mean:,.2f} ({(revenue - mean) / mean * 100:.1f}%)"
         for revenue, mean in figures
     ]
+
+
+def test_known_amounts_give_known_lines(spark):
+    # The store names are made up for the test.
+    alerts = [
+        (1, 1, "Quay", 1740369.39, 2642780.03),
+        (1, 2, "Mill", 1790816.01, 2717214.44),
+        (1, 3, "Park", 460184.35, 722825.46),
+        (1, 4, "Gate", 432198.56, 690975.27),
+        (2, 1, "Mill", 1790816.01, 2815045.57),
+        (2, 2, "Park", 460184.35, 859691.01),
+        (2, 3, "Gate", 432198.56, 769742.33),
+        (2, 4, "Mill", 459240.74, 723238.53),
+    ]
+    assert [line for line in render(spark, alerts) if " vs " in line] == [
+        "Quay: 1,740,369.39 vs avg 2,642,780.03 (-34.1%)",
+        "Mill: 1,790,816.01 vs avg 2,717,214.44 (-34.1%)",
+        "Park: 460,184.35 vs avg 722,825.46 (-36.3%)",
+        "Gate: 432,198.56 vs avg 690,975.27 (-37.5%)",
+        "Mill: 1,790,816.01 vs last week 2,815,045.57 (-36.4%)",
+        "Park: 460,184.35 vs last week 859,691.01 (-46.5%)",
+        "Gate: 432,198.56 vs last week 769,742.33 (-43.9%)",
+        "Mill: 459,240.74 vs last week 723,238.53 (-36.5%)",
+    ]
