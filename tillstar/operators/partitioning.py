@@ -35,4 +35,19 @@ def splittable_join(
     Spark does not split a dominant key's partition if a later step could reuse the join's
     partitioning. Passing the keys through an expression that changes nothing hides that chance.
     """
-    return rows.join(other, list(keys), how).withColumns({key: F.least(key, key) for key in keys})
+    return _hide_partitioning(rows.join(other, list(keys), how), keys)
+
+
+def join_totals(
+    rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate over the same keys, without giving up on skew.
+
+    Spark splits a dominant key's partition only if both sides come straight from a shuffle. So the
+    totals, which are the smaller side, are shuffled once more.
+    """
+    return splittable_join(rows, _hide_partitioning(totals, keys), keys, how)
+
+
+def _hide_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.withColumns({key: F.least(key, key) for key in keys})
