@@ -11,12 +11,12 @@ from pyspark.sql.types import StructType
 
 from tillstar.llm.batches import limit_batches
 from tillstar.llm.chat_formats import CHATML, ChatFormat
-from tillstar.llm.columns import or_empty, record
+from tillstar.llm.columns import record, valid_text
 from tillstar.llm.storage import settle
 from tillstar.llm.templating.closures import compile_template
 from tillstar.llm.templating.operations import Excerpt
 from tillstar.operators.ordering import running_totals
-from tillstar.operators.partitioning import splittable_join
+from tillstar.operators.partitioning import join_totals, splittable_join
 
 _RENDERED = "part long, text string, loss_spans array<struct<start: long, end: long>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -65,7 +65,7 @@ def format_conversations(
 
 def _parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     """The ordered ``messages`` of each part. None is gathered before its size is known."""
-    role, content = or_empty("role"), or_empty("text")
+    role, content = valid_text("role"), valid_text("text")
     message = record(unnumbered=F.isnull("turn"), turn=F.col("turn"), role=role, content=content)
     weight = F.octet_length(role).cast("long") + F.octet_length(content) + _BYTES_PER_TURN
     # Inside a struct, null ids match each other in a join.
@@ -89,4 +89,4 @@ def _parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     split = placed.groupBy("key", F.floor(F.col("bytes_before") / part_bytes).alias("part")).agg(
         messages, F.min("turns_before").alias("offset"), F.min("turns_overall").alias("total")
     )
-    return whole.unionByName(split.join(openings, "key"), allowMissingColumns=True)
+    return whole.unionByName(join_totals(split, openings, ["key"]), allowMissingColumns=True)

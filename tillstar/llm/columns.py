@@ -18,6 +18,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def valid_text(text: str) -> Column:
+    """Like ``or_empty``, with U+FFFD for malformed UTF-8, which Spark holds but Python refuses."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def id_order(column: str) -> Column:
     """An integer id as a sort key in which null comes after every other id."""
     return F.coalesce(F.col(column).cast("long"), F.lit(LAST_ID))

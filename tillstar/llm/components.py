@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.columns import record
 from tillstar.llm.storage import settle
-from tillstar.operators.partitioning import splittable_join
+from tillstar.operators.partitioning import join_totals
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def component_roots(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Pass each link's lower end on to that end's own smallest neighbour."""
     lowest = edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    return edges.join(lowest, "root", "left").select(
+    return join_totals(edges, lowest, ["root"], "left").select(
         "node", F.coalesce("lowest", "root").alias("root"), F.isnotnull("lowest").alias("moved")
     )
 
@@ -47,7 +47,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
         moved=F.col("moved") | is_other,
     )
     return (
-        splittable_join(edges, lowest, ["node"])
+        join_totals(edges, lowest, ["node"])
         .select(link.alias("link"))
         .groupBy("link.node", "link.root")
         .agg(F.max("link.moved").alias("moved"))

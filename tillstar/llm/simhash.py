@@ -17,7 +17,7 @@ from tillstar.llm.batches import limit_batches
 from tillstar.llm.columns import id_order, or_empty, unused_name
 from tillstar.llm.components import component_roots
 from tillstar.llm.storage import settle
-from tillstar.operators.partitioning import splittable_join
+from tillstar.operators.partitioning import join_totals, splittable_join
 
 BITS = 64
 SEED = 42
@@ -39,9 +39,12 @@ def near_duplicate_groups(
     group all the same, and a group of only such rows has a null ``component_id``. Other columns
     are ignored, and an empty table gives no rows. ``bucket_size`` never changes the result.
     """
-    members = _group_members(documents, shingle_words, max_distance, bucket_size)
-    names = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return members.join(names, "root").select("doc_id", "fingerprint", "component_id")
+    limit_batches(documents.sparkSession)
+    rows = settle(documents.select("doc_id", fingerprint("text", shingle_words)))
+    members = _group_members(rows, "doc_id", max_distance, bucket_size)
+    names = members.groupBy("root").agg(F.min("first").alias("component_id"))
+    named = join_totals(members, names, ["root"])
+    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -52,9 +55,11 @@ def drop_near_duplicates(
     It has the group's smallest ``doc_id``; a null id is the largest. Among rows with that id, a
     hash of their values decides, and of repeated rows one stays.
     """
-    members = _group_members(documents, shingle_words, max_distance, bucket_size)
+    limit_batches(documents.sparkSession)
     key, place = unused_name(documents, "key"), unused_name(documents, "place")
-    keepers = members.groupBy("root").agg(F.min("row_key").alias(key)).select(key)
+    rows = documents.select(_row_key().alias(key), fingerprint("text", shingle_words))
+    members = _group_members(rows, key, max_distance, bucket_size)
+    keepers = members.groupBy("root").agg(F.min("first").alias(key)).select(key)
     # Spark keeps only the first row of each key before it shuffles, so repeats make no hot task.
     by_value = Window.partitionBy(key).orderBy(place)
     return (
@@ -81,7 +86,7 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
         packed = b"".join(_simhash(text.as_py(), shingle_words) for text in texts)
         return pa.array(np.frombuffer(packed, "<i8"))
 
-    return simhash(or_empty(text).cast("binary"))
+    return simhash(or_empty(text).cast("binary")).alias("fingerprint")
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int, bucket_size: int = 256) -> DataFrame:
@@ -114,16 +119,11 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, bucket_size: int = 2
         entries = settle(_in_buckets(dense, finer[F.col("mask")]).distinct())
 
 
-def _group_members(
-    documents: DataFrame, shingle_words: int, max_distance: int, bucket_size: int
-) -> DataFrame:
-    """Each row's fingerprint and ``root``, the smallest fingerprint of its group."""
-    limit_batches(documents.sparkSession)
-    simhash = fingerprint("text", shingle_words).alias("fingerprint")
-    rows = settle(documents.select("doc_id", _row_key().alias("row_key"), simhash))
-    distinct = rows.select("fingerprint").distinct()
+def _group_members(rows: DataFrame, key: str, max_distance: int, bucket_size: int) -> DataFrame:
+    """Each distinct fingerprint, its ``first`` key, and the ``root`` fingerprint of its group."""
+    distinct = settle(rows.groupBy("fingerprint").agg(F.min(key).alias("first")))
     roots = component_roots(close_pairs(distinct, max_distance, bucket_size))
-    linked = rows.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    linked = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     return linked.withColumn("root", F.coalesce("root", "fingerprint"))
 
 

@@ -26,6 +26,7 @@ from tillstar.llm.storage import (
 )
 from tillstar.llm.warc_records import page_record, parse_record
 from tillstar.llm.zstd_frames import ArchiveError, FrameReader, start_archive
+from tillstar.operators.partitioning import join_totals
 from tillstar.sources.files import Folder, as_pattern
 
 SUFFIX = ".warc.zst"
@@ -95,8 +96,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     original = F.col("original")
     revisits = (
-        records.where(is_revisit)
-        .join(originals, ["refers_to", "payload_digest"], "left")
+        join_totals(records.where(is_revisit), originals, ["refers_to", "payload_digest"], "left")
         .withColumns({name: original[name] for name in inherited})
         .select(*records.columns, original.page_id.alias("original_page_id"))
     )
