@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
 
 from tillstar.llm.batches import limit_batches, portions
-from tillstar.llm.columns import attach, unused_name
+from tillstar.llm.columns import attach, unused_name, valid_text
 from tillstar.llm.containment import ContainmentIndex
 from tillstar.llm.storage import settle, shares_of
 
@@ -73,7 +73,7 @@ def _with_matches(
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
     """The distinct items in lists of bounded size, of which there is at least one."""
-    items = benchmark.select("item_id", F.col("text").cast("string")).dropna(subset="text")
+    items = benchmark.select("item_id", valid_text("text").alias("text"))
     items = items.withColumn("weight", F.octet_length("text") + _SIGNATURE_BYTES)
     parts = shares_of(items.agg(F.sum("weight")).first()[0], block_bytes)
     block, weight = [], 0
@@ -102,4 +102,4 @@ def _search(items: list[Row], id_type: DataType, rule: Contamination) -> Column:
             results += matches
         return pa.array(results, arrow_type)
 
-    return contained_items(F.col("text").cast("string"))
+    return contained_items(valid_text("text"))

@@ -9,10 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import storage
 from tillstar.llm.batches import limit_batches, portions
 from tillstar.llm.packed_shard import PackedShard
-from tillstar.llm.storage import unique_stem
+from tillstar.llm.storage import deal_files, new_output_folder, publish, read_manifest, unique_stem
 from tillstar.sources.files import Folder
 
 _MANIFEST = "shard string, n_sequences long, n_segments long, n_tokens long"
@@ -47,7 +46,7 @@ def write_packed_sequences(
     if length < 1 or not 0 <= pad_id < vocabulary_size:
         raise ValueError("sequences need a length, and the padding id must be in the vocabulary")
     dtype = np.dtype("<u2" if vocabulary_size <= 1 << 16 else "<u4")
-    folder = storage.new_output_folder(encoded.sparkSession, folder)
+    folder = new_output_folder(encoded.sparkSession, folder)
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for documents in _gathered(batches, shard_tokens):
@@ -63,7 +62,7 @@ def write_packed_sequences(
 
     limit_batches(encoded.sparkSession)
     rows = encoded.select(F.col("doc_id").cast("long"), "ids")
-    return storage.publish(rows.mapInArrow(write_shards, _MANIFEST), folder)
+    return publish(rows.mapInArrow(write_shards, _MANIFEST), folder)
 
 
 def read_packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,8 +82,8 @@ def read_packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
                 columns = shard.sequences(start, start + step)
                 yield pa.record_batch({"shard": [name] * len(columns["sequence"]), **columns})
 
-    shards = storage.read_manifest(spark, folder).select("shard")
-    return storage.deal_files(shards, _SHARDS_PER_TASK).mapInArrow(read_shards, _SEQUENCES)
+    shards = read_manifest(spark, folder).select("shard")
+    return deal_files(shards, _SHARDS_PER_TASK).mapInArrow(read_shards, _SEQUENCES)
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], budget: int) -> Iterator[pa.Table]:

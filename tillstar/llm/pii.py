@@ -70,7 +70,8 @@ def _pieces(text: Column, key: str | bytes, kinds: Sequence[Kind]) -> Column:
         whole = F.when(number > 0, F.concat(F.lit("\n"), line)).otherwise(line)
         gaps, values = F.split(whole, pattern), F.regexp_extract_all(whole, F.lit(pattern), 0)
         searched = F.zip_with(gaps, values, piece)
-        return F.when(line.rlike(_CUE), searched).otherwise(F.array(_plain(whole)))
+        has_candidate = line.rlike(_CUE) & line.rlike(pattern)
+        return F.when(has_candidate, searched).otherwise(F.array(_plain(whole)))
 
     def piece(gap: Column, value: Column) -> Column:
         attempts = (_attempt(gap, value, kind, Feistel(key, kind.name)) for kind in kinds)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.batches import as_lists, flat_bytes, flat_items, limit_batches, portions
+from tillstar.llm.columns import valid_text
 from tillstar.llm.piece_merging import encode_words
 from tillstar.llm.piece_model import CONTROL_SURFACE, SPACE_MARK, PieceModel
 
@@ -38,7 +39,7 @@ def encode_documents(documents: DataFrame, model: PieceModel, mark_ends: bool =
                 yield encode_texts(model, texts, mark_ends)
 
     limit_batches(documents.sparkSession)
-    return documents.withColumn("ids", encode(F.col("text").cast("string")))
+    return documents.withColumn("ids", encode(valid_text("text")))
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
