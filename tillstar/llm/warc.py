@@ -139,12 +139,12 @@ def write_archives(
             yield pa.record_batch({"archive": [name], "n_records": [count], "n_bytes": [size]})
 
     limit_batches(pages.sparkSession)
-    planned = _with_references(pages, min_revisit_bytes)
+    planned = _with_originals(pages, min_revisit_bytes)
     written = planned.mapInArrow(write, "archive string, n_records long, n_bytes long")
     return publish(written, folder)
 
 
-def _with_references(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page with its ``record_id``, and in ``refers_to`` that of the response it revisits."""
     payload = or_empty("html").cast("binary").alias("payload")
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload)

@@ -16,6 +16,8 @@ _DICTIONARY_FRAME_MAGIC = struct.pack("<I", 0x184D2A5D)
 _REPEATED_BYTE_BLOCK = 1
 _CHECKSUM_FLAG = 0x04
 
+_BYTES_AT_ONCE = 1 << 20
+
 
 class ArchiveError(ValueError):
     """An archive, or one record of it, breaks the format."""
@@ -83,11 +85,14 @@ class FrameReader:
         return b"".join(parts)
 
     def _take(self, size: int) -> bytes:
-        data = self._stream.read(size)
-        if len(data) < size:
-            raise ArchiveError("the archive ends inside a frame")
-        self._position += size
-        return data
+        # In steps, so that a damaged length cannot reserve more memory than the file has bytes.
+        pieces, self._position = [], self._position + size
+        while size:
+            pieces.append(self._stream.read(min(size, _BYTES_AT_ONCE)))
+            if not pieces[-1]:
+                raise ArchiveError("the archive ends inside a frame")
+            size -= len(pieces[-1])
+        return b"".join(pieces)
 
 
 def start_archive(
