@@ -1,4 +1,4 @@
-"""What single tasks do for ``repeats``: list anchors, match them, search a shard, cut spans."""
+"""What single tasks do for ``repeats``: list anchors, match them, and search a shard."""
 
 from __future__ import annotations
 
@@ -55,21 +55,14 @@ def list_anchors(batches: Iterator[pa.RecordBatch], window: int, buckets: int):
 
 
 def shared_passages(bucket: pa.Table) -> pa.Table:
-    """From one bucket to ``text_id, ranges``: the windows whose anchor occurs more than once.
+    """From one bucket to ``text_id, range``: the passages whose anchor occurs more than once.
 
     A range is its first window's position times 2 ** 16, plus its number of windows.
     """
     entries = np.concatenate([_unpack(packed.as_py()) for packed in bucket["entries"]])
     entries = entries[entries["shared"] | _recurring(entries["anchor"])[0]]
-    entries = entries.take(np.argsort(entries["text_id"]))
-    firsts = np.flatnonzero(run_starts(entries["text_id"]))
     ranges = entries["start"].astype(np.int64) << 16 | entries["windows"]
-    return pa.table(
-        {
-            "text_id": entries["text_id"][firsts],
-            "ranges": as_lists(ranges, np.append(firsts, len(entries))),
-        }
-    )
+    return pa.table({"text_id": entries["text_id"].copy(), "range": ranges})
 
 
 def anchors_of(texts: pa.Array, window: int) -> pa.Array:

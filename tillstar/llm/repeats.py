@@ -75,19 +75,20 @@ def _shared_passages(texts: DataFrame, window: int, shard_bytes: int) -> DataFra
     )
     shared = settle(
         listed.groupBy("bucket")
-        .applyInArrow(repeat_tasks.shared_passages, "text_id long, ranges array<long>")
+        .applyInArrow(repeat_tasks.shared_passages, "text_id long, range long")
         .groupBy("text_id")
-        .agg(F.sort_array(F.flatten(F.collect_list("ranges"))).alias("ranges"))
-    )
-    start = F.shiftright("range", 16).cast("int")
-    length = F.col("range").bitwiseAND(0xFFFF).cast("int") + window - 1
-    passage = F.substring("body", start + 1, length)
-    return settle(
-        texts.join(shared, "text_id")
-        .withColumn("range", F.explode("ranges"))
-        .select("text_id", "rank", start.alias("start"), passage.alias("passage"))
+        .agg(F.sort_array(F.collect_list("range")).alias("ranges"))
     )
 
+    def passage(body: Column, packed: Column) -> Column:
+        start = F.shiftright(packed, 16).cast("int")
+        length = packed.bitwiseAND(0xFFFF).cast("int") + window - 1
+        return record(start=start, passage=F.substring(body, start + 1, length))
+
+    # Spark copies a binary column at every use, so the body is bound once per text.
+    cut = let(F.col("body"), lambda body: F.transform("ranges", lambda one: passage(body, one)))
+    return settle(texts.join(shared, "text_id").select("text_id", "rank", F.inline(cut)))
+
 
 def _search(occurrences: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """``digest, runs``: the earliest document that holds each window of each distinct passage."""
