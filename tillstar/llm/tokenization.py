@@ -19,6 +19,7 @@ from tillstar.llm.piece_merging import encode_words
 from tillstar.llm.piece_model import CONTROL_SURFACE, SPACE_MARK, PieceModel
 
 _BYTES_AT_ONCE = 9 << 19
+_WORD_BYTES_AT_ONCE = 1 << 17
 _IDS_AT_ONCE = 1 << 19
 _CONTROL = CONTROL_SURFACE.decode(errors="surrogateescape")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
@@ -37,6 +38,8 @@ def encode_documents(documents: DataFrame, model: PieceModel, mark_ends: bool =
         for batch in batches:
             for texts in portions(batch, _BYTES_AT_ONCE):
                 yield encode_texts(model, texts, mark_ends)
+        # The worker outlives the task, and would otherwise hold on to its largest batch's memory.
+        pa.default_memory_pool().release_unused()
 
     limit_batches(documents.sparkSession)
     return documents.withColumn("ids", encode(valid_text("text")))
@@ -84,7 +87,9 @@ def encode_texts(model: PieceModel, texts: pa.Array, mark_ends: bool = True) ->
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
     words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
 
-    ids, word_offsets = flat_items(encode_words(model, words.dictionary).take(words.indices))
+    merged = [encode_words(model, part) for part in portions(words.dictionary, _WORD_BYTES_AT_ONCE)]
+    distinct = pa.chunked_array(merged, pa.list_(pa.int32())).combine_chunks()
+    ids, word_offsets = flat_items(distinct.take(words.indices))
     offsets = word_offsets[np.searchsorted(bounds, text_offsets)]
     if mark_ends:
         marks = np.tile([model.begin_id, model.end_id], len(texts))
