@@ -1,7 +1,7 @@
 """Jobs that take turns on one warehouse, and how much of it each of them opens."""
 
 import re
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -52,6 +52,14 @@ def test_lines_that_a_refresh_wiped_out_are_ingested_again(spark, source, wareho
     assert_each_line_is_stored_once(warehouse)
 
 
+def test_a_feed_looks_up_its_lines_only_in_their_own_partitions(spark, source, warehouse):
+    lines = ["2026-01-02,1,1,1,1,5", "2026-02-02,1,1,1,1,5"]
+    feeds.ingest_feed(feed_of(spark, lines, 1), source, warehouse)
+    with opened_files() as files:
+        assert feeds.ingest_feed(feed_of(spark, lines[1:], 2), source, warehouse).isEmpty()
+    assert re.findall("feed_lines/.*period=(.*)/", "\n".join(files)) == ["2026-02-01"]
+
+
 def test_a_stopped_night_is_merged_again_after_a_refresh(spark, source, warehouse):
     feed = feed_of(spark, ["2026-03-01,1,1,1,1,5"], 1)
     star_load.refresh_star(source, warehouse)

@@ -72,7 +72,9 @@ def daily_check(
     """
     run = run_check(source, run_date, rule, run_at, run_id)
     with warehouse.edit() as draft:
-        draft.append(ALERT_LOG, _not_yet_in(draft, ALERT_LOG, run.report))
+        # A run without a given id is new, and need not open the log at all.
+        report = run.report if run_id is None else _not_yet_in(draft, ALERT_LOG, run.report)
+        draft.append(ALERT_LOG, report)
     return run
 
 

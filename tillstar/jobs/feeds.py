@@ -37,7 +37,7 @@ def ingest_feed(feed: DataFrame, dimensions: Source, warehouse: Warehouse) -> Da
 
 def ingest_lines(draft: Draft, feed: DataFrame, dimensions: Source) -> DataFrame:
     """Do :func:`ingest_feed` as part of a larger edit."""
-    lines = _validated(_not_yet_in(draft, FEED_LINES, feed), dimensions)
+    lines = _not_yet_in(draft, FEED_LINES, _validated(feed, dimensions))
     draft.append(FEED_LINES, lines)
     draft.append(STORED_SALES, accepted_sales(lines))
     draft.append(QUARANTINE, _not_yet_in(draft, QUARANTINE, rejected_lines(lines)))
@@ -110,8 +110,11 @@ def _restate(draft: Draft, lines: DataFrame) -> DataFrame:
 
 def _not_yet_in(draft: Draft, table: Table, lines: DataFrame) -> DataFrame:
     """The lines that a table lacks. Their range of ids lets the scan skip most of its files."""
-    if not draft.periods(table):
+    periods = draft.periods(table)
+    if periods and table.dated_by:
+        periods &= draft.grain.periods_of(lines, table.dated_by)
+    if not periods:
         return lines
     lowest, highest = lines.agg(F.min("line_id"), F.max("line_id")).first()
-    known = draft.read(table).where(F.col("line_id").between(lowest, highest))
-    return lines.join(known, "line_id", "left_anti")
+    known = draft.read_periods(table, periods).where(F.col("line_id").between(lowest, highest))
+    return materialize(lines.join(known, "line_id", "left_anti"))

@@ -8,7 +8,8 @@ from tillstar.sources.tables import SALES, Table
 from tillstar.sources.warehouse import Draft, Edition
 
 # Every feed line that any job has taken in, which is how a line is known when it comes again.
-FEED_LINES = Table("feed_lines", f"line_id bigint, status string, {SALES.ddl}")
+# It then has the same text, so only the partition of its day needs to be searched.
+FEED_LINES = Table("feed_lines", f"line_id bigint, status string, {SALES.ddl}", "sale_date")
 SALES_BATCHES = Table(
     "sales_batches",
     "batch_id string, rows_written bigint, amount_written decimal(28,2), rows_stored bigint",
