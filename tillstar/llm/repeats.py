@@ -36,7 +36,7 @@ def remove_repeated_passages(
 
     A null text is empty. Rows with the same id, repeated rows among them, do not cut each other,
     and a null id is larger than all others. Other columns are ignored, and an empty table gives no
-    rows. A task needs about 100 times ``shard_bytes`` of memory; the result does not depend on it.
+    rows. A task needs 100 to 200 times ``shard_bytes`` of memory, which changes no result.
     """
     if not 1 <= window <= LONGEST_WINDOW:
         raise ValueError(f"the window must have between 1 and {LONGEST_WINDOW} bytes")
@@ -104,7 +104,7 @@ def _search(occurrences: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     # A phrase found in countless different settings would overfill its anchor's shard. Its
     # passages are taken apart, and each window is routed by all of its bytes instead.
     sizes = passages.groupBy("route").agg(F.sum("size").alias("size"))
-    crowded = settle(sizes.where(F.col("size") > shard_bytes // 8).select("route"))
+    crowded = settle(sizes.where(F.col("size") > shard_bytes).select("route"))
     windows = (
         passages.join(crowded, "route", "left_semi")
         .withColumn("skip", F.explode(F.sequence(F.lit(0), F.col("size") - window)))
