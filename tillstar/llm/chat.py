@@ -18,7 +18,9 @@ from tillstar.llm.templating.operations import Excerpt
 from tillstar.operators.ordering import running_totals
 from tillstar.operators.partitioning import join_totals, splittable_join
 
-_RENDERED = "part long, text string, loss_spans array<struct<start: long, end: long>>"
+_RENDERED = """
+    part long, is_whole boolean, text string, loss_spans array<struct<start: long, end: long>>
+"""
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _BYTES_PER_TURN = 256
 
@@ -26,10 +28,10 @@ _BYTES_PER_TURN = 256
 def format_conversations(
     turns: DataFrame, chat_format: ChatFormat = CHATML, part_bytes: int = 4 << 20
 ) -> DataFrame:
-    """From ``conv_id, turn, role, text`` rows to ``conv_id, part, text, loss_spans``.
+    """From ``conv_id, turn, role, text`` rows to ``conv_id, part, is_whole, text, loss_spans``.
 
     ``loss_spans`` are the ``start, end``, in code points, of the template's generation blocks. A
-    conversation is one row, with ``part`` 0, unless it is larger than ``part_bytes``. It is then
+    conversation is one whole part, number 0, unless it is larger than ``part_bytes``. It is then
     rendered by many tasks, in parts of whole turns whose texts add up to the whole.
 
     Turns are ordered by ``turn``, null last, and ties by role and then text. A null role or text is
@@ -45,7 +47,7 @@ def format_conversations(
 
     def messages_of(part: dict) -> list[dict] | Excerpt:
         messages = [escaped(turn) for turn in part["messages"]]
-        if len(messages) == part["total"]:
+        if part["is_whole"]:
             return messages
         return Excerpt(messages, part["offset"], part["total"], escaped(part["opening"]))
 
@@ -54,11 +56,12 @@ def format_conversations(
             results = [render(messages_of(part)) for part in batch.to_pylist()]
             texts = pa.array([result.text for result in results], pa.string())
             spans = pa.array([result.spans for result in results], _SPANS)
-            keys = batch.select(["conv_id", "part"])
+            keys = batch.select(["conv_id", "part", "is_whole"])
             yield keys.append_column("text", texts).append_column("loss_spans", spans)
 
     limit_batches(turns.sparkSession)
-    parts = _parts(turns, part_bytes).withColumn("conv_id", F.col("key.conv_id")).drop("key")
+    labels = {"conv_id": F.col("key.conv_id"), "is_whole": F.size("messages") == F.col("total")}
+    parts = _parts(turns, part_bytes).withColumns(labels).drop("key")
     schema = StructType([parts.schema["conv_id"], *StructType.fromDDL(_RENDERED)])
     return parts.mapInArrow(render_parts, schema)
 

@@ -27,6 +27,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     ``turns_sha256`` covers the role, a line break, the text and a line break of each turn.
     ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss spans. SHA-256 can
     only be computed in order, so a conversation's parts stream through one task, a part at a time.
+    Whole conversations are read where they were rendered, and are not shuffled again.
     """
     schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
     arrow_schema = to_arrow_schema(schema)
@@ -39,7 +40,8 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(finished, arrow_schema)
 
     limit_batches(formatted.sparkSession)
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    split = formatted.where("NOT is_whole").repartition("conv_id")
+    in_order = formatted.where("is_whole").union(split.sortWithinPartitions("conv_id", "part"))
     return in_order.mapInArrow(digest, schema)
 
 
