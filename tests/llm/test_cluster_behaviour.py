@@ -10,7 +10,7 @@ from tillstar.llm.__main__ import main
 from tillstar.llm.chat import format_conversations
 from tillstar.llm.decontamination import find_contamination
 from tillstar.llm.simhash import near_duplicate_groups
-from tillstar.llm.storage import settle
+from tillstar.llm.storage import settle, tasks_for
 from tillstar.llm.tokenization import encode_documents
 from tillstar.llm.warc import resolve_revisits
 
@@ -50,6 +50,15 @@ def test_the_revisits_of_one_page_are_split(numbers):
     assert "skew=true" in plan_of(resolved)
 
 
+def test_tasks_grow_with_the_work_and_leave_no_core_idle(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert [tasks_for(spark, total, 64) for total in (None, 1, 64_000_001)] == [
+        cores,
+        cores,
+        1_000_001,
+    ]
+
+
 def test_intermediate_rows_go_to_the_shared_folder_and_leave_the_session_alone(spark):
     before = spark.conf.getAll
     files = settle(spark.range(3).repartition(2)).inputFiles()

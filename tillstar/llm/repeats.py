@@ -17,11 +17,11 @@ from tillstar.llm import repeat_tasks
 from tillstar.llm.anchors import LONGEST_WINDOW, anchor_length
 from tillstar.llm.batches import limit_batches
 from tillstar.llm.columns import id_order, or_empty, record
-from tillstar.llm.storage import settle, shares_of
-from tillstar.operators.partitioning import distribute, parallelism
+from tillstar.llm.storage import settle, tasks_for
 
 _RUNS = "digest binary, runs array<struct<start: int, end: int, earliest: long>>"
 _NO_SPANS = "array<struct<start: int, end: int>>"
+_SHARDS_PER_TASK = 64
 
 
 def remove_repeated_passages(
@@ -114,15 +114,16 @@ def _search(occurrences: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     intact = passages.join(crowded, "route", "left_anti")
     pieces = intact.withColumns({"skip": F.lit(0), "piece": F.col("passage")}).unionByName(windows)
 
-    shard = F.pmod(F.xxhash64("route"), F.lit(_shards(pieces, "size", shard_bytes)))
+    count = _shards(pieces, "size", shard_bytes)
     routed = pieces.select(
-        shard.alias("shard"),
+        F.pmod(F.xxhash64("route"), F.lit(count)).alias("shard"),
         _digest("passage").alias("digest"),
         "skip",
         F.col("piece").alias("passage"),
         "rank",
     )
-    shards = distribute(routed, "shard").groupBy("shard")
+    tasks = tasks_for(routed.sparkSession, count, _SHARDS_PER_TASK)
+    shards = routed.repartition(tasks, "shard").groupBy("shard")
     return settle(shards.applyInArrow(lambda rows: repeat_tasks.search_shard(rows, window), _RUNS))
 
 
@@ -174,7 +175,7 @@ def _kept() -> Column:
 
 def _shards(rows: DataFrame, size: str, limit: int) -> int:
     """Enough shards for each to stay near the limit, and for every core to get some."""
-    return max(shares_of(rows.agg(F.sum(size)).first()[0], limit), parallelism(rows.sparkSession))
+    return tasks_for(rows.sparkSession, rows.agg(F.sum(size)).first()[0], limit)
 
 
 def _digest(data: str) -> Column:

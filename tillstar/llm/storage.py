@@ -47,6 +47,11 @@ def shares_of(total: int | None, share: int) -> int:
     return max(1, math.ceil((total or 0) / share))
 
 
+def tasks_for(spark: SparkSession, total: int | None, share: int) -> int:
+    """Enough tasks that none takes more than its share of the total, and no core is idle."""
+    return max(shares_of(total, share), parallelism(spark))
+
+
 def new_output_folder(spark: SparkSession, path: str) -> str:
     """The full URI of a folder to write files to. One that holds a finished output is refused."""
     folder = Folder(spark, path)
@@ -77,8 +82,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def deal_files(files: DataFrame, per_task: int) -> DataFrame:
     """Spread a listing over the cluster. Its rows are tiny, but each stands for a whole file."""
-    tasks = max(parallelism(files.sparkSession), shares_of(files.count(), per_task))
-    return files.repartition(tasks)
+    return files.repartition(tasks_for(files.sparkSession, files.count(), per_task))
 
 
 def create_file(uri: str) -> pa.NativeFile:
