@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashing_columns
 from tillstar.llm.chat import format_conversations
 from tillstar.llm.chat_audit import conversation_digests
-from tillstar.llm.chat_formats import CHATML, ChatFormat, read_chatml
+from tillstar.llm.chat_formats import CHATML, GEMMA, LLAMA3, ChatFormat, read_chatml
 from tillstar.llm.storage import read_table
 from tillstar.llm.templating.closures import compile_template
 
@@ -75,7 +75,7 @@ def test_parts_of_a_long_conversation_add_up_to_the_whole(spark):
     numbered = ChatFormat(
         "[{{ messages | length }}]{% for m in messages %}{{ loop.index }}{{ messages[0].role }}"
         "{% generation %}{{ m.content }}{% endgeneration %}{{ '.' if loop.last else ',' }}"
-        "{% endfor %}{% generation %}end{% endgeneration %}"
+        "{% endfor %}{% generation %}end{% endgeneration %}{{ messages[-1].role }}"
     )
     rows = [(7, n, f"role{n}", f"text{n}") for n in range(300)]
     parts = format_conversations(turns(spark, rows[::-1]), numbered, 5000).orderBy("part").collect()
@@ -86,6 +86,28 @@ def test_parts_of_a_long_conversation_add_up_to_the_whole(spark):
     assert trained == [whole.text[start:end] for start, end in whole.spans]
 
 
+@pytest.mark.parametrize("part_bytes", [1, 4 << 20])
+def test_a_system_text_opens_the_next_turn_even_from_another_part(spark, part_bytes):
+    rows = [(1, 0, "system", "Be brief."), (1, 1, "user", "Hi"), (1, 2, "assistant", "<eos>")]
+    parts = sorted(format_conversations(turns(spark, rows), GEMMA, part_bytes).collect())
+    assert "".join(part.text for part in parts) == (
+        "<bos><start_of_turn>user\nBe brief.\n\nHi<end_of_turn>\n"
+        "<start_of_turn>model\n<\\eos><end_of_turn>\n"
+    )
+    trained = [part.text[start:end] for part in parts for start, end in part.loss_spans]
+    assert trained == ["<\\eos><end_of_turn>"]
+
+
+def test_turns_under_role_headers():
+    messages = [{"role": "user", "content": "Hi"}, {"role": "assistant", "content": "Yes"}]
+    text, [(start, end)] = compile_template(LLAMA3.template)(messages)
+    assert text[:start] == (
+        "<|begin_of_text|><|start_header_id|>user<|end_header_id|>\n\nHi<|eot_id|>"
+        "<|start_header_id|>assistant<|end_header_id|>\n\n"
+    )
+    assert text[start:] == text[start:end] == "Yes<|eot_id|>"
+
+
 def test_sample_is_read_back(spark, tiny_folder):
     sample = read_table(spark, tiny_folder, "conversations")
     assert digests(format_conversations(sample)) == plain_digests(sample.collect())

@@ -106,4 +106,18 @@ def test_misuse_fails_when_it_is_reached(value):
 @pytest.mark.parametrize("source", ["{{ messages[2] }}", "{{ messages[1:] }}", "no loop"])
 def test_a_template_that_needs_the_whole_refuses_an_excerpt(source):
     with pytest.raises(TemplateError, match="part"):
-        compile_template(source)(Excerpt(MESSAGES[1:2], 1, 3, MESSAGES[0]))
+        compile_template(source)(Excerpt(MESSAGES[1:2], 1, 3, {0: MESSAGES[0]}))
+
+
+@pytest.mark.parametrize("size", [1, 2, 4])
+@pytest.mark.parametrize("chosen", ["", "[1:]", "[:-1]", "[2:5]", "[-2:]", "[1:][1:-1]", "[5:2]"])
+def test_excerpts_add_up_to_the_whole_for_a_loop_over_any_slice(chosen, size):
+    render = compile_template(
+        "{{ messages[0].content }}<{% for m in messages" + chosen + " %}"
+        "{{ loop.index }}/{{ loop.length }}{{ m.content }}{{ '.' if loop.last else ',' }}"
+        "{% endfor %}>{{ messages[-1].content }}"
+    )
+    turns = [{"content": letter} for letter in "abcdefg"]
+    ends = {0: turns[0], 6: turns[6]}
+    excerpts = (Excerpt(turns[at : at + size], at, 7, ends) for at in range(0, 7, size))
+    assert "".join(render(excerpt).text for excerpt in excerpts) == render(turns).text

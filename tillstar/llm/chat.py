@@ -32,7 +32,9 @@ def format_conversations(
 
     ``loss_spans`` are the ``start, end``, in code points, of the template's generation blocks. A
     conversation is one whole part, number 0, unless it is larger than ``part_bytes``. It is then
-    rendered by many tasks, in parts of whole turns whose texts add up to the whole.
+    rendered by many tasks, in parts of whole turns whose texts add up to the whole. For that, the
+    template must loop once over the messages or a slice of them, and read no other message than
+    the current, the first and the last. Any other fails the job, and never gives a wrong text.
 
     Turns are ordered by ``turn``, null last, and ties by role and then text. A null role or text is
     empty, repeated rows are all rendered, and rows with a null ``conv_id`` form one conversation.
@@ -49,7 +51,8 @@ def format_conversations(
         messages = [escaped(turn) for turn in part["messages"]]
         if part["is_whole"]:
             return messages
-        return Excerpt(messages, part["offset"], part["total"], escaped(part["opening"]))
+        ends = {0: escaped(part["opening"]), part["total"] - 1: escaped(part["closing"])}
+        return Excerpt(messages, part["offset"], part["total"], ends)
 
     def render_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,8 +91,10 @@ def _parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     long_rows = settle(long_rows.withColumn("copy", F.monotonically_increasing_id()))
     measures = {"turns": F.lit(1), "bytes": F.col("weight")}
     placed = running_totals(long_rows, ["message", "copy"], measures, ["key"])
-    openings = long_rows.groupBy("key").agg(F.min("message").alias("opening"))
+    ends = long_rows.groupBy("key").agg(
+        F.min("message").alias("opening"), F.max("message").alias("closing")
+    )
     split = placed.groupBy("key", F.floor(F.col("bytes_before") / part_bytes).alias("part")).agg(
         messages, F.min("turns_before").alias("offset"), F.min("turns_overall").alias("total")
     )
-    return whole.unionByName(join_totals(split, openings, ["key"]), allowMissingColumns=True)
+    return whole.unionByName(join_totals(split, ends, ["key"]), allowMissingColumns=True)

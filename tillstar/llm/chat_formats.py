@@ -73,6 +73,48 @@ CHATML = ChatFormat(
     },
 )
 
+# The end of a trained turn lies under the loss too, so that the model learns to stop.
+LLAMA3 = ChatFormat(
+    template=r"""
+        {{- '<|begin_of_text|>' -}}
+        {%- for message in messages -%}
+            {{ '<|start_header_id|>' ~ message.role ~ '<|end_header_id|>\n\n' }}
+            {%- if message.role == 'assistant' -%}
+                {% generation %}{{ message.content }}<|eot_id|>{% endgeneration %}
+            {%- else -%}
+                {{ message.content }}<|eot_id|>
+            {%- endif -%}
+        {%- endfor -%}
+    """,
+    control_strings=(
+        "<|begin_of_text|>",
+        "<|end_of_text|>",
+        "<|start_header_id|>",
+        "<|end_header_id|>",
+        "<|eot_id|>",
+    ),
+)
+
+# This format has no system role, so a leading system text opens the turn that follows it.
+GEMMA = ChatFormat(
+    template=r"""
+        {{- '<bos>' -}}
+        {%- set has_system = messages[0].role == 'system' and messages | length > 1 -%}
+        {%- for message in (messages[1:] if has_system else messages) -%}
+            {%- set is_trained = message.role == 'assistant' -%}
+            {{ '<start_of_turn>' ~ ('model' if is_trained else message.role) ~ '\n' }}
+            {{- messages[0].content ~ '\n\n' if has_system and loop.first }}
+            {%- if is_trained -%}
+                {% generation %}{{ message.content }}<end_of_turn>{% endgeneration %}
+            {%- else -%}
+                {{ message.content }}<end_of_turn>
+            {%- endif -%}
+            {{ '\n' }}
+        {%- endfor -%}
+    """,
+    control_strings=("<bos>", "<eos>", "<start_of_turn>", "<end_of_turn>"),
+)
+
 
 def read_chatml(text: str) -> list[tuple[str, str]]:
     """The ``(role, content)`` of each turn of a text in the ``CHATML`` format."""

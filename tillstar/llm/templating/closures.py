@@ -35,11 +35,11 @@ class Rendering(NamedTuple):
 class _Output:
     """Collects a rendering. While it is ``muted``, the output belongs to another excerpt."""
 
-    def __init__(self, muted: bool) -> None:
+    def __init__(self, opens: bool, closes: bool) -> None:
         self.pieces: list[str] = []
         self.spans: list[tuple[int, int]] = []
         self.length = self.excerpt_loops = 0
-        self.muted, self.generating = muted, False
+        self.muted, self.closes, self.generating = not opens, closes, False
 
     def write(self, text: str) -> None:
         if not self.muted:
@@ -56,13 +56,16 @@ def compile_template(
     """A function that renders ``messages``. ``constants`` are the template's other variables.
 
     The renderings of a conversation's excerpts add up to that of the whole: what comes before the
-    loop over the messages goes to the first, and what comes after it to the last.
+    loop over the messages, or a slice of them, goes to the first, and what follows to the last.
     """
     run = _body(fold(parse(source), constants or {}))
 
     def render(messages: Sequence[Mapping] | Excerpt) -> Rendering:
         is_excerpt = isinstance(messages, Excerpt)
-        output = _Output(muted=is_excerpt and messages.offset > 0)
+        output = _Output(
+            opens=not is_excerpt or messages.offset == 0,
+            closes=not is_excerpt or messages.end == messages.total,
+        )
         try:
             run({**(constants or {}), "messages": messages}, output)
         except MISUSE as error:
@@ -113,12 +116,12 @@ def _loop(name: str, source: Callable[[Scope], Any], body: Step) -> Step:
             body({**scope, name: value, "loop": loop}, output)
 
     def run(scope: Scope, output: _Output) -> None:
-        values = source(scope) or ()
+        values = source(scope)
         if isinstance(values, Excerpt):
             output.muted, output.excerpt_loops = False, output.excerpt_loops + 1
             passes(values.messages, values.offset, values.total, scope, output)
-            output.muted = values.offset + len(values.messages) < values.total
-        else:
+            output.muted = not output.closes
+        elif values:
             passes(values, 0, len(values), scope, output)
 
     return run

@@ -15,25 +15,41 @@ class TemplateError(ValueError):
 
 @dataclass(frozen=True)
 class Excerpt:
-    """Consecutive messages of a conversation that is too long to render at once."""
+    """Consecutive messages of a conversation that is too long to render at once.
+
+    It is measured, indexed and sliced like the whole list of ``total`` messages. Of those outside
+    it, only the ones in ``context`` can be read, which holds them by their place.
+    """
 
     messages: Sequence[Mapping]
     offset: int
     total: int
-    opening: Mapping
+    context: Mapping[int, Mapping]
+
+    @property
+    def end(self) -> int:
+        """The place after that of its last message."""
+        return self.offset + len(self.messages)
 
     def __len__(self) -> int:
         return self.total
 
-    def __getitem__(self, index: int | slice) -> Mapping:
-        if isinstance(index, int):
-            place = index + self.total * (index < 0)
-            if 0 <= place - self.offset < len(self.messages):
-                return self.messages[place - self.offset]
-            if place == 0:
-                return self.opening
+    def __getitem__(self, index: int | slice) -> Mapping | Excerpt:
+        place = range(self.total)[index]
+        if isinstance(place, range):
+            return self._within(place)
+        if self.offset <= place < self.end:
+            return self.messages[place - self.offset]
+        if place in self.context:
+            return self.context[place]
         raise TemplateError("the template reads messages outside this part of a long conversation")
 
+    def _within(self, places: range) -> Excerpt:
+        start, stop = (max(0, bound - self.offset) for bound in (places.start, places.stop))
+        context = {place - places.start: message for place, message in self.context.items()}
+        offset = max(0, self.offset - places.start)
+        return Excerpt(self.messages[start:stop], offset, len(places), context)
+
 
 def as_text(value: Any) -> str:
     """How a value is printed."""
