@@ -121,3 +121,37 @@ def test_excerpts_add_up_to_the_whole_for_a_loop_over_any_slice(chosen, size):
     ends = {0: turns[0], 6: turns[6]}
     excerpts = (Excerpt(turns[at : at + size], at, 7, ends) for at in range(0, 7, size))
     assert "".join(render(excerpt).text for excerpt in excerpts) == render(turns).text
+
+
+WIDE = "{% set a = '" + "x" * 5000 + "' %}"
+RUNAWAYS = {
+    "doubled text": WIDE + "{% set a = a ~ a %}" * 60,
+    "doubled sum": WIDE + "{% set a = a + a %}" * 60,
+    "doubled list": "{% set a = [a, a] %}" * 60 + "{{ a }}",
+    "doubled escapes": WIDE + "{% set a = a | tojson %}" * 60,
+    "replacements": WIDE + "{{ a | replace('', a) | replace('', a) }}",
+    "separators": WIDE + "{{ a | join(a) | join(a) }}",
+    "silent loops": WIDE + "{% for b in a %}" * 4 + "{% endfor %}" * 4,
+    "repeated output": WIDE + "{% for b in a %}{{ a }}{% endfor %}",
+}
+
+
+@pytest.mark.parametrize("name", RUNAWAYS)
+def test_a_runaway_template_is_stopped(name):
+    with pytest.raises(TemplateError, match="far more work"):
+        compile_template(RUNAWAYS[name])(MESSAGES)
+
+
+def test_an_endless_chain_of_operators_does_not_compile():
+    with pytest.raises(TemplateError, match="too deeply"):
+        compile_template("{{ " + "x ~ " * 5000 + "x }}")
+
+
+@pytest.mark.parametrize(("turns", "length"), [(1, 20_000_000), (50_000, 0)])
+def test_the_budget_grows_with_the_conversation(turns, length):
+    render = compile_template(
+        "{% for m in messages %}{% if loop.index <= messages | length and messages[0] %}"
+        "{{ '<' + m.role + '>' + m.content | trim | replace('x', 'y') }}{% endif %}{% endfor %}"
+    )
+    text = render([{"role": "user", "content": "x" * length}] * turns).text
+    assert text == f"<user>{'y' * length}" * turns

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any, NamedTuple
 
+from tillstar.llm.templating.budget import FREE_OPERATIONS, Budget
 from tillstar.llm.templating.folding import fold
 from tillstar.llm.templating.operations import MISUSE, Excerpt, TemplateError, as_text
 from tillstar.llm.templating.syntax import parse
@@ -23,6 +24,8 @@ from tillstar.llm.templating.tree import (
 )
 
 Scope = dict[str, Any]
+# No template can spell this name.
+_BUDGET = "(budget)"
 
 
 class Rendering(NamedTuple):
@@ -35,13 +38,15 @@ class Rendering(NamedTuple):
 class _Output:
     """Collects a rendering. While it is ``muted``, the output belongs to another excerpt."""
 
-    def __init__(self, opens: bool, closes: bool) -> None:
+    def __init__(self, budget: Budget, opens: bool, closes: bool) -> None:
+        self.budget = budget
         self.pieces: list[str] = []
         self.spans: list[tuple[int, int]] = []
         self.length = self.excerpt_loops = 0
         self.muted, self.closes, self.generating = not opens, closes, False
 
     def write(self, text: str) -> None:
+        self.budget.spend(len(text))
         if not self.muted:
             self.pieces.append(text)
             self.length += len(text)
@@ -57,17 +62,23 @@ def compile_template(
 
     The renderings of a conversation's excerpts add up to that of the whole: what comes before the
     loop over the messages, or a slice of them, goes to the first, and what follows to the last.
+    A rendering that overdraws its ``Budget`` raises ``TemplateError``; none is ever cut short.
     """
-    run = _body(fold(parse(source), constants or {}))
+    constants = dict(constants or {})
+    try:
+        run = _body(fold(parse(source), constants))
+    except RecursionError as error:
+        raise TemplateError("the template is nested too deeply") from error
 
     def render(messages: Sequence[Mapping] | Excerpt) -> Rendering:
         is_excerpt = isinstance(messages, Excerpt)
         output = _Output(
+            Budget(source, constants, messages),
             opens=not is_excerpt or messages.offset == 0,
             closes=not is_excerpt or messages.end == messages.total,
         )
         try:
-            run({**(constants or {}), "messages": messages}, output)
+            run({**constants, "messages": messages, _BUDGET: output.budget}, output)
         except MISUSE as error:
             raise TemplateError(str(error)) from error
         if is_excerpt and output.excerpt_loops != 1:
@@ -105,6 +116,7 @@ def _statement(statement: Statement) -> Step:
 
 def _loop(name: str, source: Callable[[Scope], Any], body: Step) -> Step:
     def passes(values: Sequence, first: int, total: int, scope: Scope, output: _Output) -> None:
+        output.budget.spend(len(values))
         for index, value in enumerate(values, first):
             loop = {
                 "index0": index,
@@ -142,12 +154,14 @@ def _expression(expression: Expression) -> Callable[[Scope], Any]:
     match expression:
         case Variable(name):
             return lambda scope: scope.get(name)
-        case Apply(operation, (first, second)):
+        case Apply(operation, (first, second)) if operation in FREE_OPERATIONS:
             left, right = _expression(first), _expression(second)
             return lambda scope: operation(left(scope), right(scope))
         case Apply(operation, arguments):
             values = [_expression(argument) for argument in arguments]
-            return lambda scope: operation(*(value(scope) for value in values))
+            if operation in FREE_OPERATIONS:
+                return lambda scope: operation(*(value(scope) for value in values))
+            return lambda scope: scope[_BUDGET].apply(operation, [value(scope) for value in values])
         case Choice(condition, first, second):
             test, then, otherwise = map(_expression, (condition, first, second))
             return lambda scope: then(scope) if test(scope) else otherwise(scope)

@@ -7,8 +7,12 @@ from contextlib import suppress
 from typing import Any
 
 from tillstar.llm.templating import tree
+from tillstar.llm.templating.budget import cost
 from tillstar.llm.templating.operations import MISUSE, as_text
 
+# Costlier operations wait for a rendering, whose budget they must fit.
+_MOST_STEPS = 1 << 14
+
 
 def fold(body: tree.Body, constants: Mapping[str, Any]) -> tree.Body:
     """An equivalent body with known values put in, dead branches cut and adjacent texts joined."""
@@ -63,9 +67,11 @@ def _expression(expression: tree.Expression, known: Mapping[str, Any]) -> tree.E
         case tree.Apply(operation, arguments):
             arguments = tuple(_expression(argument, known) for argument in arguments)
             if all(isinstance(argument, tree.Constant) for argument in arguments):
+                values = [argument.value for argument in arguments]
                 # What fails must fail only if a conversation really gets there.
                 with suppress(*MISUSE):
-                    return tree.Constant(operation(*(argument.value for argument in arguments)))
+                    if cost(operation, values) <= _MOST_STEPS:
+                        return tree.Constant(operation(*values))
             return tree.Apply(operation, arguments)
         case tree.Choice(test, then, otherwise):
             test, then, otherwise = (_expression(part, known) for part in (test, then, otherwise))

@@ -129,4 +129,4 @@ TESTS: dict[str, Callable] = {
 FUNCTIONS: dict[str, Callable] = {"raise_exception": _raise_exception}
 
 # What the operations raise when a template hands them the wrong values.
-MISUSE = (TypeError, ValueError, LookupError, ArithmeticError)
+MISUSE = (TypeError, ValueError, LookupError, ArithmeticError, RecursionError)
