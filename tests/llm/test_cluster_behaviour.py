@@ -10,9 +10,9 @@ from tillstar.llm.__main__ import main
 from tillstar.llm.chat import format_conversations
 from tillstar.llm.decontamination import find_contamination
 from tillstar.llm.simhash import near_duplicate_groups
-from tillstar.llm.storage import settle, tasks_for
+from tillstar.llm.storage import publish, settle, tasks_for
 from tillstar.llm.tokenization import encode_documents
-from tillstar.llm.warc import resolve_revisits
+from tillstar.llm.warc import read_archives, resolve_revisits
 
 ROWS = 12_000
 
@@ -66,6 +66,14 @@ def test_intermediate_rows_go_to_the_shared_folder_and_leave_the_session_alone(s
     assert before.items() <= spark.conf.getAll.items()
 
 
+def test_the_archives_of_a_stopped_job_are_not_taken_for_a_crawl(spark, tmp_path):
+    with pytest.raises(Exception, match="stopped"):
+        publish(spark.range(1).selectExpr("string(raise_error('stopped')) AS a"), str(tmp_path))
+    (tmp_path / "half.warc.zst").write_bytes(b"half written")
+    with pytest.raises(FileNotFoundError, match="no finished output"):
+        read_archives(spark, str(tmp_path))
+
+
 def test_malformed_utf8_becomes_a_replacement_character(spark, model, library):
     # The byte 0xFF between the letters a and b is corrupt on purpose.
     row = spark.sql(

@@ -85,6 +85,20 @@ def test_only_committed_shards_count_and_outputs_are_not_overwritten(spark, tmp_
         write_packed_sequences(rows, str(tmp_path), 10)
 
 
+def test_a_stopped_job_shows_nothing_and_can_be_run_again(spark, tmp_path):
+    rows = [(n, [n] * 4) for n in range(8)]
+    spoiled = encoded(spark, [*rows, (9, [70_000])]).coalesce(1)
+    with pytest.raises(Exception, match="does not fit"):
+        write_packed_sequences(spoiled, str(tmp_path), 10, length=4, shard_tokens=8)
+    assert list(tmp_path.glob("*.ids.npy"))
+    with pytest.raises(FileNotFoundError, match="no finished output"):
+        read_packed_sequences(spark, str(tmp_path))
+
+    write_packed_sequences(encoded(spark, rows), str(tmp_path), 10, length=4)
+    stored = segments(read_packed_sequences(spark, str(tmp_path)), 4)
+    assert sorted(stored) == [(n, 0, tuple(ids)) for n, ids in rows]
+
+
 def test_an_id_that_would_wrap_around_is_refused(spark, tmp_path):
     with pytest.raises(Exception, match="does not fit"):
         write_packed_sequences(encoded(spark, [(1, [70_000])]), str(tmp_path), 32_000)

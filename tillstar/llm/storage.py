@@ -17,6 +17,8 @@ from tillstar.sources.files import Folder, as_pattern
 from tillstar.sources.scratch import scratch_path
 
 MANIFEST = "manifest"
+# Each run lists its files in a folder of its own. This file names that of the run that finished.
+_FINISHED = f"{MANIFEST}/finished"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -55,7 +57,7 @@ def tasks_for(spark: SparkSession, total: int | None, share: int) -> int:
 def new_output_folder(spark: SparkSession, path: str) -> str:
     """The full URI of a folder to write files to. One that holds a finished output is refused."""
     folder = Folder(spark, path)
-    if folder.exists(MANIFEST):
+    if folder.exists(_FINISHED):
         raise FileExistsError(f"{folder.uri} already holds an output")
     return folder.uri
 
@@ -69,15 +71,21 @@ def publish(files: DataFrame, folder: str) -> DataFrame:
     """Run the tasks that write files, and store the rows that they return as the manifest.
 
     Spark commits the rows of exactly one attempt per task. The files of an attempt that failed or
-    ran twice are therefore not listed, and readers never see them.
+    ran twice are therefore not listed, and readers never see them. Nor do they see those of a job
+    that stopped, which can simply be run again on the same folder.
     """
-    files.write.parquet(f"{folder}/{MANIFEST}")
+    listing = f"{MANIFEST}/{uuid.uuid4().hex}"
+    files.write.parquet(f"{folder}/{listing}")
+    Folder(files.sparkSession, folder).create_text(_FINISHED, listing)
     return read_manifest(files.sparkSession, folder)
 
 
-def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """One row for each file that a finished job has written to the folder."""
-    return spark.read.parquet(f"{as_pattern(folder)}/{MANIFEST}")
+    folder = Folder(spark, path)
+    if not folder.exists(_FINISHED):
+        raise FileNotFoundError(f"{folder.uri} holds no finished output")
+    return spark.read.parquet(as_pattern(f"{folder.uri}/{folder.read_text(_FINISHED)}"))
 
 
 def deal_files(files: DataFrame, per_task: int) -> DataFrame:
