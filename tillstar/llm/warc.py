@@ -25,7 +25,7 @@ from tillstar.llm.storage import (
     unique_stem,
 )
 from tillstar.llm.warc_records import page_record, parse_record
-from tillstar.llm.zstd_frames import ArchiveError, FrameReader, start_archive
+from tillstar.llm.zstd_frames import LARGEST_SPARK_VALUE, ArchiveError, FrameReader, start_archive
 from tillstar.operators.partitioning import join_totals
 from tillstar.sources.files import Folder, as_pattern
 
@@ -50,7 +50,11 @@ _SAMPLE_BYTES, _DICTIONARY_BYTES = 1 << 20, 64 << 10
 
 
 def read_archives(
-    spark: SparkSession, folder: str, strict: bool = True, with_content: bool = True
+    spark: SparkSession,
+    folder: str,
+    strict: bool = True,
+    with_content: bool = True,
+    max_record_bytes: int = LARGEST_SPARK_VALUE,
 ) -> DataFrame:
     """One row per record of a folder's archives: those in its manifest, or else all below it.
 
@@ -60,13 +64,15 @@ def read_archives(
 
     A damaged record fails the job. If not ``strict``, it gives a row that has only its place and an
     ``error``, and reading goes on with the next frame, or the next file if the framing is lost.
+    A record of more than ``max_record_bytes`` counts as damaged. By default that is what no row
+    could hold; lower it for archives from strangers, where a megabyte can inflate to 30 GB.
     """
     schema = pa.unify_schemas([_RECORDS, _CONTENT]) if with_content else _RECORDS
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
             rows, weight = [], 0
-            for row in _archive_rows(uri):
+            for row in _archive_rows(uri, max_record_bytes):
                 if strict and "error" in row:
                     raise ArchiveError(f"{uri} at byte {row['offset']}: {row['error']}")
                 rows.append(row)
@@ -177,9 +183,9 @@ def _archive_paths(spark: SparkSession, path: str) -> DataFrame:
     return listing.load(as_pattern(folder.uri), "binaryFile").select("path")
 
 
-def _archive_rows(uri: str) -> Iterator[dict]:
+def _archive_rows(uri: str, max_record_bytes: int) -> Iterator[dict]:
     with open_file(uri) as stream:
-        reader = FrameReader(stream)
+        reader = FrameReader(stream, max_record_bytes)
         try:
             for frame in reader.frames():
                 try:

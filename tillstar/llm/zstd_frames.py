@@ -17,6 +17,9 @@ _REPEATED_BYTE_BLOCK = 1
 _CHECKSUM_FLAG = 0x04
 
 _BYTES_AT_ONCE = 1 << 20
+# Four bytes can stand for a block of 128 KB, so this many never decode to more than 64 MB.
+_BYTES_DECODED_AT_ONCE = 1 << 11
+LARGEST_SPARK_VALUE = 2**31 - 1
 
 
 class ArchiveError(ValueError):
@@ -26,8 +29,8 @@ class ArchiveError(ValueError):
 class FrameReader:
     """Reads an archive from start to end, holding one frame at a time."""
 
-    def __init__(self, stream: BinaryIO) -> None:
-        self._stream, self._position = stream, 0
+    def __init__(self, stream: BinaryIO, max_content_bytes: int = LARGEST_SPARK_VALUE) -> None:
+        self._stream, self._position, self._limit = stream, 0, max_content_bytes
         self._decompressor = zstandard.ZstdDecompressor()
         self.offset = 0
 
@@ -49,15 +52,25 @@ class FrameReader:
                 raise ArchiveError("no Zstandard frame starts here")
 
     def decode(self, frame: bytes) -> bytes:
-        """The content of a frame, checked against the size and checksum that it declares."""
-        decoder = self._decompressor.decompressobj()
+        """The content of a frame, checked against the size and checksum that it declares.
+
+        It is decoded in steps, so a small frame that inflates beyond the limit is stopped there.
+        """
+        decoder, pieces, size = self._decompressor.decompressobj(), [], 0
         try:
-            content = decoder.decompress(frame)
+            self._admit(zstandard.frame_content_size(frame))
+            for start in range(0, len(frame), _BYTES_DECODED_AT_ONCE):
+                pieces.append(decoder.decompress(frame[start : start + _BYTES_DECODED_AT_ONCE]))
+                self._admit(size := size + len(pieces[-1]))
         except zstandard.ZstdError as error:
             raise ArchiveError(str(error)) from error
         if not decoder.eof:
             raise ArchiveError("the frame is incomplete")
-        return content
+        return b"".join(pieces)
+
+    def _admit(self, size: int) -> None:
+        if size > self._limit:
+            raise ArchiveError(f"the frame holds more than {self._limit} bytes")
 
     def _load_dictionary(self, content: bytes) -> None:
         if self.offset:
