@@ -97,11 +97,10 @@ class DaySet:
 
     def holds(self, column: str) -> Column:
         """Whether a date column lies in the set, in a form that scans can push down."""
-        if len(self.ranges) <= 1:
-            return self.ranges[0].holds(column) if self.ranges else F.lit(False)
-        # Halving keeps the expression shallow, however many ranges there are.
-        half = len(self.ranges) // 2
-        return DaySet(self.ranges[:half]).holds(column) | DaySet(self.ranges[half:]).holds(column)
+        tests = [days.holds(column) for days in self.ranges if days.num_days > 1]
+        if lone := [date_literal(days.first) for days in self.ranges if days.num_days == 1]:
+            tests.append(F.col(column).isin(lone))
+        return _any_of(tests) if tests else F.lit(False)
 
 
 Days = DateRange | DaySet
@@ -138,3 +137,9 @@ def clock_text(moment: Column) -> Column:
     ``date_format`` would go through the session's zone and move times that daylight saving skips.
     """
     return F.substring(moment.cast("string"), 1, len("yyyy-mm-dd hh:mm:ss"))
+
+
+def _any_of(tests: list[Column]) -> Column:
+    """Halving keeps the expression shallow, however many tests there are."""
+    half = len(tests) // 2
+    return _any_of(tests[:half]) | _any_of(tests[half:]) if half else tests[0]

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import DateRange, DaySet
+from tillstar.functions.dates import DateRange, Days, DaySet
 from tillstar.jobs.merging import replace_days
 from tillstar.operators import drops
 from tillstar.operators.alert_text import render_reports, with_check_date
@@ -101,8 +101,7 @@ def log_check_runs(
         # As text, since the eve of the year 1 is no date in Python. It has no sales to read.
         if checked := runs.select(F.col("check_date").cast("string")).distinct().collect():
             days = (date.fromisoformat(day) for (day,) in checked if day >= str(date.min))
-            sales = source.read(SALES, drops.days_needed(DaySet.of_days(days), rule.weeks))
-            alerts = drops.alerts_on_dates(sales, source.read(STORES), runs, rule)
+            alerts = materialize(_alerts(source, DaySet.of_days(days), rule))
             draft.append(ALERT_LOG, render_reports(alerts, runs, rule))
         refused = draft.append(REFUSED_RUNS, _not_yet_in(draft, REFUSED_RUNS, dated.where(~valid)))
     if num_refused := refused.count():
@@ -124,7 +123,7 @@ def recheck(source: Source, draft: Draft, days: DateRange, rule: DropRule) -> No
     replace_days(draft, ALERTS, days, _alerts(source, days, rule))
 
 
-def _alerts(source: Source, days: DateRange, rule: DropRule) -> DataFrame:
+def _alerts(source: Source, days: Days, rule: DropRule) -> DataFrame:
     sales = source.read(SALES, drops.days_needed(days, rule.weeks))
     return drops.anomaly_backfill(sales, source.read(STORES), days, rule)
 

@@ -91,13 +91,9 @@ def days_needed(days: Days, weeks: int) -> DaySet:
     )
 
 
-def days_to_read(days: DateRange, weeks: int) -> Column:
+def days_to_read(days: Days, weeks: int) -> Column:
     """A filter on ``sale_date`` for the checked days and their baselines that reaches the scan."""
-    span = days.widened(before=weeks * DAYS_PER_WEEK)
-    if days.num_days >= DAYS_PER_WEEK:
-        return span.holds("sale_date")
-    ages = (age for age in range(span.num_days) if age % DAYS_PER_WEEK < days.num_days)
-    return F.col("sale_date").isin([date_literal(days.last - timedelta(days=age)) for age in ages])
+    return days_needed(days, weeks).holds("sale_date")
 
 
 def spread_over_checks(daily: DataFrame, weeks: int, keys: Sequence[str] = STORE) -> DataFrame:
@@ -127,7 +123,7 @@ def gather_checks(spread: DataFrame, keys: Sequence[str] = STORE) -> DataFrame:
 
 
 def weekday_history(
-    daily: DataFrame, days: DateRange, weeks: int, keys: Sequence[str] = STORE
+    daily: DataFrame, days: Days, weeks: int, keys: Sequence[str] = STORE
 ) -> DataFrame:
     """``revenue``, ``last_week``, ``days_found`` and ``trailing_avg`` per series and checked day.
 
@@ -166,26 +162,12 @@ def store_alerts(history: DataFrame, stores: DataFrame, rule: DropRule) -> DataF
 
 
 def anomaly_backfill(
-    sales: DataFrame, stores: DataFrame, days: DateRange, rule: DropRule = DEFAULT_RULE
+    sales: DataFrame, stores: DataFrame, days: Days, rule: DropRule = DEFAULT_RULE
 ) -> DataFrame:
-    """The alerts of every store on every day of a range, from one scan of the sales."""
+    """The alerts of every store on a range of days or on scattered ones, from one scan."""
     return store_alerts(weekday_history(daily_revenue(sales), days, rule.weeks), stores, rule)
 
 
-def alerts_on_dates(
-    sales: DataFrame, stores: DataFrame, dates: DataFrame, rule: DropRule = DEFAULT_RULE
-) -> DataFrame:
-    """The alerts of the scattered days that ``dates`` lists in its column ``check_date``."""
-    checked = dates.select("check_date").distinct()
-    oldest = F.date_sub("check_date", rule.reach)
-    weeks = F.sequence(oldest, "check_date", F.expr("interval 1 week"))
-    needed = checked.select(F.explode(weeks).alias("sale_date")).distinct()
-    # Both broadcast sides have one row per calendar day at most.
-    daily = daily_revenue(sales.join(F.broadcast(needed), "sale_date", "left_semi"))
-    spread = spread_over_checks(daily, rule.weeks).join(F.broadcast(checked), "check_date")
-    return store_alerts(gather_checks(spread), stores, rule)
-
-
 def anomaly_check(
     sales: DataFrame,
     stores: DataFrame,
