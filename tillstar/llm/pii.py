@@ -26,14 +26,16 @@ def pseudonymize(
     in every document and run, however their digits are grouped, and different values different
     ones. Candidates that fail their validation are left alone.
 
-    - email: letters and digits of the mailbox change, in lower case. The domain stays.
+    - email: the mailbox's digits and its Latin-1, Greek and Russian letters change, in lower case.
+      Any other letters stay, and so does the domain.
     - secret: 32 to 128 hexadecimal digits, such as an access token.
     - iban: must pass the modulo 97 check. The country stays and the check digits are redone.
     - card: must pass the Luhn check. The first digit stays and the check digit is redone.
     - ip_address: IPv4 with octets up to 255, each of which keeps its width.
     - ssn: a number that could have been issued.
     - phone: North American, or international with 8 to 15 digits. The calling code stays.
-    - date: a real day from 1900 to 2099. With slashes, the month comes first if it can.
+    - date: a real day from 1900 to 2099, in digits or with its month in English, German, French or
+      Spanish. With slashes, the month comes first if it can.
 
     Adds ``n_pseudonyms`` and ``n_<kind>``, replacing columns of those names, and keeps ``n_chars``
     in step. A null text stays null and counts 0. Each row is handled by itself, so repeated rows

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from string import ascii_lowercase, ascii_uppercase, digits
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,27 @@ MONTHS = (
     "January", "February", "March", "April", "May", "June", "July", "August", "September",
     "October", "November", "December",
 )
+_SHORT_MONTHS = tuple(name[:3] for name in MONTHS)
+_GERMAN_MONTHS = (
+    "Januar", "Februar", "März", "April", "Mai", "Juni", "Juli", "August", "September", "Oktober",
+    "November", "Dezember",
+)
+_FRENCH_MONTHS = (
+    "janvier", "février", "mars", "avril", "mai", "juin", "juillet", "août", "septembre",
+    "octobre", "novembre", "décembre",
+)
+_SPANISH_MONTHS = (
+    "enero", "febrero", "marzo", "abril", "mayo", "junio", "julio", "agosto", "septiembre",
+    "octubre", "noviembre", "diciembre",
+)
+# A mailbox's character stays within its alphabet: ASCII, digits, accented Latin, Greek or Cyrillic.
+_MAILBOX_ALPHABETS = (
+    ascii_lowercase,
+    digits,
+    "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ",
+    "άέήίαβγδεζηθικλμνξοπρςστυφχψωϊϋόύώ",
+    "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
+)
 # Dates are permuted among the 17 x 4297 days of these two centuries.
 FIRST_DAY, LAST_DAY, _DAY_FACTORS = date(1900, 1, 1), date(2099, 12, 31), (17, 4297)
 # United States social security numbers: areas 001 to 899 but 666, and no group or serial of zeros.
@@ -40,7 +62,7 @@ class Kind:
 
 def _email(value: Column, cipher: Feistel) -> Column:
     mailbox = F.lower(F.substring_index(value, "@", 1))
-    permuted = cipher.permute_text(mailbox, [ascii_lowercase, digits])
+    permuted = cipher.permute_text(mailbox, _MAILBOX_ALPHABETS)
     return F.concat_ws("@", permuted, F.substring_index(value, "@", -1))
 
 
@@ -132,37 +154,63 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
     return let(F.transform(F.split(value, r"\."), ranked), pseudonym)
 
 
-# How a date looks, and the layout that reads and writes it. The first that looks right is taken.
-_DATE_LAYOUTS = {
-    r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
-    r"\d{4}/\d\d/\d\d": "yyyy/MM/dd",
-    r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy",
-    r"\d\d?\.\d\d?\.\d{4}": "d.M.yyyy",
-    r"(?:1[3-9]|[23]\d)/\d\d/\d{4}": "dd/MM/yyyy",
-    r"(?:1[3-9]|[23]\d)/\d/\d{4}": "d/M/yyyy",
-    r"\d\d/\d\d/\d{4}": "MM/dd/yyyy",
-    r"\d\d?/\d\d?/\d{4}": "M/d/yyyy",
-    rf"(?:{'|'.join(MONTHS)}) \d\d?, \d{{4}}": "MMMM d, yyyy",
-    rf"(?:{'|'.join(name[:3] for name in MONTHS)}) \d\d?, \d{{4}}": "MMM d, yyyy",
-    rf"\d\d? (?:{'|'.join(MONTHS)}) \d{{4}}": "d MMMM yyyy",
-    rf"\d\d? (?:{'|'.join(name[:3] for name in MONTHS)}) \d{{4}}": "d MMM yyyy",
-}
+class _DateForm(NamedTuple):
+    """How a date looks, with MONTH for one of ``months``, and its layout in Spark's notation."""
+
+    look: str
+    layout: str
+    months: tuple[str, ...] = MONTHS
+
+    @property
+    def pattern(self) -> str:
+        return self.look.replace("MONTH", f"(?:{'|'.join(self.months)})")
+
+
+# The first form that looks right is taken.
+_DATE_FORMS = (
+    _DateForm(r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
+    _DateForm(r"\d{4}/\d\d/\d\d", "yyyy/MM/dd"),
+    _DateForm(r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),
+    _DateForm(r"\d\d?\.\d\d?\.\d{4}", "d.M.yyyy"),
+    _DateForm(r"(?:1[3-9]|[23]\d)/\d\d/\d{4}", "dd/MM/yyyy"),
+    _DateForm(r"(?:1[3-9]|[23]\d)/\d/\d{4}", "d/M/yyyy"),
+    _DateForm(r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
+    _DateForm(r"\d\d?/\d\d?/\d{4}", "M/d/yyyy"),
+    _DateForm(r"MONTH \d\d?, \d{4}", "MMMM d, yyyy"),
+    _DateForm(r"MONTH \d\d?, \d{4}", "MMMM d, yyyy", _SHORT_MONTHS),
+    _DateForm(r"\d\d? MONTH \d{4}", "d MMMM yyyy"),
+    _DateForm(r"\d\d? MONTH \d{4}", "d MMMM yyyy", _SHORT_MONTHS),
+    _DateForm(r"\d\d? MONTH \d{4}", "d MMMM yyyy", _FRENCH_MONTHS),
+    _DateForm(r"\d\d?\. MONTH \d{4}", "d. MMMM yyyy", _GERMAN_MONTHS),
+    _DateForm(r"\d\d? de MONTH de \d{4}", "d 'de' MMMM 'de' yyyy", _SPANISH_MONTHS),
+)
 
 
 def _date(value: Column, cipher: Feistel) -> Column:
-    def pseudonym(layout: Column) -> Column:
+    def pseudonym(form: Column) -> Column:
         def permuted(day: Column) -> Column:
             rank = cipher.permute_number(F.datediff(day, F.lit(FIRST_DAY)), *_DAY_FACTORS)
             moved = F.date_add(F.lit(FIRST_DAY), rank.cast("int"))
-            written = F.call_function("date_format", moved, layout)
-            return F.when(day.between(FIRST_DAY, LAST_DAY), written)
+            written = F.call_function("date_format", moved, form.layout)
+            translated = let(written, lambda text: _with_month_in(text, english, form.months))
+            return F.when(day.between(FIRST_DAY, LAST_DAY), translated)
 
-        return let(F.try_to_timestamp(value, layout).cast("date"), permuted)
+        readable = _with_month_in(value, form.months, english)
+        return let(F.try_to_timestamp(readable, form.layout).cast("date"), permuted)
 
-    layouts = (
-        F.when(value.rlike(rf"\A{look}\z"), layout) for look, layout in _DATE_LAYOUTS.items()
-    )
-    return let(F.coalesce(*layouts), pseudonym)
+    def if_it_fits(form: _DateForm) -> Column:
+        chosen = record(layout=F.lit(form.layout), months=array_literal(form.months, "string"))
+        return F.when(value.rlike(rf"\A{form.pattern}\z"), chosen)
+
+    # Spark reads and writes English month names only.
+    english = array_literal(MONTHS, "string")
+    return let(F.coalesce(*map(if_it_fits, _DATE_FORMS)), pseudonym)
+
+
+def _with_month_in(text: Column, old_names: Column, new_names: Column) -> Column:
+    name = F.regexp_extract(text, r"\p{L}{3,}", 0)
+    new_name = F.get(new_names, F.array_position(old_names, name).cast("int") - 1)
+    return F.coalesce(F.replace(text, name, new_name), text)
 
 
 def _digits(value: Column) -> Column:
@@ -216,5 +264,5 @@ KINDS = (
         rf"\d{{4}}|\+1(?:[ .-]?\d){{10}}|\+[2-9](?:(?:[ .-]| ?\(|\) ?)?\d){{7,14}}){_NUMBER_END}",
         _phone,
     ),
-    Kind("date", rf"(?<!\d\.)(?:{'|'.join(_DATE_LAYOUTS)})(?!\.?\d)", _date),
+    Kind("date", rf"(?<!\d\.)(?:{'|'.join(form.pattern for form in _DATE_FORMS)})(?!\.?\d)", _date),
 )
