@@ -113,6 +113,19 @@ def test_sample_is_read_back(spark, tiny_folder):
     assert digests(format_conversations(sample)) == plain_digests(sample.collect())
 
 
+def test_reading_back_renders_each_part_only_once(spark):
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    seen = spark.sparkContext.accumulator(0)
+    rows = [(1, 0, "user", "short"), *((2, n, "assistant", "long " * 200) for n in range(3))]
+    formatted = format_conversations(turns(spark, rows), part_bytes=1000)
+    assert digests(formatted.mapInArrow(counted, formatted.schema)) == plain_digests(rows)
+    assert seen.value == 4
+
+
 def test_empty_table(spark):
     assert digests(format_conversations(turns(spark, []))) == {}
 

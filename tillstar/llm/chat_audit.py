@@ -5,10 +5,10 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
-from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,7 +16,7 @@ from tillstar.llm.batches import limit_batches
 from tillstar.llm.chat_formats import CHATML, read_chatml
 
 _DIGESTS = """
-    n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long
+    n_turns long, turns_sha256 binary, loss_chars long, loss_sha256 binary, formatted_chars long
 """
 _ROWS_AT_ONCE = 4096
 
@@ -27,25 +27,39 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     ``turns_sha256`` covers the role, a line break, the text and a line break of each turn.
     ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss spans. SHA-256 can
     only be computed in order, so a conversation's parts stream through one task, a part at a time.
-    Whole conversations are read where they were rendered, and are not shuffled again.
+    Whole conversations are read where they were rendered, and only their digests are shuffled.
     """
-    schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
-    arrow_schema = to_arrow_schema(schema)
+    results = StructType.fromDDL(_DIGESTS)
+    mixed = StructType([*formatted.schema, *results])
+    schema = StructType([formatted.schema["conv_id"], *results])
+    arrow_mixed, arrow_schema = to_arrow_schema(mixed), to_arrow_schema(schema)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in batch.to_pylist())
-        conversations = groupby(parts, itemgetter("conv_id"))
-        rows = ({"conv_id": conv_id, **_digests(own)} for conv_id, own in conversations)
+    def digest_wholes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [
+                _digests(part["conv_id"], [part]) if part["is_whole"] else part
+                for part in batch.to_pylist()
+            ]
+            yield pa.RecordBatch.from_pylist(rows, arrow_mixed)
+
+    def digest_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrivals = (row for batch in batches for row in batch.to_pylist())
+        groups = groupby(arrivals, lambda row: (row["conv_id"], row["text"] is None))
+        rows = (next(own) if is_done else _digests(key, own) for (key, is_done), own in groups)
         while finished := list(islice(rows, _ROWS_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(finished, arrow_schema)
 
     limit_batches(formatted.sparkSession)
-    split = formatted.where("NOT is_whole").repartition("conv_id")
-    in_order = formatted.where("is_whole").union(split.sortWithinPartitions("conv_id", "part"))
-    return in_order.mapInArrow(digest, schema)
+    return (
+        formatted.mapInArrow(digest_wholes, mixed)
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "part")
+        .mapInArrow(digest_rest, schema)
+        .withColumns({name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")})
+    )
 
 
-def _digests(parts: Iterable[dict]) -> dict:
+def _digests(conv_id: object, parts: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
     for part in parts:
@@ -57,4 +71,5 @@ def _digests(parts: Iterable[dict]) -> dict:
             trained = CHATML.unescape(part["text"][span["start"] : span["end"]])
             counts["loss_chars"] += len(trained)
             loss.update(trained.encode())
-    return {**counts, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+    hashes = {"turns_sha256": turns.digest(), "loss_sha256": loss.digest()}
+    return {"conv_id": conv_id, **counts, **hashes}
