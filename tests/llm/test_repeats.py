@@ -58,6 +58,17 @@ def test_suffixes_and_prefixes_match_plain_sorting(text):
     assert permuted_common_prefixes(data, suffixes)[suffixes].tolist() == shared
 
 
+@pytest.mark.parametrize("highest", [1, 3, 255, 70_000])
+def test_long_equal_substrings_and_wide_alphabets_are_sorted(highest):
+    chance = random.Random(highest)
+    for _ in range(40):
+        slopes = [sorted(chance.choices(range(highest + 1), k=size)) for size in (1, 2, 7, 8, 30)]
+        chosen = chance.choices(slopes, k=chance.randint(1, 40))
+        symbols = [symbol for slope in chosen for symbol in slope] + [0] * chance.randint(0, 9)
+        expected = sorted(range(len(symbols)), key=lambda start: symbols[start:])
+        assert suffix_array(np.array(symbols)).tolist() == expected
+
+
 @pytest.mark.parametrize("window", [1, 5, 8, 13, 50])
 def test_every_window_is_in_one_passage_and_equal_ones_share_an_anchor(window):
     texts = [text.encode() for text in ["", prose(1, 6000), "a" * 99, "b", prose(1, 6000)[7:], ""]]

@@ -25,7 +25,7 @@ _BYTES_AT_ONCE = 9 << 20
 _ENTRY = np.dtype(
     [("anchor", "<u4"), ("text_id", "<i8"), ("start", "<i4"), ("windows", "<u2"), ("shared", "?")]
 )
-_NO_RANK = np.iinfo(np.int64).max
+_NO_WINDOW = -1
 
 
 def list_anchors(batches: Iterator[pa.RecordBatch], window: int, buckets: int):
@@ -80,17 +80,19 @@ def search_shard(shard: pa.Table, window: int) -> pa.Table:
     data, offsets = flat_bytes(shard["passage"].combine_chunks())
     counts = np.diff(offsets) - window + 1
     places = positions_within(counts)
-    starts = np.repeat(offsets[:-1], counts) + places
-    ranks = np.full(len(data), _NO_RANK)
-    ranks[starts] = np.repeat(shard["rank"].to_numpy(), counts)
+    numbers = np.full(len(data), _NO_WINDOW, np.int32)
+    numbers[np.repeat(offsets[:-1], counts) + places] = np.arange(len(places), dtype=np.int32)
 
     # Suffixes that begin with the same window are neighbours in the array.
     suffixes = suffix_array(data)
-    firsts = np.flatnonzero((permuted_common_prefixes(data, suffixes) < window)[suffixes])
-    lowest = np.minimum.reduceat(ranks[suffixes], firsts)
-    ranks[suffixes] = np.repeat(lowest, np.diff(firsts, append=len(data)))
+    differs = (permuted_common_prefixes(data, suffixes) < window).take(suffixes)
+    slots = np.flatnonzero((numbers != _NO_WINDOW).take(suffixes))
+    ordered = numbers.take(suffixes.take(slots))
+    firsts = np.flatnonzero(run_starts(np.cumsum(differs, dtype=np.int32).take(slots)))
+    earliest = np.repeat(shard["rank"].to_numpy(), counts)
+    lowest = np.minimum.reduceat(earliest.take(ordered), firsts)
+    earliest[ordered] = np.repeat(lowest, np.diff(firsts, append=len(ordered)))
 
-    earliest = ranks[starts]
     begins = np.flatnonzero(run_starts(earliest) | (places == 0))
     run_start = (places + np.repeat(shard["skip"].to_numpy(), counts))[begins]
     run_end = run_start + np.diff(begins, append=len(places)) + window - 1

@@ -21,15 +21,9 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
         return np.arange(len(symbols), dtype=np.int32)
     symbols = symbols.astype(np.int32)
     is_smaller = _classify(symbols)
-    is_leftmost = np.append(False, is_smaller[1:] & ~is_smaller[:-1])
-    leftmost = np.flatnonzero(is_leftmost)
+    leftmost = np.flatnonzero(is_smaller[1:] & ~is_smaller[:-1]) + 1
     if len(leftmost) > 1:
-        # Seeded in any order, induction sorts the substrings from one leftmost suffix to the next.
-        by_symbol = np.sort(symbols[leftmost].astype(np.int64) << 32 | leftmost) & 0xFFFFFFFF
-        rough = _induce(symbols, is_smaller, by_symbol)
-        ordered = rough[is_leftmost[rough]]
-        names = _name_substrings(symbols, leftmost, ordered)
-        leftmost = ordered if names.max() == len(names) - 1 else leftmost[suffix_array(names)]
+        leftmost = leftmost.take(_break_ties(*_sort_substrings(symbols, is_smaller, leftmost)))
     return _induce(symbols, is_smaller, leftmost)
 
 
@@ -66,29 +60,66 @@ def _classify(symbols: np.ndarray) -> np.ndarray:
     return np.repeat(rises, np.diff(starts, append=len(symbols)))
 
 
-def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    """The rank of each leftmost-smaller substring, in text order. Equal ones share a rank."""
-    by_position = np.zeros(len(symbols), np.int32)
-    by_position[leftmost[:-1]] = np.diff(leftmost)
-    # The last substring reaches the end of the text, and its length of 0 equals no other.
-    lengths = by_position[ordered]
-    is_new = run_starts(lengths)
-    undecided, offset = np.flatnonzero(~is_new), 0
+def _codes(symbols: np.ndarray, is_smaller: np.ndarray) -> np.ndarray:
+    """Each suffix's first symbol and kind. Among equal symbols, the larger kind sorts first."""
+    return symbols.view(np.uint32) << 1 | is_smaller
+
+
+def _sort_substrings(
+    symbols: np.ndarray, is_smaller: np.ndarray, leftmost: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the substrings from one leftmost suffix to the next, and where ties begin in it.
+
+    Each round packs as many further symbols as fit into one key. Reading beyond a substring's end
+    does no harm, as it only parts suffixes in their true order.
+    """
+    codes = np.append(_codes(symbols, is_smaller), np.uint32(0))
+    bits = int(codes.max()).bit_length()
+    lengths = np.diff(leftmost, append=len(symbols))
+    order, undecided = np.arange(len(leftmost)), np.arange(len(leftmost))
+    is_new, depth = order == 0, 0
     while len(undecided):
-        differs = symbols[ordered[undecided] + offset] != symbols[ordered[undecided - 1] + offset]
-        is_new[undecided[differs]] = True
-        undecided, offset = undecided[~differs & (lengths[undecided] > offset)], offset + 1
-    by_position[ordered] = np.cumsum(is_new) - 1
-    return by_position[leftmost]
+        members, keys = order.take(undecided), np.cumsum(is_new.take(undecided)) - 1
+        starts = leftmost.take(members) + depth
+        width = (63 - int(keys[-1]).bit_length()) // bits
+        for _ in range(width):
+            keys <<= bits
+            keys |= codes.take(starts, mode="clip")
+            starts += 1
+        by_key, depth = keys.argsort(), depth + width
+        members, begins = members.take(by_key), run_starts(keys.take(by_key))
+        order[undecided], is_new[undecided] = members, begins
+        undecided = undecided.compress(_is_tied(begins) & (lengths.take(members) >= depth))
+    return order, is_new
+
+
+def _break_ties(order: np.ndarray, is_new: np.ndarray) -> np.ndarray:
+    """Order equal substrings by what follows them, through the suffix array of their ranks.
+
+    A comparison ends at the first rank that occurs once. Of a run of such ranks, only the first
+    therefore goes into the recursion.
+    """
+    is_tied = np.empty(len(order), bool)
+    is_tied[order] = _is_tied(is_new)
+    is_needed = is_tied | np.append(False, is_tied[:-1])
+    needed, places = np.flatnonzero(is_needed), np.flatnonzero(is_needed.take(order))
+    ranks = np.empty(len(order), np.int32)
+    ranks[order.take(places)] = np.cumsum(is_new.take(places), dtype=np.int32) - 1
+    order[places] = needed.take(suffix_array(ranks.take(needed)))
+    return order
+
+
+def _is_tied(is_new: np.ndarray) -> np.ndarray:
+    return ~(is_new & np.append(is_new[1:], True))
 
 
 def _induce(symbols: np.ndarray, is_smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """Put the seeds at the ends of their symbols' buckets, and induce every suffix from them."""
     size = len(symbols)
-    counts = np.bincount(symbols)
+    by_kind = np.bincount(_codes(symbols, is_smaller), minlength=2 * int(symbols.max()) + 2)
+    counts = by_kind[::2] + by_kind[1::2]
     bounds = offsets_of(counts)
-    larger_ends = bounds[:-1] + np.bincount(symbols[~is_smaller], minlength=len(counts))
-    holds_larger = np.arange(size) < np.repeat(larger_ends, counts)
+    holds_larger = np.repeat(np.tile([True, False], len(counts)), by_kind)
 
     # Suffix 0 has no predecessor and so induces nothing. It fills the slots that a scan skips.
     slots = np.where(holds_larger, np.int32(_PENDING), np.int32(0))
@@ -102,7 +133,7 @@ def _induce(symbols: np.ndarray, is_smaller: np.ndarray, seeds: np.ndarray) -> n
 
     slots = np.where(holds_larger, slots, np.int32(_PENDING))[::-1].copy()
     _scan(slots, size - bounds[1:], _predecessor_buckets(symbols, is_smaller))
-    return slots[::-1]
+    return slots[::-1].copy()
 
 
 def _predecessor_buckets(symbols: np.ndarray, wanted: np.ndarray) -> np.ndarray:
