@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tillstar.functions.arrays import let
 
 ROUNDS = 10
+# Listed characters, or a range of code points below 2 ** 16.
+Alphabet = str | range
 
 
 class Feistel:
@@ -37,7 +39,7 @@ class Feistel:
 
         return F.aggregate(_turns(), number.cast("long"), mix)
 
-    def permute_text(self, text: Column, alphabets: Sequence[str]) -> Column:
+    def permute_text(self, text: Column, alphabets: Sequence[Alphabet]) -> Column:
         """Permute the texts that have, at each place, a character of the same alphabet.
 
         Characters of no alphabet stay. The halves are the even and the odd places.
@@ -72,8 +74,12 @@ def _turns() -> Column:
     return F.sequence(F.lit(1), F.lit(ROUNDS))
 
 
-def _rotate(letter: Column, steps: Column, alphabets: Sequence[str]) -> Column:
-    def within(alphabet: str) -> Column:
+def _rotate(letter: Column, steps: Column, alphabets: Sequence[Alphabet]) -> Column:
+    def within(alphabet: Alphabet) -> Column:
+        if isinstance(alphabet, range):
+            place = F.ascii(letter) - alphabet.start
+            moved = F.format_string("%04x", (place + steps) % len(alphabet) + alphabet.start)
+            return F.when(place.between(0, len(alphabet) - 1), F.decode(F.unhex(moved), "UTF-16BE"))
         place = F.instr(F.lit(alphabet), letter)
         moved = ((place + steps) % len(alphabet) + 1).cast("int")
         return F.when(place > 0, F.substring(F.lit(alphabet), moved, 1))

@@ -12,8 +12,8 @@ from tillstar.llm.columns import attach, record, unused_name, with_text
 from tillstar.llm.feistel import Feistel
 from tillstar.llm.pii_formats import KINDS, Kind
 
-# Every kind holds a digit or an at sign and lies within one line, so other lines need no search.
-_CUE = "[0-9@]"
+# Every kind holds one of these and lies within one line, so other lines need no search.
+_CUE = "[0-9@]|[:-][A-Fa-f]{0,4}[:-]"
 _WORD_START = "(?<![0-9A-Za-z])"
 
 
@@ -26,12 +26,16 @@ def pseudonymize(
     in every document and run, however their digits are grouped, and different values different
     ones. Candidates that fail their validation are left alone.
 
-    - email: the mailbox's digits and its Latin-1, Greek and Russian letters change, in lower case.
-      Any other letters stay, and so does the domain.
+    - email: the mailbox's digits and letters change within their script, in lower case, and the
+      domain stays. That covers Latin, Greek, Cyrillic, Armenian, Georgian, Hebrew, Arabic,
+      Devanagari, Thai, Chinese, Japanese and Korean. A mailbox that does not change is not counted.
+      One in a script without spaces takes with it the letters of that script just before it.
     - secret: 32 to 128 hexadecimal digits, such as an access token.
     - iban: must pass the modulo 97 check. The country stays and the check digits are redone.
     - card: must pass the Luhn check. The first digit stays and the check digit is redone.
     - ip_address: IPv4 with octets up to 255, each of which keeps its width.
+    - ipv6_address: global or local, of three written groups or more. The first and all zeros stay.
+    - mac_address: six pairs of hexadecimal digits between colons or hyphens.
     - ssn: a number that could have been issued.
     - phone: North American, or international with 8 to 15 digits. The calling code stays.
     - date: a real day from 1900 to 2099, in digits or with its month in English, German, French or

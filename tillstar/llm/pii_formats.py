@@ -32,13 +32,27 @@ _SPANISH_MONTHS = (
     "enero", "febrero", "marzo", "abril", "mayo", "junio", "julio", "agosto", "septiembre",
     "octubre", "noviembre", "diciembre",
 )
-# A mailbox's character stays within its alphabet: ASCII, digits, accented Latin, Greek or Cyrillic.
+# A mailbox's character stays within its alphabet. No two of them overlap.
 _MAILBOX_ALPHABETS = (
     ascii_lowercase,
     digits,
     "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ",
     "άέήίαβγδεζηθικλμνξοπρςστυφχψωϊϋόύώ",
     "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
+    "".join(filter(str.islower, map(chr, range(0x0100, 0x0250)))),  # further Latin
+    "".join(filter(str.islower, map(chr, range(0x1EA0, 0x1EFA)))),  # Vietnamese
+    "".join(filter(str.islower, map(chr, range(0x0452, 0x0500)))),  # further Cyrillic
+    range(0x0561, 0x0587),  # Armenian
+    range(0x05D0, 0x05EB),  # Hebrew
+    range(0x0621, 0x064B),  # Arabic
+    range(0x0671, 0x06D4),  # further Arabic
+    range(0x0904, 0x093A),  # Devanagari
+    range(0x0E01, 0x0E2F),  # Thai
+    range(0x10D0, 0x10F1),  # Georgian
+    range(0x3041, 0x3097),  # Hiragana
+    range(0x30A1, 0x30FB),  # Katakana
+    range(0x4E00, 0x9FA6),  # Han
+    range(0xAC00, 0xD7A4),  # Hangul
 )
 # Dates are permuted among the 17 x 4297 days of these two centuries.
 FIRST_DAY, LAST_DAY, _DAY_FACTORS = date(1900, 1, 1), date(2099, 12, 31), (17, 4297)
@@ -49,6 +63,13 @@ _CALLING_CODE = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{
 
 _END = r"(?![0-9A-Za-z])"
 _NUMBER_START, _NUMBER_END = r"(?<!\d[.-])", rf"{_END}(?![.-]\d)"
+_HEX = "[0-9A-Fa-f]"
+# Thai and East Asian prose leaves no space before an address, so a change of script begins one.
+_UNSPACED = r"\u0E01-\u0E4E\u3041-\u30FA\u30FC\u4E00-\u9FFF\uAC00-\uD7A3"
+_MAILBOX = (
+    rf"[\p{{L}}\d&&[^{_UNSPACED}]][\p{{L}}\p{{M}}\d._%+\-&&[^{_UNSPACED}]]{{0,63}}+"
+    rf"|[{_UNSPACED}]{{1,64}}+"
+)
 
 
 @dataclass(frozen=True)
@@ -61,17 +82,16 @@ class Kind:
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
-    mailbox = F.lower(F.substring_index(value, "@", 1))
-    permuted = cipher.permute_text(mailbox, _MAILBOX_ALPHABETS)
-    return F.concat_ws("@", permuted, F.substring_index(value, "@", -1))
+    def address(permuted: Column) -> Column:
+        return F.when(permuted != mailbox, F.concat_ws("@", permuted, domain))
 
+    mailbox, domain = F.lower(F.substring_index(value, "@", 1)), F.substring_index(value, "@", -1)
+    return let(cipher.permute_text(mailbox, _MAILBOX_ALPHABETS), address)
 
-def _secret(value: Column, cipher: Feistel) -> Column:
-    def in_case(permuted: Column) -> Column:
-        return F.when(value == F.upper(value), F.upper(permuted)).otherwise(permuted)
 
+def _secret(value: Column, cipher: Feistel) -> Column:
     permuted = cipher.permute_text(F.lower(value), [digits, "abcdef"])
-    return F.when(value.rlike(r"\d") & value.rlike(r"\D"), let(permuted, in_case))
+    return F.when(value.rlike(r"\d") & value.rlike(r"\D"), _in_case_of(value, permuted))
 
 
 def _iban(value: Column, cipher: Feistel) -> Column:
@@ -154,6 +174,23 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
     return let(F.transform(F.split(value, r"\."), ranked), pseudonym)
 
 
+def _ipv6_address(value: Column, cipher: Feistel) -> Column:
+    """Zeros stay and take no part, so it makes no difference which of them are written out."""
+    scope, rest = F.left(value, F.lit(4)), F.lower(F.substr(value, F.lit(5)))
+    permuted = cipher.permute_text(F.translate(rest, "0:", ""), [digits[1:], "abcdef"])
+    written = F.concat(scope, _laid_out_like(rest, permuted, "[^0:]"))
+    groups, gaps = (F.regexp_count(value, F.lit(part)) for part in (f"{_HEX}+", "::"))
+    is_valid = F.when(gaps == 0, groups == 8).otherwise((gaps == 1) & (groups < 8))
+    return F.when(is_valid, _in_case_of(value, written))
+
+
+def _mac_address(value: Column, cipher: Feistel) -> Column:
+    permuted = cipher.permute_text(F.translate(F.lower(value), ":-", ""), [digits, "abcdef"])
+    # Six numbers between hyphens are more often a list or a time than an address.
+    is_valid = value.rlike("[:A-Fa-f]")
+    return F.when(is_valid, _in_case_of(value, _laid_out_like(value, permuted, _HEX)))
+
+
 class _DateForm(NamedTuple):
     """How a date looks, with MONTH for one of ``months``, and its layout in Spark's notation."""
 
@@ -217,6 +254,10 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, r"\D", "")
 
 
+def _in_case_of(value: Column, text: Column) -> Column:
+    return let(text, lambda text: F.when(value == F.upper(value), F.upper(text)).otherwise(text))
+
+
 def _laid_out_like(value: Column, characters: Column, replaced: str = r"\d") -> Column:
     """Write ``characters`` over those of ``value`` that match ``replaced``, keeping separators."""
     pieces = F.zip_with(
@@ -238,12 +279,8 @@ def _with_luhn_digit(number: Column) -> Column:
 
 
 KINDS = (
-    Kind(
-        "email",
-        r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}+",
-        _email,
-    ),
-    Kind("secret", rf"[0-9A-Fa-f]{{32,128}}+{_END}", _secret),
+    Kind("email", rf"(?:{_MAILBOX})@(?:[\p{{L}}\d-]{{1,63}}+\.){{1,8}}\p{{L}}{{2,24}}+", _email),
+    Kind("secret", rf"{_HEX}{{32,128}}+{_END}", _secret),
     Kind(
         "iban",
         rf"[A-Z]{{2}}\d\d(?:[0-9A-Z]{{11,30}}| [0-9A-Z]{{4}}"
@@ -257,6 +294,18 @@ KINDS = (
         _card,
     ),
     Kind("ip_address", rf"(?<!\d\.)\d{{1,3}}(?:\.\d{{1,3}}){{3}}{_END}(?!\.\d)", _ip_address),
+    Kind(
+        "ipv6_address",
+        rf"(?:[23]{_HEX}|[Ff][C-Ec-e]){_HEX}{{2}}(?:::?{_HEX}{{1,4}}+){{2,7}}+"
+        rf"{_END}(?!:{_HEX}|\.\d)",
+        _ipv6_address,
+    ),
+    Kind(
+        "mac_address",
+        rf"(?={_HEX}{{2}}[:-])(?<!\b{_HEX}{{2}}[:-]){_HEX}{{2}}"
+        rf"(?:(?::{_HEX}{{2}}){{5}}|(?:-{_HEX}{{2}}){{5}}){_END}(?![:-]{_HEX})",
+        _mac_address,
+    ),
     Kind("ssn", rf"{_NUMBER_START}\d{{3}}-\d\d-\d{{4}}{_NUMBER_END}", _social_security),
     Kind(
         "phone",
