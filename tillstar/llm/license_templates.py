@@ -38,8 +38,10 @@ _NAMES = {
     "CC0-1.0": ("CC0 1.0",),
 }
 _GNU_LICENSES = {
+    "GPL-1.0": ("GNU General Public License", "1"),
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
@@ -52,6 +54,13 @@ _GNU_HEADER = """
     the {name} for more details.
     You should have received a copy of the {name} along with this program.
 """
+_GNU_MANUAL_VERSIONS = ("1.1", "1.2", "1.3")
+_GNU_MANUAL_HEADER = """
+    Permission is granted to copy, distribute and/or modify this document under the terms of {name}
+    or any later version published by the Free Software Foundation; with no Invariant Sections, no
+    Front-Cover Texts, and no Back-Cover Texts. A copy of the license is included in the section
+    entitled "GNU Free Documentation License".
+"""
 _COMMONS_VARIANTS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 _COMMONS_TERMS = {
     "BY": "Attribution",
@@ -69,6 +78,10 @@ def standard_templates() -> list[LicenseTemplate]:
         grant = f"{name} as published by the Free Software Foundation, either version {version}"
         header = _GNU_HEADER.format(name=name, grant=grant)
         templates.append(LicenseTemplate(license, header, grant))
+    for version in _GNU_MANUAL_VERSIONS:
+        name = f"the GNU Free Documentation License, Version {version}"
+        header = _GNU_MANUAL_HEADER.format(name=name)
+        templates.append(LicenseTemplate(f"GFDL-{version}", header, name))
     names = list(_names())
     for license, name in names:
         templates += [LicenseTemplate(license, notice.format(name), name) for notice in _NOTICES]

@@ -19,6 +19,7 @@ from tillstar.llm.license_templates import LicenseTemplate, standard_templates
 _WORD = "[0-9]++(?:\\.[0-9]++)?+(?![a-z])|[0-9a-zß-ԯ]++"
 _SPELLINGS = {"licence": "license", "https": "http"}
 _SENTENCE_BREAK = r"(?<=[.!?])\s"
+_OPENING_WORDS = 5
 _TEMPLATE = """
     struct<license: string, bigrams: array<string>, size: int, fewest: int, most: int,
     required: string>
@@ -33,9 +34,10 @@ def scan_licenses(
 
     Case, punctuation, comment marks and line wrapping are normalised away. A licence is rarely all
     of a document, so these passages are compared: each sentence, each line, each run of lines made
-    mostly of the templates' bigrams, and the whole text. A passage matches the template with the
-    highest Dice coefficient, if that reaches ``threshold``. Templates whose size alone rules that
-    out are not compared.
+    mostly of the templates' bigrams, and the whole text. A run is also cut before each line that
+    opens like a template, which parts licences that follow one another. A passage matches the
+    template with the highest Dice coefficient, if that reaches ``threshold``. Templates whose size
+    alone rules that out are not compared.
 
     ``matches`` lists each licence once, with the ``dice``, ``shared_bigrams`` and first ``line`` of
     its most extensive match, and in that order. ``license`` and ``dice`` repeat the first of them,
@@ -61,9 +63,10 @@ class _Scanner:
         self._threshold = threshold
         # Sets with a Dice coefficient of t share at least t / (2 - t) of each of them.
         self._share = Fraction(str(threshold)) / (2 - Fraction(str(threshold)))
-        entries, known, cues = [], set(), set()
+        entries, known, cues, openings = [], set(), set(), set()
         for template in templates:
-            bigrams = {" ".join(pair) for pair in pairwise(_template_words(template.text))}
+            words = _template_words(template.text)
+            bigrams = {" ".join(pair) for pair in pairwise(words)}
             if not bigrams:
                 raise ValueError(f"a template of {template.license} has fewer than two words")
             size, fewest = len(bigrams), math.ceil(len(bigrams) * self._share)
@@ -79,13 +82,14 @@ class _Scanner:
                 }
             )
             known |= bigrams
+            openings.add(" ".join(words[:_OPENING_WORDS]))
             # A match has all required bigrams, and one of any size - fewest + 1 of the template's.
             # The longest make the best cues, since they are the rarest.
             needed = [" ".join(pair) for pair in pairwise(required)]
             by_length = sorted(needed or bigrams, key=lambda bigram: (-len(bigram), bigram))
             cues.update(by_length[: 1 if needed else size - fewest + 1])
         self._templates = array_literal(entries, _TEMPLATE)
-        self._known, self._cues = sorted(known), sorted(cues)
+        self._known, self._cues, self._openings = sorted(known), sorted(cues), sorted(openings)
 
     def matches(self, text: Column) -> Column:
         """The best match of each licence. A text without any cue can have none."""
@@ -116,13 +120,28 @@ class _Scanner:
             return passage(words, F.get(lines, first))
 
         def runs(is_legal: Column) -> Column:
-            def edges(step: int) -> Column:
+            def edges(step: int, at_openings: bool) -> Column:
                 def edge(legal: Column, at: Column) -> Column:
-                    return F.when(legal & ~F.get(is_legal, at + step).eqNullSafe(True), at)
+                    ends = ~F.get(is_legal, at + step).eqNullSafe(True)
+                    if at_openings:
+                        ends |= opens(F.get(lines, at + max(step, 0)))
+                    return F.when(legal & ends, at)
 
                 return F.array_compact(F.transform(is_legal, edge))
 
-            return F.zip_with(edges(-1), edges(1), run)
+            def bounds(at_openings: bool) -> Column:
+                # Spark unites arrays of numbers by hashing, but those of structs pair by pair.
+                firsts, lasts = edges(-1, at_openings).cast("array<long>"), edges(1, at_openings)
+                return F.zip_with(firsts, lasts, lambda first, last: F.shiftleft(first, 32) + last)
+
+            def between(packed: Column) -> Column:
+                first, last = F.shiftright(packed, 32), packed.bitwiseAND(0xFFFFFFFF)
+                return run(first.cast("int"), last.cast("int"))
+
+            return F.transform(F.array_union(bounds(False), bounds(True)), between)
+
+        def opens(line: Column) -> Column:
+            return F.concat_ws(" ", F.slice(line.words, 1, _OPENING_WORDS)).isin(self._openings)
 
         def is_legal(line: Column) -> Column:
             known = F.filter(_bigrams(line.words), lambda bigram: bigram.isin(self._known))
