@@ -32,6 +32,16 @@ def positions_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
 
 
+def spans_of(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions that segments with these starts and lengths cover, laid end to end."""
+    return np.repeat(starts, lengths) + positions_within(lengths)
+
+
+def places_in_runs(values: np.ndarray) -> np.ndarray:
+    """0, 1, 2, ... counted afresh in each run of equal values."""
+    return positions_within(np.diff(np.flatnonzero(run_starts(values)), append=len(values)))
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """A mask of the values that differ from the one before them, and of the first."""
     starts = np.ones(len(values), bool)

@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 import os
 import uuid
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.operators.partitioning import parallelism
 from tillstar.sources.files import Folder, as_pattern
@@ -20,6 +22,8 @@ MANIFEST = "manifest"
 # Each run lists its files in a folder of its own. This file names that of the run that finished.
 _FINISHED = f"{MANIFEST}/finished"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Parquet holds a whole row group in memory, and by default weighs it only every hundred rows.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 
 def read_table(spark: SparkSession, data: str, name: str) -> DataFrame:
@@ -27,18 +31,19 @@ def read_table(spark: SparkSession, data: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{as_pattern(os.fspath(data))}/{name}.parquet")
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, bulky: bool = False) -> DataFrame:
     """Write rows to the shared checkpoint folder and read them back, which cuts their lineage.
 
     Nothing needs the shuffles behind the rows afterwards, so Spark is asked to release them at
     once. A job of many steps then takes the local disk of its largest step, not of all of them.
+    Say ``bulky`` if single rows take megabytes.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path, compression="zstd")
+        rows.write.options(compression="zstd", **(_SMALL_ROW_GROUPS if bulky else {})).parquet(path)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(as_pattern(path))
@@ -54,6 +59,26 @@ def tasks_for(spark: SparkSession, total: int | None, share: int) -> int:
     return max(shares_of(total, share), parallelism(spark))
 
 
+def into_blocks(rows: DataFrame, weight: Column, block_weight: int) -> DataFrame:
+    """Deal rows out to as many partitions as leaves each with about ``block_weight``."""
+    rows = settle(rows)
+    return rows.repartition(shares_of(rows.agg(F.sum(weight)).first()[0], block_weight))
+
+
+def share_blocks(blocks: DataFrame) -> list[str]:
+    """Store each partition as one file that any task can open with ``read_block``.
+
+    Unlike a broadcast, this takes nothing through the driver but the names of the files.
+    """
+    return sorted(map(unquote, settle(blocks).inputFiles()))
+
+
+def read_block(uri: str) -> pa.Table:
+    """The rows of a shared block, within a task."""
+    with open_file(uri) as file:
+        return pq.ParquetFile(pa.BufferReader(file.read())).read(use_threads=False)
+
+
 def new_output_folder(spark: SparkSession, path: str) -> str:
     """The full URI of a folder to write files to. One that holds a finished output is refused."""
     folder = Folder(spark, path)
