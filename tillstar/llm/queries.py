@@ -7,17 +7,62 @@ from pyspark.sql import functions as F
 
 from tillstar.llm import settings
 from tillstar.llm.decontamination import find_contamination
+from tillstar.llm.lexical_search import build_lexical_index, search_lexical_index
 from tillstar.llm.licenses import scan_licenses
 from tillstar.llm.packing import read_packed_sequences, write_packed_sequences
 from tillstar.llm.pii import pseudonymize
 from tillstar.llm.quality import assess_quality
+from tillstar.llm.repair_audit import audit_repairs
 from tillstar.llm.repeats import remove_repeated_passages
 from tillstar.llm.simhash import near_duplicate_groups
 from tillstar.llm.storage import read_table
 from tillstar.llm.tokenization import decode_documents, encode_documents, ids_digest
+from tillstar.llm.turn_repair import plan_repairs, repaired_turns
+from tillstar.llm.vector_search import build_vector_index, quantize_embeddings, search_vector_index
 from tillstar.llm.warc import read_archives, resolve_revisits, write_archives
 from tillstar.sources.scratch import scratch_path
 
+# What some of the queries return, in DuckDB's SQL.
+BEST_DOCUMENTS_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark
+    UNION ALL SELECT false, doc_id, text FROM documents
+), terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, sum(tf) OVER (PARTITION BY id) AS n,
+           count(*) OVER (PARTITION BY term) AS df, sum(tf) OVER () AS all_terms,
+           count(DISTINCT id) OVER () AS all_documents
+    FROM terms WHERE NOT is_item GROUP BY id, term
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(
+        floor(1000 * ln((2 * all_documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * all_documents // all_terms)))
+    )::BIGINT AS score
+    FROM (SELECT DISTINCT id, term FROM terms WHERE is_item) JOIN postings USING (term)
+    GROUP BY id, doc_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id,
+           coalesce(list_sum([x[1] * x[2] FOR x IN list_zip(q.vector, v.vector)]), 0) AS score
+    FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id, score::BIGINT AS score
+FROM scores QUALIFY rank <= 10
+"""
+
 
 def token_round_trip(spark: SparkSession, data: str, model_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and return digests of its ids and of the decoded text."""
@@ -94,5 +139,28 @@ def pseudonymized_documents(spark: SparkSession, data: str) -> DataFrame:
     return pseudonymize(_texts(spark, data), settings.pseudonym_key(spark))
 
 
+def best_documents(spark: SparkSession, data: str) -> DataFrame:
+    """The ten documents with the highest BM25 score for each benchmark item."""
+    index = build_lexical_index(_texts(spark, data))
+    return search_lexical_index(index, read_table(spark, data, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, data: str) -> DataFrame:
+    """The ten largest inner products of each embedding whose id is a multiple of 100."""
+    vectors = quantize_embeddings(read_table(spark, data, "embeddings"))
+    queries = vectors.where(F.col("vec_id") % 100 == 0)
+    return search_vector_index(build_vector_index(vectors), queries)
+
+
+def repaired_conversations(spark: SparkSession, data: str) -> DataFrame:
+    """The conversations without faulty turns, and with their roles in order."""
+    return repaired_turns(plan_repairs(read_table(spark, data, "conversations")))
+
+
+def repair_report(spark: SparkSession, data: str) -> DataFrame:
+    """Each conversation's faults, and the cheapest edits that repair it."""
+    return audit_repairs(plan_repairs(read_table(spark, data, "conversations")))
+
+
 def _texts(spark: SparkSession, data: str) -> DataFrame:
     return read_table(spark, data, "documents").select("doc_id", "text")
