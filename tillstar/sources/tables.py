@@ -134,6 +134,8 @@ PRODUCTS = Table(
 )
 CUSTOMERS = Table("customers", "customer_id bigint, customer_segment string")
 DIMENSIONS = (STORES, PRODUCTS, CUSTOMERS)
+# The columns of a sale that are the key of a dimension.
+FOREIGN_KEYS = {"store_id": STORES, "product_id": PRODUCTS, "customer_id": CUSTOMERS}
 
 # One sold line. Lines have no id, and equal lines are separate sales.
 SALES = Table(
