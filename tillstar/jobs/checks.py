@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import DateRange, Days, DaySet
 from tillstar.jobs.merging import replace_days
+from tillstar.jobs.run_log import ALERT_LOG, REFUSED_RUNS, RUN_LEDGER, RunLog
 from tillstar.operators import drops
 from tillstar.operators.alert_text import render_reports, with_check_date
 from tillstar.operators.drops import DEFAULT_RULE, DropRule
@@ -25,18 +26,16 @@ ALERTS = Table(
     "revenue double, baseline double, pct_change double",
     dated_by="check_date",
 )
-_RUN = Table("run", "run_id bigint, run_at timestamp_ntz, check_date date")
-ALERT_LOG = Table("alert_log", f"{_RUN.ddl}, line_no int, line string")
-REFUSED_RUNS = Table("refused_runs", CHECK_RUNS.ddl)
 
 logger = logging.getLogger(__name__)
 
 
 class CheckRun(NamedTuple):
-    """The alerts of one run, ordered by method and store, and the numbered lines of its report."""
+    """A run's alerts, ordered by method and store, its report's numbered lines, and its own row."""
 
     alerts: DataFrame
     report: DataFrame
+    entry: DataFrame
 
 
 def run_check(
@@ -54,8 +53,8 @@ def run_check(
     day = drops.checked_day(run_date)
     alerts = materialize(_alerts(source, DateRange(day, day), rule))
     run_id = time.time_ns() // 1000 if run_id is None else run_id
-    run = _RUN.row(alerts.sparkSession, run_id, str(run_at or datetime.now()), str(day))
-    return CheckRun(alerts.orderBy("method", "store_id"), render_reports(alerts, run, rule))
+    run = RUN_LEDGER.row(alerts.sparkSession, run_id, str(run_at or datetime.now()), str(day))
+    return CheckRun(alerts.orderBy("method", "store_id"), render_reports(alerts, run, rule), run)
 
 
 def daily_check(
@@ -72,9 +71,9 @@ def daily_check(
     """
     run = run_check(source, run_date, rule, run_at, run_id)
     with warehouse.edit() as draft:
-        # A run without a given id is new, and need not open the log at all.
-        report = run.report if run_id is None else _not_yet_in(draft, ALERT_LOG, run.report)
-        draft.append(ALERT_LOG, report)
+        log = RunLog(draft)
+        if run_id is None or not log.unseen(run.entry).isEmpty():
+            log.add(run.entry, {ALERT_LOG: run.report})
     return run
 
 
@@ -97,13 +96,15 @@ def log_check_runs(
     dated = with_check_date(CHECK_RUNS.conform(calls))
     valid = F.col("check_date").isNotNull()
     with warehouse.edit() as draft:
-        runs = _not_yet_in(draft, ALERT_LOG, dated.where(valid))
+        log = RunLog(draft)
+        unseen = log.unseen(dated)
+        runs, contents = unseen.where(valid), {REFUSED_RUNS: unseen.where(~valid)}
         # As text, since the eve of the year 1 is no date in Python. It has no sales to read.
         if checked := runs.select(F.col("check_date").cast("string")).distinct().collect():
             days = (date.fromisoformat(day) for (day,) in checked if day >= str(date.min))
             alerts = materialize(_alerts(source, DaySet.of_days(days), rule))
-            draft.append(ALERT_LOG, render_reports(alerts, runs, rule))
-        refused = draft.append(REFUSED_RUNS, _not_yet_in(draft, REFUSED_RUNS, dated.where(~valid)))
+            contents[ALERT_LOG] = render_reports(alerts, runs, rule)
+        refused, *_ = log.add(unseen, contents)
     if num_refused := refused.count():
         logger.warning("refused %d runs with a malformed date; see refused_runs", num_refused)
     return refused
@@ -126,7 +127,3 @@ def recheck(source: Source, draft: Draft, days: DateRange, rule: DropRule) -> No
 def _alerts(source: Source, days: Days, rule: DropRule) -> DataFrame:
     sales = source.read(SALES, drops.days_needed(days, rule.weeks))
     return drops.anomaly_backfill(sales, source.read(STORES), days, rule)
-
-
-def _not_yet_in(draft: Draft, table: Table, runs: DataFrame) -> DataFrame:
-    return runs.join(draft.read(table).select("run_id").distinct(), "run_id", "left_anti")

@@ -1,4 +1,4 @@
-"""How dated tables are cut into partitions. A period is named by its first day in ISO form."""
+"""How tables are cut into partitions: periods, which are named by their first day, or buckets."""
 
 from __future__ import annotations
 
@@ -13,6 +13,18 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import DAYS_PER_WEEK, DateRange, Days, DaySet
 
 UNDATED = "undated"
+# Stored tables depend on this number.
+_BUCKETS = 16
+
+
+def bucket(column: str) -> Column:
+    """The partition of a key in a bucketed table."""
+    return F.format_string("bucket-%02d", F.pmod(F.xxhash64(column), F.lit(_BUCKETS)))
+
+
+def buckets_of(rows: DataFrame, column: str) -> set[str]:
+    """The buckets that rows fall into."""
+    return {row[0] for row in rows.select(bucket(column)).distinct().collect()}
 
 
 class Grain(str, Enum):

@@ -24,15 +24,18 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and columns. The warehouse partitions it by the ``dated_by`` column.
+    """A table's name and columns.
 
-    Rows may come without the ``optional`` columns, which are then null.
+    The warehouse partitions it by the periods of the ``dated_by`` column or, for look-ups by key,
+    by a hash of the ``bucketed_by`` column. Rows may come without the ``optional`` columns, which
+    are then null.
     """
 
     name: str
     ddl: str
     dated_by: str | None = None
     optional: tuple[str, ...] = ()
+    bucketed_by: str | None = None
 
     @cached_property
     def schema(self) -> T.StructType:
@@ -148,8 +151,10 @@ SALES = Table(
 LOADED_SALES = SALES.extended("loaded_at timestamp_ntz")
 # The sales as a load takes them, with their time of arrival if they have one.
 OFFERED_SALES = replace(LOADED_SALES, optional=("loaded_at",))
-# The sales as the warehouse keeps them, traceable to a demand line or feed line where one exists.
-STORED_SALES = OFFERED_SALES.extended("demand_id bigint, line_id bigint", ("demand_id", "line_id"))
+# The sales as the warehouse keeps them, traceable to the demand line, feed line or batch of each.
+STORED_SALES = OFFERED_SALES.extended(
+    "demand_id bigint, line_id bigint, batch_id string", ("demand_id", "line_id", "batch_id")
+)
 
 DEMAND_LINES = Table(
     "demand_lines",

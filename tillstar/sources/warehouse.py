@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tillstar.functions.dates import Days
 from tillstar.sources.concurrency import concurrent_map
 from tillstar.sources.files import Folder, as_pattern
-from tillstar.sources.periods import UNDATED, Grain
+from tillstar.sources.periods import UNDATED, Grain, bucket
 from tillstar.sources.tables import Part, Source, Table
 
 _EDITIONS = "_editions"
@@ -232,13 +232,18 @@ def _edition_file(number: int) -> str:
 def _write(folder: Folder, grain: Grain, table: Table, rows: DataFrame, *by: str) -> str:
     """Write rows to a new folder, partitioned by the given columns and the period."""
     path = f"{table.name}/{uuid.uuid4().hex}"
-    if table.dated_by is not None:
+    if _is_partitioned(table):
         by = (*by, _PERIOD)
+        period = grain.period(table.dated_by) if table.dated_by else bucket(table.bucketed_by)
         # Rebalancing gathers each partition into few files, and splits a crowded one across tasks.
-        rows = rows.withColumn(_PERIOD, grain.period(table.dated_by)).hint("rebalance", *by)
+        rows = rows.withColumn(_PERIOD, period).hint("rebalance", *by)
     rows.write.partitionBy(*by).parquet(f"{folder.uri}/{path}")
     return path
 
 
 def _written(folder: Folder, table: Table, path: str) -> Written:
-    return {UNDATED: path} if table.dated_by is None else folder.partitions(path, _PERIOD)
+    return folder.partitions(path, _PERIOD) if _is_partitioned(table) else {UNDATED: path}
+
+
+def _is_partitioned(table: Table) -> bool:
+    return bool(table.dated_by or table.bucketed_by)
