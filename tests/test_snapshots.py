@@ -2,11 +2,14 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import assert_rows, frame
+from tests.building import assert_rows, feed_of, frame, write_folder
 from tests.running import Stopped, StoppingWarehouse
-from tillstar.jobs.batches import append_sales
+from tillstar.jobs.batches import ChangedBatchError, append_sales
+from tillstar.jobs.feeds import ingest_feed
+from tillstar.jobs.ledgers import FEED_LINES, SALES_BATCHES
 from tillstar.jobs.snapshots import SALES_CHANGES, sync_snapshot
-from tillstar.sources.tables import LOADED_SALES, SALES
+from tillstar.sources.folder import ParquetFolder
+from tillstar.sources.tables import CUSTOMERS, LOADED_SALES, PRODUCTS, SALES, STORED_SALES, STORES
 
 STEADY = ("2025-01-05", 1, 1, 1, 1, 10)
 REPEATED = ("2025-02-05", 1, 1, 1, 1, 10)
@@ -51,3 +54,38 @@ def test_unchanged_sales_keep_their_load_times(spark, warehouse):
     append_sales(frame(spark, LOADED_SALES, [(*MISTYPED, "2025-02-07")]), warehouse, "first")
     sync_snapshot(frame(spark, SALES, [MISTYPED, CORRECTED]), warehouse)
     assert_rows(warehouse.read(LOADED_SALES), [(*MISTYPED, "2025-02-07"), (*CORRECTED, None)])
+
+
+def test_feed_lines_that_a_snapshot_removed_are_stored_again(spark, warehouse, tmp_path):
+    known = {STORES: [(1, None, None, None)], PRODUCTS: [(1, None, None, 1)], CUSTOMERS: [(1, "")]}
+    dimensions = ParquetFolder(spark, write_folder(tmp_path / "in", known))
+    feed = feed_of(spark, [",".join(map(str, row)) for row in (STEADY, STEADY, REPEATED)], 1)
+    sync_snapshot(frame(spark, SALES, [STEADY]), warehouse)
+    ingest_feed(feed, dimensions, warehouse)
+
+    sync_snapshot(frame(spark, SALES, [STEADY, STEADY]), warehouse)
+    assert_rows(warehouse.read(STORED_SALES).select("line_id"), [(None,), (1,)])
+    assert_rows(warehouse.read(FEED_LINES).select("line_id"), [(1,)])
+
+    assert_rows(ingest_feed(feed, dimensions, warehouse).select("line_id"), [(2,), (3,)])
+    assert_rows(warehouse.read(STORED_SALES).select("line_id"), [(None,), (1,), (2,), (3,)])
+    assert_rows(warehouse.read(FEED_LINES).select("line_id"), [(1,), (2,), (3,)])
+
+
+def test_batches_get_back_just_the_rows_that_a_snapshot_removed(spark, warehouse):
+    batches = {"whole": [MISTYPED], "thinned": [REPEATED, REPEATED, STEADY], "gone": [BLANK]}
+
+    def append_all():
+        offers = ((frame(spark, SALES, rows), name) for name, rows in batches.items())
+        return [append_sales(rows, warehouse, name) for rows, name in offers]
+
+    assert append_all() == [1, 3, 1]
+    sync_snapshot(frame(spark, SALES, [MISTYPED, MISTYPED, REPEATED]), warehouse)
+    assert_rows(warehouse.read(SALES_BATCHES), [("whole", 1, 10, 1)])
+    with pytest.raises(ChangedBatchError):
+        append_sales(frame(spark, SALES, [STEADY]), warehouse, "thinned")
+
+    assert (append_all(), append_all()) == ([0, 2, 1], [0, 0, 0])
+    assert_rows(warehouse.read(SALES), [MISTYPED, MISTYPED, REPEATED, REPEATED, STEADY, BLANK])
+    receipts = [("whole", 1, 10, 1), ("thinned", 3, 30, 5), ("gone", 1, None, 6)]
+    assert_rows(warehouse.read(SALES_BATCHES), receipts)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tillstar.sources.tables import SALES, Table
 from tillstar.sources.warehouse import Draft, Edition
 
@@ -27,6 +31,8 @@ MERGED_PARTS = Table(
 
 # The row count and checksum of each appended batch, by its name.
 FINISHED_BATCHES = "sales_batch_contents"
+# How many rows each of those batches has lost again, if it has lost some but not all.
+WITHDRAWN_ROWS = "sales_batch_withdrawals"
 # The feed that an unfinished night's work has already merged.
 MERGED_FEED = "nightly_merged_feed"
 _ROW_COUNTS = "sales_row_counts"
@@ -36,10 +42,32 @@ def forget_sales(draft: Draft) -> None:
     """Drop all that describes the stored sales. Call it in the edit that replaces them."""
     for table in (FEED_LINES, SALES_BATCHES, DAILY_TOTALS, MERGED_PARTS):
         draft.drop(table)
-    for mark in (FINISHED_BATCHES, MERGED_FEED, _ROW_COUNTS):
+    for mark in (FINISHED_BATCHES, WITHDRAWN_ROWS, MERGED_FEED, _ROW_COUNTS):
         draft.marks.pop(mark, None)
 
 
+def withdraw_sales(draft: Draft, removed: DataFrame) -> None:
+    """Strike some stored sales from the ledgers. Call it in the edit that removes them.
+
+    Their feed lines count as never taken in. Their batches lose their receipts, and count as never
+    appended once all of their rows are gone.
+    """
+    lines = removed.dropna(subset="line_id")
+    if periods := draft.grain.periods_of(lines, "sale_date"):
+        others = draft.read_periods(FEED_LINES, periods).join(lines, "line_id", "left_anti")
+        draft.swap_periods(FEED_LINES, periods, others)
+        draft.marks.pop(MERGED_FEED, None)
+    if losses := dict(removed.dropna(subset="batch_id").groupBy("batch_id").count().collect()):
+        receipts = draft.read(SALES_BATCHES)
+        draft.replace(SALES_BATCHES, receipts.where(~F.col("batch_id").isin(*losses)))
+        finished = draft.marks[FINISHED_BATCHES]
+        withdrawn = Counter(draft.marks.get(WITHDRAWN_ROWS)) + Counter(losses)
+        for name in losses:
+            if withdrawn[name] == finished[name][0]:
+                del withdrawn[name], finished[name]
+        draft.marks[WITHDRAWN_ROWS] = dict(withdrawn)
+
+
 def count_sales(edition: Edition) -> dict[str, int]:
     """The stored sales per partition. Only those written since they were last noted are read."""
     noted, versions = edition.marks.get(_ROW_COUNTS, {}), edition.versions(SALES)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.differences import matching_rows, sales_changes
+from tillstar.jobs.ledgers import withdraw_sales
+from tillstar.operators.differences import changed_copies, matching_rows, sales_changes
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import SALES, STORED_SALES, Table
-from tillstar.sources.warehouse import Warehouse
+from tillstar.sources.warehouse import Draft, Warehouse
 
 SALES_CHANGES = Table(
     "sales_changes",
@@ -23,6 +24,9 @@ def sync_snapshot(snapshot: DataFrame, warehouse: Warehouse) -> DataFrame:
     The first snapshot is stored as it is. Of a later one, only the partitions with a difference are
     rewritten. The differences go to ``sales_changes`` in the same edition, whose number they carry,
     so a rerun after a stop neither loses nor repeats any.
+
+    Sales that stay keep their load time and origin. Those that go are struck from the ledgers, so
+    that the feed line or batch which brought them stores them again if it is offered again.
     """
     snapshot = SALES.conform(snapshot)
     with warehouse.edit() as draft:
@@ -30,11 +34,18 @@ def sync_snapshot(snapshot: DataFrame, warehouse: Warehouse) -> DataFrame:
             draft.replace(STORED_SALES, snapshot)
             return draft.read(SALES_CHANGES)
         changes = materialize(sales_changes(draft.read(SALES), snapshot))
-        periods = draft.grain.periods_of(changes, "sale_date")
-        stored = draft.read_periods(STORED_SALES, periods)
-        offered = snapshot.where(draft.grain.holds(periods, "sale_date"))
-        unchanged = matching_rows(stored, changes, SALES.columns, "left_anti")
-        changed = matching_rows(offered, changes, SALES.columns, "left_semi")
-        draft.swap_periods(STORED_SALES, periods, unchanged.union(STORED_SALES.conform(changed)))
+        if periods := draft.grain.periods_of(changes, "sale_date"):
+            _apply(draft, snapshot, changes, periods)
         edition = F.lit(warehouse.edition_number() + 1)
         return draft.append(SALES_CHANGES, changes.withColumn("edition", edition))
+
+
+def _apply(draft: Draft, snapshot: DataFrame, changes: DataFrame, periods: set[str]) -> None:
+    stored = draft.read_periods(STORED_SALES, periods)
+    offered = STORED_SALES.conform(snapshot.where(draft.grain.holds(periods, "sale_date")))
+    copies = materialize(changed_copies(stored, offered, changes))
+    is_removed = F.col("fate") == "removed"
+    unchanged = matching_rows(stored, changes, SALES.columns, "left_anti")
+    remaining = copies.where(~is_removed).drop("fate")
+    draft.swap_periods(STORED_SALES, periods, unchanged.union(remaining))
+    withdraw_sales(draft, copies.where(is_removed))

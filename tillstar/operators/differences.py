@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.checksums import checksum
+from tillstar.operators.ordering import running_totals
 from tillstar.operators.series import STORE_DAY
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import SALES
@@ -42,6 +43,25 @@ def sales_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def changed_copies(stored: DataFrame, offered: DataFrame, changes: DataFrame) -> DataFrame:
+    """The single rows behind ``sales_changes``, each with its ``fate``.
+
+    Of a sale that has become rarer, the copies that were loaded last are ``removed`` and the others
+    ``kept``. Of one that has become more frequent, all are kept and the missing ones ``added``.
+    Copies are counted off across the cluster, however many a sale has.
+    """
+    sale = F.struct(*SALES.columns)
+    both = stored.withColumn("is_stored", F.lit(True)).union(offered.select("*", F.lit(False)))
+    counts = changes.select(sale.alias("sale"), F.least("copies_before", "copies_after").alias("n"))
+    copies = both.withColumn("sale", sale).join(counts, "sale")
+    told_apart = materialize(copies.withColumn("copy", F.monotonically_increasing_id()))
+    arrival = [*stored.drop(*SALES.columns).columns, "copy"]
+    counted = running_totals(told_apart, arrival, {"rows": F.lit(1)}, ["sale", "is_stored"])
+    is_stored, is_surplus = F.col("is_stored"), F.col("rows_before") >= F.col("n")
+    fate = F.when(~is_surplus, "kept").when(is_stored, "removed").otherwise("added")
+    return counted.where(is_stored | is_surplus).select(*stored.columns, fate.alias("fate"))
+
+
 def matching_rows(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A semi or anti join in which null agrees with null."""
     key = F.struct(*keys)
