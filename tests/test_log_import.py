@@ -67,3 +67,34 @@ def test_lines_out_of_place_are_set_aside(warehouse, tmp_path):
     assert_rows(import_log(str(tmp_path / "log"), warehouse), older(1) + current(3))
     set_aside = [(1, "no anomalies"), (7, "disk full"), (12, "no anomalies")]
     assert_rows(warehouse.read(UNREADABLE_LINES), set_aside)
+
+
+def imported(warehouse, path, *runs):
+    path.write_text("".join(runs), "utf-8")
+    return import_log(str(path), warehouse)
+
+
+def test_a_rotated_log_adds_only_its_new_runs_under_new_numbers(warehouse, tmp_path):
+    damaged = CURRENT.replace("\nMethod 1", "disk full\nMethod 1")
+    later = OLDER.replace("2025-03-09 02:30", "2026-01-01 02:30")
+    third = [(3, "2026-01-01 02:30", *row[2:]) for row in older(3)]
+    imported(warehouse, tmp_path / "first", OLDER, damaged)
+    for name, runs in {"rotated": (damaged, later), "all": (OLDER, damaged, later)}.items():
+        assert_rows(imported(warehouse, tmp_path / name, *runs), older(1) + current(2) + third)
+    assert_rows(warehouse.read(UNREADABLE_LINES), [(11, "disk full")])
+
+
+def test_a_run_that_was_cut_short_is_completed_and_an_older_one_comes_last(warehouse, tmp_path):
+    half = CURRENT[: CURRENT.index("None:")]
+    assert_rows(imported(warehouse, tmp_path / "half", half), current(1)[:1])
+    assert_rows(imported(warehouse, tmp_path / "whole", OLDER, CURRENT), current(1) + older(2))
+    assert_rows(imported(warehouse, tmp_path / "half", half), current(1) + older(2))
+
+
+def test_runs_of_one_second_are_told_apart_by_their_order_and_findings(warehouse, tmp_path):
+    replay, rerun = OLDER.replace("03-08", "03-07"), OLDER.replace("Quay", "Mill")
+    imported(warehouse, tmp_path / "first", OLDER, replay, OLDER, replay)
+    rows = imported(warehouse, tmp_path / "rotated", replay, rerun, replay, OLDER)
+    runs = rows.where("alert_no = 1").orderBy("run_no").collect()
+    found = [(run.run_no, run.check_date.day, run.store_name[0]) for run in runs]
+    assert found == list(zip(range(1, 8), [8, 7, 8, 7, 8, 7, 8], "QQQQMQQ"))

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.differences import matching_rows
-from tillstar.operators.log_parsing import parse_log
+from tillstar.operators.log_alignment import align_log
+from tillstar.operators.log_parsing import ParsedLog, parse_log
+from tillstar.sources.concurrency import concurrent_map
 from tillstar.sources.files import as_pattern
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import Table
@@ -20,6 +23,9 @@ IMPORTED_ALERTS = Table(
     "store_name string, revenue decimal(28,2), baseline decimal(28,2), pct_change double",
 )
 UNREADABLE_LINES = Table("unreadable_log_lines", "line_no bigint, line string")
+# Every run, also one that has no findings.
+IMPORTED_RUNS = Table("imported_runs", "run_no bigint, run_at timestamp_ntz")
+_TABLES = (IMPORTED_RUNS, IMPORTED_ALERTS, UNREADABLE_LINES.extended("run_no bigint"))
 
 logger = logging.getLogger(__name__)
 
@@ -27,14 +33,15 @@ logger = logging.getLogger(__name__)
 def import_log(path: str, warehouse: Warehouse) -> DataFrame:
     """Store the runs and alerts of a UTF-8 log, and return all that have been imported so far.
 
-    ``path`` is a file, or a folder of parts in the order of their names. What is stored already is
-    passed over, so a log that has grown can be imported again. Lines that fit no layout, or stand
-    outside a section, go to ``unreadable_log_lines``.
+    ``path`` is a file, or a folder of parts in the order of their names. The log may have grown or
+    been rotated since an earlier import. Runs that are stored already keep their ``run_no`` and are
+    completed if they were cut short, and the others are numbered on from the last stored one.
+    Lines that fit no layout, or stand outside a section, go to ``unreadable_log_lines``.
     """
     parsed = parse_log(_ordered_lines(warehouse.spark, path))
     with warehouse.edit() as draft:
-        _append_new(draft, IMPORTED_ALERTS, parsed.findings)
-        unreadable = _append_new(draft, UNREADABLE_LINES, parsed.unreadable)
+        aligned = align_log(parsed, ParsedLog(*map(draft.read, _TABLES)))
+        *_, unreadable = concurrent_map(draft.spark, partial(_append_new, draft), _TABLES, aligned)
     if count := unreadable.count():
         logger.warning("could not read %d lines; see %s", count, UNREADABLE_LINES.name)
     return warehouse.read(IMPORTED_ALERTS)
@@ -52,4 +59,6 @@ def _ordered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _append_new(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
-    return draft.append(table, matching_rows(rows, draft.read(table), table.columns, "left_anti"))
+    # Line numbers start anew in each log.
+    keys = [name for name in table.columns if name != "line_no"]
+    return draft.append(table, matching_rows(rows, draft.read(table), keys, "left_anti"))

@@ -28,8 +28,9 @@ _FORMS = {
 
 
 class ParsedLog(NamedTuple):
-    """One row per finding, and the ``line_no, line`` of all that could not be read as one."""
+    """The runs, their findings, and the lines that could not be read as one, all by ``run_no``."""
 
+    runs: DataFrame
     findings: DataFrame
     unreadable: DataFrame
 
@@ -71,8 +72,9 @@ def parse_log(lines: DataFrame) -> ParsedLog:
     placed = entries.join(sections.join(runs, "run_no"), ["run_no", "section_no"], "left")
     is_finding = F.isnotnull("method") & ~_is("unknown")
     return ParsedLog(
+        runs.select("run_no", "run_at"),
         placed.where(is_finding).select("run_no", "run_at", "check_date", "method", *_figures()),
-        placed.where(~is_finding).select("line_no", "line"),
+        placed.where(~is_finding).select("line_no", "line", "run_no"),
     )
 
 
