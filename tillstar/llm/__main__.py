@@ -6,7 +6,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from tillstar.llm import queries
+from tillstar.llm import queries, settings
 from tillstar.session import build_session
 
 
@@ -21,10 +21,15 @@ def main(argv: Sequence[str] | None = None) -> None:
             command.add_argument("output", help="a new folder for the result")
             for option in list(inspect.signature(query).parameters)[2:]:
                 command.add_argument(f"--{option.replace('_', '-')}")
+            if query is queries.pseudonymized_documents:
+                settings.add_trial_option(command)
             command.set_defaults(query=query)
     options = vars(parser.parse_args(argv))
     query, tables, output = map(options.pop, ("query", "tables", "output"))
-    query(build_session(), tables, **options).write.parquet(output)
+    spark = build_session()
+    if "trial" in options:
+        settings.require_key(spark, parser, options.pop("trial"))
+    query(spark, tables, **options).write.parquet(output)
 
 
 if __name__ == "__main__":

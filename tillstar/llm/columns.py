@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.arrays import let
+
 LAST_ID = 2**63 - 1
+_STATES_AT_ONCE = 128
 
 
 def record(**fields: Column) -> Column:
@@ -28,6 +33,31 @@ def id_order(column: str) -> Column:
     return F.coalesce(F.col(column).cast("long"), F.lit(LAST_ID))
 
 
+def running(values: Column, initial: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Fold an array, and return the state after each of its values.
+
+    Appending to an array copies it, so the states are gathered in blocks of bounded length.
+    """
+
+    def states_of(block: Column, before: Column) -> Column:
+        def extended(states: Column, value: Column) -> Column:
+            return F.concat(states, F.array(step(F.element_at(states, -1), value)))
+
+        return F.slice(F.aggregate(block, F.array(before), extended), 2, _STATES_AT_ONCE)
+
+    def in_blocks(values: Column) -> Column:
+        def extended(blocks: Column, start: Column) -> Column:
+            before = F.element_at(F.element_at(blocks, -1), -1)
+            block = F.slice(values, start + 1, _STATES_AT_ONCE)
+            return F.concat(blocks, F.array(states_of(block, before)))
+
+        starts = F.sequence(F.lit(0), F.array_size(values), F.lit(_STATES_AT_ONCE))
+        states = F.flatten(F.aggregate(starts, F.array(F.array(initial)), extended))
+        return F.slice(states, 2, F.array_size(values))
+
+    return let(values, in_blocks)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, with as many underscores in front as it takes to differ from every column."""
     while name in map(str.lower, rows.columns):

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import hashlib
 import hmac
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.arrays import let
 
 ROUNDS = 10
+_LOOP_LENGTH = 17
 # Listed characters, or a range of code points below 2 ** 16.
 Alphabet = str | range
 
@@ -39,6 +41,26 @@ class Feistel:
 
         return F.aggregate(_turns(), number.cast("long"), mix)
 
+    def permute_subset(
+        self, number: Column, high: int, low: int, is_member: Callable[[Column], Column]
+    ) -> Column:
+        """Permute those integers below ``high * low`` that are members, by cycle walking.
+
+        The network is applied again until a member comes out, at the latest the number itself. SQL
+        has no open loop, so short loops are nested, each of which idles once the walk is over.
+        """
+
+        def walk(start: Column, most_steps: int) -> Column:
+            def further(value: Column, _: Column) -> Column:
+                onward = walk(value, math.ceil(most_steps / _LOOP_LENGTH))
+                return F.when(is_member(value), value).otherwise(onward)
+
+            if most_steps == 1:
+                return self.permute_number(start, high, low)
+            return F.aggregate(F.sequence(F.lit(1), F.lit(_LOOP_LENGTH)), start, further)
+
+        return walk(walk(number, 1), high * low)
+
     def permute_text(self, text: Column, alphabets: Sequence[Alphabet]) -> Column:
         """Permute the texts that have, at each place, a character of the same alphabet.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.arrays import let
-from tillstar.llm.columns import attach, record, unused_name, with_text
+from tillstar.llm.columns import attach, record, running, unused_name, with_text
 from tillstar.llm.feistel import Feistel
 from tillstar.llm.pii_formats import KINDS, Kind
 
@@ -24,26 +24,29 @@ def pseudonymize(
 
     A pseudonym is a valid value of the same format. One key gives equal values the same pseudonym
     in every document and run, however their digits are grouped, and different values different
-    ones. Candidates that fail their validation are left alone.
+    ones. Every word is tried as the start of a value, from left to right, and every group as its
+    end, so a number beside a value does not hide it. What fails validation is left alone.
 
     - email: the mailbox's digits and letters change within their script, in lower case, and the
       domain stays. That covers Latin, Greek, Cyrillic, Armenian, Georgian, Hebrew, Arabic,
       Devanagari, Thai, Chinese, Japanese and Korean. A mailbox that does not change is not counted.
       One in a script without spaces takes with it the letters of that script just before it.
-    - secret: 32 to 128 hexadecimal digits, such as an access token.
+    - secret: 32 or more hexadecimal digits, such as an access token.
     - iban: must pass the modulo 97 check. The country stays and the check digits are redone.
     - card: must pass the Luhn check. The first digit stays and the check digit is redone.
     - ip_address: IPv4 with octets up to 255, each of which keeps its width.
     - ipv6_address: global or local, of three written groups or more. The first and all zeros stay.
     - mac_address: six pairs of hexadecimal digits between colons or hyphens.
     - ssn: a number that could have been issued.
-    - phone: North American, or international with 8 to 15 digits. The calling code stays.
+    - phone: North American, or international with 8 to 15 digits. The calling code stays, and
+      bounds the number's length. Where lengths vary, a short number just after it may be taken in.
     - date: a real day from 1900 to 2099, in digits or with its month in English, German, French or
-      Spanish. With slashes, the month comes first if it can.
+      Spanish. With slashes, day and month may come in either order.
 
     Adds ``n_pseudonyms`` and ``n_<kind>``, replacing columns of those names, and keeps ``n_chars``
-    in step. A null text stays null and counts 0. Each row is handled by itself, so repeated rows
-    stay and an empty table stays empty.
+    in step. A null text stays null and counts 0, and an empty one stays empty. A very long text is
+    searched whole, in linear time. Each row is handled by itself, so repeated rows stay and an
+    empty table stays empty.
 
     Keys derived from ``key`` are literals of the query plan: guard event logs as you guard the key.
     """
@@ -70,32 +73,58 @@ def _pieces(text: Column, key: str | bytes, kinds: Sequence[Kind]) -> Column:
     """The new text as a list of ``text, kind``, where a kind marks a piece with a pseudonym."""
     if not kinds:
         raise ValueError("name at least one kind of personal data")
-    pattern = f"{_WORD_START}(?:{'|'.join(kind.pattern for kind in kinds)})"
+    # The pattern only looks ahead, so that a candidate which fails hides none that start within it.
+    pattern = f"{_WORD_START}(?=({'|'.join(kind.pattern for kind in kinds)}))"
 
     def of_line(line: Column, number: Column) -> Column:
-        whole = F.when(number > 0, F.concat(F.lit("\n"), line)).otherwise(line)
-        gaps, values = F.split(whole, pattern), F.regexp_extract_all(whole, F.lit(pattern), 0)
-        searched = F.zip_with(gaps, values, piece)
+        def searched(stretches: Column) -> Column:
+            candidates = F.regexp_extract_all(led, F.lit(pattern), 1)
+            starts = F.zip_with(
+                F.slice(stretches, 2, F.size(stretches)),
+                candidates,
+                lambda stretch, candidate: record(stretch=stretch, candidate=candidate),
+            )
+            return F.concat(opening(stretches[0]), running(starts, _piece(F.lit("")), next_piece))
+
+        def opening(text: Column) -> Column:
+            return F.array(_piece(F.when(number > 0, text).otherwise(F.substr(text, F.lit(2)))))
+
+        led = F.concat(F.lit("\n"), line)
         has_candidate = line.rlike(_CUE) & line.rlike(pattern)
-        return F.when(has_candidate, searched).otherwise(F.array(_plain(whole)))
+        return F.when(has_candidate, let(F.split(led, pattern), searched)).otherwise(opening(led))
 
-    def piece(gap: Column, value: Column) -> Column:
-        attempts = (_attempt(gap, value, kind, Feistel(key, kind.name)) for kind in kinds)
-        return F.coalesce(*attempts, _plain(F.concat_ws("", gap, value)))
+    def next_piece(before: Column, start: Column) -> Column:
+        """Rewrite the stretch from one candidate to the next, less what an earlier value took."""
+
+        def piece(value: Column) -> Column:
+            taken = F.coalesce(value.length, before.overhang)
+            text = F.concat_ws("", value.text, F.substr(start.stretch, taken + 1))
+            return _piece(text, value.kind, F.greatest(taken - F.length(start.stretch), F.lit(0)))
+
+        values = (_first_valid(start.candidate, kind, Feistel(key, kind.name)) for kind in kinds)
+        return let(F.when(before.overhang == 0, F.coalesce(*values)), piece)
 
     return F.flatten(F.transform(F.split(text, "\n"), of_line))
 
 
-def _attempt(gap: Column, value: Column, kind: Kind, cipher: Feistel) -> Column:
-    def piece(text: Column) -> Column:
-        return F.when(text.isNotNull(), record(text=F.concat(gap, text), kind=F.lit(kind.name)))
+def _first_valid(candidate: Column, kind: Kind, cipher: Feistel) -> Column:
+    """The pseudonym ``text``, ``kind`` and ``length`` of a candidate's first valid reading."""
+
+    def tried(found: Column, reading: Column) -> Column:
+        def described(text: Column) -> Column:
+            value = record(text=text, kind=F.lit(kind.name), length=F.length(reading))
+            return F.when(text.isNotNull(), value)
+
+        return F.coalesce(found, let(kind.pseudonym(reading, cipher), described))
 
-    is_of_kind = value.rlike(rf"\A(?:{kind.pattern})\z")
-    return F.when(is_of_kind, let(kind.pseudonym(value, cipher), piece))
+    nothing = F.lit(None).cast("struct<text: string, kind: string, length: int>")
+    is_of_kind = candidate.rlike(rf"\A(?:{kind.pattern})\z")
+    return F.when(is_of_kind, F.aggregate(kind.readings(candidate), nothing, tried))
 
 
-def _plain(text: Column) -> Column:
-    return record(text=text, kind=F.lit(None).cast("string"))
+def _piece(text: Column, kind: Column | None = None, overhang: Column | int = 0) -> Column:
+    """``overhang`` is how many characters of the following stretches its value has taken."""
+    return record(text=text, kind=F.lit(kind).cast("string"), overhang=F.lit(overhang))
 
 
 def _count(values: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -60,6 +60,35 @@ FIRST_DAY, LAST_DAY, _DAY_FACTORS = date(1900, 1, 1), date(2099, 12, 31), (17, 4
 _AREAS, _UNUSED_AREA, _GROUPS, _SERIALS = 898, 666, 99, 9999
 # International calling codes: 1 and 7, those of two digits, and all others have three.
 _CALLING_CODE = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
+# The most digits that usually follow a calling code. A number has up to three fewer.
+NATIONAL_DIGITS = {
+    8: "45 47 53 65 852",
+    9: "27 31 32 33 34 36 40 41 46 48 51 56 61 66 93 94 212 254 351 353 380 420 421 966 971 972",
+    10: "1 7 20 30 44 57 58 60 63 64 81 82 84 90 91 92 95 98 234 358 880",
+    11: "39 43 49 52 54 55 86",
+    12: "62",
+}
+# The length of an IBAN in the countries that use them most.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ",
+    24: "AD CZ ES MD PK RO SA SE SK TN",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "AL AZ BY CY DO HU LB PL",
+    29: "BR EG QA UA",
+    30: "JO KW MU",
+    31: "MT",
+}
+# How the numbers of the card networks begin.
+CARD_ISSUER = "[3-6]|2[2-7]"
 
 _END = r"(?![0-9A-Za-z])"
 _NUMBER_START, _NUMBER_END = r"(?<!\d[.-])", rf"{_END}(?![.-]\d)"
@@ -74,11 +103,29 @@ _MAILBOX = (
 
 @dataclass(frozen=True)
 class Kind:
-    """``pattern`` finds candidates. ``pseudonym`` gives null for one that fails validation."""
+    """``pattern`` finds candidates, which may run on into a neighbouring number.
+
+    ``readings`` lists the beginnings of a candidate that could be a value, the likeliest first.
+    ``pseudonym`` gives null for one that fails validation.
+    """
 
     name: str
     pattern: str
     pseudonym: Callable[[Column, Feistel], Column]
+    readings: Callable[[Column], Column] = F.array
+
+
+def _cut_at_groups(candidate: Column, has_usual_length: Callable[[Column], Column]) -> Column:
+    """A candidate up to the end of each of its groups: usual lengths first, then longer first."""
+
+    def beginnings(groups: Column) -> Column:
+        return F.transform(groups, lambda _, at: F.array_join(F.slice(groups, 1, at + 1), ""))
+
+    def ranked(text: Column, at: Column) -> Column:
+        return record(is_usual=has_usual_length(text).eqNullSafe(True), at=at, text=text)
+
+    texts = let(F.split(candidate, "(?<=[0-9A-Z])(?=[ -])"), beginnings)
+    return F.sort_array(F.transform(texts, ranked), asc=False).text
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
@@ -107,31 +154,75 @@ def _iban(value: Column, cipher: Feistel) -> Column:
 
     country = F.left(value, F.lit(2))
     account = F.replace(F.substr(value, F.lit(5)), F.lit(" "))
-    is_valid = remainder(F.concat(account, F.left(value, F.lit(4)))) == 1
+    rotated = F.concat(account, F.left(value, F.lit(4)))
+    is_valid = F.length(rotated).between(15, 34) & (remainder(rotated) == 1)
     permuted = let(cipher.permute_text(account, [digits, ascii_uppercase]), completed)
     return F.when(is_valid, _laid_out_like(value, permuted, "[0-9A-Z]"))
 
 
+def _iban_readings(candidate: Column) -> Column:
+    """A code of no known country gives way to an IBAN that follows it."""
+
+    def is_usual(text: Column) -> Column:
+        return F.length(F.replace(text, F.lit(" "))) == usual
+
+    usual = _listed_under(IBAN_LENGTHS, F.left(candidate, F.lit(2)))
+    following = _listed_under(IBAN_LENGTHS, F.regexp_extract(candidate, r" ([A-Z]{2})\d\d", 1))
+    return F.when(usual.isNotNull() | following.isNull(), _cut_at_groups(candidate, is_usual))
+
+
 def _card(value: Column, cipher: Feistel) -> Column:
     def pseudonym(number: Column) -> Column:
         account = cipher.permute_text(F.substring(number, 2, F.length(number) - 2), [digits])
         permuted = let(F.concat(F.left(number, F.lit(1)), account), _with_luhn_digit)
-        is_valid = _with_luhn_digit(F.left(number, F.length(number) - 1)) == number
+        # Groups of four that do not come out even are more often a row of other numbers.
+        is_uneven = value.rlike(r"^\d{4}\D\d{4}\D") & (F.length(number) != 16)
+        is_plausible = F.length(number).between(13, 19) & (~is_uneven | _is_issued(number))
+        is_valid = is_plausible & _passes_luhn(number)
         return F.when(is_valid, _laid_out_like(value, permuted))
 
     return let(_digits(value), pseudonym)
 
 
+def _card_readings(candidate: Column) -> Column:
+    """A year before a card passes the Luhn check one time in ten, and must then give way to it."""
+
+    def is_before_a_card(number: Column) -> Column:
+        later = F.substr(number, F.lit(5))
+        is_likelier = (F.length(later) == 16) & _is_issued(later) & ~_is_issued(number)
+        return is_likelier & _passes_luhn(later)
+
+    readings = _cut_at_groups(candidate, lambda text: F.length(_digits(text)) == 16)
+    return F.when(~let(_digits(candidate), is_before_a_card), readings)
+
+
 def _phone(value: Column, cipher: Feistel) -> Column:
-    def pseudonym(number: Column) -> Column:
+    def pseudonym(parts: Column) -> Column:
+        permuted = F.concat(parts.code, cipher.permute_text(parts.national, [digits]))
+        is_valid = F.length(F.concat(parts.code, parts.national)).between(8, 15)
+        return F.when(is_valid, _laid_out_like(value, permuted, r"(?<!\((?=0\)))\d"))
+
+    return let(_phone_parts(value), pseudonym)
+
+
+def _phone_readings(candidate: Column) -> Column:
+    def is_usual(parts: Column) -> Column:
+        return (_listed_under(NATIONAL_DIGITS, parts.code) - F.length(parts.national)).between(0, 3)
+
+    readings = _cut_at_groups(candidate, lambda text: let(_phone_parts(text), is_usual))
+    return F.when(candidate.rlike(r"^\+[2-9]"), readings).otherwise(F.array(candidate))
+
+
+def _phone_parts(value: Column) -> Column:
+    """The calling ``code`` and the ``national`` digits. A bracketed zero belongs to neither."""
+
+    def parts(number: Column) -> Column:
         code = F.when(
             value.startswith("+"), F.regexp_extract(number, f"^(?:{_CALLING_CODE})", 0)
         ).otherwise(F.left(number, F.length(number) - 10))
-        national = cipher.permute_text(F.substr(number, F.length(code) + 1), [digits])
-        is_valid = F.length(number).between(8, 15)
-        return F.when(is_valid, _laid_out_like(value, F.concat(code, national)))
+        return record(code=code, national=F.substr(number, F.length(code) + 1))
 
-    return let(_digits(value), pseudonym)
+    return let(_digits(F.replace(value, F.lit("(0)"))), parts)
 
 
 def _social_security(value: Column, cipher: Feistel) -> Column:
@@ -221,14 +312,40 @@ _DATE_FORMS = (
     _DateForm(r"\d\d?\. MONTH \d{4}", "d. MMMM yyyy", _GERMAN_MONTHS),
     _DateForm(r"\d\d? de MONTH de \d{4}", "d 'de' MMMM 'de' yyyy", _SPANISH_MONTHS),
 )
+_DATE = rf"(?:{'|'.join(form.pattern for form in _DATE_FORMS)})(?!\.?\d)"
+
+
+def _other_day(day: Column, cipher: Feistel) -> Column:
+    """Permute the days so that a date with slashes stays linked, whichever way round it is meant.
+
+    A day after the 12th can only be read one way, and stays among those. Any other has a mirror
+    image with day and month exchanged, and the pseudonyms of the two are mirror images again.
+    """
+
+    def mirrored_if_needed(one: Column) -> Column:
+        is_needed = F.dayofmonth(day).between(F.month(day) + 1, 12)
+        mirrored = F.make_date(F.year(one), F.dayofmonth(one), F.month(one))
+        return F.when(is_needed, mirrored).otherwise(one)
+
+    def family(one: Column) -> Column:
+        return F.when(F.dayofmonth(one) > 12, 2).otherwise(F.sign(F.dayofmonth(one) - F.month(one)))
+
+    def day_of(rank: Column) -> Column:
+        return F.date_add(first_day, rank.cast("int"))
+
+    def walked(start: Column) -> Column:
+        rank, own = F.datediff(start, first_day), family(start)
+        moved = cipher.permute_subset(rank, *_DAY_FACTORS, lambda at: family(day_of(at)) == own)
+        return let(day_of(moved), mirrored_if_needed)
+
+    first_day = F.lit(FIRST_DAY)
+    return let(mirrored_if_needed(day), walked)
 
 
 def _date(value: Column, cipher: Feistel) -> Column:
     def pseudonym(form: Column) -> Column:
         def permuted(day: Column) -> Column:
-            rank = cipher.permute_number(F.datediff(day, F.lit(FIRST_DAY)), *_DAY_FACTORS)
-            moved = F.date_add(F.lit(FIRST_DAY), rank.cast("int"))
-            written = F.call_function("date_format", moved, form.layout)
+            written = F.call_function("date_format", _other_day(day, cipher), form.layout)
             translated = let(written, lambda text: _with_month_in(text, english, form.months))
             return F.when(day.between(FIRST_DAY, LAST_DAY), translated)
 
@@ -254,6 +371,21 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, r"\D", "")
 
 
+def _listed_under(table: Mapping[int, str], name: Column) -> Column:
+    """The number under which a table lists a name, or null."""
+    names, numbers = zip(*((one, key) for key, listed in table.items() for one in listed.split()))
+    known = F.map_from_arrays(array_literal(names, "string"), array_literal(numbers, "int"))
+    return F.try_element_at(known, name)
+
+
+def _is_issued(number: Column) -> Column:
+    return number.rlike(f"^(?:{CARD_ISSUER})")
+
+
+def _passes_luhn(number: Column) -> Column:
+    return _with_luhn_digit(F.left(number, F.length(number) - 1)) == number
+
+
 def _in_case_of(value: Column, text: Column) -> Column:
     return let(text, lambda text: F.when(value == F.upper(value), F.upper(text)).otherwise(text))
 
@@ -280,18 +412,20 @@ def _with_luhn_digit(number: Column) -> Column:
 
 KINDS = (
     Kind("email", rf"(?:{_MAILBOX})@(?:[\p{{L}}\d-]{{1,63}}+\.){{1,8}}\p{{L}}{{2,24}}+", _email),
-    Kind("secret", rf"{_HEX}{{32,128}}+{_END}", _secret),
+    Kind("secret", rf"{_HEX}{{32,}}+{_END}", _secret),
     Kind(
         "iban",
-        rf"[A-Z]{{2}}\d\d(?:[0-9A-Z]{{11,30}}| [0-9A-Z]{{4}}"
-        rf"(?: (?![A-Z]{{4}})[0-9A-Z]{{4}}){{1,6}}(?: \d{{1,3}})?){_END}",
+        rf"[A-Z]{{2}}\d\d(?:[0-9A-Z]{{11,30}}"
+        rf"|(?: [0-9A-Z]{{4}}){{2,7}}(?: [0-9A-Z]{{1,3}})?){_END}",
         _iban,
+        _iban_readings,
     ),
     Kind(
         "card",
-        rf"{_NUMBER_START}(?:\d{{13,19}}|\d{{4}}(?: \d{{4}}){{3}}|\d{{4}}(?:-\d{{4}}){{3}}"
-        rf"|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}){_NUMBER_END}",
+        r"(?<!\d\.)\d{4}(?:\d{9,15}|(?: \d{4}){2,3} \d{1,4}|(?:-\d{4}){2,3}-\d{1,4}"
+        rf"|[ -]\d{{6}}[ -]\d{{4,5}}){_END}(?!\.\d)",
         _card,
+        _card_readings,
     ),
     Kind("ip_address", rf"(?<!\d\.)\d{{1,3}}(?:\.\d{{1,3}}){{3}}{_END}(?!\.\d)", _ip_address),
     Kind(
@@ -310,8 +444,10 @@ KINDS = (
     Kind(
         "phone",
         rf"{_NUMBER_START}(?:(?:\+1[ .-]?|1-)?(?:\(\d{{3}}\) ?\d{{3}}[ .-]|\d{{3}}[.-]\d{{3}}[.-])"
-        rf"\d{{4}}|\+1(?:[ .-]?\d){{10}}|\+[2-9](?:(?:[ .-]| ?\(|\) ?)?\d){{7,14}}){_NUMBER_END}",
+        rf"\d{{4}}|\+1(?:[ .-]?\d){{10}}"
+        rf"|\+[2-9](?:(?: (?!{_DATE})|[.-]| ?\(|\) ?)?\d){{7,15}}){_NUMBER_END}",
         _phone,
+        _phone_readings,
     ),
-    Kind("date", rf"(?<!\d\.)(?:{'|'.join(form.pattern for form in _DATE_FORMS)})(?!\.?\d)", _date),
+    Kind("date", rf"(?<!\d\.){_DATE}", _date),
 )

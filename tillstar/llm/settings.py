@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import argparse
 import os
 import warnings
 from pathlib import Path
@@ -23,6 +24,17 @@ def piece_model(path: str | Path | None = None) -> PieceModel:
     return load_piece_model(path or Path(os.environ["TOKENIZER_DIR"], MODEL_FILE))
 
 
+def add_trial_option(parser: argparse.ArgumentParser) -> None:
+    """Let a command be told that its pseudonyms need not be secret."""
+    parser.add_argument("--trial", action="store_true", help=f"allow a run without {KEY_SETTING}")
+
+
+def require_key(spark: SparkSession, parser: argparse.ArgumentParser, is_trial: bool) -> None:
+    """End a command that would store pseudonyms under the public key without being told to."""
+    if not is_trial and not spark.conf.get(KEY_SETTING, None):
+        parser.error(f"set {KEY_SETTING}, or say --trial for pseudonyms that anyone can undo")
+
+
 def pseudonym_key(spark: SparkSession) -> str:
     """The session's secret key. Without one, a public key is used and a warning says so."""
     key = spark.conf.get(KEY_SETTING, None)
