@@ -3,28 +3,47 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from functools import cache, partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing_columns
+from tests.running import plan_of, recorded_plans
 from tillstar.llm import queries
-from tillstar.llm.containment import ContainmentIndex
+from tillstar.llm.containment import ContainmentIndex, Texts, sign_items
 from tillstar.llm.decontamination import Contamination, drop_contaminated, find_contamination
 
 
-def shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+def words_of(text):
+    return re.findall(r"[ぁ-鿿]|[^\W_ぁ-鿿]+", (text or "").lower())
+
+
+def shingles(words, width):
+    return {tuple(words[at : at + width]) for at in range(len(words) - width + 1)}
 
 
 def brute_force(text, items):
-    own = shingles(text)
-    sets = ((item_id, shingles(item)) for item_id, item in items)
-    shares = ((item_id, len(item & own) / len(item)) for item_id, item in sets if item)
+    own, shares = cache(partial(shingles, words_of(text))), []
+    for item_id, item in items:
+        if width := min(5, len(words := words_of(item))):
+            wanted = shingles(words, width)
+            shares.append((item_id, len(wanted & own(width)) / len(wanted)))
     return sorted((item_id, share) for item_id, share in shares if share >= 0.8)
 
 
+def index_of(items):
+    return ContainmentIndex(sign_items(pa.array(items), Contamination()), Contamination())
+
+
+def searched_exactly(index, items, texts):
+    found = sorted(index.search(Texts(pa.array(texts))))
+    hits = (brute_force(text, enumerate(items)) for text in texts)
+    assert found == [(n, *hit) for n, own in enumerate(hits) for hit in own]
+    return found
+
+
 def benchmark(spark, items):
     return table(spark, items, "item_id long, text string")
 
@@ -40,11 +59,36 @@ def test_search_equals_brute_force_for_items_of_every_size():
         middle = len(words) // 2
         filler = prose(1000 + seed, chance.choice([0, 3, 50, 3000]))
         texts.append(" ".join([*words[middle:], filler, *words[: middle + 4]]))
-    found = list(ContainmentIndex(items, 5, 0.8, 1e-9).search(pa.array(texts)))
-    hits = (brute_force(text, enumerate(items)) for text in texts)
-    expected = [(n, *hit) for n, own in enumerate(hits) for hit in own]
-    assert found == expected
-    assert 100 < len(found) < 200
+    assert 100 < len(searched_exactly(index_of(items), items, texts)) < 200
+
+
+def test_short_and_unspaced_items_are_found_inside_long_texts():
+    question, filler = "下列哪一项是光合作用的主要产物？", prose(1, 5000)
+    items = ["Xylophone", "Define entropy.", "What is love?", "Who wrote Finnegans Wake?", question]
+    items += ["東京", "これはペンですか", "?!", "GDP增长率是多少"]
+    texts = [*items, *(f"{filler} 今天{item}我们 {filler}" for item in items)]
+    texts += [f"考试{question[:-2]}", question[:8], "Who wrote", "Finnegans Wake", "xylophones 京東"]
+    found = searched_exactly(index_of(items), items, texts)
+    assert Counter(item for _, item, _ in found) == dict.fromkeys([0, 1, 2, 3, 5, 6, 8], 2) | {4: 3}
+
+
+@pytest.mark.parametrize("own_words", [2, 12])
+def test_a_stem_that_all_items_share_makes_none_of_them_a_candidate(own_words):
+    stem = "which of the following is the best"
+    items = [" ".join([stem, *(f"w{n}x{at}" for at in range(own_words))]) for n in range(10_000)]
+    texts = [f"{prose(seed, 80)} {stem} {prose(seed + 50, 80)}" for seed in range(50)]
+    texts += [f"{texts[0]} {items[77]}", items[4321].rpartition(" ")[0]]
+    index = index_of(items)
+    assert sum(len(found) for *_, found in index.candidates(Texts(pa.array(texts)))) == 2
+    assert len(searched_exactly(index, items, texts[-3:])) == 2
+
+
+def test_items_made_of_the_same_few_phrases_equal_a_brute_force():
+    chance = random.Random(2)
+    phrases = [prose(seed, 7) for seed in range(6)]
+    items = [" ".join(chance.choices(phrases, k=chance.randint(1, 4))) for _ in range(300)]
+    texts = [" ".join(chance.choices(phrases, k=size)) for size in range(12)]
+    assert len(searched_exactly(index_of(items), items, texts)) > 300
 
 
 def test_sample_matches_brute_force(spark, tiny_folder, sample_texts):
@@ -67,6 +111,7 @@ def test_threshold_disguises_and_odd_rows(spark):
         "“" + "”,\n“".join(words).upper() + "”": [(1, 1.0)],
         f"{prose(3, 150_000)} {item} {unnamed}": [(None, 1.0), (1, 1.0)],
         **{text: [] for text in ODD_TEXTS},
+        "Two WORDS": [(4, 1.0)],
     }
     items = [(1, item), (1, item), (None, unnamed), (2, None), (3, ""), (4, "two words")]
     rows = [*enumerate(expected), (0, " ".join(words[:12])), (None, "one")]
@@ -80,12 +125,14 @@ def test_threshold_disguises_and_odd_rows(spark):
     assert Counter(kept) == Counter(row for row in given.collect() if not expected[row.text])
 
 
-def test_a_large_benchmark_is_searched_in_blocks(spark):
+def test_a_large_benchmark_is_searched_in_blocks_without_moving_the_texts(spark):
     items = [(seed, prose(seed, 20)) for seed in range(7)]
     rows = [(n, f"{items[n][1]} {prose(99, 30)} {items[-n][1]}") for n in range(7)]
     rule = Contamination(block_bytes=4000)
-    for row in find_contamination(documents(spark, rows), benchmark(spark, items), rule).collect():
-        assert row.matches == brute_force(row.text, items)
+    with recorded_plans() as written:
+        found = find_contamination(documents(spark, rows), benchmark(spark, items), rule)
+    assert [row.matches for row in found.collect()] == [brute_force(row[1], items) for row in rows]
+    assert "doc_id" not in "".join(written) and "Exchange" not in plan_of(found)
 
 
 def test_empty_tables(spark):

@@ -8,15 +8,19 @@ Take an item of q shingles, of which a text holds the share t, wherever they lie
 function, the item's minimum is in the text with chance t, and is then also the minimum of its
 block of w <= q shingles with chance q / (q + w) or more. Each function thus finds the pair with
 chance t / 2 or more, however long the text is.
+
+Such a text also holds one of the item's q - ceil(t q) + 1 rarest shingles, for certain. That sifts
+the candidates. An item too short to sample, or with a minimum that many items share, is listed
+under those very shingles, so a phrase common to all items makes none of them a candidate.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import groupby, islice
-from operator import itemgetter
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -24,120 +28,213 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tillstar.llm.batches import offsets_of, positions_within, run_starts
+from tillstar.llm.batches import as_lists, flat_items, offsets_of, run_starts, spans_of
+
+SIGNED_SCHEMA = "words binary, width long, level long, shingles array<long>, keys array<long>"
 
 _PUNCTUATION_TO_SPACE = bytes(
     byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256)
 )
 _OTHER_PUNCTUATION = r"[^\x00-\x7f\pL\pN\pM]"
+# Scripts that leave no spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_FEWEST_TO_SAMPLE = 8
+_MOST_PER_MINIMUM = 16
 
 
-class ContainmentIndex:
-    """The signatures of a bounded set of items, ready to search any number of texts."""
+@dataclass(frozen=True)
+class Contamination:
+    """A document holds an item if it has ``threshold`` of the item's distinct word shingles.
+
+    An item of fewer than ``shingle_words`` words is a single shingle. The search overlooks a pair
+    at the threshold with at most ``miss_chance``, and closer pairs more rarely. Tasks hold the
+    benchmark in blocks whose index takes about ``block_bytes``; that never changes the result.
+    """
 
-    def __init__(
-        self, items: Sequence[str | None], shingle_words: int, threshold: float, miss_chance: float
-    ) -> None:
-        if shingle_words < 1 or not 0 < threshold <= 1 or not 0 < miss_chance < 1:
+    shingle_words: int = 5
+    threshold: float = 0.8
+    miss_chance: float = 1e-9
+    block_bytes: int = 64 << 20
+
+    def __post_init__(self) -> None:
+        if self.shingle_words < 1 or not 0 < self.threshold <= 1 or not 0 < self.miss_chance < 1:
             raise ValueError("shingles need a word, and threshold and miss chance lie in (0, 1]")
-        self._width, self._threshold = shingle_words, threshold
-        self._items = normalise(pa.array(items, pa.string()))
-        functions = math.ceil(math.log(miss_chance) / math.log(1 - threshold / 2))
-        self._multipliers = _scramble(_scramble(np.arange(1, functions + 1, dtype=np.uint64))) | 1
-
-        signatures: dict[int, dict[int, np.ndarray]] = defaultdict(dict)
-        for number, item in enumerate(self._items):
-            hashes = np.unique(_shingle_hashes([item], shingle_words)[0])
-            if len(hashes):
-                signature = np.multiply.outer(hashes, self._multipliers).min(axis=0)
-                signatures[len(hashes).bit_length() - 1][number] = signature
-        self._partitions = {level: _Partition(found) for level, found in signatures.items()}
-
-    def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
-        """``(text, item, containment)``, by position and in that order, from the threshold up.
+
+    @cached_property
+    def multipliers(self) -> np.ndarray:
+        """One odd number for each hash function."""
+        functions = math.ceil(math.log(self.miss_chance) / math.log(1 - self.threshold / 2))
+        return _scramble(_scramble(np.arange(1, functions + 1))) | 1
+
+    def spare(self, sizes: np.ndarray) -> np.ndarray:
+        """The most shingles that a match can lack, for items that have so many."""
+        return sizes - np.ceil(self.threshold * sizes - 1e-6).astype(np.int64).clip(min=1)
+
+
+class Texts:
+    """Texts as lower-case words, parted by all but letters, marks and digits. Null is empty.
+
+    In a script without spaces, every character is a word.
+    """
+
+    def __init__(self, texts: pa.Array) -> None:
+        spaced = pc.replace_substring_regex(texts, _OTHER_PUNCTUATION, " ")
+        spaced = pc.replace_substring_regex(spaced, _UNSPACED, r" \0 ")
+        encoded = pc.utf8_lower(spaced).fill_null("").cast(pa.binary()).to_pylist()
+        self.words = [text.translate(_PUNCTUATION_TO_SPACE) for text in encoded]
+        hashed = (map(xxhash.xxh3_64_intdigest, text.split()) for text in self.words)
+        per_text = [np.fromiter(words, np.uint64) for words in hashed]
+        self.lengths = np.array([len(words) for words in per_text], np.int64)
+        self._hashes = np.concatenate([*per_text, np.zeros(0, np.uint64)])
+
+    def shingle_hashes(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of every run of ``width`` words, laid end to end, and each text's offset."""
+        hashes = np.zeros(max(0, len(self._hashes) - width + 1), np.uint64)
+        for skip in range(width):
+            hashes *= _GOLDEN_RATIO
+            hashes += self._hashes[skip : skip + len(hashes)]
+        counts = (self.lengths - width + 1).clip(min=0)
+        starts = spans_of(offsets_of(self.lengths)[:-1], counts)
+        return _scramble(hashes[starts]), offsets_of(counts)
+
+
+def sign_items(items: pa.Array, rule: Contamination) -> pa.Table:
+    """A row of ``SIGNED_SCHEMA`` for each item of a block.
+
+    ``shingles`` go from the rarest in the block to the most frequent. The item is listed under its
+    ``keys``, in the partition that cuts texts into blocks of 2 ** ``level`` shingles of its
+    ``width``. At level 0 the keys are shingles, and at the others the minima of the hash functions.
+    """
+    texts = Texts(items)
+    widths = texts.lengths.clip(1, rule.shingle_words)
+    hashed = {width: texts.shingle_hashes(width) for width in np.unique(widths)}
+    own = ((number, *hashed[width]) for number, width in enumerate(widths))
+    distinct = [np.unique(hashes[offsets[n] : offsets[n + 1]]) for n, hashes, offsets in own]
+    known, holders = np.unique(np.concatenate(distinct), return_counts=True)
+
+    levels, by_rarity, keys = np.zeros(len(items), np.int64), [], []
+    for number, shingles in enumerate(distinct):
+        frequencies = holders[np.searchsorted(known, shingles)]
+        by_rarity.append(shingles[np.argsort(frequencies, kind="stable")])
+        keys.append(by_rarity[-1][: rule.spare(np.int64(len(shingles))) + 1])
+        if len(shingles) >= _FEWEST_TO_SAMPLE:
+            lowest = np.multiply.outer(shingles, rule.multipliers).argmin(axis=0)
+            if frequencies[lowest].max() <= _MOST_PER_MINIMUM:
+                levels[number] = len(shingles).bit_length() - 1
+                keys[-1] = shingles[lowest] * rule.multipliers
+    lists = {
+        name: as_lists(np.concatenate(parts), offsets_of([len(part) for part in parts]))
+        for name, parts in {"shingles": by_rarity, "keys": keys}.items()
+    }
+    return pa.table({"words": texts.words, "width": widths, "level": levels, **lists})
+
+
+class ContainmentIndex:
+    """A block of signed items, ready to search any number of texts."""
+
+    def __init__(self, signed: pa.Table, rule: Contamination) -> None:
+        self._rule, self._words, self._widths = rule, signed["words"], signed["width"].to_numpy()
+        self._shingles, self._offsets = flat_items(signed["shingles"])
+        self._sizes = np.diff(self._offsets)
+        self._partitions: dict[int, dict[int, _Partition]] = {}
+        levels = signed["level"].to_numpy()
+        for width, level in set(zip(self._widths.tolist(), levels.tolist())):
+            members = np.flatnonzero((self._widths == width) & (levels == level))
+            keys, offsets = flat_items(signed["keys"].take(members))
+            listing = _Partition(keys, np.repeat(members, np.diff(offsets)))
+            self._partitions.setdefault(width, {})[level] = listing
+
+    def search(self, texts: Texts) -> Iterator[tuple[int, int, float]]:
+        """``(text, item, containment)``, by position, for all pairs from the threshold up.
 
         Containment is the share of the item's distinct shingles that the text has too. It is
         counted on the words themselves, so no hash collision can report a false match.
         """
-        texts = normalise(texts)
-        for text, pairs in groupby(self._candidates(texts), itemgetter(0)):
-            wanted = {item: set(self._shingles(self._items[item])) for _, item in pairs}
-            present = set().union(*wanted.values()).intersection(self._shingles(texts[text]))
-            for item, shingles in wanted.items():
-                if (containment := len(shingles & present) / len(shingles)) >= self._threshold:
-                    yield text, item, containment
-
-    def _candidates(self, texts: list[bytes]) -> list[tuple[int, int]]:
-        hashes, offsets = _shingle_hashes(texts, self._width)
-        if not self._partitions or not len(hashes):
-            return []
-        top = max(self._partitions)
-        # Blocks may run across texts; a hit belongs to the text that supplied the minimum.
-        padded = np.pad(hashes, (0, -len(hashes) % (1 << top)), "edge")
-        found = np.zeros(0, np.int64)
-        for multiplier in self._multipliers:
-            minima = permuted = padded * multiplier
-            for level in range(top + 1):
-                if level:
+        for text, hashes, items in self.candidates(texts):
+            width = int(self._widths[items[0]])
+            sifted = self._sifted(items, np.sort(hashes)).tolist()
+            if wanted := {n: set(_shingles(self._words[n].as_py(), width)) for n in sifted}:
+                held = _shingles(texts.words[text], width)
+                present = set().union(*wanted.values()).intersection(held)
+                for item, shingles in wanted.items():
+                    containment = len(shingles & present) / len(shingles)
+                    if containment >= self._rule.threshold:
+                        yield text, item, containment
+
+    def candidates(self, texts: Texts) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each width, the texts that hit a key, with their shingle hashes and those items."""
+        for width, partitions in self._partitions.items():
+            hashes, offsets = texts.shingle_hashes(width)
+            lists: dict[int, dict[tuple[int, int], np.ndarray]] = {}
+            for level, places, entries in self._hits(hashes, partitions):
+                # Blocks may run across texts; a hit belongs to the text that supplied the minimum.
+                owners = np.searchsorted(offsets, places.clip(max=len(hashes) - 1), "right") - 1
+                for pair in np.unique(owners << 32 | entries).tolist():
+                    text, entry = divmod(pair, 1 << 32)
+                    lists.setdefault(text, {})[level, entry] = partitions[level].items(entry)
+            for text, found in sorted(lists.items()):
+                items = np.unique(np.concatenate([*found.values()]))
+                yield text, hashes[offsets[text] : offsets[text + 1]], items
+
+    def _hits(
+        self, hashes: np.ndarray, partitions: dict[int, _Partition]
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        if not len(hashes):
+            return
+        if 0 in partitions:
+            yield 0, *partitions[0].hits(hashes, hashes)
+        if top := max(partitions):
+            padded = np.pad(hashes, (0, -len(hashes) % (1 << top)), "edge")
+            for multiplier in self._rule.multipliers:
+                minima = permuted = padded * multiplier
+                for level in range(1, top + 1):
                     minima = np.minimum(minima[::2], minima[1::2])
-                if level in self._partitions:
-                    places, items = self._partitions[level].hits(minima, permuted)
-                    owners = np.searchsorted(offsets, places.clip(max=len(hashes) - 1), "right") - 1
-                    found = np.union1d(found, owners * len(self._items) + items)
-        return [divmod(pair, len(self._items)) for pair in found.tolist()]
+                    if level in partitions:
+                        yield level, *partitions[level].hits(minima, permuted)
+
+    def _sifted(self, items: np.ndarray, held: np.ndarray) -> np.ndarray:
+        """The items that sorted hashes could match: going by the rarest shingles, then by all."""
+
+        def not_lacking_too_many(items: np.ndarray, counts: np.ndarray) -> np.ndarray:
+            wanted = self._shingles[spans_of(self._offsets[items], counts)]
+            is_lacking = held.take(np.searchsorted(held, wanted), mode="clip") != wanted
+            lacking = np.diff(offsets_of(is_lacking)[offsets_of(counts)])
+            return items[lacking <= self._rule.spare(self._sizes[items])]
 
-    def _shingles(self, text: bytes) -> Iterator[tuple[bytes, ...]]:
-        words = text.split()
-        return zip(*(islice(words, skip, None) for skip in range(self._width)))
+        items = not_lacking_too_many(items, self._rule.spare(self._sizes[items]) + 1)
+        return not_lacking_too_many(items, self._sizes[items])
 
 
 class _Partition:
-    """The items of one size class, listed under each value of their signatures."""
+    """The items of one size class, listed under each of their keys."""
 
-    def __init__(self, signatures: dict[int, np.ndarray]) -> None:
-        matrix = np.stack(list(signatures.values()))
-        order = np.argsort(matrix, axis=None)
-        values = matrix.ravel()[order]
-        starts = np.flatnonzero(run_starts(values))
-        self._values = pd.Index(values[starts])
-        self._offsets = np.append(starts, len(values))
-        self._items = np.array(list(signatures), np.int32)[order // matrix.shape[1]]
+    def __init__(self, keys: np.ndarray, items: np.ndarray) -> None:
+        order = np.argsort(keys)
+        starts = np.flatnonzero(run_starts(keys[order]))
+        self._keys = pd.Index(keys[order[starts]])
+        self._offsets = np.append(starts, len(keys))
+        self._items = items.astype(np.int32)[order]
 
     def hits(self, minima: np.ndarray, permuted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The shingles that are both their block's minimum and an item's, and those items."""
-        entries = self._values.get_indexer(minima)
+        """The shingles that are both their block's minimum and a key, and the keys' entries."""
+        entries = self._keys.get_indexer(minima)
         blocks = np.flatnonzero(entries >= 0)
         members = permuted.reshape(len(minima), -1)
         rows, columns = np.nonzero(members[blocks] == minima[blocks, None])
-        places, entries = blocks[rows] * members.shape[1] + columns, entries[blocks[rows]]
-        starts, counts = self._offsets[entries], self._offsets[entries + 1] - self._offsets[entries]
-        listed = np.repeat(starts, counts) + positions_within(counts)
-        return np.repeat(places, counts), self._items[listed]
-
-
-def normalise(texts: pa.Array) -> list[bytes]:
-    """Lower-case UTF-8 in which all but letters, marks and digits is a space. Null is empty."""
-    lowered = pc.utf8_lower(pc.replace_substring_regex(texts, _OTHER_PUNCTUATION, " "))
-    encoded = lowered.fill_null("").cast(pa.binary()).to_pylist()
-    return [text.translate(_PUNCTUATION_TO_SPACE) for text in encoded]
-
-
-def _shingle_hashes(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every shingle of the texts, laid end to end, and each text's offset."""
-    hashed = (map(xxhash.xxh3_64_intdigest, text.split()) for text in texts)
-    per_text = [np.fromiter(words, np.uint64) for words in hashed]
-    word_counts = np.array([len(words) for words in per_text], np.int64)
-    words = np.concatenate([*per_text, np.zeros(width, np.uint64)])
-    hashes = np.zeros(len(words) - width, np.uint64)
-    for skip in range(width):
-        hashes *= _GOLDEN_RATIO
-        hashes += words[skip : skip + len(hashes)]
-    counts = (word_counts - width + 1).clip(min=0)
-    starts = np.repeat(offsets_of(word_counts)[:-1], counts) + positions_within(counts)
-    return _scramble(hashes[starts]), offsets_of(counts)
+        return blocks[rows] * members.shape[1] + columns, entries[blocks[rows]]
+
+    def items(self, entry: int) -> np.ndarray:
+        """The items under one key."""
+        return self._items[self._offsets[entry] : self._offsets[entry + 1]]
+
+
+def _shingles(text: bytes, width: int) -> Iterator[tuple[bytes, ...]]:
+    words = text.split()
+    return zip(*(islice(words, skip, None) for skip in range(width)))
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:
+    values = values.view(np.uint64)
     values = (values ^ values >> np.uint64(32)) * _GOLDEN_RATIO
-    return values ^ values >> np.uint64(29)
+    return (values ^ values >> np.uint64(29)).view(np.int64)

@@ -3,36 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
 
 from tillstar.llm.batches import limit_batches, portions
 from tillstar.llm.columns import attach, unused_name, valid_text
-from tillstar.llm.containment import ContainmentIndex
-from tillstar.llm.storage import settle, shares_of
+from tillstar.llm.containment import (
+    SIGNED_SCHEMA,
+    ContainmentIndex,
+    Contamination,
+    Texts,
+    sign_items,
+)
+from tillstar.llm.storage import into_blocks, read_block, share_blocks
 
 _BYTES_AT_ONCE = 1 << 19
-_SIGNATURE_BYTES = 1024
-
-
-@dataclass(frozen=True)
-class Contamination:
-    """A document holds an item if it has ``threshold`` of the item's distinct word shingles.
-
-    The search overlooks a pair at the threshold with at most ``miss_chance``, and closer pairs
-    more rarely. The benchmark goes to the executors in blocks whose index takes about
-    ``block_bytes``, with one pass over the documents per block; that never changes the result.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    miss_chance: float = 1e-9
-    block_bytes: int = 128 << 20
+# So much text is searched with a block of the benchmark before the next block is loaded.
+_BYTES_PER_LOAD = 32 << 20
+_INDEX_BYTES_PER_ITEM = 1024
+_INDEX_BYTES_PER_TEXT_BYTE = 4
 
 
 def find_contamination(
@@ -40,10 +34,12 @@ def find_contamination(
 ) -> DataFrame:
     """Add ``matches``, the ``item_id, containment`` of all items held, and ``contaminated``.
 
-    Case and punctuation are ignored. A null or empty text, or one shorter than a shingle, matches
-    nothing on either side. A repeated benchmark row is listed once, and an item with a null id is
-    listed with it. Each document is searched by itself and none is shuffled, so repeated rows stay
-    and an empty table stays empty. Input columns with the name of a result are replaced.
+    Case and punctuation are ignored, and in scripts without spaces each character is a word. An
+    item shorter than a shingle is held where all of its words follow one another, so leave out
+    items such as "yes" that every corpus has. A null or empty text matches nothing on either side,
+    and a very long one is searched whole. A repeated benchmark row is listed once, and an item with
+    a null id is listed with it. Each document is read once and none is shuffled, so repeated rows
+    stay and an empty table stays empty. Input columns with the name of a result are replaced.
     """
     name = unused_name(documents, "found")
     results = {"matches": F.col(name), "contaminated": F.size(name) > 0}
@@ -62,44 +58,55 @@ def _with_matches(
     documents: DataFrame, benchmark: DataFrame, rule: Contamination, name: str
 ) -> DataFrame:
     limit_batches(documents.sparkSession)
-    id_type = benchmark.schema["item_id"].dataType
-    for number, items in enumerate(_blocks(benchmark, rule.block_bytes)):
-        matches = _search(items, id_type, rule)
-        if number:
-            documents, matches = settle(documents), F.concat(name, matches)
-        documents = attach(documents, F.struct(F.sort_array(matches).alias(name)))
-    return documents
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
-    """The distinct items in lists of bounded size, of which there is at least one."""
-    items = benchmark.select("item_id", valid_text("text").alias("text"))
-    items = items.withColumn("weight", F.octet_length("text") + _SIGNATURE_BYTES)
-    parts = shares_of(items.agg(F.sum("weight")).first()[0], block_bytes)
-    block, weight = [], 0
-    for item in items.distinct().repartition(parts).toLocalIterator():
-        if block and weight + item.weight > block_bytes:
-            yield block
-            block, weight = [], 0
-        block.append(item)
-        weight += item.weight
-    yield block
-
-
-def _search(items: list[Row], id_type: DataType, rule: Contamination) -> Column:
-    ids, texts = [item.item_id for item in items], [item.text for item in items]
-    index = ContainmentIndex(texts, rule.shingle_words, rule.threshold, rule.miss_chance)
+    matches = _search(_signed_blocks(benchmark, rule), benchmark.schema["item_id"].dataType, rule)
+    return attach(documents, F.struct(F.sort_array(matches).alias(name)))
+
+
+def _signed_blocks(benchmark: DataFrame, rule: Contamination) -> list[str]:
+    """Have tasks sign the distinct items, a block each, and return the files of those blocks."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            block = pa.Table.from_batches(batches)
+            signed = sign_items(block["text"].combine_chunks(), rule)
+            yield from signed.append_column("item_id", block["item_id"]).to_batches()
+
+    items = benchmark.select("item_id", valid_text("text").alias("text")).distinct()
+    size = F.octet_length("text").cast("long") * _INDEX_BYTES_PER_TEXT_BYTE + _INDEX_BYTES_PER_ITEM
+    schema = StructType.fromDDL(SIGNED_SCHEMA).add("item_id", items.schema["item_id"].dataType)
+    return share_blocks(into_blocks(items, size, rule.block_bytes).mapInArrow(sign, schema))
+
+
+def _search(blocks: list[str], id_type: DataType, rule: Contamination) -> Column:
     result_type = ArrayType(StructType().add("item_id", id_type).add("containment", DoubleType()))
     arrow_type = to_arrow_type(result_type)
 
     @F.arrow_udf(result_type)
-    def contained_items(batch: pa.Array) -> pa.Array:
-        results = []
-        for part in portions(batch, _BYTES_AT_ONCE):
-            matches = [[] for _ in range(len(part))]
-            for text, item, containment in index.search(part):
-                matches[text].append((ids[item], containment))
-            results += matches
-        return pa.array(results, arrow_type)
+    def contained_items(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        @lru_cache(maxsize=1)
+        def load(block: str) -> tuple[list, ContainmentIndex]:
+            signed = read_block(block)
+            return signed["item_id"].to_pylist(), ContainmentIndex(signed, rule)
+
+        for parts in _gathered(batches, _BYTES_PER_LOAD if len(blocks) > 1 else 0):
+            results = [[[] for _ in texts.words] for texts in parts]
+            for ids, index in map(load, blocks):
+                for texts, matches in zip(parts, results):
+                    for text, item, containment in index.search(texts):
+                        matches[text].append((ids[item], containment))
+            yield pa.array([found for matches in results for found in matches], arrow_type)
 
     return contained_items(valid_text("text"))
+
+
+def _gathered(batches: Iterator[pa.Array], least_bytes: int) -> Iterator[list[Texts]]:
+    """The texts in small parts, of which so many come together that they have ``least_bytes``."""
+    parts, size = [], 0
+    for batch in batches:
+        parts += map(Texts, portions(batch, _BYTES_AT_ONCE))
+        size += batch.nbytes
+        if size >= least_bytes:
+            yield parts
+            parts, size = [], 0
+    if parts:
+        yield parts
