@@ -11,7 +11,7 @@ from typing import NamedTuple
 class LicenseTemplate(NamedTuple):
     """A wording of a licence. A passage only counts as a match if it holds the ``required`` phrase.
 
-    That keeps short notices apart, which differ in little but the licence's name.
+    Those two or more words keep short notices apart, which differ in little but the licence's name.
     """
 
     license: str
@@ -30,9 +30,13 @@ _NOTICES = (
 _NAMES = {
     "MIT": ("the MIT License",),
     "ISC": ("the ISC License",),
-    "BSD-2-Clause": ("the BSD 2-Clause License",),
-    "BSD-3-Clause": ("the BSD 3-Clause License",),
-    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache License 2.0"),
+    "BSD-2-Clause": ("the BSD 2-Clause License", "the 2-Clause BSD License"),
+    "BSD-3-Clause": ("the BSD 3-Clause License", "the 3-Clause BSD License"),
+    "Apache-2.0": (
+        "the Apache License, Version 2.0",
+        "the Apache License 2.0",
+        "the Apache 2.0 License",
+    ),
     "MPL-2.0": ("the Mozilla Public License 2.0",),
     "Unlicense": ("the Unlicense",),
     "CC0-1.0": ("CC0 1.0",),

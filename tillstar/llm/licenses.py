@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Sequence
 from fractions import Fraction
 from itertools import pairwise
@@ -12,17 +13,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.arrays import array_literal, let
-from tillstar.llm.columns import attach, or_empty, record
+from tillstar.llm.columns import attach, or_empty, record, running
 from tillstar.llm.license_templates import LicenseTemplate, standard_templates
 
 # A version number is one word. Latin, Greek and Cyrillic letters form the others.
 _WORD = "[0-9]++(?:\\.[0-9]++)?+(?![a-z])|[0-9a-zß-ԯ]++"
 _SPELLINGS = {"licence": "license", "https": "http"}
-_SENTENCE_BREAK = r"(?<=[.!?])\s"
-_OPENING_WORDS = 5
+_TAG = "spdx license identifier"
+_IDENTIFIER = r"(?:[\w.+]|-\s*+){1,64}+"
+# An operand of a tag's expression, up to the operator after it.
+_OPERAND = (
+    r"(?:spdx\W++license\W++identifier|\G(?!\A))"
+    rf"\W*+{_IDENTIFIER}(?:\s++with\s++{_IDENTIFIER})?[\s)]++(?:or|and)\b"
+)
 _TEMPLATE = """
-    struct<license: string, bigrams: array<string>, size: int, fewest: int, most: int,
-    required: string>
+    struct<license: string, bigrams: array<string>, counts: array<int>, size: int, fewest: int,
+    most: int, required: array<string>, cues: array<string>>
 """
 _MATCHES = "array<struct<license: string, dice: double, shared_bigrams: int, line: int>>"
 
@@ -32,18 +38,21 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the licences whose wording each document holds.
 
-    Case, punctuation, comment marks and line wrapping are normalised away. A licence is rarely all
-    of a document, so these passages are compared: each sentence, each line, each run of lines made
-    mostly of the templates' bigrams, and the whole text. A run is also cut before each line that
-    opens like a template, which parts licences that follow one another. A passage matches the
-    template with the highest Dice coefficient, if that reaches ``threshold``. Templates whose size
-    alone rules that out are not compared.
+    Case, punctuation, comment marks and line breaks are normalised away, and each operand of an
+    SPDX expression counts as a tag. A licence is rarely all of a document, so every window of words
+    is compared, wherever it starts and ends. It matches a template if it holds the required phrase
+    and the Dice coefficient of their bigrams, repeats included, reaches ``threshold``. Templates
+    and windows whose size alone rules that out are not compared.
+
+    Where matches overlap by more than half of the shorter, the one stays that passes the threshold
+    by more bigrams. A text therefore has one of several similar licences, not all of them.
 
     ``matches`` lists each licence once, with the ``dice``, ``shared_bigrams`` and first ``line`` of
     its most extensive match, and in that order. ``license`` and ``dice`` repeat the first of them,
-    or are null. Ties go to the identifier that sorts first. A null or empty text matches nothing.
-    Each row is scanned by itself, so repeated rows stay and an empty table stays empty. Input
-    columns with the name of a result are replaced.
+    or are null. Ties go to the earlier window and to the identifier that sorts first. A null or
+    empty text matches nothing, and a very long one is scanned whole, in about linear time. Each row
+    is scanned by itself, so repeated rows stay and an empty table stays empty. Input columns with
+    the name of a result are replaced.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie in (0, 1]")
@@ -57,136 +66,178 @@ def scan_licenses(
 
 
 class _Scanner:
-    """The expressions for one set of templates, which become constants of the plan."""
+    """The expressions for one set of templates, which become constants of the plan.
+
+    A *hit* is a place in a text at which a bigram of the template stands. A window's *margin* is
+    twice its shared bigrams less the threshold times both sizes, scaled to a whole number. It is
+    not negative exactly if the Dice coefficient reaches the threshold.
+    """
 
     def __init__(self, templates: Sequence[LicenseTemplate], threshold: float) -> None:
-        self._threshold = threshold
-        # Sets with a Dice coefficient of t share at least t / (2 - t) of each of them.
-        self._share = Fraction(str(threshold)) / (2 - Fraction(str(threshold)))
-        entries, known, cues, openings = [], set(), set(), set()
-        for template in templates:
-            words = _template_words(template.text)
-            bigrams = {" ".join(pair) for pair in pairwise(words)}
-            if not bigrams:
-                raise ValueError(f"a template of {template.license} has fewer than two words")
-            size, fewest = len(bigrams), math.ceil(len(bigrams) * self._share)
-            required = _template_words(template.required)
-            entries.append(
-                {
-                    "license": template.license,
-                    "bigrams": sorted(bigrams),
-                    "size": size,
-                    "fewest": fewest,
-                    "most": math.floor(size / self._share),
-                    "required": " ".join(["", *required, ""]),
-                }
-            )
-            known |= bigrams
-            openings.add(" ".join(words[:_OPENING_WORDS]))
-            # A match has all required bigrams, and one of any size - fewest + 1 of the template's.
-            # The longest make the best cues, since they are the rarest.
-            needed = [" ".join(pair) for pair in pairwise(required)]
-            by_length = sorted(needed or bigrams, key=lambda bigram: (-len(bigram), bigram))
-            cues.update(by_length[: 1 if needed else size - fewest + 1])
+        self._threshold = Fraction(threshold).limit_denominator(10**6)
+        entries = [self._entry(template) for template in templates]
         self._templates = array_literal(entries, _TEMPLATE)
-        self._known, self._cues, self._openings = sorted(known), sorted(cues), sorted(openings)
+        self._known, self._cues = (
+            sorted({bigram for entry in entries for bigram in entry[field]})
+            for field in ("bigrams", "cues")
+        )
+
+    def _entry(self, template: LicenseTemplate) -> dict:
+        required = _template_words(template.required)
+        needed = Counter(map(" ".join, pairwise(required)))
+        bigrams = Counter(map(" ".join, pairwise(_template_words(template.text))))
+        if not bigrams:
+            raise ValueError(f"a template of {template.license} has fewer than two words")
+        if len(required) == 1 or not needed <= bigrams:
+            raise ValueError(f"{template.required!r} is not two or more words of its template")
+        # With a Dice coefficient of t, the two sides share at least t / (2 - t) of each of them.
+        share, size = self._threshold / (2 - self._threshold), bigrams.total()
+        fewest = math.ceil(size * share)
+        # A match has all required bigrams, and one of any size - fewest + 1 of the template's.
+        # The longest make the best cues, since they are the rarest.
+        by_length = sorted((needed or bigrams).elements(), key=lambda one: (-len(one), one))
+        return {
+            "license": template.license,
+            "bigrams": list(bigrams),
+            "counts": list(bigrams.values()),
+            "size": size,
+            "fewest": fewest,
+            "most": math.floor(size / share),
+            "required": required,
+            "cues": by_length[: 1 if needed else size - fewest + 1],
+        }
 
     def matches(self, text: Column) -> Column:
         """The best match of each licence. A text without any cue can have none."""
 
-        def scan(text: Column) -> Column:
-            has_cue = F.exists(let(_words(text), _bigrams), lambda bigram: bigram.isin(self._cues))
-            lines = F.transform(F.split(text, "\n"), _line)
-            passages = let(F.filter(lines, lambda line: F.size(line.words) > 0), self._passages)
-            found = F.array_compact(F.transform(passages, self._best_match))
-            return F.when(has_cue, _best_per_license(found)).otherwise(F.array().cast(_MATCHES))
-
-        return let(_normalised(text), scan)
-
-    def _passages(self, lines: Column) -> Column:
-        def passage(words: Column, line: Column) -> Column:
-            return record(words=words, line=line.number)
-
-        def within(line: Column) -> Column:
-            def passages(sentences: Column) -> Column:
-                single = F.transform(sentences, lambda sentence: passage(_words(sentence), line))
-                whole = F.array(passage(line.words, line))
-                return F.when(F.size(sentences) > 1, F.concat(whole, single)).otherwise(whole)
-
-            return let(F.split(line.text, _SENTENCE_BREAK), passages)
-
-        def run(first: Column, last: Column) -> Column:
-            words = F.flatten(F.slice(lines, first + 1, last - first + 1).words)
-            return passage(words, F.get(lines, first))
-
-        def runs(is_legal: Column) -> Column:
-            def edges(step: int, at_openings: bool) -> Column:
-                def edge(legal: Column, at: Column) -> Column:
-                    ends = ~F.get(is_legal, at + step).eqNullSafe(True)
-                    if at_openings:
-                        ends |= opens(F.get(lines, at + max(step, 0)))
-                    return F.when(legal & ends, at)
-
-                return F.array_compact(F.transform(is_legal, edge))
-
-            def bounds(at_openings: bool) -> Column:
-                # Spark unites arrays of numbers by hashing, but those of structs pair by pair.
-                firsts, lasts = edges(-1, at_openings).cast("array<long>"), edges(1, at_openings)
-                return F.zip_with(firsts, lasts, lambda first, last: F.shiftleft(first, 32) + last)
-
-            def between(packed: Column) -> Column:
-                first, last = F.shiftright(packed, 32), packed.bitwiseAND(0xFFFFFFFF)
-                return run(first.cast("int"), last.cast("int"))
-
-            return F.transform(F.array_union(bounds(False), bounds(True)), between)
-
-        def opens(line: Column) -> Column:
-            return F.concat_ws(" ", F.slice(line.words, 1, _OPENING_WORDS)).isin(self._openings)
+        def scan(text: Column, words: Column, bigrams: Column) -> Column:
+            def described(window: Column) -> Column:
+                return record(
+                    license=window.license,
+                    dice=window.dice,
+                    shared_bigrams=window.shared,
+                    line=_line_of_word(text, window.start),
+                )
+
+            placed = F.transform(bigrams, lambda bigram, at: record(bigram=bigram, place=at))
+            known = F.filter(placed, lambda one: one.bigram.isin(self._known))
+            windows = let(known, lambda known: self._matching_windows(words, known))
+            found = F.transform(_best_per_license(windows), described)
+            has_cue = F.exists(bigrams, lambda bigram: bigram.isin(self._cues))
+            return F.when(has_cue, found).otherwise(F.array().cast(_MATCHES))
+
+        def with_words(text: Column) -> Column:
+            def with_bigrams(words: Column) -> Column:
+                return let(_bigrams(words), lambda bigrams: scan(text, words, bigrams))
+
+            return let(_words(text), with_bigrams)
+
+        return let(_normalised(text), with_words)
+
+    def _matching_windows(self, words: Column, known: Column) -> Column:
+        def candidates(held: Column) -> Column:
+            def is_possible(template: Column) -> Column:
+                most_shared = template.size - F.size(F.array_except(template.bigrams, held))
+                return (
+                    (F.size(known) >= template.fewest)
+                    & F.arrays_overlap(template.cues, held)
+                    & (most_shared >= template.fewest)
+                )
+
+            return F.filter(self._templates, is_possible)
+
+        def windows_of(template: Column) -> Column:
+            hits = _hits(words, known, template)
+            return _undominated(let(hits, lambda hits: self._windows(hits, template)))
+
+        templates = let(F.array_distinct(known.bigram), candidates)
+        return _undominated(F.flatten(F.transform(templates, windows_of)))
+
+    def _windows(self, hits: Column, template: Column) -> Column:
+        """For each hit, the window from there to another with the best margin, if it matches."""
+        gain, loss = 2 * self._threshold.denominator, self._threshold.numerator
+
+        def best_from(first: Column, at: Column) -> Column:
+            def extended(state: Column, hit: Column) -> Column:
+                shared = state.shared + (hit.used_up_at < first.place).cast("int")
+                has_phrase = state.has_phrase | (hit.phrase_at >= first.place)
+                length = hit.place - first.place + 1
+                margin = gain * shared.cast("long") - loss * (length.cast("long") + template.size)
+                window = record(margin=margin, shared=shared, length=length)
+                is_better = has_phrase & (margin > state.best.margin)
+                best = F.when(is_better, window).otherwise(state.best)
+                return record(shared=shared, has_phrase=has_phrase, best=best)
+
+            def finished(state: Column) -> Column:
+                window = record(
+                    start=first.place,
+                    license=template.license,
+                    end=first.place + state.best.length,
+                    margin=state.best.margin,
+                    shared=state.best.shared,
+                    dice=2 * state.best.shared / (state.best.length + template.size),
+                )
+                return F.when(state.best.margin >= 0, window)
+
+            none = record(margin=F.lit(-1).cast("long"), shared=F.lit(0), length=F.lit(0))
+            start = record(shared=F.lit(0), has_phrase=F.size(template.required) == 0, best=none)
+            is_dense = F.get(hits, at + template.fewest - 1).place - first.place < template.most
+            within_reach = F.slice(hits, at + 1, template.most)
+            return F.when(is_dense, F.aggregate(within_reach, start, extended, finished))
+
+        return F.array_compact(F.transform(hits, best_from))
+
+
+def _hits(words: Column, known: Column, template: Column) -> Column:
+    """A template's hits in order of ``place``.
+
+    In a window that reaches back to ``used_up_at``, a hit's bigram has already occurred as often as
+    the template has it. If the required phrase ends with the hit, it starts at ``phrase_at``.
+    """
 
-        def is_legal(line: Column) -> Column:
-            known = F.filter(_bigrams(line.words), lambda bigram: bigram.isin(self._known))
-            return 3 * F.size(known) >= F.size(line.words) - 1
+    def numbered(one: Column) -> Column:
+        number = F.array_position(template.bigrams, one.bigram).cast("int")
+        return record(number=number, place=one.place)
 
-        return F.concat(
-            F.flatten(F.transform(lines, within)),
-            let(F.transform(lines, is_legal), runs),
-            F.array(run(F.lit(0), F.size(lines) - 1)),
-        )
+    def described(by_bigram: Column) -> Column:
+        def hit(one: Column, at: Column) -> Column:
+            earlier = F.get(by_bigram, at - F.element_at(template.counts, one.number))
+            used_up_at = F.when(earlier.number == one.number, earlier.place).otherwise(-1)
+            opening = one.place + 2 - F.size(template.required)
+            phrase = F.transform(template.required, lambda _, skip: F.get(words, opening + skip))
+            phrase_at = F.when(phrase == template.required, opening).otherwise(-1)
+            return record(place=one.place, used_up_at=used_up_at, phrase_at=phrase_at)
 
-    def _best_match(self, passage: Column) -> Column:
-        def best(bigrams: Column) -> Column:
-            size = F.size(bigrams)
+        return F.transform(by_bigram, hit)
 
-            def scored(template: Column) -> Column:
-                def match(shared: Column) -> Column:
-                    dice = 2 * shared / (size + template.size)
-                    return record(
-                        license=template.license,
-                        dice=dice,
-                        shared_bigrams=shared,
-                        line=passage.line,
-                    )
+    own = F.filter(F.transform(known, numbered), lambda one: one.number > 0)
+    return F.sort_array(let(F.sort_array(own), described))
 
-                return let(F.size(F.array_intersect(bigrams, template.bigrams)), match)
 
-            def compared(spelled: Column) -> Column:
-                def is_candidate(template: Column) -> Column:
-                    fits = (size >= template.fewest) & (size <= template.most)
-                    return fits & spelled.contains(template.required)
+def _undominated(windows: Column) -> Column:
+    """Sweep from left to right. A window that overlaps the leading one ousts it or gives way."""
 
-                scores = F.transform(F.filter(self._templates, is_candidate), scored)
-                close = F.filter(scores, lambda match: match.dice >= self._threshold)
-                keyed = F.transform(close, lambda match: record(key=-match.dice, match=match))
-                return F.array_min(keyed).match
+    def swept(ordered: Column) -> Column:
+        def step(state: Column, at: Column) -> Column:
+            leading, window = F.get(ordered, state.leader), F.get(ordered, at)
+            overlap = F.least(leading.end, window.end) - window.start
+            shorter = F.least(leading.end - leading.start, window.end - window.start)
+            are_rivals = 2 * overlap > shorter
+            leader = F.when(are_rivals & (leading.margin >= window.margin), state.leader)
+            finished = F.when(~are_rivals.eqNullSafe(True), state.leader)
+            return record(leader=leader.otherwise(at), finished=finished)
 
-            return let(F.concat_ws(" ", F.lit(""), passage.words, F.lit("")), compared)
+        # The place after the last window finishes the last leader.
+        places = F.transform(ordered, lambda _, at: at + 1)
+        states = running(places, record(leader=F.lit(0), finished=F.lit(0)), step)
+        return F.transform(F.array_compact(states.finished), lambda at: F.get(ordered, at))
 
-        return let(F.array_distinct(_bigrams(passage.words)), best)
+    return let(F.sort_array(windows), swept)
 
 
-def _best_per_license(matches: Column) -> Column:
-    def keyed(match: Column) -> Column:
-        return record(extent=-match.shared_bigrams, closeness=-match.dice, match=match)
+def _best_per_license(windows: Column) -> Column:
+    def keyed(one: Column) -> Column:
+        return record(extent=-one.shared, closeness=-one.dice, license=one.license, window=one)
 
     def firsts(ordered: Column) -> Column:
         def first(license: Column) -> Column:
@@ -194,18 +245,26 @@ def _best_per_license(matches: Column) -> Column:
 
         return F.transform(F.array_distinct(ordered.license), first)
 
-    return let(F.sort_array(F.transform(matches, keyed)).match, firsts)
+    return let(F.sort_array(F.transform(windows, keyed)).window, firsts)
 
 
-def _line(text: Column, at: Column) -> Column:
-    return record(text=text, words=_words(text), number=at + 1)
+def _line_of_word(text: Column, place: Column) -> Column:
+    def counted(state: Column, line: Column) -> Column:
+        further = record(line=state.line + 1, words=state.words + F.size(_words(line)))
+        return F.when(state.words > place, state).otherwise(further)
+
+    return F.aggregate(F.split(text, "\n"), record(line=F.lit(0), words=F.lit(0)), counted).line
 
 
 def _normalised(text: Column) -> Column:
+    def with_tagged_operands(text: Column) -> Column:
+        tagged = F.regexp_replace(text, _OPERAND, f"$0 {_TAG} ")
+        return F.when(text.contains("spdx"), tagged).otherwise(text)
+
     text = F.lower(text)
     for variant, standard in _SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(standard))
-    return text
+    return let(text, with_tagged_operands)
 
 
 def _words(normalised: Column) -> Column:
