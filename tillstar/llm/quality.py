@@ -28,6 +28,17 @@ BOILERPLATE_PHRASES = (
     "utilise des cookies", "utiliza cookies",
     "enable javascript", "javascript is disabled", "subscribe to our newsletter", "lorem ipsum",
 )
+# Wording that pads those phrases out. By itself it is no sign of boilerplate.
+BOILERPLATE_PADDING = (
+    "this site", "this website", "our site", "our website", "we", "our", "please", "copyright",
+    "by using", "by continuing", "by clicking", "you agree", "you accept", "you consent", "accept",
+    "to improve", "to enhance", "to ensure", "to personalize", "to analyze", "to view", "to browse",
+    "your experience", "best experience", "browsing experience", "your browser", "your inbox",
+    "learn more", "more information", "latest news", "latest updates", "powered by",
+    "diese seite", "diese website", "weitere informationen", "unserer",
+    "ce site", "votre expérience", "pour améliorer", "en savoir plus",
+    "este sitio", "su experiencia", "para mejorar", "más información",
+)
 # Captions of links and buttons, in the same languages.
 NAVIGATION_CAPTIONS = (
     "home", "menu", "search", "login", "log in", "sign in", "sign up", "contact us", "about us",
@@ -38,7 +49,10 @@ NAVIGATION_CAPTIONS = (
 )
 
 _MENU_SEPARATOR = r" [|>»›·•] "
-_SENTENCE_END = r"[.!?…。！？؟।][\"'”’»)\]]*\s*\z"
+# A quotation mark that opens in one language closes in another, and French sets a space before it.
+_SENTENCE_END = r"[.!?…。！？؟।][\"'“”‘’«»‹›」』)）\]\s\u00A0\u202F]*+\z"
+# A line that opens as a copyright notice or as filler goes on with a name or with more filler.
+_FORMULA = r"\A\P{L}*?(?:©|(?:copyright *+)?\(c\) *+\d|copyright *+[©\d]|lorem ipsum dolor).*"
 _ANY_PUNCTUATION = r"[.,;:!?…。，、！？؟،।]"
 _PILED_MARKS = r"[!?#*$%&]{2,}"
 _OTHER_SPACES = "\t\x0b\x0c\r"
@@ -52,8 +66,10 @@ class QualityRules:
     repeat_window: int = 8
     max_repeat_percent: int = 30
     max_lost_percent: int = 30
-    # A line is boilerplate only if the phrase is most of what it says.
+    # A line with a phrase is boilerplate only if phrases, padding and captions are most of it.
     boilerplate_phrases: tuple[str, ...] = BOILERPLATE_PHRASES
+    boilerplate_padding: tuple[str, ...] = BOILERPLATE_PADDING
+    max_stock_letters_percent: int = 50
     max_boilerplate_words: int = 30
     # A menu is a row of three entries or more, with few words in each.
     navigation_captions: tuple[str, ...] = NAVIGATION_CAPTIONS
@@ -70,7 +86,8 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -
     Words are parted by ASCII white space, and lines by line feeds. A line with a word is removed
     by the first of these rules that it fails; ``n_<rule>_lines`` counts them.
 
-    - boilerplate: it is short and holds a legal, cookie or placeholder phrase.
+    - boilerplate: it is short, holds a legal, cookie or placeholder phrase in whole words, and has
+      most of its letters in stock wording. Prose that only mentions such a phrase stays.
     - navigation: it is a lone link caption, or a menu of entries between separators.
     - punctuation: it is a short fragment that ends no sentence, runs on without any punctuation,
       or piles up marks such as ``!!`` or ``$$$``.
@@ -141,8 +158,21 @@ def _judged_line(line: Column, rules: QualityRules) -> Column:
 
 
 def _is_boilerplate(line: Column, count: Column, rules: QualityRules) -> Column:
-    phrases = _any_of(rules.boilerplate_phrases)
-    return (count <= rules.max_boilerplate_words) & F.lower(line).rlike(rf"(?<!\p{{L}}){phrases}")
+    def in_whole_words(phrases: tuple[str, ...]) -> str:
+        longest_first = tuple(sorted(phrases, key=len, reverse=True))
+        return rf"(?<!\p{{L}}){_any_of(longest_first)}(?!\p{{L}})"
+
+    def letters(text: Column) -> Column:
+        return F.length(F.regexp_replace(text, r"\P{L}+", "")).cast("long")
+
+    stock = rules.boilerplate_phrases + rules.boilerplate_padding + rules.navigation_captions
+    lowered = F.lower(line)
+    rest = F.regexp_replace(lowered, f"{_FORMULA}|{in_whole_words(stock)}", "")
+    return (
+        (count <= rules.max_boilerplate_words)
+        & lowered.rlike(in_whole_words(rules.boilerplate_phrases))
+        & (100 * letters(rest) < (100 - rules.max_stock_letters_percent) * letters(lowered))
+    )
 
 
 def _is_navigation(line: Column, count: Column, rules: QualityRules) -> Column:
