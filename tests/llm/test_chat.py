@@ -9,12 +9,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.comparing import assert_matches_sql
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashing_columns
+from tillstar.llm import queries
 from tillstar.llm.chat import format_conversations
 from tillstar.llm.chat_audit import conversation_digests
 from tillstar.llm.chat_formats import CHATML, GEMMA, LLAMA3, ChatFormat, read_chatml
 from tillstar.llm.storage import read_table
 from tillstar.llm.templating.closures import compile_template
+from tillstar.llm.templating.operations import TemplateError
 
 PIECES = ["<|im_start|>", "<|im_end|>", "im_end", "assistant", "[n]", *"<|>\\n\n"]
 HOSTILE = st.lists(st.sampled_from(PIECES), max_size=8).map("".join)
@@ -98,6 +101,29 @@ def test_a_system_text_opens_the_next_turn_even_from_another_part(spark, part_by
     assert trained == ["<\\eos><end_of_turn>"]
 
 
+@pytest.mark.parametrize("part_bytes", [1, 3000, 4 << 20])
+def test_a_template_that_reads_neighbours_gives_one_text_at_any_part_size(spark, part_bytes):
+    merging = ChatFormat(
+        "{% for m in messages %}{{ m.role if m.role != messages[loop.index0 - 1].role }}"
+        "{{ loop.previtem.content }}{{ messages[loop.index + 1].content }}{{ loop.revindex }}"
+        "{{ '.' if loop.nextitem.role != m.role }}{{ messages[1].content }}{% endfor %}"
+    )
+    rows = [(7, n, f"role{n // 3}", f"<{n}>") for n in range(60)]
+    parts = sorted(format_conversations(turns(spark, rows), merging, part_bytes).collect())
+    whole = compile_template(merging.template)([{"role": r, "content": t} for *_, r, t in rows])
+    assert "".join(part.text for part in parts) == whole.text
+
+
+def test_a_template_that_cannot_be_split_is_refused_even_without_conversations(spark):
+    with pytest.raises(TemplateError, match="single value"):
+        format_conversations(turns(spark, []), ChatFormat("{{ messages | tojson }}"))
+
+
+def test_the_round_trip_of_the_sample_equals_its_sql(spark, tiny_folder):
+    found = queries.chat_round_trip(spark, tiny_folder)
+    assert_matches_sql(found, tiny_folder, queries.CHAT_ROUND_TRIP_SQL)
+
+
 def test_turns_under_role_headers():
     messages = [{"role": "user", "content": "Hi"}, {"role": "assistant", "content": "Yes"}]
     text, [(start, end)] = compile_template(LLAMA3.template)(messages)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
+from contextlib import suppress
+
 import pytest
 
 from tillstar.llm.templating import closures
-from tillstar.llm.templating.closures import compile_template
+from tillstar.llm.templating.closures import compile_template, reach_in_parts
 from tillstar.llm.templating.folding import fold
 from tillstar.llm.templating.operations import Excerpt, TemplateError
 from tillstar.llm.templating.syntax import parse
@@ -30,6 +33,8 @@ RENDERINGS = {
     "{% endif %}{% endfor %}": "abc",
     "{% for a in [1, 2] %}{% for b in 'xy' %}{{ b }}{% endfor %}{{ loop.index }}"
     "{% endfor %}": "xy1xy2",
+    "{% for a in 'xyz' %}{{ loop.previtem }}{{ loop.revindex }}{{ loop.revindex0 }}"
+    "{{ loop['nextitem'] }} {% endfor %}": "32y x21z y10 ",
     "{% for name in [1] %}{{ name }}{% endfor %}{{ name }}": "1bot",
     "{% set n = 1 %}{% for m in messages %}{% set n = n + 1 %}{{ n }}{% endfor %}{{ n }}": "2221",
     "{% if messages %}{% set name = 'new' %}{% endif %}{{ name }}": "new",
@@ -69,6 +74,8 @@ def test_generation_blocks_give_spans_in_code_points():
         "{{ '{0.real}'.format(1) }}",
         "{{ messages | attr('pop') }}",
         "{% include 'file' %}",
+        "{% for m in messages %}{{ loop.cycle }}{% endfor %}",
+        "{% for m in [1] %}{% set outer = loop %}{{ outer['indx'] }}{% endfor %}",
         "{% if x %}",
         "{% endfor %}",
         "{% for x in y %}{% endif %}",
@@ -103,7 +110,86 @@ def test_misuse_fails_when_it_is_reached(value):
         render(MESSAGES)
 
 
-@pytest.mark.parametrize("source", ["{{ messages[2] }}", "{{ messages[1:] }}", "no loop"])
+def in_loop(expression, values="messages"):
+    return "{% for m in " + values + " %}{{ " + expression + " }}{% endfor %}"
+
+
+@pytest.mark.parametrize(
+    ("source", "ends", "neighbours"),
+    [
+        ("no loop", 0, 0),
+        (in_loop("m.role ~ loop.revindex ~ messages | length"), 0, 0),
+        ("{{ messages and messages[0].role }}{{ (messages | last).role }}", 1, 0),
+        (in_loop("loop.previtem.role", "messages[-500:]"), 0, 1),
+        (in_loop("messages[loop.index0 - 1].role"), 1, 1),
+        ("{% set rest = messages[1:] %}" + in_loop("rest[loop.index].role", "rest"), 3, 3),
+        ("{% if x %}" + in_loop("1") + "{% else %}" + in_loop("2") + "{% endif %}", 0, 0),
+    ],
+)
+def test_the_reach_is_read_from_the_tree(source, ends, neighbours):
+    reach = reach_in_parts(source)
+    assert (reach.ends, reach.neighbours) == (ends, neighbours)
+
+
+@pytest.mark.parametrize(
+    "source",
+    [
+        in_loop("1") * 2,
+        "{% for a in 'xy' %}" + in_loop("1") + "{% endfor %}",
+        "{% set all = [messages] %}",
+        "{{ messages | tojson }}",
+        "{{ messages[1000] }}",
+        in_loop("m in messages"),
+        in_loop("messages[loop.revindex0]"),
+        in_loop("messages[loop.index0 // 2]"),
+        in_loop("messages[loop.index0:] | length"),
+        in_loop("loop[m.role]"),
+        in_loop("messages[loop.index0]", "(messages if x else 'abc')"),
+    ],
+)
+def test_a_template_of_unbounded_reach_is_refused_before_it_sees_a_message(source):
+    with pytest.raises(TemplateError, match="cannot be rendered in parts"):
+        reach_in_parts(source)
+
+
+def test_every_accepted_template_gives_one_text_in_parts_of_any_size():
+    def number(depth, in_pass):
+        fields = ["index", "index0", "index0", "revindex", "revindex0", "length"] * in_pass
+        plain = chance.choice(["0", "1", "2", "-1", "-3", *(f"loop.{name}" for name in fields)])
+        if not depth:
+            return plain
+        other = number(depth - 1, in_pass)
+        forms = [f"({plain} + {other})", f"({other} - {plain})", f"({plain} if flag else {other})"]
+        return chance.choice([plain, *forms, f"({view(depth - 1)} | length - {plain})"])
+
+    def view(depth):
+        if not depth:
+            return "messages"
+        inner, (start, stop) = view(depth - 1), chance.choices(["", number(depth - 1, False)], k=2)
+        return chance.choice([inner, f"{inner}[{start}:{stop}]", f"({inner}[1:] or messages)"])
+
+    def in_parts(render, reach, size):
+        for at in range(0, len(turns), size):
+            near = range(at - reach.neighbours, at + size + reach.neighbours)
+            ends = [*range(reach.ends), *range(len(turns) - reach.ends, len(turns))]
+            context = {place: turn for place, turn in enumerate(turns) if place in [*near, *ends]}
+            yield render(Excerpt(turns[at : at + size], at, len(turns), context)).text
+
+    chance, accepted = random.Random(1), {}
+    turns = [{"content": f"<{place}>"} for place in range(30)]
+    for _ in range(400):
+        outside, inside = (f"{view(2)}[{number(2, in_pass)}].content" for in_pass in (False, True))
+        flag = "{% set flag = messages | length > " + chance.choice(["0", "99"]) + " %}"
+        source = flag + "{{ " + outside + " }}" + in_loop(inside, view(2)) * (chance.random() < 0.9)
+        with suppress(TemplateError):
+            accepted[source] = reach_in_parts(source)
+    assert len(accepted) > 150
+    for source, reach in accepted.items():
+        render = compile_template(source)
+        assert {"".join(in_parts(render, reach, size)) for size in (1, 7)} == {render(turns).text}
+
+
+@pytest.mark.parametrize("source", ["{{ messages[2] }}", "{{ messages[1:] }}", in_loop("1") * 2])
 def test_a_template_that_needs_the_whole_refuses_an_excerpt(source):
     with pytest.raises(TemplateError, match="part"):
         compile_template(source)(Excerpt(MESSAGES[1:2], 1, 3, {0: MESSAGES[0]}))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,10 +13,11 @@ from tillstar.llm.batches import limit_batches
 from tillstar.llm.chat_formats import CHATML, ChatFormat
 from tillstar.llm.columns import record, valid_text
 from tillstar.llm.storage import settle
-from tillstar.llm.templating.closures import compile_template
+from tillstar.llm.templating.closures import compile_template, reach_in_parts
 from tillstar.llm.templating.operations import Excerpt
+from tillstar.llm.templating.reach import Reach
 from tillstar.operators.ordering import running_totals
-from tillstar.operators.partitioning import join_totals, splittable_join
+from tillstar.operators.partitioning import splittable_join
 
 _RENDERED = """
     part long, is_whole boolean, text string, loss_spans array<struct<start: long, end: long>>
@@ -32,27 +33,28 @@ def format_conversations(
 
     ``loss_spans`` are the ``start, end``, in code points, of the template's generation blocks. A
     conversation is one whole part, number 0, unless it is larger than ``part_bytes``. It is then
-    rendered by many tasks, in parts of whole turns whose texts add up to the whole. For that, the
-    template must loop once over the messages or a slice of them, and read no other message than
-    the current, the first and the last. Any other fails the job, and never gives a wrong text.
+    rendered by many tasks, in parts of whole turns whose texts add up to the whole. Each part is
+    sent the other messages that the template can read from there. So the template may loop once
+    over the messages or a slice of them, and pick messages at fixed distances from the current one
+    and from the ends. Any other is refused, however short the conversations are.
 
     Turns are ordered by ``turn``, null last, and ties by role and then text. A null role or text is
     empty, repeated rows are all rendered, and rows with a null ``conv_id`` form one conversation.
-    Other columns are ignored, and an empty table gives no rows. A malformed template raises
-    ``TemplateError`` at once, and one that refuses a conversation fails the job.
+    Other columns are ignored, and an empty table gives no rows. A malformed or refused template
+    raises ``TemplateError`` at once. One that raises an error itself, or whose output is out of all
+    proportion to the messages of a part, fails the job.
     """
+    reach = reach_in_parts(chat_format.template, chat_format.constants)
     render = compile_template(chat_format.template, chat_format.constants)
 
     def escaped(turn: dict) -> dict:
         role, content = chat_format.escape_role(turn["role"]), chat_format.escape(turn["content"])
         return {"role": role, "content": content}
 
-    def messages_of(part: dict) -> list[dict] | Excerpt:
+    def messages_of(part: dict) -> Excerpt:
         messages = [escaped(turn) for turn in part["messages"]]
-        if part["is_whole"]:
-            return messages
-        ends = {0: escaped(part["opening"]), part["total"] - 1: escaped(part["closing"])}
-        return Excerpt(messages, part["offset"], part["total"], ends)
+        context = {other["place"]: escaped(other["message"]) for other in part.get("context") or ()}
+        return Excerpt(messages, part.get("offset") or 0, part["total"], context)
 
     def render_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,12 +66,12 @@ def format_conversations(
 
     limit_batches(turns.sparkSession)
     labels = {"conv_id": F.col("key.conv_id"), "is_whole": F.size("messages") == F.col("total")}
-    parts = _parts(turns, part_bytes).withColumns(labels).drop("key")
+    parts = _parts(turns, part_bytes, reach).withColumns(labels).drop("key")
     schema = StructType([parts.schema["conv_id"], *StructType.fromDDL(_RENDERED)])
     return parts.mapInArrow(render_parts, schema)
 
 
-def _parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+def _parts(turns: DataFrame, part_bytes: int, reach: Reach) -> DataFrame:
     """The ordered ``messages`` of each part. None is gathered before its size is known."""
     role, content = valid_text("role"), valid_text("text")
     message = record(unnumbered=F.isnull("turn"), turn=F.col("turn"), role=role, content=content)
@@ -90,11 +92,39 @@ def _parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     long_rows = rows.join(long_keys, "key", "left_semi")
     long_rows = settle(long_rows.withColumn("copy", F.monotonically_increasing_id()))
     measures = {"turns": F.lit(1), "bytes": F.col("weight")}
-    placed = running_totals(long_rows, ["message", "copy"], measures, ["key"])
-    ends = long_rows.groupBy("key").agg(
-        F.min("message").alias("opening"), F.max("message").alias("closing")
+    placed = settle(
+        running_totals(long_rows, ["message", "copy"], measures, ["key"]).select(
+            "key",
+            "message",
+            F.floor(F.col("bytes_before") / part_bytes).alias("part"),
+            F.col("turns_before").alias("place"),
+            F.col("turns_overall").alias("total"),
+        )
     )
-    split = placed.groupBy("key", F.floor(F.col("bytes_before") / part_bytes).alias("part")).agg(
-        messages, F.min("turns_before").alias("offset"), F.min("turns_overall").alias("total")
+    extent = F.min("place").alias("offset"), F.min("total").alias("total")
+    split = placed.groupBy("key", "part").agg(messages, *extent)
+    if reach.ends or reach.neighbours:
+        extents = placed.groupBy("key", "part").agg(*extent, (F.max("place") + 1).alias("end"))
+        split = split.join(_contexts(extents, placed, reach), ["key", "part"], "left")
+    return whole.unionByName(split, allowMissingColumns=True)
+
+
+def _contexts(extents: DataFrame, placed: DataFrame, reach: Reach) -> DataFrame:
+    """For each part, the ``place`` and ``message`` of all that it can read beyond its own."""
+
+    def places(first: Column, count: int) -> Column:
+        return F.slice(F.sequence(first, first + count), 1, count)
+
+    wanted = F.array_union(
+        F.concat(places(F.lit(0), reach.ends), places(F.col("total") - reach.ends, reach.ends)),
+        F.concat(
+            places(F.col("offset") - reach.neighbours, reach.neighbours),
+            places(F.col("end"), reach.neighbours),
+        ),
+    )
+    return (
+        extents.select("key", "part", F.explode(wanted).alias("place"))
+        .join(placed.select("key", "place", "message"), ["key", "place"])
+        .groupBy("key", "part")
+        .agg(F.collect_list(F.struct("place", "message")).alias("context"))
     )
-    return whole.unionByName(join_totals(split, ends, ["key"]), allowMissingColumns=True)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm import settings
+from tillstar.llm.chat import format_conversations
+from tillstar.llm.chat_audit import conversation_digests
 from tillstar.llm.decontamination import find_contamination
 from tillstar.llm.lexical_search import build_lexical_index, search_lexical_index
 from tillstar.llm.licenses import scan_licenses
@@ -23,6 +25,21 @@ from tillstar.llm.warc import read_archives, resolve_revisits, write_archives
 from tillstar.sources.scratch import scratch_path
 
 # What some of the queries return, in DuckDB's SQL.
+CHAT_ROUND_TRIP_SQL = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS whole,
+           string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn, role, text) AS loss
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(whole) AS turns_sha256, length(loss) AS loss_chars,
+       sha256(loss) AS loss_sha256,
+       length(whole) + n_turns * length('<|im_start|><|im_end|>')
+           + len(regexp_extract_all(whole, '\\|<\|im_(start|end)\|>')) AS formatted_chars
+FROM joined
+"""
 BEST_DOCUMENTS_SQL = r"""
 WITH texts AS (
     SELECT true AS is_item, item_id AS id, text FROM benchmark
@@ -139,6 +156,16 @@ def pseudonymized_documents(spark: SparkSession, data: str) -> DataFrame:
     return pseudonymize(_texts(spark, data), settings.pseudonym_key(spark))
 
 
+def formatted_conversations(spark: SparkSession, data: str) -> DataFrame:
+    """Every conversation in ChatML, with the spans that carry the loss."""
+    return format_conversations(read_table(spark, data, "conversations"))
+
+
+def chat_round_trip(spark: SparkSession, data: str) -> DataFrame:
+    """Format every conversation, and return digests of the turns and spans that are read back."""
+    return conversation_digests(formatted_conversations(spark, data))
+
+
 def best_documents(spark: SparkSession, data: str) -> DataFrame:
     """The ten documents with the highest BM25 score for each benchmark item."""
     index = build_lexical_index(_texts(spark, data))

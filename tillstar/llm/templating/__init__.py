@@ -1,6 +1,7 @@
 """A sandboxed compiler for the part of the Jinja language that chat templates use.
 
-``syntax`` parses a template into a tree, ``folding`` evaluates what is constant, and ``closures``
-turns the rest into Python functions. No template text ever reaches ``eval``, and a template can
-only apply the ``operations`` listed for it to plain data: it has no way to a Python attribute.
+``syntax`` parses a template into a tree, ``folding`` evaluates what is constant, ``reach`` finds
+out which messages it reads, and ``closures`` turns it into Python functions. No template text ever
+reaches ``eval``, and a template can only apply the ``operations`` listed for it to plain data: it
+has no way to a Python attribute.
 """

@@ -52,6 +52,8 @@ class Budget:
 def cost(operation: Callable, arguments: Sequence) -> int:
     """The characters that an operation reads or writes, to within a small factor."""
     match arguments:
+        case (Excerpt(), _, _) if operation is OPERATORS["slice"]:
+            return 1
         case (text, old, new) if operation is FILTERS["replace"]:
             inserted = as_text(text).count(old) * _weight(new)
         case (values, separator) if operation is FILTERS["join"]:

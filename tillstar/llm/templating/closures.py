@@ -7,7 +7,8 @@ from typing import Any, NamedTuple
 
 from tillstar.llm.templating.budget import FREE_OPERATIONS, Budget
 from tillstar.llm.templating.folding import fold
-from tillstar.llm.templating.operations import MISUSE, Excerpt, TemplateError, as_text
+from tillstar.llm.templating.operations import MISUSE, Excerpt, LoopPass, TemplateError, as_text
+from tillstar.llm.templating.reach import Reach, reach_of
 from tillstar.llm.templating.syntax import parse
 from tillstar.llm.templating.tree import (
     Apply,
@@ -65,10 +66,7 @@ def compile_template(
     A rendering that overdraws its ``Budget`` raises ``TemplateError``; none is ever cut short.
     """
     constants = dict(constants or {})
-    try:
-        run = _body(fold(parse(source), constants))
-    except RecursionError as error:
-        raise TemplateError("the template is nested too deeply") from error
+    run, _ = _compiled(source, constants)
 
     def render(messages: Sequence[Mapping] | Excerpt) -> Rendering:
         is_excerpt = isinstance(messages, Excerpt)
@@ -81,13 +79,29 @@ def compile_template(
             run({**constants, "messages": messages, _BUDGET: output.budget}, output)
         except MISUSE as error:
             raise TemplateError(str(error)) from error
-        if is_excerpt and output.excerpt_loops != 1:
-            raise TemplateError("to render in parts, a template must loop over the messages once")
+        if output.excerpt_loops > 1:
+            raise TemplateError("to render in parts, a template may loop over the messages once")
         return Rendering("".join(output.pieces), output.spans)
 
     return render
 
 
+def reach_in_parts(source: str, constants: Mapping[str, Any] | None = None) -> Reach:
+    """The context that a template's excerpts need. Raises ``TemplateError`` if none is enough."""
+    _, reach = _compiled(source, constants or {})
+    if reach.obstacle:
+        raise TemplateError(f"the template cannot be rendered in parts: {reach.obstacle}")
+    return reach
+
+
+def _compiled(source: str, constants: Mapping[str, Any]) -> tuple[Step, Reach]:
+    try:
+        body = fold(parse(source), constants)
+        return _body(body), reach_of(body)
+    except RecursionError as error:
+        raise TemplateError("the template is nested too deeply") from error
+
+
 def _body(body: Body) -> Step:
     steps = [_statement(statement) for statement in body]
 
@@ -115,26 +129,19 @@ def _statement(statement: Statement) -> Step:
 
 
 def _loop(name: str, source: Callable[[Scope], Any], body: Step) -> Step:
-    def passes(values: Sequence, first: int, total: int, scope: Scope, output: _Output) -> None:
-        output.budget.spend(len(values))
-        for index, value in enumerate(values, first):
-            loop = {
-                "index0": index,
-                "index": index + 1,
-                "first": index == 0,
-                "last": index == total - 1,
-                "length": total,
-            }
-            body({**scope, name: value, "loop": loop}, output)
+    def passes(values: Sequence | Excerpt, indexes: range, scope: Scope, output: _Output) -> None:
+        output.budget.spend(len(indexes))
+        for index in indexes:
+            body({**scope, name: values[index], "loop": LoopPass(values, index)}, output)
 
     def run(scope: Scope, output: _Output) -> None:
         values = source(scope)
         if isinstance(values, Excerpt):
             output.muted, output.excerpt_loops = False, output.excerpt_loops + 1
-            passes(values.messages, values.offset, values.total, scope, output)
+            passes(values, values.own_indexes, scope, output)
             output.muted = not output.closes
         elif values:
-            passes(values, 0, len(values), scope, output)
+            passes(list(values), range(len(values)), scope, output)
 
     return run
 

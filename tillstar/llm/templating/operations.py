@@ -25,30 +25,58 @@ class Excerpt:
     offset: int
     total: int
     context: Mapping[int, Mapping]
+    sliced_to: range | None = None
 
     @property
     def end(self) -> int:
         """The place after that of its last message."""
         return self.offset + len(self.messages)
 
+    @property
+    def own_indexes(self) -> range:
+        """The indexes under which its own messages are found."""
+        start, stop = self._places.start, self._places.stop
+        return range(max(self.offset, start) - start, min(self.end, stop) - start)
+
     def __len__(self) -> int:
-        return self.total
+        return len(self._places)
 
     def __getitem__(self, index: int | slice) -> Mapping | Excerpt:
-        place = range(self.total)[index]
+        place = self._places[index]
         if isinstance(place, range):
-            return self._within(place)
+            return Excerpt(self.messages, self.offset, self.total, self.context, place)
         if self.offset <= place < self.end:
             return self.messages[place - self.offset]
         if place in self.context:
             return self.context[place]
         raise TemplateError("the template reads messages outside this part of a long conversation")
 
-    def _within(self, places: range) -> Excerpt:
-        start, stop = (max(0, bound - self.offset) for bound in (places.start, places.stop))
-        context = {place - places.start: message for place, message in self.context.items()}
-        offset = max(0, self.offset - places.start)
-        return Excerpt(self.messages[start:stop], offset, len(places), context)
+    @property
+    def _places(self) -> range:
+        return range(self.total) if self.sliced_to is None else self.sliced_to
+
+
+class LoopPass:
+    """What a template knows as ``loop``. Its fields are worked out only when they are read."""
+
+    def __init__(self, values: Sequence | Excerpt, index: int) -> None:
+        self.values, self.index = values, index
+
+    def __repr__(self) -> str:
+        return "loop"
+
+
+LOOP_FIELDS: dict[str, Callable[[Sequence, int], Any]] = {
+    "index0": lambda values, index: index,
+    "index": lambda values, index: index + 1,
+    "revindex0": lambda values, index: len(values) - index - 1,
+    "revindex": lambda values, index: len(values) - index,
+    "first": lambda values, index: index == 0,
+    "last": lambda values, index: index == len(values) - 1,
+    "length": lambda values, index: len(values),
+    "previtem": lambda values, index: values[index - 1] if index else None,
+    "nextitem": lambda values, index: _item(values, index + 1),
+}
 
 
 def as_text(value: Any) -> str:
@@ -61,6 +89,8 @@ def as_text(value: Any) -> str:
 def _item(container: Any, key: Any) -> Any:
     if isinstance(container, dict):
         return container.get(key)
+    if isinstance(container, LoopPass):
+        return LOOP_FIELDS[key](container.values, container.index)
     if isinstance(container, list | str | Excerpt) and isinstance(key, int):
         return container[key] if -len(container) <= key < len(container) else None
     return None
