@@ -65,6 +65,14 @@ _GNU_MANUAL_HEADER = """
     Front-Cover Texts, and no Back-Cover Texts. A copy of the license is included in the section
     entitled "GNU Free Documentation License".
 """
+# The Apache licence often comes without the appendix that quotes its header.
+_APACHE_GRANT = """
+    Grant of Copyright License. Subject to the terms and conditions of this License, each
+    Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free,
+    irrevocable copyright license to reproduce, prepare Derivative Works of, publicly display,
+    publicly perform, sublicense, and distribute the Work and such Derivative Works in Source or
+    Object form.
+"""
 _COMMONS_VARIANTS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 _COMMONS_TERMS = {
     "BY": "Attribution",
@@ -78,6 +86,7 @@ _COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
 def standard_templates() -> list[LicenseTemplate]:
     """Texts and file headers of the common open licences, and one-line notices of them."""
     templates = read_templates(files(__package__) / "license_texts")
+    templates.append(LicenseTemplate("Apache-2.0", _APACHE_GRANT))
     for license, (name, version) in _GNU_LICENSES.items():
         grant = f"{name} as published by the Free Software Foundation, either version {version}"
         header = _GNU_HEADER.format(name=name, grant=grant)

@@ -154,7 +154,10 @@ class _Scanner:
         return _undominated(F.flatten(F.transform(templates, windows_of)))
 
     def _windows(self, hits: Column, template: Column) -> Column:
-        """For each hit, the window from there to another with the best margin, if it matches."""
+        """For each hit, the window from there to another with the best margin, if it matches.
+
+        A start is passed over if too few hits follow it, or if a word earlier is surely better.
+        """
         gain, loss = 2 * self._threshold.denominator, self._threshold.numerator
 
         def best_from(first: Column, at: Column) -> Column:
@@ -182,8 +185,10 @@ class _Scanner:
             none = record(margin=F.lit(-1).cast("long"), shared=F.lit(0), length=F.lit(0))
             start = record(shared=F.lit(0), has_phrase=F.size(template.required) == 0, best=none)
             is_dense = F.get(hits, at + template.fewest - 1).place - first.place < template.most
-            within_reach = F.slice(hits, at + 1, template.most)
-            return F.when(is_dense, F.aggregate(within_reach, start, extended, finished))
+            before = F.get(hits, at - 1)
+            is_late = ((before.place == first.place - 1) & before.always_counts).eqNullSafe(True)
+            best = F.aggregate(F.slice(hits, at + 1, template.most), start, extended, finished)
+            return F.when(~is_late & is_dense, best)
 
         return F.array_compact(F.transform(hits, best_from))
 
@@ -192,7 +197,8 @@ def _hits(words: Column, known: Column, template: Column) -> Column:
     """A template's hits in order of ``place``.
 
     In a window that reaches back to ``used_up_at``, a hit's bigram has already occurred as often as
-    the template has it. If the required phrase ends with the hit, it starts at ``phrase_at``.
+    the template has it. A hit that ``always_counts`` uses up no later one within a window's reach.
+    If the required phrase ends with the hit, it starts at ``phrase_at``.
     """
 
     def numbered(one: Column) -> Column:
@@ -201,12 +207,18 @@ def _hits(words: Column, known: Column, template: Column) -> Column:
 
     def described(by_bigram: Column) -> Column:
         def hit(one: Column, at: Column) -> Column:
-            earlier = F.get(by_bigram, at - F.element_at(template.counts, one.number))
-            used_up_at = F.when(earlier.number == one.number, earlier.place).otherwise(-1)
+            def recurrence(direction: int) -> Column:
+                other = F.get(by_bigram, at + direction * F.element_at(template.counts, one.number))
+                return F.when(other.number == one.number, other.place)
+
             opening = one.place + 2 - F.size(template.required)
             phrase = F.transform(template.required, lambda _, skip: F.get(words, opening + skip))
-            phrase_at = F.when(phrase == template.required, opening).otherwise(-1)
-            return record(place=one.place, used_up_at=used_up_at, phrase_at=phrase_at)
+            return record(
+                place=one.place,
+                used_up_at=F.coalesce(recurrence(-1), F.lit(-1)),
+                always_counts=F.coalesce(recurrence(1) - one.place > template.most, F.lit(True)),
+                phrase_at=F.when(phrase == template.required, opening).otherwise(-1),
+            )
 
         return F.transform(by_bigram, hit)
 
