@@ -18,6 +18,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tillstar.llm import queries
 from tillstar.llm.anchors import passages
 from tillstar.llm.batches import flat_bytes
+from tillstar.llm.repeat_tasks import Routing, list_anchors
 from tillstar.llm.repeats import remove_repeated_passages
 from tillstar.llm.suffix_array import permuted_common_prefixes, suffix_array
 
@@ -113,14 +114,23 @@ def test_boundaries_and_odd_rows(spark):
     assert_exact(spark, [*rows, (None, copied), (None, prose(2, 30)), (None, prose(2, 30))])
 
 
-@pytest.mark.parametrize("window", [12, 50])
-def test_small_shards_and_a_frequent_phrase_change_nothing(spark, like_a_cluster, window):
+@pytest.mark.parametrize(("buckets", "hops"), [(1, 1), (40, 1), (60_000, 2), (8_000_000, 3)])
+def test_a_batch_gives_few_rows_however_many_buckets_there_are(buckets, hops):
+    bodies = [prose(seed, 500).encode() for seed in range(40)]
+    routing = Routing.reaching(buckets, 256)
+    (listed,) = list_anchors([pa.record_batch({"text_id": range(40), "body": bodies})], 50, routing)
+    assert routing.hops == hops and routing.buckets >= buckets
+    assert len(listed) == routing.fan_out <= 256
+
+
+@pytest.mark.parametrize(("window", "fan_out"), [(12, 256), (50, 256), (50, 2)])
+def test_small_shards_and_a_frequent_phrase_change_nothing(spark, like_a_cluster, window, fan_out):
     chance, phrase = random.Random(window), prose(0, 7)
     rows = [
         (doc_id, f"{prose(chance.randrange(60), 5)} {phrase} {prose(chance.randrange(60), 5)}")
         for doc_id in chance.sample(range(1000), 400)
     ]
-    assert_exact(spark, rows, window, shard_bytes=4096)
+    assert_exact(spark, rows, window, shard_bytes=4096, fan_out=fan_out)
 
 
 def test_empty_table_and_nothing_shared(spark):

@@ -49,6 +49,17 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def counting_order(values: np.ndarray, limit: int) -> np.ndarray:
+    """The stable order of numbers from 0 to below a limit of at most 2 ** 32, in linear time.
+
+    NumPy sorts keys of up to 16 bits by counting, so wider ones are sorted a half at a time.
+    """
+    order = values.astype(np.uint8 if limit <= 1 << 8 else np.uint16).argsort(kind="stable")
+    if limit > 1 << 16:
+        return order.take(counting_order(values.take(order) >> 16, (limit - 1 >> 16) + 1))
+    return order
+
+
 def portions(values: pa.Array, budget: int) -> Iterator[pa.Array]:
     """Consecutive slices of at most ``budget`` bytes or list items; a larger value stands alone."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ import zstandard
 from tillstar.llm.anchors import passages
 from tillstar.llm.batches import (
     as_lists,
+    counting_order,
     flat_bytes,
     offsets_of,
     portions,
@@ -21,37 +23,57 @@ from tillstar.llm.batches import (
 from tillstar.llm.suffix_array import permuted_common_prefixes, suffix_array
 
 _BYTES_AT_ONCE = 9 << 20
-# A passage as it travels to its anchor's bucket. The bucket fixes the other bits of the hash.
+# A passage as it travels to its anchor's bucket. The bucket fixes the other bits of the hash, and
+# ``route`` holds the digits of its number that have not been followed yet.
 _ENTRY = np.dtype(
-    [("anchor", "<u4"), ("text_id", "<i8"), ("start", "<i4"), ("windows", "<u2"), ("shared", "?")]
+    {
+        "names": ["anchor", "route", "text_id", "start", "windows", "shared"],
+        "formats": ["<u4", "<u4", "<i8", "<i4", "<u2", "?"],
+    }
 )
 _NO_WINDOW = -1
 
 
-def list_anchors(batches: Iterator[pa.RecordBatch], window: int, buckets: int):
-    """From ``text_id, body`` to ``bucket, entries``: all passages, packed by their anchor's bucket.
+class Routing(NamedTuple):
+    """How entries reach any of many buckets, though a task addresses only ``fan_out`` of them.
 
-    An anchor that recurs within the batch is already known to be shared. Only one of its passages
-    goes to its own bucket, and the rest are spread by text, so a frequent anchor fills no bucket.
+    Each hop shifts one digit of the destination into the number of the bucket that an entry is in,
+    and one digit of its origin out, as in a de Bruijn network. All buckets stay equally full.
     """
+
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def reaching(cls, buckets: int, most_fan_out: int) -> Routing:
+        """The fewest hops, and then the smallest fan-out, that reach so many buckets."""
+        hops = next(hops for hops in count(1) if most_fan_out**hops >= buckets)
+        return cls(next(fan_out for fan_out in count(1) if fan_out**hops >= buckets), hops)
+
+    @property
+    def buckets(self) -> int:
+        return self.fan_out**self.hops
+
+
+def list_anchors(batches: Iterator[pa.RecordBatch], window: int, routing: Routing):
+    """From ``text_id, body`` to ``bucket, entries``: all passages, packed for their first hop."""
     for batch in batches:
         for bodies in portions(batch["body"], _BYTES_AT_ONCE):
             anchors, texts, starts, windows = passages(*flat_bytes(bodies), window)
             text_ids = batch["text_id"].to_numpy()[bodies.offset - batch["body"].offset + texts]
-            recurs, is_surplus = _recurring(anchors)
-            entries = np.empty(len(anchors), _ENTRY)
-            for name, values in zip(_ENTRY.names, (anchors, text_ids, starts, windows, recurs)):
+            routes = (anchors >> 32).astype(np.uint32) % routing.buckets
+            entries = np.zeros(len(anchors), _ENTRY)
+            for name, values in zip(_ENTRY.names, (anchors, routes, text_ids, starts, windows)):
                 entries[name] = values
-            home = (anchors >> np.uint64(32)).view(np.int64)
-            spread = text_ids + (text_ids >> 33) * 7919 + (starts >> 16)
-            targets = np.where(is_surplus, spread, home) % buckets
-            ordered = np.sort(targets << 32 | np.arange(len(targets)))
-            firsts = np.flatnonzero(run_starts(ordered >> 32))
-            entries = entries.take(ordered & 0xFFFFFFFF)
-            packed = [_pack(entries[a:b]) for a, b in pairwise([*firsts, len(entries)])]
-            yield pa.record_batch(
-                {"bucket": ordered[firsts] >> 32, "entries": pa.array(packed, pa.binary())}
-            )
+            origin = int(anchors.sum()) % routing.buckets
+            yield _sent_on(entries, anchors, origin, routing, routing.hops)
+
+
+def relay(bucket: pa.Table, routing: Routing, hops_left: int) -> pa.Table:
+    """From ``bucket, entries`` of one bucket to the same entries, packed for their next hop."""
+    entries = _entries_of(bucket)
+    anchors = entries["anchor"].astype(np.uint64) << 32 | entries["route"]
+    return pa.table(_sent_on(entries, anchors, bucket["bucket"][0].as_py(), routing, hops_left))
 
 
 def shared_passages(bucket: pa.Table) -> pa.Table:
@@ -59,7 +81,7 @@ def shared_passages(bucket: pa.Table) -> pa.Table:
 
     A range is its first window's position times 2 ** 16, plus its number of windows.
     """
-    entries = np.concatenate([_unpack(packed.as_py()) for packed in bucket["entries"]])
+    entries = _entries_of(bucket)
     entries = entries[entries["shared"] | _recurring(entries["anchor"])[0]]
     ranges = entries["start"].astype(np.int64) << 16 | entries["windows"]
     return pa.table({"text_id": entries["text_id"].copy(), "range": ranges})
@@ -104,6 +126,32 @@ def search_shard(shard: pa.Table, window: int) -> pa.Table:
     return pa.table({"digest": shard["digest"], "runs": as_lists(runs, run_offsets)})
 
 
+def _sent_on(
+    entries: np.ndarray, anchors: np.ndarray, bucket: int, routing: Routing, hops_left: int
+) -> pa.RecordBatch:
+    """Pack entries by the next digit of their route.
+
+    An anchor that recurs among them is already known to be shared. Only one of its passages goes on
+    to its own bucket, and the rest are spread by text, so a frequent anchor fills no bucket.
+    """
+    recurs, is_surplus = _recurring(anchors)
+    entries["shared"] |= recurs
+    text_ids, starts = entries["text_id"][is_surplus], entries["start"][is_surplus]
+    spread = text_ids + (text_ids >> 33) * 7919 + (starts >> 16)
+    entries["route"][is_surplus] = spread % routing.fan_out**hops_left
+    entries["route"], digits = np.divmod(entries["route"], routing.fan_out)
+    order = counting_order(digits, routing.fan_out)
+    entries, digits = entries.take(order), digits.take(order)
+    firsts = np.flatnonzero(run_starts(digits))
+    packed = [_pack(entries[a:b]) for a, b in pairwise([*firsts, len(entries)])]
+    targets = (bucket * routing.fan_out + digits[firsts].astype(np.int64)) % routing.buckets
+    return pa.record_batch({"bucket": targets, "entries": pa.array(packed, pa.binary())})
+
+
+def _entries_of(bucket: pa.Table) -> np.ndarray:
+    return np.concatenate([_unpack(packed.as_py()) for packed in bucket["entries"]])
+
+
 def _recurring(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Masks of the values that occur more than once, and of all but one of each of those."""
     order = np.argsort(values)

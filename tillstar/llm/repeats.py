@@ -8,6 +8,8 @@ route windows, and rule out those whose anchor occurs nowhere else.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +20,16 @@ from tillstar.llm.anchors import LONGEST_WINDOW, anchor_length
 from tillstar.llm.batches import limit_batches
 from tillstar.llm.columns import id_order, or_empty, record
 from tillstar.llm.storage import settle, tasks_for
+from tillstar.operators.partitioning import join_totals
 
+_LISTED = "bucket long, entries binary"
 _RUNS = "digest binary, runs array<struct<start: int, end: int, earliest: long>>"
 _NO_SPANS = "array<struct<start: int, end: int>>"
 _SHARDS_PER_TASK = 64
 
 
 def remove_repeated_passages(
-    documents: DataFrame, window: int = 50, shard_bytes: int = 1 << 20
+    documents: DataFrame, window: int = 50, shard_bytes: int = 1 << 20, fan_out: int = 256
 ) -> DataFrame:
     """Cut each byte that lies in ``window`` bytes which a document with a smaller id has too.
 
@@ -34,52 +38,72 @@ def remove_repeated_passages(
     binary, because a cut can fall inside a character. Windows are judged on the input, and never
     reach across documents. A repeat within one document is no reason to cut.
 
-    A null text is empty. Rows with the same id, repeated rows among them, do not cut each other,
-    and a null id is larger than all others. Other columns are ignored, and an empty table gives no
-    rows. A task needs 100 to 200 times ``shard_bytes`` of memory, which changes no result.
+    A null text is empty, and a very long one is searched whole, spread over all shards. Rows with
+    the same id, repeated rows among them, do not cut each other, and a null id is larger than all
+    others. Other columns are ignored, and an empty table gives no rows.
+
+    A task needs 100 to 200 times ``shard_bytes`` of memory, and sends its anchors to at most
+    ``fan_out`` places, from where they are relayed in a large corpus. Neither changes a result.
     """
     if not 1 <= window <= LONGEST_WINDOW:
         raise ValueError(f"the window must have between 1 and {LONGEST_WINDOW} bytes")
+    if fan_out < 2:
+        raise ValueError("a task must be able to send to at least two places")
     limit_batches(documents.sparkSession)
-    body = or_empty("text").cast("binary")
-    rows = documents.select("doc_id", id_order("doc_id").alias("rank"), body.alias("body"))
+    body = or_empty("text").cast("binary").alias("body")
     size = F.octet_length("body")
-
-    # Copies are searched once, as their earliest document. The stored ids are stable.
-    distinct = rows.where(size >= window).groupBy("body").agg(F.min("rank").alias("rank"))
+    # The stored ids are stable, and stand in for the texts wherever those need not move.
     labels = {"text_id": F.monotonically_increasing_id(), "digest": _digest("body"), "size": size}
-    texts = settle(distinct.withColumns(labels))
-    occurrences = _shared_passages(texts, window, shard_bytes)
-    found = _repeated_spans(occurrences, _search(occurrences, window, shard_bytes))
+    rows = documents.select("doc_id", id_order("doc_id").alias("rank"), body)
+    rows = settle(rows.withColumns(labels))
+    texts = rows.where(F.col("size") >= window)
 
-    verdicts = texts.join(found, "text_id", "left").select(
-        "digest", F.col("rank").alias("first_rank"), "spans"
-    )
-    whole = F.array(record(start=F.lit(0), end=size))
-    spans = F.when(F.col("rank") > F.col("first_rank"), whole).otherwise(F.col("spans"))
+    copies = _later_copies(texts)
+    originals = texts.join(copies, "text_id", "left_anti")
+    occurrences = _cut_out(texts, _shared_ranges(originals, window, shard_bytes, fan_out), window)
+    found = _repeated_spans(occurrences, _search(occurrences, window, shard_bytes))
     return (
-        rows.withColumn("digest", _digest("body"))
-        .join(verdicts, "digest", "left")
-        .withColumn("spans", F.coalesce(spans, F.array().cast(_NO_SPANS)))
+        rows.join(found.union(copies), "text_id", "left")
+        .withColumn("spans", F.coalesce("spans", F.array().cast(_NO_SPANS)))
         .select("doc_id", size.cast("long").alias("n_bytes"), "spans", _kept().alias("kept"))
     )
 
 
-def _shared_passages(texts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
-    """``text_id, rank, start, passage`` of the passages whose anchor occurs more than once."""
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """``text_id, spans`` of the texts that equal an earlier one, and so need no search."""
+    ranks = texts.groupBy("digest").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
+    copied = ranks.where(F.col("last") > F.col("first"))
+    later = join_totals(texts, copied, ["digest"]).where(F.col("rank") > F.col("first"))
+    whole = F.array(record(start=F.lit(0), end=F.col("size")))
+    return settle(later.select("text_id", whole.alias("spans")))
+
+
+def _shared_ranges(texts: DataFrame, window: int, shard_bytes: int, fan_out: int) -> DataFrame:
+    """``text_id, ranges``: where the passages lie whose anchor occurs more than once."""
     windows_per_passage = (window - anchor_length(window)) // 2 + 1
     buckets = _shards(texts, "size", shard_bytes * windows_per_passage)
+    routing = repeat_tasks.Routing.reaching(buckets, fan_out)
+
+    def relayed(listed: DataFrame, hops_left: int) -> DataFrame:
+        return listed.groupBy("bucket").applyInArrow(
+            lambda bucket: repeat_tasks.relay(bucket, routing, hops_left), _LISTED
+        )
+
     listed = texts.select("text_id", "body").mapInArrow(
-        lambda batches: repeat_tasks.list_anchors(batches, window, buckets),
-        "bucket long, entries binary",
+        lambda batches: repeat_tasks.list_anchors(batches, window, routing), _LISTED
     )
-    shared = settle(
+    listed = reduce(relayed, reversed(range(1, routing.hops)), listed)
+    return settle(
         listed.groupBy("bucket")
         .applyInArrow(repeat_tasks.shared_passages, "text_id long, range long")
         .groupBy("text_id")
         .agg(F.sort_array(F.collect_list("range")).alias("ranges"))
     )
 
+
+def _cut_out(texts: DataFrame, shared: DataFrame, window: int) -> DataFrame:
+    """``text_id, rank, start, passage`` for each of the shared ranges."""
+
     def passage(body: Column, packed: Column) -> Column:
         start = F.shiftright(packed, 16).cast("int")
         length = packed.bitwiseAND(0xFFFF).cast("int") + window - 1

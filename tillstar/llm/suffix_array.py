@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tillstar.llm.batches import offsets_of, overlapping_words, run_starts
+from tillstar.llm.batches import counting_order, offsets_of, overlapping_words, run_starts
 
 _PENDING = -1
 _SHORTEST_LOOKAHEAD = 1024
@@ -145,7 +145,7 @@ def _scan(slots: np.ndarray, heads: np.ndarray, buckets: np.ndarray) -> None:
     """Walk the slots, and append each suffix's predecessor to the head of its bucket.
 
     Nothing that is placed can land before the first pending slot. All slots up to there are
-    therefore handled in one step, with the same outcome as one by one.
+    therefore handled in one step, by a counting sort, with the same outcome as one by one.
     """
     counter = np.arange(len(slots))
     at, lookahead = 0, _SHORTEST_LOOKAHEAD
@@ -157,9 +157,8 @@ def _scan(slots: np.ndarray, heads: np.ndarray, buckets: np.ndarray) -> None:
         at, lookahead = at + len(ready), 2 * len(ready) + _SHORTEST_LOOKAHEAD
         targets = buckets.take(ready)
         inducing = (targets >= 0).nonzero()[0]
-        keys = targets.take(inducing).astype(np.int64) << 32 | inducing
-        keys.sort()
-        targets, turns = keys >> 32, counter[: len(keys)]
+        inducing = inducing.take(counting_order(targets.take(inducing), len(heads)))
+        targets, turns = targets.take(inducing), counter[: len(inducing)]
         places = heads.take(targets) + turns - np.maximum.accumulate(turns * run_starts(targets))
-        slots[places] = ready.take(keys & 0xFFFFFFFF) - 1
+        slots[places] = ready.take(inducing) - 1
         np.add.at(heads, targets, 1)
