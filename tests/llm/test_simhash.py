@@ -10,9 +10,11 @@ import pytest
 import xxhash
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing_columns
+from tests.running import plan_of, recorded_plans
 from tillstar.llm import queries
 from tillstar.llm.components import component_roots
 from tillstar.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
+from tillstar.llm.storage import read_table
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -97,5 +99,15 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert {value for row in result for value in row[2:]} == {"theirs"}
 
 
+def test_texts_cross_one_exchange_at_most(spark, like_a_cluster, tiny_folder, sample_texts):
+    with recorded_plans() as written:
+        kept = drop_near_duplicates(read_table(spark, tiny_folder, "documents"))
+    firsts = {first for *_, first in plain_groups(list(sample_texts.items()))}
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(firsts)
+    assert not any("Exchange" in plan for plan in written if "documents.parquet" in plan)
+    # One for the documents, and one for the list of losers.
+    assert plan_of(kept).count("Exchange") == 2 and "Window" not in plan_of(kept)
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []

@@ -35,9 +35,10 @@ def near_duplicate_groups(
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is
     the smallest ``doc_id`` reachable through links. Null, empty and blank texts have fingerprint 0
-    and are linked like any other. Repeated rows stay repeated. A row with a null id joins its
-    group all the same, and a group of only such rows has a null ``component_id``. Other columns
-    are ignored, and an empty table gives no rows. ``bucket_size`` never changes the result.
+    and are linked like any other. All shingles of a very long text count. Repeated rows stay
+    repeated. A row with a null id joins its group all the same, and a group of only such rows has a
+    null ``component_id``. Other columns are ignored, and an empty table gives no rows.
+    ``bucket_size`` never changes the result.
     """
     limit_batches(documents.sparkSession)
     rows = settle(documents.select("doc_id", fingerprint("text", shingle_words)))
@@ -54,21 +55,32 @@ def drop_near_duplicates(
 
     It has the group's smallest ``doc_id``; a null id is the largest. Among rows with that id, a
     hash of their values decides, and of repeated rows one stays.
+
+    The losers are chosen on narrow rows. The documents are shuffled once to meet their list, or not
+    at all if Spark finds that list small enough to broadcast.
     """
     limit_batches(documents.sparkSession)
-    key, place = unused_name(documents, "key"), unused_name(documents, "place")
-    rows = documents.select(_row_key().alias(key), fingerprint("text", shingle_words))
-    members = _group_members(rows, key, max_distance, bucket_size)
-    keepers = members.groupBy("root").agg(F.min("first").alias(key)).select(key)
-    # Spark keeps only the first row of each key before it shuffles, so repeats make no hot task.
-    by_value = Window.partitionBy(key).orderBy(place)
-    return (
-        documents.withColumns({key: _row_key(), place: F.xxhash64(F.to_json(F.struct("*")))})
-        .withColumn(place, F.row_number().over(by_value))
-        .where(F.col(place) == 1)
-        .join(keepers, key, "left_semi")
-        .drop(key, place)
+    keys = {
+        unused_name(documents, "id"): id_order("doc_id"),
+        unused_name(documents, "text_hash"): F.xxhash64(or_empty("text")),
+    }
+    keyed = documents.withColumns(keys)
+    rows = settle(keyed.select(*keys, fingerprint("text", shingle_words)))
+    key = F.struct(*keys)
+    members = _group_members(rows.withColumn("key", key), "key", max_distance, bucket_size)
+    keepers = members.groupBy("root").agg(F.min("first").alias("key"))
+    fates = settle(
+        rows.select(*keys, F.lit(False).alias("stays"))
+        .union(keepers.select("key.*", F.lit(True)))
+        .groupBy(*keys)
+        .agg(F.bool_or("stays").alias("stays"), F.count_if(~F.col("stays")).alias("copies"))
+        .where(~F.col("stays") | (F.col("copies") > 1))
     )
+    kept, repeated = keyed.join(fates, [*keys], "left_anti"), fates.where("stays")
+    if not repeated.isEmpty():
+        copies = splittable_join(keyed, repeated, [*keys], "left_semi")
+        kept = kept.union(_first_of_each(copies, [*keys]))
+    return kept.drop(*keys)
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
@@ -127,8 +139,12 @@ def _group_members(rows: DataFrame, key: str, max_distance: int, bucket_size: in
     return linked.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
-def _row_key() -> Column:
-    return F.struct(id_order("doc_id").alias("id"), F.xxhash64(or_empty("text")).alias("text"))
+def _first_of_each(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Spark keeps only the first row of a key before it shuffles, so repeats make no hot task."""
+    place = unused_name(rows, "place")
+    hashed = rows.withColumn(place, F.xxhash64(F.to_json(F.struct("*"))))
+    ranked = hashed.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(place)))
+    return ranked.where(F.col(place) == 1).drop(place)
 
 
 def _simhash(text: bytes, shingle_words: int) -> bytes:
