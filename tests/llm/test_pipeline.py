@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
+from tests.building import bag
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashing_columns
 from tillstar.llm import settings
 from tillstar.llm.storage import settle
@@ -45,17 +48,34 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tables, library):
     assert all(row.round_trips and row.n_tokens == len(row.ids) for row in rows)
 
 
-@pytest.mark.parametrize(
-    ("stage", "count"),
-    list(zip(dict(corpus_pipeline.STAGES).values(), [4, 14, 18, 18, 18], strict=True)),
-)
-def test_every_stage_takes_odd_rows(spark, tables, stage, count):
-    rows = [*enumerate(ODD_TEXTS), (None, prose(1, 50)), (51, prose(3, 30_000))]
-    rows += [(50, prose(2, 50))] * 2
-    given = settle(with_clashing_columns(corpus(spark, rows)))
+GOOD_ROWS = [(None, prose(1, 50)), (51, prose(3, 30_000)), *[(50, prose(2, 50))] * 2]
+ODD_ROWS = [*enumerate(ODD_TEXTS), *GOOD_ROWS]
+FILTERS = [stage for _, stage in corpus_pipeline.STAGES[:-1]]
+# The first four texts have no word, and the last row repeats the one before it.
+SURVIVORS = [GOOD_ROWS, [ODD_ROWS[0], *ODD_ROWS[4:-1]], ODD_ROWS, ODD_ROWS]
+
+
+@pytest.mark.parametrize(("stage", "rows"), list(zip(FILTERS, SURVIVORS, strict=True)))
+def test_every_filter_takes_odd_rows(spark, tables, stage, rows):
+    given = settle(with_clashing_columns(corpus(spark, ODD_ROWS)))
     result = settle(stage(spark, given, tables))
-    assert result.count() == count
-    assert stage is corpus_pipeline.encode or result.dtypes == given.dtypes
+    assert result.dtypes == given.dtypes
+    assert bag(result) == bag(with_clashing_columns(corpus(spark, rows)))
+
+
+def test_the_encoder_takes_odd_rows(spark, tables, library):
+    given = settle(with_clashing_columns(corpus(spark, ODD_ROWS)))
+    result = settle(corpus_pipeline.encode(spark, given, tables)).collect()
+    ids = library.encode([text or "" for _, text in ODD_ROWS], add_bos=True, add_eos=True)
+    expected = ((doc_id, *own) for (doc_id, _), own in zip(ODD_ROWS, ids))
+    assert Counter((row.doc_id, *row.ids) for row in result) == Counter(expected)
+
+
+def test_the_command_refuses_to_run_without_a_key(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([str(tmp_path), str(tmp_path / "out")])
+    assert settings.KEY_SETTING in capsys.readouterr().err
+    assert list(tmp_path.iterdir()) == []
 
 
 def test_empty_corpus(spark, tables):

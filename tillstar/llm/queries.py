@@ -18,7 +18,7 @@ from tillstar.llm.repair_audit import audit_repairs
 from tillstar.llm.repeats import remove_repeated_passages
 from tillstar.llm.simhash import near_duplicate_groups
 from tillstar.llm.storage import read_table
-from tillstar.llm.tokenization import decode_documents, encode_documents, ids_digest
+from tillstar.llm.tokenization import encode_and_verify, encode_documents
 from tillstar.llm.turn_repair import plan_repairs, repaired_turns
 from tillstar.llm.vector_search import build_vector_index, quantize_embeddings, search_vector_index
 from tillstar.llm.warc import read_archives, resolve_revisits, write_archives
@@ -84,12 +84,7 @@ FROM scores QUALIFY rank <= 10
 def token_round_trip(spark: SparkSession, data: str, model_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and return digests of its ids and of the decoded text."""
     model = settings.piece_model(model_path)
-    return decode_documents(encode_documents(_texts(spark, data), model), model).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_digest("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return encode_and_verify(_texts(spark, data), model, with_ids=False).drop("round_trips")
 
 
 def near_duplicates(spark: SparkSession, data: str) -> DataFrame:

@@ -10,7 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.batches import as_lists, flat_bytes, flat_items, limit_batches, portions
@@ -18,6 +18,7 @@ from tillstar.llm.columns import valid_text
 from tillstar.llm.piece_merging import encode_words
 from tillstar.llm.piece_model import CONTROL_SURFACE, SPACE_MARK, PieceModel
 
+_VERIFIED = "n_tokens long, ids_sha256 string, decoded_sha256 string, round_trips boolean"
 _BYTES_AT_ONCE = 9 << 19
 _WORD_BYTES_AT_ONCE = 1 << 17
 _IDS_AT_ONCE = 1 << 19
@@ -29,17 +30,14 @@ def encode_documents(documents: DataFrame, model: PieceModel, mark_ends: bool =
     """Add ``ids``: the whole ``text`` as the SentencePiece library would encode it.
 
     With ``mark_ends`` the model's begin and end ids enclose them. A null text is the empty text,
-    which has no other ids. Each row is encoded by itself, so repeated rows stay, other columns may
-    hold anything, and an empty table stays empty. An existing ``ids`` column is replaced.
+    which has no other ids, and a very long one is never cut. Each row is encoded by itself, so
+    repeated rows stay, other columns may hold anything, and an empty table stays empty. An existing
+    ``ids`` column is replaced.
     """
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for texts in portions(batch, _BYTES_AT_ONCE):
-                yield encode_texts(model, texts, mark_ends)
-        # The worker outlives the task, and would otherwise hold on to its largest batch's memory.
-        pa.default_memory_pool().release_unused()
+        return (encode_texts(model, texts, mark_ends) for texts in _in_portions(batches))
 
     limit_batches(documents.sparkSession)
     return documents.withColumn("ids", encode(valid_text("text")))
@@ -54,23 +52,37 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        parts = portions(ids, _IDS_AT_ONCE)
-        return pa.array([text for part in parts for text in decode_ids(model, part)], pa.string())
+        return _decoded(model, ids)
 
     limit_batches(encoded.sparkSession)
     return encoded.withColumn("decoded", decode("ids"))
 
 
-def ids_digest(ids: Column | str) -> Column:
-    """The SHA-256, in hex, of ids written as little-endian unsigned 32-bit integers."""
+def encode_and_verify(documents: DataFrame, model: PieceModel, with_ids: bool = True) -> DataFrame:
+    """Encode every text with its begin and end ids and decode it again, in one step.
 
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        items, offsets = flat_items(lists)
-        rows = (items[start:end].astype("<u4") for start, end in pairwise(offsets))
-        return pa.array([hashlib.sha256(row).hexdigest() for row in rows], pa.string())
+    Returns ``doc_id, n_tokens, ids_sha256, decoded_sha256``, whether the text ``round_trips``, and
+    the ``ids`` if they are wanted. The digests are in hex, of the ids as little-endian unsigned
+    32-bit integers and of the decoded UTF-8. Rows are treated as by ``encode_documents``, but their
+    other columns are left out.
+    """
 
-    return digest(ids)
+    @F.arrow_udf(f"{_VERIFIED}, ids array<int>" if with_ids else _VERIFIED)
+    def verified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in _in_portions(batches):
+            ids = encode_texts(model, texts)
+            decoded, (items, offsets) = _decoded(model, ids), flat_items(ids)
+            fields = {
+                "n_tokens": np.diff(offsets),
+                "ids_sha256": _digests(items.astype("<u4"), offsets),
+                "decoded_sha256": _digests(*flat_bytes(decoded)),
+                "round_trips": pc.equal(decoded, texts),
+            }
+            yield pa.record_batch(fields | {"ids": ids} if with_ids else fields).to_struct_array()
+
+    limit_batches(documents.sparkSession)
+    results = documents.select("doc_id", verified(valid_text("text")).alias("result"))
+    return results.select("doc_id", "result.*")
 
 
 def encode_texts(model: PieceModel, texts: pa.Array, mark_ends: bool = True) -> pa.ListArray:
@@ -115,6 +127,23 @@ def decode_ids(model: PieceModel, lists: pa.Array) -> list[str]:
     return [_as_text(text) for text in texts]
 
 
+def _in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        yield from portions(batch, _BYTES_AT_ONCE)
+    # The worker outlives the task, and would otherwise hold on to its largest batch's memory.
+    pa.default_memory_pool().release_unused()
+
+
+def _decoded(model: PieceModel, ids: pa.Array) -> pa.Array:
+    parts = portions(ids, _IDS_AT_ONCE)
+    return pa.array([text for part in parts for text in decode_ids(model, part)], pa.string())
+
+
+def _digests(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    rows = (values[start:end] for start, end in pairwise(offsets))
+    return pa.array([hashlib.sha256(row).hexdigest() for row in rows], pa.string())
+
+
 def _as_text(data: bytes) -> str:
     try:
         return data.decode()

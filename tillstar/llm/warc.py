@@ -126,7 +126,8 @@ def write_archives(
     Null html is an empty payload, and a null or empty url is ``about:blank``. Spaces and control
     characters in a url are percent-encoded. A null id is larger than all others, a hash of the url
     breaks ties, and a repeated row gives the same record again. Other columns are ignored. An empty
-    table gives an empty manifest. A folder that holds a finished output is refused.
+    table gives an empty manifest. A very long page is one record, even if it overfills its archive.
+    A folder that holds a finished output is refused.
     """
     folder = new_output_folder(pages.sparkSession, folder)
     stamp = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
