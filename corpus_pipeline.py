@@ -4,58 +4,66 @@
 
 ``TABLES`` holds ``documents.parquet`` and ``benchmark.parquet``. Each stage takes all that the one
 before it kept, and all but the last return the columns that they were given, whatever those are
-called and with any nulls in them. Empty tables pass through.
+called and with any nulls in them. Every stage works on the whole of a text, however long it is.
+Empty tables pass through.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar.llm import settings
-from tillstar.llm.columns import or_empty
 from tillstar.llm.decontamination import drop_contaminated
 from tillstar.llm.pii import replace_personal_data
 from tillstar.llm.quality import keep_quality_documents
 from tillstar.llm.simhash import drop_near_duplicates
 from tillstar.llm.storage import read_table, settle
-from tillstar.llm.tokenization import decode_documents, encode_documents, ids_digest
+from tillstar.llm.tokenization import encode_and_verify
 from tillstar.session import build_session
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove failing lines and rejected documents. Null and empty texts are among those."""
+    """Remove failing lines and rejected documents.
+
+    Null and empty texts are rejected. Repeated rows share one verdict, and all stay or all go.
+    """
     return keep_quality_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of repeated rows and near duplicates."""
+    """Keep one row, with the smallest id, of each group of repeated rows and near duplicates.
+
+    A null id counts as the largest. All null, empty and blank texts are one group, and so leave one
+    row.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that hold a benchmark item. A null text holds none."""
+    """Remove the documents that hold a benchmark item.
+
+    A null or empty text holds none. Repeated rows share one verdict, and all stay or all go.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data under the session's key. Every row stays, and a null text is kept."""
+    """Replace personal data under the session's key.
+
+    Every row stays, also a repeated one. Null and empty texts are left as they are.
+    """
     return replace_personal_data(docs, settings.pseudonym_key(spark))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The ids of every row, their digests, and whether they decode to its text (null: empty)."""
-    model = settings.piece_model()
-    return decode_documents(encode_documents(docs.select("doc_id", "text"), model), model).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_digest("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        (F.col("decoded") == or_empty("text")).alias("round_trips"),
-        "ids",
-    )
+    """The ids of every row, repeated or not, their digests, and whether they decode to its text.
+
+    A null text is the empty one, which has only the begin and end ids. Other columns are left out.
+    """
+    return encode_and_verify(docs, settings.piece_model())
 
 
 STAGES = [
@@ -76,13 +84,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
-def main() -> None:
-    """Run the pipeline and store its result."""
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and store its result. Without a secret key, only a trial is run."""
     parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
     parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the encoded documents")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    settings.add_trial_option(parser)
+    arguments, spark = parser.parse_args(argv), build_session()
+    settings.require_key(spark, parser, arguments.trial)
+    run(spark, arguments.tables).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
