@@ -197,24 +197,34 @@ def _is_badly_punctuated(line: Column, words: Column, rules: QualityRules) -> Co
 
 
 def _repeat_words(words: Column, width: int) -> Column:
-    """How many words lie in a window of ``width`` words that occurs more than once."""
+    """How many words lie in a window of ``width`` words that occurs more than once.
+
+    A hash of every second word picks out the suspects, and only those are compared in full.
+    """
 
     def windows_of(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-        windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
-        return F.when(F.size(words) > width, let(windows, covered))
+        def hashed(last: Column, start: Column) -> Column:
+            return F.xxhash64(*(words[start + skip] for skip in range(0, width - 1, 2)), last)
+
+        def spelled(start: Column) -> Column:
+            return record(window=F.concat_ws(" ", F.slice(words, start + 1, width)), start=start)
+
+        def covered(hashes: Column) -> Column:
+            placed = F.transform(hashes, lambda window, start: record(window=window, start=start))
+            starts = repeated_starts(F.transform(repeated_starts(placed), spelled))
+            return F.when(_surplus(hashes) > 0, let(F.sort_array(starts), union_length))
+
+        return let(F.transform(F.slice(words, width, F.size(words)), hashed), covered)
 
-    def covered(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: record(window=window, start=start))
-        starts = F.sort_array(let(F.sort_array(placed), repeated_starts))
-        return F.when(_surplus(windows) > 0, let(starts, union_length))
+    def repeated_starts(placed: Column) -> Column:
+        def with_twins(ordered: Column) -> Column:
+            def has_twin(entry: Column, at: Column) -> Column:
+                before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
+                return (entry.window == before.window) | (entry.window == after.window)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-            return (entry.window == before.window) | (entry.window == after.window)
+            return F.filter(ordered, has_twin).start
 
-        return F.filter(ordered, has_twin).start
+        return let(F.sort_array(placed), with_twins)
 
     def union_length(starts: Column) -> Column:
         def added(start: Column, at: Column) -> Column:
