@@ -100,9 +100,12 @@ def test_nothing_is_found_without_queries_or_other_rows(spark, n_rows, n_asked):
     assert not search(spark, [(1, [1.0])] * n_rows, [(1, [1.0])] * n_asked)
 
 
-def test_a_vector_whose_scores_could_overflow_is_refused(spark):
-    with pytest.raises(Exception, match="smaller scale"):
-        search(spark, [(1, [1e30])], [])
+def test_huge_components_are_exact_as_long_as_the_scores_fit(spark):
+    rows = [(0, [1e15, -3.0]), *((n, [n / 1024 - 0.003, 1000.0 * n]) for n in range(1, 7))]
+    assert search(spark, rows, rows, k=2) == brute_force(rows, rows, k=2)
+    for beyond in ([(1, [1e30])], [(1, [1e8]), (2, [1e8])]):
+        with pytest.raises(Exception, match="smaller scale"):
+            search(spark, beyond, beyond)
 
 
 def test_few_rows_lie_on_the_boundary(monkeypatch):

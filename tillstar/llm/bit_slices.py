@@ -88,7 +88,8 @@ def kth_largest(numbers: np.ndarray, among: np.ndarray, k: int) -> np.ndarray:
     From the most significant slice down, rows are known to lie above that value or still tie.
     """
     above, tied = np.zeros_like(among), among
-    values = np.zeros(len(among), np.int64)
+    # Python's integers, since there can be more than 63 slices.
+    values = np.zeros(len(among), object)
     for bitmaps in numbers[::-1]:
         ahead = tied & bitmaps
         is_set = np.bitwise_count(above | ahead).sum(axis=-1, keepdims=True) >= k
@@ -101,5 +102,6 @@ def at_least(numbers: np.ndarray, among: np.ndarray, limits: np.ndarray) -> np.n
     """Those of some rows in which each number reaches its limit, which is not negative."""
     reached = among
     for digit, bitmaps in enumerate(numbers):
-        reached = np.where(limits[:, None] >> digit & 1, reached & bitmaps, reached | bitmaps)
+        is_needed = (limits[:, None] >> digit & 1).astype(bool)
+        reached = np.where(is_needed, reached & bitmaps, reached | bitmaps)
     return reached & among

@@ -23,7 +23,7 @@ from tillstar.llm.columns import LAST_ID, id_order
 from tillstar.llm.ranking import Leaders, Search, rank_rows
 from tillstar.llm.storage import into_blocks, settle
 
-SEGMENT_SCHEMA = "vec_ids array<long>, dropped_bits long, slices binary, vectors binary"
+SEGMENT_SCHEMA = "vec_ids array<long>, dropped_bits long, slices binary, width long, vectors binary"
 _CELLS_AT_ONCE = 1 << 18
 
 
@@ -53,7 +53,7 @@ def build_vector_index(
     A null vector is left out. Vectors may differ in length: what one lacks counts as zero, so an
     empty one always scores zero, and a very long one gets a segment of its own. Every row is a
     candidate, also a repeated one. Other columns are ignored, and an empty table gives an empty
-    index. A vector whose norm reaches 2^31 fails the job, since its scores might not fit 64 bits.
+    index. A component must be smaller than 2^62, or the job fails.
     """
     if not 1 <= n_slices <= 16:
         raise ValueError("slice between 1 and 16 bits of each component")
@@ -87,6 +87,7 @@ def search_vector_index(
 
     Of queries that share an id, which may be null, the one with the least vector is asked. A null
     vector asks nothing. Other columns are ignored, and if either table is empty, so is the result.
+    The job fails if a score among the best does not fit 64 bits.
     """
     query_id = F.col("vec_id").cast("long").alias("query_id")
     asked = queries.dropna(subset="vector").groupBy(query_id).agg(F.min("vector").alias("vector"))
@@ -128,19 +129,22 @@ class VectorSegment:
     def load(cls, row: pa.StructScalar) -> VectorSegment:
         """The inverse of ``stored``."""
         vec_ids = row["vec_ids"].values.to_numpy()
-        vectors = np.frombuffer(row["vectors"].as_buffer(), "<i4").reshape(len(vec_ids), -1)
-        shape = (-1, vectors.shape[1], -(-len(vec_ids) // 64))
+        packed, width = row["vectors"].as_buffer(), row["width"].as_py()
+        vectors = np.frombuffer(packed, f"<i{packed.size // width // len(vec_ids)}")
+        vectors, shape = vectors.reshape(-1, width), (-1, width, -(-len(vec_ids) // 64))
         slices = np.frombuffer(row["slices"].as_buffer(), "<u8").reshape(shape)
         return cls(vec_ids, row["dropped_bits"].as_py(), slices, vectors)
 
     def stored(self) -> pa.RecordBatch:
-        """One row of ``SEGMENT_SCHEMA``."""
+        """One row of ``SEGMENT_SCHEMA``, with the vectors in the narrowest type that holds them."""
+        narrowest = np.min_scalar_type(-1 - int(np.abs(self.vectors).max())).newbyteorder("<")
         return pa.record_batch(
             {
                 "vec_ids": as_lists(self.vec_ids, [0, len(self.vec_ids)]),
                 "dropped_bits": [self.dropped_bits],
                 "slices": [self.slices.tobytes()],
-                "vectors": [self.vectors.astype("<i4").tobytes()],
+                "width": [self.vectors.shape[1]],
+                "vectors": [self.vectors.astype(narrowest).tobytes()],
             }
         )
 
@@ -150,13 +154,13 @@ class VectorSegment:
         candidates = queries.candidates(self.vec_ids)
         rough = bit_slices.weighted_sums(self._sums, weights)
         # What the dropped bits can add to one row's score beyond another's, in rough units.
-        reach = np.abs(weights).sum(axis=1)
+        reach = np.abs(weights).sum(axis=1, dtype=object)
         margins = reach - (reach >> self.dropped_bits)
         limits = (bit_slices.kth_largest(rough, candidates, leaders.k) - margins).clip(min=0)
         owners, rows = bit_slices.set_rows(bit_slices.at_least(rough, candidates, limits))
         step = max(1, _CELLS_AT_ONCE // weights.shape[1])
         for pairs in (slice(start, start + step) for start in range(0, len(rows), step)):
-            scores = (weights[owners[pairs]] * self.vectors[rows[pairs]]).sum(axis=1)
+            scores = _inner_products(weights[owners[pairs]], self.vectors[rows[pairs]])
             leaders.offer(owners[pairs], self.vec_ids[rows[pairs]], scores)
 
     @cached_property
@@ -169,6 +173,14 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     components, offsets = flat_items(pc.list_slice(vectors, 0, width))
     matrix = np.zeros((len(vectors), width), np.int64)
     matrix[np.arange(width) < np.diff(offsets)[:, None]] = components
-    if np.square(matrix, dtype=np.float64).sum(axis=1).max() >= 2**62:
-        raise OverflowError("a vector's norm reaches 2^31; quantise with a smaller scale")
+    if not -(2**62) < matrix.min() <= matrix.max() < 2**62:
+        raise OverflowError("a component reaches 2^62; quantise with a smaller scale")
     return matrix
+
+
+def _inner_products(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Sums that wrap around on the way still end right, provided that the result fits."""
+    scores = np.einsum("ij,ij->i", first, second)
+    if (np.abs(np.einsum("ij,ij->i", first, second, dtype=np.float64) - scores) > 2.0**62).any():
+        raise OverflowError("a score does not fit 64 bits; quantise with a smaller scale")
+    return scores
