@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.building import assert_rows, bag, feed_of, frame, land_file, write_folder
 from tests.running import Stopped, StoppingWarehouse, opened_files, recorded_plans
+from tillstar.cli import main
 from tillstar.jobs import batches, checks, feeds, ledgers, star_load
 from tillstar.jobs.daily_totals import merge_daily_totals
 from tillstar.operators.reports import sales_totals
@@ -60,6 +61,30 @@ def test_a_feed_looks_up_its_lines_only_in_their_own_partitions(spark, source, w
     assert re.findall("feed_lines/.*period=(.*)/", "\n".join(files)) == ["2026-02-01"]
 
 
+def test_a_line_counts_as_accepted_exactly_while_its_sale_is_stored(spark, warehouse, tmp_path):
+    def statuses():
+        return [row.status for row in warehouse.read(ledgers.FEED_LINES).sort("line_id").collect()]
+
+    folder = write_folder(tmp_path / "in", {**SMALL_DIMENSIONS, SALES: [(None, 1, 1, 1, 1, 9)]})
+    star_load.refresh_star(ParquetFolder(spark, folder), warehouse)
+    batch = frame(spark, SALES, [(f"2026-03-0{day}", 1, 1, 1, 1, 10) for day in (1, 9)])
+    batches.append_sales(batch, warehouse, "march")
+    first = feed_of(spark, ["2026-03-01,1,1,,1,1", "2026-03-02,1,1,,1,2", "2026-03-01,1,8,,1,1"], 1)
+    feeds.ingest_feed(first, warehouse.as_source(), warehouse)
+    feeds.restate_store_days(feed_of(spark, ["2026-03-01,1,1,1,1,4"], 4), warehouse)
+    assert statuses() == ["superseded", "accepted", "unknown_product", "accepted"]
+
+    main(["reconcile", warehouse.root, "--save", str(tmp_path / "audit")])
+    expected = [
+        ("feed", "2026-03-01", 2, 6, 2, 6),
+        ("batch", "march", 2, 20, 1, 10),
+        ("other", "undated", 0, None, 1, 9),
+    ]
+    assert_rows(spark.read.parquet(str(tmp_path / "audit")), expected)
+    feeds.restate_store_days(first, warehouse)
+    assert statuses() == ["accepted", "accepted", "unknown_product", "superseded"]
+
+
 def test_a_stopped_night_is_merged_again_after_a_refresh(spark, source, warehouse):
     feed = feed_of(spark, ["2026-03-01,1,1,1,1,5"], 1)
     star_load.refresh_star(source, warehouse)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import DateRange
 from tillstar.jobs.checks import recheck
 from tillstar.jobs.dashboard import publish_stored_sales
-from tillstar.jobs.ledgers import FEED_LINES, MERGED_FEED
+from tillstar.jobs.ledgers import FEED_LINES, MERGED_FEED, supersede_lines
 from tillstar.jobs.merging import replace_groups
 from tillstar.operators.drops import DEFAULT_RULE, DropRule
 from tillstar.operators.feed import ACCEPTED, accepted_sales, rejected_lines, validate_lines
@@ -103,6 +103,7 @@ def _validated(feed: DataFrame, dimensions: Source) -> DataFrame:
 
 
 def _restate(draft: Draft, lines: DataFrame) -> DataFrame:
+    supersede_lines(draft, accepted_sales(lines))
     draft.append(FEED_LINES, _not_yet_in(draft, FEED_LINES, lines))
     draft.append(QUARANTINE, _not_yet_in(draft, QUARANTINE, rejected_lines(lines)))
     return replace_groups(draft, STORED_SALES, STORE_DAY, accepted_sales(lines))

@@ -5,15 +5,22 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.sources.tables import SALES, Table
+from tillstar.functions.money import total_of
+from tillstar.operators.feed import ACCEPTED
+from tillstar.operators.partitioning import join_totals
+from tillstar.operators.series import STORE_DAY
+from tillstar.sources.periods import Grain
+from tillstar.sources.tables import SALES, STORED_SALES, Table
 from tillstar.sources.warehouse import Draft, Edition
 
 # Every feed line that any job has taken in, which is how a line is known when it comes again.
-# It then has the same text, so only the partition of its day needs to be searched.
+# It then has the same text, so only the partition of its day needs to be searched. A line's status
+# is ``accepted`` exactly while its sale is stored.
 FEED_LINES = Table("feed_lines", f"line_id bigint, status string, {SALES.ddl}", "sale_date")
+SUPERSEDED = "superseded"
 SALES_BATCHES = Table(
     "sales_batches",
     "batch_id string, rows_written bigint, amount_written decimal(28,2), rows_stored bigint",
@@ -68,6 +75,44 @@ def withdraw_sales(draft: Draft, removed: DataFrame) -> None:
         draft.marks[WITHDRAWN_ROWS] = dict(withdrawn)
 
 
+def supersede_lines(draft: Draft, restating: DataFrame) -> None:
+    """Note that the sales of some feed lines replace those of all others for their store-days."""
+    periods = draft.periods(FEED_LINES)
+    if periods := periods and periods & draft.grain.periods_of(restating, "sale_date"):
+        days = restating.select(*STORE_DAY, F.lit(True).alias("is_restated")).distinct()
+        lines = restating.select("line_id", F.lit(True).alias("is_sent"))
+        noted = draft.read_periods(FEED_LINES, periods)
+        marked = join_totals(noted, days, STORE_DAY, "left").join(lines, "line_id", "left")
+        is_replaced = F.col("is_restated") & (F.col("status") == ACCEPTED)
+        status = F.when(F.col("is_sent"), ACCEPTED).when(is_replaced, SUPERSEDED)
+        updated = marked.withColumn("status", F.coalesce(status, "status"))
+        draft.swap_periods(FEED_LINES, periods, updated)
+
+
+def reconcile(edition: Edition) -> DataFrame:
+    """The rows and amount that the ledgers have noted, beside those that are really stored.
+
+    There is a row for each ``batch``, by its name, and for each month of ``feed`` lines and of
+    ``other`` sales, which no ledger lists. A batch falls short if a restatement has replaced some
+    of its rows, and has nothing noted while rows that a snapshot removed are outstanding.
+    """
+
+    def totals(rows: DataFrame, origin: Column, name: Column) -> DataFrame:
+        return rows.groupBy(origin, name).agg(F.count("*"), total_of("total_amount"))
+
+    month = Grain.MONTH.period("sale_date")
+    origin = F.when(F.isnotnull("batch_id"), "batch").when(F.isnotnull("line_id"), "feed")
+    sales, lines = edition.read(STORED_SALES), edition.read(FEED_LINES)
+    stored = totals(sales, origin.otherwise("other"), F.coalesce("batch_id", month))
+    receipts = edition.read(SALES_BATCHES).select(F.lit("batch"), "*").drop("rows_stored")
+    noted = totals(lines.where(F.col("status") == ACCEPTED), F.lit("feed"), month).union(receipts)
+    keys = ["origin", "name"]
+    both = noted.toDF(*keys, "rows_noted", "amount_noted").join(
+        stored.toDF(*keys, "rows_stored", "amount_stored"), keys, "full"
+    )
+    return both.fillna({"rows_noted": 0, "rows_stored": 0})
+
+
 def count_sales(edition: Edition) -> dict[str, int]:
     """The stored sales per partition. Only those written since they were last noted are read."""
     noted, versions = edition.marks.get(_ROW_COUNTS, {}), edition.versions(SALES)
