@@ -8,8 +8,10 @@ import pytest
 from tests.building import assert_rows, frame, write_folder
 from tests.running import opened_files
 from tillstar.cli import main
+from tillstar.functions.dates import DateRange
 from tillstar.jobs.checks import daily_check, log_check_runs
 from tillstar.jobs.run_log import ALERT_LOG, REFUSED_RUNS, RUN_LEDGER, RunLog, logged_report
+from tillstar.operators.coverage import check_coverage
 from tillstar.sources.folder import ParquetFolder
 from tillstar.sources.tables import CHECK_RUNS, SALES, STORES, Table
 
@@ -62,3 +64,24 @@ def test_a_history_without_a_ledger_gets_one_and_a_refused_run_may_return(spark,
     assert_rows(warehouse.read(ALERT_LOG).groupBy("run_id").count(), [(1, 1), (2, 9)])
     entries = [(1, "2025-01-01"), (2, None), (2, "2026-01-01"), (3, None)]
     assert_rows(warehouse.read(RUN_LEDGER).drop("run_at"), entries)
+
+
+def test_a_day_is_stale_if_it_or_its_baseline_got_rows_after_its_last_run(spark):
+    runs = [(1, "2025-03-02 06:00", "2025-03-01"), (2, "2025-03-09 06:00", "2025-03-01")]
+    runs += [(3, "2025-03-03 06:00", "2025-03-02"), (4, "2025-03-04 06:00", None)]
+    arrivals = [
+        ("2025-03-01", "2025-03-09 06:00"),
+        ("2025-03-01", None),
+        ("2025-03-02", "2025-03-03 06:01"),
+        *[("2025-02-02", "2025-04-01")] * 2,
+        ("2025-01-26", "2025-04-01"),
+        ("2025-03-03", "2025-04-01"),
+    ]
+    sales = frame(spark, "sale_date date, loaded_at timestamp_ntz", arrivals)
+    days = DateRange.parse("2025-03-01..2025-03-03")
+    expected = [
+        ("2025-03-01", 2, "2025-03-09 06:00", 0, 0, "current"),
+        ("2025-03-02", 1, "2025-03-03 06:00", 1, 2, "stale"),
+        ("2025-03-03", 0, None, 0, 0, "unchecked"),
+    ]
+    assert_rows(check_coverage(frame(spark, RUN_LEDGER, runs), sales, days, weeks=4), expected)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.dates import DateRange
 from tillstar.jobs import checks
-from tillstar.operators import alert_analysis, detectors, drops, gaps, incidents
+from tillstar.jobs.run_log import ALERT_LOG, RUN_LEDGER
+from tillstar.operators import alert_analysis, coverage, detectors, drops, gaps, incidents
 from tillstar.operators.drops import DEFAULT_RULE, WEEKDAY_AVERAGE, DropRule
-from tillstar.plans.defaults import CHECKED_DAY, HISTORY, RUN_AT, RUN_DATE
+from tillstar.plans.defaults import CHECKED_DAY, HISTORY, LAST_QUARTER, RUN_AT, RUN_DATE
 from tillstar.sources.locations import Location, Target, open_source, open_warehouse, read_tables
 from tillstar.sources.scratch import scratch_path
 from tillstar.sources.tables import CHECK_RUNS, LOADED_SALES, PRODUCTS, SALES, STORES
@@ -73,7 +74,22 @@ def append_anomaly_log(
     """Log a report for every nightly call and manual replay, and return the whole log."""
     source, target = open_source(spark, data), open_warehouse(spark, warehouse)
     checks.log_check_runs(source, target, source.read(CHECK_RUNS), rule)
-    return target.read(checks.ALERT_LOG)
+    return target.read(ALERT_LOG)
+
+
+def check_coverage(
+    spark: SparkSession,
+    data: Location,
+    *,
+    days: DateRange = LAST_QUARTER,
+    rule: DropRule = DEFAULT_RULE,
+    warehouse: Target = None,
+) -> DataFrame:
+    """Log the calls that are new, and show the days that lack a check or got late rows after it."""
+    source, target = open_source(spark, data), open_warehouse(spark, warehouse)
+    checks.log_check_runs(source, target, source.read(CHECK_RUNS), rule)
+    sales = source.read(LOADED_SALES, drops.days_needed(days, rule.weeks))
+    return coverage.check_coverage(target.read(RUN_LEDGER), sales, days, rule.weeks)
 
 
 def anomaly_backfill(
