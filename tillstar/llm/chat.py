@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillstar.llm.batches import limit_batches
 from tillstar.llm.chat_formats import CHATML, ChatFormat
-from tillstar.llm.columns import record, valid_text
+from tillstar.llm.columns import record, sorted_by, text_order, valid_text
 from tillstar.llm.storage import settle
 from tillstar.llm.templating.closures import compile_template, reach_in_parts
 from tillstar.llm.templating.operations import Excerpt
@@ -38,7 +38,7 @@ def format_conversations(
     over the messages or a slice of them, and pick messages at fixed distances from the current one
     and from the ends. Any other is refused, however short the conversations are.
 
-    Turns are ordered by ``turn``, null last, and ties by role and then text. A null role or text is
+    Turns go by ``turn``, null last, and ties by role and ``text_order``. A null role or text is
     empty, repeated rows are all rendered, and rows with a null ``conv_id`` form one conversation.
     Other columns are ignored, and an empty table gives no rows. A malformed or refused template
     raises ``TemplateError`` at once. One that raises an error itself, or whose output is out of all
@@ -82,7 +82,7 @@ def _parts(turns: DataFrame, part_bytes: int, reach: Reach) -> DataFrame:
     sizes = rows.groupBy("key").agg(F.sum("weight").alias("weight"))
     long_keys = settle(sizes.where(F.col("weight") > part_bytes).select("key"))
 
-    messages = F.sort_array(F.collect_list("message")).alias("messages")
+    messages = sorted_by(F.collect_list("message"), _message_order).alias("messages")
     whole = splittable_join(rows, long_keys, ["key"], "left_anti").groupBy("key").agg(messages)
     whole = whole.withColumns({"part": F.lit(0).cast("long"), "total": F.size("messages")})
     if long_keys.isEmpty():
@@ -92,8 +92,9 @@ def _parts(turns: DataFrame, part_bytes: int, reach: Reach) -> DataFrame:
     long_rows = rows.join(long_keys, "key", "left_semi")
     long_rows = settle(long_rows.withColumn("copy", F.monotonically_increasing_id()))
     measures = {"turns": F.lit(1), "bytes": F.col("weight")}
+    order = [_message_order(F.col("message")), "copy"]
     placed = settle(
-        running_totals(long_rows, ["message", "copy"], measures, ["key"]).select(
+        running_totals(long_rows, order, measures, ["key"]).select(
             "key",
             "message",
             F.floor(F.col("bytes_before") / part_bytes).alias("part"),
@@ -109,6 +110,10 @@ def _parts(turns: DataFrame, part_bytes: int, reach: Reach) -> DataFrame:
     return whole.unionByName(split, allowMissingColumns=True)
 
 
+def _message_order(message: Column) -> Column:
+    return message.withField("content", text_order(message.content))
+
+
 def _contexts(extents: DataFrame, placed: DataFrame, reach: Reach) -> DataFrame:
     """For each part, the ``place`` and ``message`` of all that it can read beyond its own."""
 

@@ -33,6 +33,19 @@ def id_order(column: str) -> Column:
     return F.coalesce(F.col(column).cast("long"), F.lit(LAST_ID))
 
 
+def text_order(text: Column) -> Column:
+    """A sort key of bounded size: a text's first 256 characters, and then a hash of all of it.
+
+    To sort across the cluster, Spark takes a sample of the keys to the driver.
+    """
+    return record(opening=F.left(text, F.lit(256)), hash=F.xxhash64(text))
+
+
+def sorted_by(values: Column, key: Callable[[Column], Column]) -> Column:
+    """An array in the order of its values' keys, and of the values themselves where those tie."""
+    return F.sort_array(F.transform(values, lambda one: record(key=key(one), value=one))).value
+
+
 def running(values: Column, initial: Column, step: Callable[[Column, Column], Column]) -> Column:
     """Fold an array, and return the state after each of its values.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.arrays import array_literal
 from tillstar.llm import turn_viterbi as viterbi
 from tillstar.llm.batches import as_lists, flat_items, limit_batches, offsets_of
-from tillstar.llm.columns import record, valid_text
+from tillstar.llm.columns import record, sorted_by, text_order, valid_text
 from tillstar.llm.rank_convergence import converged_starts, unit_vector
 from tillstar.llm.storage import settle
 from tillstar.llm.turn_viterbi import EditCosts, Lattice
@@ -62,9 +62,9 @@ def plan_repairs(
     ``text``, and, unless it inserts, the ``turn`` and ``fault`` of its row, the ``gap`` of turn
     numbers before that, and whether the row's role was ``illegal`` after the one before.
 
-    Turns go by number with nulls first, and ties by role and text. A null role or text is empty, a
-    repeated row is a duplicate, and null is a ``conv_id`` like any other. Very long texts are
-    compared and kept whole. Other columns are ignored, and an empty table gives no rows.
+    Turns go by number with nulls first, and ties by role and ``text_order``. A null role or text is
+    empty, a repeated row is a duplicate, and null is a ``conv_id`` like any other. Very long texts
+    are compared and kept whole. Other columns are ignored, and an empty table gives no rows.
     """
     limit_batches(turns.sparkSession)
     rows = turns.select(
@@ -112,23 +112,31 @@ def _whole_chunks(rows: DataFrame) -> DataFrame:
 
 
 def _cut_into_chunks(rows: DataFrame, chunking: Chunking) -> DataFrame:
-    """Order and compare the turns of long conversations across the cluster."""
+    """Order and compare the turns of long conversations across the cluster, without their texts."""
     told_apart = settle(rows.withColumn("copy", F.monotonically_increasing_id()))
-    order = ["turn", "role", "text", "copy"]
-    placed = running_totals(told_apart, order, {"weight": chunking.weight}, ["chain"])
-    placed = settle(placed.withColumn("digest", F.unhex(F.sha2("text", 256))))
-    content = ["chain", "role", "digest"]
-    firsts = placed.groupBy(*content).agg(F.min("weight_before").alias("first_at"))
-    part = F.call_function("div", F.col("weight_before"), F.lit(chunking.text_bytes))
-    chunks = (
-        join_totals(placed, firsts, content)
-        .withColumn("is_repeat", F.col("weight_before") > F.col("first_at"))
-        .groupBy("chain", part.alias("part"))
-        .agg(_gathered_turns())
+    outlines = told_apart.select(
+        "chain",
+        "copy",
+        _turn_order(F.struct("turn", "role", "text")).alias("order"),
+        F.struct("role", F.unhex(F.sha2("text", 256)).alias("digest")).alias("content"),
+        chunking.weight.alias("weight"),
     )
+    placed = running_totals(outlines, ["order", "copy"], {"weight": F.col("weight")}, ["chain"])
+    placed = settle(placed.select("chain", "copy", "content", F.col("weight_before").alias("at")))
+    firsts = placed.groupBy("chain", "content").agg(F.min("at").alias("first_at"))
+    verdicts = join_totals(placed, firsts, ["chain", "content"]).select(
+        "copy",
+        F.call_function("div", F.col("at"), F.lit(chunking.text_bytes)).alias("part"),
+        (F.col("at") > F.col("first_at")).alias("is_repeat"),
+    )
+    chunks = told_apart.join(verdicts, "copy").groupBy(*_PART).agg(_gathered_turns())
     return settle(chunks, bulky=True)
 
 
+def _turn_order(row: Column) -> Column:
+    return record(turn=row.turn, role=row.role, text=text_order(row.text))
+
+
 def _gathered_turns() -> Column:
     ending = F.right(F.rtrim("text", F.lit(_SPACES)), F.lit(1))
     fault = (
@@ -137,7 +145,7 @@ def _gathered_turns() -> Column:
         .when(~ending.isin(*".!?"), "truncated")
     )
     turn = F.struct("turn", "role", "text", "is_repeat", fault.alias("fault"))
-    return F.sort_array(F.collect_list(turn)).alias("turns")
+    return sorted_by(F.collect_list(turn), _turn_order).alias("turns")
 
 
 def _stitched(chunks: DataFrame, costs: EditCosts, fix_up_passes: int) -> DataFrame:
