@@ -15,6 +15,8 @@ from tillstar.llm.pii_formats import KINDS, Kind
 # Every kind holds one of these and lies within one line, so other lines need no search.
 _CUE = "[0-9@]|[:-][A-Fa-f]{0,4}[:-]"
 _WORD_START = "(?<![0-9A-Za-z])"
+# Typeset numbers are grouped by thin and no-break spaces. The kinds see those as plain ones.
+_ANY_SPACE = r"\p{Zs}"
 
 
 def pseudonymize(
@@ -41,7 +43,7 @@ def pseudonymize(
     - phone: North American, or international with 8 to 15 digits. The calling code stays, and
       bounds the number's length. Where lengths vary, a short number just after it may be taken in.
     - date: a real day from 1900 to 2099, in digits or with its month in English, German, French or
-      Spanish. With slashes, day and month may come in either order.
+      Spanish. With slashes or hyphens, day and month may come in either order.
 
     Adds ``n_pseudonyms`` and ``n_<kind>``, replacing columns of those names, and keeps ``n_chars``
     in step. A null text stays null and counts 0, and an empty one stays empty. A very long text is
@@ -75,6 +77,7 @@ def _pieces(text: Column, key: str | bytes, kinds: Sequence[Kind]) -> Column:
         raise ValueError("name at least one kind of personal data")
     # The pattern only looks ahead, so that a candidate which fails hides none that start within it.
     pattern = f"{_WORD_START}(?=({'|'.join(kind.pattern for kind in kinds)}))"
+    pattern = pattern.replace(" ", _ANY_SPACE)
 
     def of_line(line: Column, number: Column) -> Column:
         def searched(stretches: Column) -> Column:
@@ -98,11 +101,16 @@ def _pieces(text: Column, key: str | bytes, kinds: Sequence[Kind]) -> Column:
 
         def piece(value: Column) -> Column:
             taken = F.coalesce(value.length, before.overhang)
-            text = F.concat_ws("", value.text, F.substr(start.stretch, taken + 1))
+            pseudonym = _spaced_like(F.left(start.candidate, value.length), value.text)
+            text = F.concat_ws("", pseudonym, F.substr(start.stretch, taken + 1))
             return _piece(text, value.kind, F.greatest(taken - F.length(start.stretch), F.lit(0)))
 
-        values = (_first_valid(start.candidate, kind, Feistel(key, kind.name)) for kind in kinds)
-        return let(F.when(before.overhang == 0, F.coalesce(*values)), piece)
+        def value_of(candidate: Column) -> Column:
+            values = (_first_valid(candidate, kind, Feistel(key, kind.name)) for kind in kinds)
+            return F.coalesce(*values)
+
+        value = let(F.regexp_replace(start.candidate, _ANY_SPACE, " "), value_of)
+        return let(F.when(before.overhang == 0, value), piece)
 
     return F.flatten(F.transform(F.split(text, "\n"), of_line))
 
@@ -122,6 +130,12 @@ def _first_valid(candidate: Column, kind: Kind, cipher: Feistel) -> Column:
     return F.when(is_of_kind, F.aggregate(kind.readings(candidate), nothing, tried))
 
 
+def _spaced_like(value: Column, pseudonym: Column) -> Column:
+    spaces = F.regexp_extract_all(value, F.lit(_ANY_SPACE), 0)
+    groups = F.zip_with(F.split(pseudonym, " "), spaces, lambda a, b: F.concat_ws("", a, b))
+    return F.array_join(groups, "")
+
+
 def _piece(text: Column, kind: Column | None = None, overhang: Column | int = 0) -> Column:
     """``overhang`` is how many characters of the following stretches its value has taken."""
     return record(text=text, kind=F.lit(kind).cast("string"), overhang=F.lit(overhang))

@@ -137,8 +137,9 @@ def _email(value: Column, cipher: Feistel) -> Column:
 
 
 def _secret(value: Column, cipher: Feistel) -> Column:
-    permuted = cipher.permute_text(F.lower(value), [digits, "abcdef"])
-    return F.when(value.rlike(r"\d") & value.rlike(r"\D"), _in_case_of(value, permuted))
+    prefix, token = (F.regexp_extract(value, "(0x)?(.*)", group) for group in (1, 2))
+    permuted = _in_case_of(token, cipher.permute_text(F.lower(token), [digits, "abcdef"]))
+    return F.when(token.rlike(r"\d") & token.rlike(r"\D"), F.concat(prefix, permuted))
 
 
 def _iban(value: Column, cipher: Feistel) -> Column:
@@ -300,19 +301,34 @@ _DATE_FORMS = (
     _DateForm(r"\d{4}/\d\d/\d\d", "yyyy/MM/dd"),
     _DateForm(r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),
     _DateForm(r"\d\d?\.\d\d?\.\d{4}", "d.M.yyyy"),
-    _DateForm(r"(?:1[3-9]|[23]\d)/\d\d/\d{4}", "dd/MM/yyyy"),
-    _DateForm(r"(?:1[3-9]|[23]\d)/\d/\d{4}", "d/M/yyyy"),
-    _DateForm(r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
-    _DateForm(r"\d\d?/\d\d?/\d{4}", "M/d/yyyy"),
-    _DateForm(r"MONTH \d\d?, \d{4}", "MMMM d, yyyy"),
-    _DateForm(r"MONTH \d\d?, \d{4}", "MMMM d, yyyy", _SHORT_MONTHS),
-    _DateForm(r"\d\d? MONTH \d{4}", "d MMMM yyyy"),
-    _DateForm(r"\d\d? MONTH \d{4}", "d MMMM yyyy", _SHORT_MONTHS),
+    *(
+        _DateForm(look.replace("/", separator), layout.replace("/", separator))
+        for separator in "/-"
+        for look, layout in (
+            (r"(?:1[3-9]|[23]\d)/\d\d/\d{4}", "dd/MM/yyyy"),
+            (r"(?:1[3-9]|[23]\d)/\d/\d{4}", "d/M/yyyy"),
+            (r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
+            (r"\d\d?/\d\d?/\d{4}", "M/d/yyyy"),
+        )
+    ),
+    *(
+        _DateForm(look.replace("th", "(?:st|nd|rd|th)"), layout, months)
+        for months in (MONTHS, _SHORT_MONTHS)
+        for look, layout in (
+            (r"MONTH \d\d?, \d{4}", "MMMM d, yyyy"),
+            (r"MONTH \d\d?th, \d{4}", "MMMM d'th', yyyy"),
+            (r"\d\d? MONTH \d{4}", "d MMMM yyyy"),
+            (r"\d\d?th MONTH \d{4}", "d'th' MMMM yyyy"),
+            (r"\d\d?th of MONTH \d{4}", "d'th of' MMMM yyyy"),
+        )
+    ),
+    _DateForm(r"MONTH\. \d\d?, \d{4}", "MMMM. d, yyyy", _SHORT_MONTHS),
+    _DateForm(r"\d\d-MONTH-\d{4}", "dd-MMMM-yyyy", _SHORT_MONTHS),
     _DateForm(r"\d\d? MONTH \d{4}", "d MMMM yyyy", _FRENCH_MONTHS),
     _DateForm(r"\d\d?\. MONTH \d{4}", "d. MMMM yyyy", _GERMAN_MONTHS),
     _DateForm(r"\d\d? de MONTH de \d{4}", "d 'de' MMMM 'de' yyyy", _SPANISH_MONTHS),
 )
-_DATE = rf"(?:{'|'.join(form.pattern for form in _DATE_FORMS)})(?!\.?\d)"
+_DATE = rf"(?=[0-9A-Z])(?:{'|'.join(form.pattern for form in _DATE_FORMS)})(?!\.?\d)"
 
 
 def _other_day(day: Column, cipher: Feistel) -> Column:
@@ -346,10 +362,13 @@ def _date(value: Column, cipher: Feistel) -> Column:
     def pseudonym(form: Column) -> Column:
         def permuted(day: Column) -> Column:
             written = F.call_function("date_format", _other_day(day, cipher), form.layout)
+            for ordinal in ("1st", "2nd", "3rd"):
+                written = F.regexp_replace(written, f"(?<!1){ordinal[0]}th", ordinal)
             translated = let(written, lambda text: _with_month_in(text, english, form.months))
             return F.when(day.between(FIRST_DAY, LAST_DAY), translated)
 
-        readable = _with_month_in(value, form.months, english)
+        plain = F.regexp_replace(value, r"(?<=\d)(?:st|nd|rd)", "th")
+        readable = _with_month_in(plain, form.months, english)
         return let(F.try_to_timestamp(readable, form.layout).cast("date"), permuted)
 
     def if_it_fits(form: _DateForm) -> Column:
@@ -412,7 +431,7 @@ def _with_luhn_digit(number: Column) -> Column:
 
 KINDS = (
     Kind("email", rf"(?:{_MAILBOX})@(?:[\p{{L}}\d-]{{1,63}}+\.){{1,8}}\p{{L}}{{2,24}}+", _email),
-    Kind("secret", rf"{_HEX}{{32,}}+{_END}", _secret),
+    Kind("secret", rf"(?:0x)?{_HEX}{{32,}}+{_END}", _secret),
     Kind(
         "iban",
         rf"[A-Z]{{2}}\d\d(?:[0-9A-Z]{{11,30}}"
