@@ -115,7 +115,9 @@ def _names() -> Iterator[tuple[str, str]]:
     for license, names in _NAMES.items():
         yield from ((license, name) for name in names)
     for license, (name, version) in _GNU_LICENSES.items():
-        yield license, f"the {name}, version {version}"
+        initials = license.partition("-")[0]
+        leads = (f"{name}, version ", f"{name} v", f"GNU {initials} v", f"{initials}v")
+        yield from ((license, f"the {lead}{version}") for lead in leads)
     for variant in _COMMONS_VARIANTS:
         terms = "-".join(_COMMONS_TERMS[term] for term in variant.split("-"))
         for version, reach in _COMMONS_VERSIONS.items():
