@@ -67,9 +67,9 @@ def withdraw_sales(draft: Draft, removed: DataFrame) -> None:
     if losses := dict(removed.dropna(subset="batch_id").groupBy("batch_id").count().collect()):
         receipts = draft.read(SALES_BATCHES)
         draft.replace(SALES_BATCHES, receipts.where(~F.col("batch_id").isin(*losses)))
-        finished = draft.marks[FINISHED_BATCHES]
+        finished = draft.marks.get(FINISHED_BATCHES, {})
         withdrawn = Counter(draft.marks.get(WITHDRAWN_ROWS)) + Counter(losses)
-        for name in losses:
+        for name in losses.keys() & finished.keys():
             if withdrawn[name] == finished[name][0]:
                 del withdrawn[name], finished[name]
         draft.marks[WITHDRAWN_ROWS] = dict(withdrawn)
