@@ -328,7 +328,12 @@ _DATE_FORMS = (
     _DateForm(r"\d\d?\. MONTH \d{4}", "d. MMMM yyyy", _GERMAN_MONTHS),
     _DateForm(r"\d\d? de MONTH de \d{4}", "d 'de' MMMM 'de' yyyy", _SPANISH_MONTHS),
 )
-_DATE = rf"(?=[0-9A-Z])(?:{'|'.join(form.pattern for form in _DATE_FORMS)})(?!\.?\d)"
+
+
+def _any_date(marks: tuple[str, ...] = ("",)) -> str:
+    """The pattern of the forms whose look has one of the marks."""
+    forms = (form for form in _DATE_FORMS if any(mark in form.look for mark in marks))
+    return rf"(?=[0-9A-Z])(?:{'|'.join(form.pattern for form in forms)})(?!\.?\d)"
 
 
 def _other_day(day: Column, cipher: Feistel) -> Column:
@@ -464,9 +469,10 @@ KINDS = (
         "phone",
         rf"{_NUMBER_START}(?:(?:\+1[ .-]?|1-)?(?:\(\d{{3}}\) ?\d{{3}}[ .-]|\d{{3}}[.-]\d{{3}}[.-])"
         rf"\d{{4}}|\+1(?:[ .-]?\d){{10}}"
-        rf"|\+[2-9](?:(?: (?!{_DATE})|[.-]| ?\(|\) ?)?\d){{7,15}}){_NUMBER_END}",
+        rf"|\+[2-9](?:(?: (?!{_any_date(('/', 'MONTH'))})|[.-]| ?\(|\) ?)?\d){{7,15}})"
+        rf"{_NUMBER_END}",
         _phone,
         _phone_readings,
     ),
-    Kind("date", rf"(?<!\d\.){_DATE}", _date),
+    Kind("date", rf"(?<!\d\.){_any_date()}", _date),
 )
