@@ -80,7 +80,7 @@ def test_malformed_utf8_becomes_a_replacement_character(spark, model, library):
         "SELECT 1 AS item_id, 1 AS conv_id, 0 AS turn, 'user' AS role, string(X'61FF62') AS text"
     )
     assert encode_documents(row, model, False).select("ids").first().ids == library.encode("a�b")
-    assert not find_contamination(row, row).select("contaminated").first().contaminated
+    assert find_contamination(row, row).select("matches").first().matches == [(1, 1.0)]
     assert "a�b" in format_conversations(row).first().text
 
 
