@@ -12,11 +12,14 @@ from tillstar.llm.columns import attach, record, running, unused_name, with_text
 from tillstar.llm.feistel import Feistel
 from tillstar.llm.pii_formats import KINDS, Kind
 
-# Every kind holds one of these and lies within one line, so other lines need no search.
+# Every kind holds one of these, so other lines need no search.
 _CUE = "[0-9@]|[:-][A-Fa-f]{0,4}[:-]"
+# A line break near a digit may lie within a wrapped value, unless it parts a column of numbers.
+_LINE_END = r"\n(?!(?<=[^\r\n]{5}\r?\n)(?: {0,8}\d|(?<=\d[^\n]{0,16}\n)))"
 _WORD_START = "(?<![0-9A-Za-z])"
 # Typeset numbers are grouped by thin and no-break spaces. The kinds see those as plain ones.
 _ANY_SPACE = r"\p{Zs}"
+_ANY_GAP = r"(?:\p{Zs}{0,2}\r?\n\p{Zs}{0,8}+|\p{Zs}{1,2}+)"
 
 
 def pseudonymize(
@@ -27,7 +30,8 @@ def pseudonymize(
     A pseudonym is a valid value of the same format. One key gives equal values the same pseudonym
     in every document and run, however their digits are grouped, and different values different
     ones. Every word is tried as the start of a value, from left to right, and every group as its
-    end, so a number beside a value does not hide it. What fails validation is left alone.
+    end, so a number beside a value does not hide it. What fails validation is left alone. Cards,
+    IBANs and dates are also found where a line break or two spaces part their groups.
 
     - email: the mailbox's digits and letters change within their script, in lower case, and the
       domain stays. That covers Latin, Greek, Cyrillic, Armenian, Georgian, Hebrew, Arabic,
@@ -39,9 +43,10 @@ def pseudonymize(
     - ip_address: IPv4 with octets up to 255, each of which keeps its width.
     - ipv6_address: global or local, of three written groups or more. The first and all zeros stay.
     - mac_address: six pairs of hexadecimal digits between colons or hyphens.
-    - ssn: a number that could have been issued.
+    - ssn: a number that could have been issued. Without hyphens it needs a label such as "SSN".
     - phone: North American, or international with 8 to 15 digits. The calling code stays, and
       bounds the number's length. Where lengths vary, a short number just after it may be taken in.
+      A national number that has no telling layout needs a label such as "Tel." or "call us on".
     - date: a real day from 1900 to 2099, in digits or with its month in English, German, French or
       Spanish. With slashes or hyphens, day and month may come in either order.
 
@@ -76,8 +81,8 @@ def _pieces(text: Column, key: str | bytes, kinds: Sequence[Kind]) -> Column:
     if not kinds:
         raise ValueError("name at least one kind of personal data")
     # The pattern only looks ahead, so that a candidate which fails hides none that start within it.
-    pattern = f"{_WORD_START}(?=({'|'.join(kind.pattern for kind in kinds)}))"
-    pattern = pattern.replace(" ", _ANY_SPACE)
+    spaced = (kind.pattern.replace(" ", _ANY_GAP if kind.wraps else _ANY_SPACE) for kind in kinds)
+    pattern = f"{_WORD_START}(?=({'|'.join(spaced)}))"
 
     def of_line(line: Column, number: Column) -> Column:
         def searched(stretches: Column) -> Column:
@@ -100,8 +105,9 @@ def _pieces(text: Column, key: str | bytes, kinds: Sequence[Kind]) -> Column:
         """Rewrite the stretch from one candidate to the next, less what an earlier value took."""
 
         def piece(value: Column) -> Column:
-            taken = F.coalesce(value.length, before.overhang)
-            pseudonym = _spaced_like(F.left(start.candidate, value.length), value.text)
+            original = _spaced_like(start.candidate, value.reading)
+            taken = F.coalesce(F.length(original), before.overhang)
+            pseudonym = _spaced_like(start.candidate, value.text)
             text = F.concat_ws("", pseudonym, F.substr(start.stretch, taken + 1))
             return _piece(text, value.kind, F.greatest(taken - F.length(start.stretch), F.lit(0)))
 
@@ -109,31 +115,35 @@ def _pieces(text: Column, key: str | bytes, kinds: Sequence[Kind]) -> Column:
             values = (_first_valid(candidate, kind, Feistel(key, kind.name)) for kind in kinds)
             return F.coalesce(*values)
 
-        value = let(F.regexp_replace(start.candidate, _ANY_SPACE, " "), value_of)
+        value = let(F.regexp_replace(start.candidate, _ANY_GAP, " "), value_of)
         return let(F.when(before.overhang == 0, value), piece)
 
-    return F.flatten(F.transform(F.split(text, "\n"), of_line))
+    return F.flatten(F.transform(F.split(text, _LINE_END), of_line))
 
 
 def _first_valid(candidate: Column, kind: Kind, cipher: Feistel) -> Column:
-    """The pseudonym ``text``, ``kind`` and ``length`` of a candidate's first valid reading."""
+    """A candidate's first valid ``reading``, with its ``kind`` and its pseudonym's ``text``."""
 
     def tried(found: Column, reading: Column) -> Column:
         def described(text: Column) -> Column:
-            value = record(text=text, kind=F.lit(kind.name), length=F.length(reading))
+            value = record(text=text, kind=F.lit(kind.name), reading=reading)
             return F.when(text.isNotNull(), value)
 
         return F.coalesce(found, let(kind.pseudonym(reading, cipher), described))
 
-    nothing = F.lit(None).cast("struct<text: string, kind: string, length: int>")
+    nothing = F.lit(None).cast("struct<text: string, kind: string, reading: string>")
     is_of_kind = candidate.rlike(rf"\A(?:{kind.pattern})\z")
     return F.when(is_of_kind, F.aggregate(kind.readings(candidate), nothing, tried))
 
 
-def _spaced_like(value: Column, pseudonym: Column) -> Column:
-    spaces = F.regexp_extract_all(value, F.lit(_ANY_SPACE), 0)
-    groups = F.zip_with(F.split(pseudonym, " "), spaces, lambda a, b: F.concat_ws("", a, b))
-    return F.array_join(groups, "")
+def _spaced_like(candidate: Column, text: Column) -> Column:
+    """The text with the candidate's own gaps in place of its spaces."""
+
+    def after_gap(group: Column, at: Column) -> Column:
+        return F.concat_ws("", F.get(gaps, at - 1), group)
+
+    gaps = F.regexp_extract_all(candidate, F.lit(_ANY_GAP), 0)
+    return F.array_join(F.transform(F.split(text, " "), after_gap), "")
 
 
 def _piece(text: Column, kind: Column | None = None, overhang: Column | int = 0) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from itertools import starmap
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
@@ -68,6 +69,7 @@ NATIONAL_DIGITS = {
     11: "39 43 49 52 54 55 86",
     12: "62",
 }
+_DIGITS_AFTER_TRUNK_ZERO = 10
 # The length of an IBAN in the countries that use them most.
 IBAN_LENGTHS = {
     15: "NO",
@@ -93,6 +95,11 @@ CARD_ISSUER = "[3-6]|2[2-7]"
 _END = r"(?![0-9A-Za-z])"
 _NUMBER_START, _NUMBER_END = r"(?<!\d[.-])", rf"{_END}(?![.-]\d)"
 _HEX = "[0-9A-Fa-f]"
+# Words that announce a number which its layout alone would not give away.
+_PHONE_LABELS = "call|cell|fax|mobile|móvil|phone|tel|telefon|teléfono|telephone|tél|téléphone"
+_SSN_LABELS = "social security|ssn"
+_LABEL_FILLERS = "at|is|me|no|nr|number|on|us"
+_NORTH_AMERICAN = r"(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
 # Thai and East Asian prose leaves no space before an address, so a change of script begins one.
 _UNSPACED = r"\u0E01-\u0E4E\u3041-\u30FA\u30FC\u4E00-\u9FFF\uAC00-\uD7A3"
 _MAILBOX = (
@@ -106,13 +113,20 @@ class Kind:
     """``pattern`` finds candidates, which may run on into a neighbouring number.
 
     ``readings`` lists the beginnings of a candidate that could be a value, the likeliest first.
-    ``pseudonym`` gives null for one that fails validation.
+    ``pseudonym`` gives null for one that fails validation. A kind that ``wraps`` validates strictly
+    enough for a line break to pass as a space; its pattern has no space in a character class.
     """
 
     name: str
     pattern: str
     pseudonym: Callable[[Column, Feistel], Column]
     readings: Callable[[Column], Column] = F.array
+    wraps: bool = False
+
+
+def _labelled(labels: str) -> str:
+    """The pattern of a label up to its number. It has no digit, so a pseudonym leaves it as is."""
+    return rf"(?iu:(?:{labels})(?:\.?[ -](?:{_LABEL_FILLERS})){{0,2}})[ .:#=]{{1,4}}+"
 
 
 def _cut_at_groups(candidate: Column, has_usual_length: Callable[[Column], Column]) -> Column:
@@ -124,7 +138,7 @@ def _cut_at_groups(candidate: Column, has_usual_length: Callable[[Column], Colum
     def ranked(text: Column, at: Column) -> Column:
         return record(is_usual=has_usual_length(text).eqNullSafe(True), at=at, text=text)
 
-    texts = let(F.split(candidate, "(?<=[0-9A-Z])(?=[ -])"), beginnings)
+    texts = let(F.split(candidate, "(?<=[0-9A-Za-z])(?=[ -])"), beginnings)
     return F.sort_array(F.transform(texts, ranked), asc=False).text
 
 
@@ -153,23 +167,36 @@ def _iban(value: Column, cipher: Feistel) -> Column:
         check = 98 - remainder(F.concat(account, country, F.lit("00")))
         return F.concat(country, F.format_string("%02d", check), account)
 
-    country = F.left(value, F.lit(2))
-    account = F.replace(F.substr(value, F.lit(5)), F.lit(" "))
+    country = F.upper(F.left(value, F.lit(2)))
+    account = F.upper(F.translate(F.substr(value, F.lit(5)), " -", ""))
     rotated = F.concat(account, F.left(value, F.lit(4)))
     is_valid = F.length(rotated).between(15, 34) & (remainder(rotated) == 1)
     permuted = let(cipher.permute_text(account, [digits, ascii_uppercase]), completed)
-    return F.when(is_valid, _laid_out_like(value, permuted, "[0-9A-Z]"))
+    return F.when(is_valid, _in_case_of(value, _laid_out_like(value, F.lower(permuted), "[^ -]")))
 
 
 def _iban_readings(candidate: Column) -> Column:
-    """A code of no known country gives way to an IBAN that follows it."""
+    """A code of no known country gives way to an IBAN that follows it.
+
+    Many other codes are in lower case or have hyphens, so those need their country's exact length.
+    """
 
     def is_usual(text: Column) -> Column:
-        return F.length(F.replace(text, F.lit(" "))) == usual
+        return F.length(F.translate(text, " -", "")) == usual
 
-    usual = _listed_under(IBAN_LENGTHS, F.left(candidate, F.lit(2)))
+    def is_credible(text: Column) -> Column:
+        return ~text.rlike("[a-z-]") | is_usual(text)
+
+    usual = _listed_under(IBAN_LENGTHS, F.upper(F.left(candidate, F.lit(2))))
     following = _listed_under(IBAN_LENGTHS, F.regexp_extract(candidate, r" ([A-Z]{2})\d\d", 1))
-    return F.when(usual.isNotNull() | following.isNull(), _cut_at_groups(candidate, is_usual))
+    readings = F.filter(_cut_at_groups(candidate, is_usual), is_credible)
+    return F.when(usual.isNotNull() | following.isNull(), readings)
+
+
+def _iban_pattern(letters: str) -> str:
+    sign = f"[0-9{letters}]"
+    grouped = (f"(?:{gap}{sign}{{4}}){{2,7}}(?:{gap}{sign}{{1,3}})?" for gap in " -")
+    return rf"[{letters}]{{2}}\d\d(?:{sign}{{11,30}}|{'|'.join(grouped)}){_END}"
 
 
 def _card(value: Column, cipher: Feistel) -> Column:
@@ -208,19 +235,29 @@ def _phone(value: Column, cipher: Feistel) -> Column:
 
 def _phone_readings(candidate: Column) -> Column:
     def is_usual(parts: Column) -> Column:
-        return (_listed_under(NATIONAL_DIGITS, parts.code) - F.length(parts.national)).between(0, 3)
+        listed = _listed_under(NATIONAL_DIGITS, F.regexp_replace(parts.code, "^00", ""))
+        most = F.when(parts.code == "0", _DIGITS_AFTER_TRUNK_ZERO).otherwise(listed)
+        return (most - F.length(parts.national)).between(0, 3)
 
     readings = _cut_at_groups(candidate, lambda text: let(_phone_parts(text), is_usual))
-    return F.when(candidate.rlike(r"^\+[2-9]"), readings).otherwise(F.array(candidate))
+    return F.when(candidate.rlike(r"^\+[2-9]|^\p{L}\D*0"), readings).otherwise(F.array(candidate))
 
 
 def _phone_parts(value: Column) -> Column:
-    """The calling ``code`` and the ``national`` digits. A bracketed zero belongs to neither."""
+    """The ``national`` digits, and the ``code`` that is dialled before them.
+
+    A bracketed zero belongs to neither.
+    """
 
     def parts(number: Column) -> Column:
-        code = F.when(
-            value.startswith("+"), F.regexp_extract(number, f"^(?:{_CALLING_CODE})", 0)
-        ).otherwise(F.left(number, F.length(number) - 10))
+        def leading(pattern: str) -> Column:
+            return F.regexp_extract(number, f"^(?:{pattern})", 0)
+
+        code = (
+            F.when(value.startswith("+"), leading(_CALLING_CODE))
+            .when(value.rlike(r"^\p{L}"), leading(f"00(?:{_CALLING_CODE})|[01]"))
+            .otherwise(F.left(number, F.length(number) - 10))
+        )
         return record(code=code, national=F.substr(number, F.length(code) + 1))
 
     return let(_digits(F.replace(value, F.lit("(0)"))), parts)
@@ -231,9 +268,10 @@ def _social_security(value: Column, cipher: Feistel) -> Column:
         area = quotient(rank, _GROUPS * _SERIALS) + 1
         area += (area >= _UNUSED_AREA).cast("int")
         group, serial = quotient(rank, _SERIALS) % _GROUPS + 1, rank % _SERIALS + 1
-        return F.format_string("%03d-%02d-%04d", area, group, serial)
+        return _laid_out_like(value, F.format_string("%03d%02d%04d", area, group, serial))
 
-    area, group, serial = (F.split(value, "-")[at].cast("long") for at in range(3))
+    fields = ((1, 3), (4, 2), (6, 4))
+    area, group, serial = (F.substring(_digits(value), *field).cast("long") for field in fields)
     is_valid = area.between(1, _AREAS + 1) & (area != _UNUSED_AREA) & (group > 0) & (serial > 0)
     area_rank = area - 1 - (area > _UNUSED_AREA).cast("int")
     rank = (area_rank * _GROUPS + group - 1) * _SERIALS + serial - 1
@@ -292,7 +330,8 @@ class _DateForm(NamedTuple):
 
     @property
     def pattern(self) -> str:
-        return self.look.replace("MONTH", f"(?:{'|'.join(self.months)})")
+        names = "|".join("Sept?" if name == "Sep" else name for name in self.months)
+        return self.look.replace("MONTH", f"(?:{names}|{names.upper()})")
 
 
 # The first form that looks right is taken.
@@ -317,14 +356,18 @@ _DATE_FORMS = (
         for look, layout in (
             (r"MONTH \d\d?, \d{4}", "MMMM d, yyyy"),
             (r"MONTH \d\d?th, \d{4}", "MMMM d'th', yyyy"),
+            (r"MONTH \d\d? \d{4}", "MMMM d yyyy"),
+            (r"MONTH \d\d?th \d{4}", "MMMM d'th' yyyy"),
             (r"\d\d? MONTH \d{4}", "d MMMM yyyy"),
+            (r"\d\d? MONTH, \d{4}", "d MMMM, yyyy"),
+            (r"\d\d?th MONTH, \d{4}", "d'th' MMMM, yyyy"),
             (r"\d\d?th MONTH \d{4}", "d'th' MMMM yyyy"),
             (r"\d\d?th of MONTH \d{4}", "d'th of' MMMM yyyy"),
         )
     ),
     _DateForm(r"MONTH\. \d\d?, \d{4}", "MMMM. d, yyyy", _SHORT_MONTHS),
     _DateForm(r"\d\d-MONTH-\d{4}", "dd-MMMM-yyyy", _SHORT_MONTHS),
-    _DateForm(r"\d\d? MONTH \d{4}", "d MMMM yyyy", _FRENCH_MONTHS),
+    _DateForm(r"(?:\d\d?|1er) MONTH \d{4}", "d MMMM yyyy", _FRENCH_MONTHS),
     _DateForm(r"\d\d?\. MONTH \d{4}", "d. MMMM yyyy", _GERMAN_MONTHS),
     _DateForm(r"\d\d? de MONTH de \d{4}", "d 'de' MMMM 'de' yyyy", _SPANISH_MONTHS),
 )
@@ -333,7 +376,8 @@ _DATE_FORMS = (
 def _any_date(marks: tuple[str, ...] = ("",)) -> str:
     """The pattern of the forms whose look has one of the marks."""
     forms = (form for form in _DATE_FORMS if any(mark in form.look for mark in marks))
-    return rf"(?=[0-9A-Z])(?:{'|'.join(form.pattern for form in forms)})(?!\.?\d)"
+    opening = r"\d|[A-Z][A-Za-z]{2,8}+\.? \d"
+    return rf"(?={opening})(?:{'|'.join(form.pattern for form in forms)})(?!\.?\d)"
 
 
 def _other_day(day: Column, cipher: Feistel) -> Column:
@@ -370,19 +414,21 @@ def _date(value: Column, cipher: Feistel) -> Column:
             for ordinal in ("1st", "2nd", "3rd"):
                 written = F.regexp_replace(written, f"(?<!1){ordinal[0]}th", ordinal)
             translated = let(written, lambda text: _with_month_in(text, english, form.months))
-            return F.when(day.between(FIRST_DAY, LAST_DAY), translated)
+            return F.when(day.between(FIRST_DAY, LAST_DAY), _in_case_of(value, translated))
 
-        plain = F.regexp_replace(value, r"(?<=\d)(?:st|nd|rd)", "th")
-        readable = _with_month_in(plain, form.months, english)
+        plain = F.regexp_replace(F.lower(value), r"(?<=\d)(?:st|nd|rd)", "th")
+        plain = F.regexp_replace(plain, r"(?<=1)er|(?<=sep)t\b", "")
+        readable = _with_month_in(plain, F.transform(form.months, F.lower), english)
         return let(F.try_to_timestamp(readable, form.layout).cast("date"), permuted)
 
-    def if_it_fits(form: _DateForm) -> Column:
-        chosen = record(layout=F.lit(form.layout), months=array_literal(form.months, "string"))
-        return F.when(value.rlike(rf"\A{form.pattern}\z"), chosen)
+    def if_it_fits(number: int, form: _DateForm) -> Column:
+        return F.when(value.rlike(rf"\A{form.pattern}\z"), number)
 
     # Spark reads and writes English month names only.
     english = array_literal(MONTHS, "string")
-    return let(F.coalesce(*map(if_it_fits, _DATE_FORMS)), pseudonym)
+    listed = [{"layout": form.layout, "months": form.months} for form in _DATE_FORMS]
+    forms = array_literal(listed, "struct<layout: string, months: array<string>>")
+    return let(F.get(forms, F.coalesce(*starmap(if_it_fits, enumerate(_DATE_FORMS)))), pseudonym)
 
 
 def _with_month_in(text: Column, old_names: Column, new_names: Column) -> Column:
@@ -434,22 +480,18 @@ def _with_luhn_digit(number: Column) -> Column:
     return F.concat(number, check.cast("string"))
 
 
+_PHONE_GAP = rf" (?!{_any_date(('/', 'MONTH'))})|[.-]| ?\(|\) ?"
 KINDS = (
     Kind("email", rf"(?:{_MAILBOX})@(?:[\p{{L}}\d-]{{1,63}}+\.){{1,8}}\p{{L}}{{2,24}}+", _email),
     Kind("secret", rf"(?:0x)?{_HEX}{{32,}}+{_END}", _secret),
-    Kind(
-        "iban",
-        rf"[A-Z]{{2}}\d\d(?:[0-9A-Z]{{11,30}}"
-        rf"|(?: [0-9A-Z]{{4}}){{2,7}}(?: [0-9A-Z]{{1,3}})?){_END}",
-        _iban,
-        _iban_readings,
-    ),
+    Kind("iban", "|".join(map(_iban_pattern, ("A-Z", "a-z"))), _iban, _iban_readings, wraps=True),
     Kind(
         "card",
         r"(?<!\d\.)\d{4}(?:\d{9,15}|(?: \d{4}){2,3} \d{1,4}|(?:-\d{4}){2,3}-\d{1,4}"
-        rf"|[ -]\d{{6}}[ -]\d{{4,5}}){_END}(?!\.\d)",
+        rf"|(?:\.\d{{4}}){{3}}|(?: |-)\d{{6}}(?: |-)\d{{4,5}}){_END}(?!\.\d)",
         _card,
         _card_readings,
+        wraps=True,
     ),
     Kind("ip_address", rf"(?<!\d\.)\d{{1,3}}(?:\.\d{{1,3}}){{3}}{_END}(?!\.\d)", _ip_address),
     Kind(
@@ -464,15 +506,21 @@ KINDS = (
         rf"(?:(?::{_HEX}{{2}}){{5}}|(?:-{_HEX}{{2}}){{5}}){_END}(?![:-]{_HEX})",
         _mac_address,
     ),
-    Kind("ssn", rf"{_NUMBER_START}\d{{3}}-\d\d-\d{{4}}{_NUMBER_END}", _social_security),
+    Kind(
+        "ssn",
+        rf"(?:{_NUMBER_START}\d{{3}}-\d\d-|{_labelled(_SSN_LABELS)}\d{{3}}(?: \d\d |\d\d))"
+        rf"\d{{4}}{_NUMBER_END}",
+        _social_security,
+    ),
     Kind(
         "phone",
-        rf"{_NUMBER_START}(?:(?:\+1[ .-]?|1-)?(?:\(\d{{3}}\) ?\d{{3}}[ .-]|\d{{3}}[.-]\d{{3}}[.-])"
-        rf"\d{{4}}|\+1(?:[ .-]?\d){{10}}"
-        rf"|\+[2-9](?:(?: (?!{_any_date(('/', 'MONTH'))})|[.-]| ?\(|\) ?)?\d){{7,15}})"
-        rf"{_NUMBER_END}",
+        rf"{_NUMBER_START}(?:(?:\+1[ .-]?|1-)?{_NORTH_AMERICAN}|\+1(?:[ .-]?\d){{10}}"
+        rf"|\+[2-9](?:(?:{_PHONE_GAP})?\d){{7,15}}"
+        rf"|{_labelled(_PHONE_LABELS)}(?!{_NORTH_AMERICAN}|{_any_date()})"
+        rf"(?:(?:1 ?)?[2-9]\d\d ?\d{{3}}[ -]?\d{{4}}|\(?0(?:(?:{_PHONE_GAP}| ?/ ?)?\d){{7,14}}))"
+        rf"(?:{_NUMBER_END}|(?=x\d))",
         _phone,
         _phone_readings,
     ),
-    Kind("date", rf"(?<!\d\.){_any_date()}", _date),
+    Kind("date", rf"(?<!\d\.){_any_date()}", _date, wraps=True),
 )
