@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from itertools import product
 from typing import NamedTuple
 
 
@@ -27,6 +28,34 @@ _NOTICES = (
     "This work is licensed under {}",
     "Text is available under {}",
 )
+# An identifier may be a single word with other meanings, so all words of these are required.
+_SHORT_NOTICES = (
+    "SPDX-License-Identifier: {}",
+    "Licensed under {}",
+    "Licensed under the {}",
+    "Released under {}",
+    "Under {} license",
+    "Under the {} license",
+    "Under the terms of the {}",
+    "Is {} licensed",
+    "{} License Copyright",
+    "{} license at your option",
+    "OSI Approved :: {} License",
+    "opensource.org/licenses/{}",
+    "spdx.org/licenses/{}",
+)
+# Licences that are only known by their identifier, or by a text without a notice.
+_FURTHER_IDENTIFIERS = """
+    0BSD AFL-3.0 Apache-1.1 Artistic-2.0 BSD-4-Clause BUSL-1.1 CDDL-1.0 CDDL-1.1 EPL-1.0 EUPL-1.2
+    GFDL-1.1 GFDL-1.2 GFDL-1.3 MIT-0 MPL-1.1 MS-PL ODbL-1.0 PSF-2.0 SSPL-1.0 WTFPL Zlib
+"""
+# Where licences are published. A page often declares its licence by nothing but such a link.
+_ADDRESSES = {
+    "Apache-2.0": "apache.org/licenses/LICENSE-2.0",
+    "MPL-2.0": "mozilla.org/MPL/2.0",
+    "CC0-1.0": "creativecommons.org/publicdomain/zero/1.0",
+    "Unlicense": "unlicense.org",
+}
 _NAMES = {
     "MIT": ("the MIT License",),
     "ISC": ("the ISC License",),
@@ -37,7 +66,10 @@ _NAMES = {
         "the Apache License 2.0",
         "the Apache 2.0 License",
     ),
-    "MPL-2.0": ("the Mozilla Public License 2.0",),
+    "MPL-2.0": ("the Mozilla Public License 2.0", "the Mozilla Public License, version 2.0"),
+    "EPL-2.0": ("the Eclipse Public License 2.0",),
+    "BSL-1.0": ("the Boost Software License, Version 1.0",),
+    "OFL-1.1": ("the SIL Open Font License, Version 1.1",),
     "Unlicense": ("the Unlicense",),
     "CC0-1.0": ("CC0 1.0",),
 }
@@ -80,7 +112,7 @@ _COMMONS_TERMS = {
     "ND": "NoDerivatives",
     "NC": "NonCommercial",
 }
-_COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
+_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 
 
 def standard_templates() -> list[LicenseTemplate]:
@@ -98,9 +130,10 @@ def standard_templates() -> list[LicenseTemplate]:
     names = list(_names())
     for license, name in names:
         templates += [LicenseTemplate(license, notice.format(name), name) for notice in _NOTICES]
-    for license in dict(names):
-        tag = f"SPDX-License-Identifier: {license}"
-        templates.append(LicenseTemplate(license, tag, tag))
+    for license in [*dict(names), *_FURTHER_IDENTIFIERS.split()]:
+        notices = (notice.format(license) for notice in _SHORT_NOTICES)
+        templates += [LicenseTemplate(license, notice, notice) for notice in notices]
+    templates += [LicenseTemplate(license, address, address) for license, address in _addresses()]
     reserved = "All rights reserved"
     return [*templates, LicenseTemplate("LicenseRef-All-Rights-Reserved", reserved, reserved)]
 
@@ -124,3 +157,13 @@ def _names() -> Iterator[tuple[str, str]]:
             license = f"CC-{variant}-{version}"
             yield license, f"CC {variant} {version}"
             yield license, f"a Creative Commons {terms} {version} {reach} License"
+            yield license, f"the Creative Commons {terms} {version}"
+            yield license, f"the Creative Commons {terms} License {version}"
+
+
+def _addresses() -> Iterator[tuple[str, str]]:
+    yield from _ADDRESSES.items()
+    for license, folder in product(_GNU_LICENSES, ("licenses", "licenses/old-licenses")):
+        yield license, f"gnu.org/{folder}/{license}"
+    for variant, version in product(_COMMONS_VARIANTS, _COMMONS_VERSIONS):
+        yield f"CC-{variant}-{version}", f"creativecommons.org/licenses/{variant}/{version}"

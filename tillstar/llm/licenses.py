@@ -20,6 +20,8 @@ from tillstar.llm.license_templates import LicenseTemplate, standard_templates
 _WORD = "[0-9]++(?:\\.[0-9]++)?+(?![a-z])|[0-9a-zß-ԯ]++"
 _SPELLINGS = {"licence": "license", "https": "http"}
 _TAG = "spdx license identifier"
+# The name of a field in a package's metadata or a page's footer, up to its value.
+_FIELD = r"""license(?:-expression|s|__)?+["'*]{0,2}+\s*+[:=](?:\s*+\{\s*+text\s*+=)?"""
 _IDENTIFIER = r"(?:[\w.+]|-\s*+){1,64}+"
 # An operand of a tag's expression, up to the operator after it.
 _OPERAND = (
@@ -38,11 +40,13 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the licences whose wording each document holds.
 
-    Case, punctuation, comment marks and line breaks are normalised away, and each operand of an
-    SPDX expression counts as a tag. A licence is rarely all of a document, so every window of words
-    is compared, wherever it starts and ends. It matches a template if it holds the required phrase
-    and the Dice coefficient of their bigrams, repeats included, reaches ``threshold``. Templates
-    and windows whose size alone rules that out are not compared.
+    Case, punctuation, comment marks and line breaks are normalised away. A field such as
+    ``License: MIT`` counts as an SPDX tag, and so does each operand of a tag's expression.
+
+    A licence is rarely all of a document, so every window of words is compared, wherever it starts
+    and ends. It matches a template if it holds the required phrase and the Dice coefficient of
+    their bigrams, repeats included, reaches ``threshold``. Templates and windows whose size alone
+    rules that out are not compared.
 
     Where matches overlap by more than half of the shorter, the one stays that passes the threshold
     by more bigrams. A text therefore has one of several similar licences, not all of them.
@@ -276,7 +280,7 @@ def _normalised(text: Column) -> Column:
     text = F.lower(text)
     for variant, standard in _SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(standard))
-    return let(text, with_tagged_operands)
+    return let(F.regexp_replace(text, _FIELD, f"$0 {_TAG} "), with_tagged_operands)
 
 
 def _words(normalised: Column) -> Column:
@@ -293,4 +297,4 @@ def _template_words(text: str) -> list[str]:
     text = text.lower()
     for variant, standard in _SPELLINGS.items():
         text = text.replace(variant, standard)
-    return re.findall(_WORD, text)
+    return re.findall(_WORD, re.sub(_FIELD, rf"\g<0> {_TAG} ", text))
