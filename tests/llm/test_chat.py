@@ -114,6 +114,19 @@ def test_a_template_that_reads_neighbours_gives_one_text_at_any_part_size(spark,
     assert "".join(part.text for part in parts) == whole.text
 
 
+@pytest.mark.parametrize("part_bytes", [3000, 4 << 20])
+def test_a_text_far_larger_than_its_turns_comes_in_bounded_parts(spark, part_bytes):
+    reminding = ChatFormat(
+        "{% for m in messages[1:] %}{{ messages[0].content ~ m.content }}{% endfor %}"
+    )
+    rules = "x" * 100_000
+    rows = [(7, 0, "system", rules), *((7, n, "user", str(n)) for n in range(1, 300))]
+    parts = sorted(format_conversations(turns(spark, rows), reminding, part_bytes).collect())
+    assert max(len(part.text) for part in parts) <= 8 << 20
+    assert not any(part.is_whole for part in parts)
+    assert "".join(part.text for part in parts).split(rules) == ["", *map(str, range(1, 300))]
+
+
 def test_a_template_that_cannot_be_split_is_refused_even_without_conversations(spark):
     with pytest.raises(TemplateError, match="single value"):
         format_conversations(turns(spark, []), ChatFormat("{{ messages | tojson }}"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from contextlib import suppress
+from contextlib import nullcontext, suppress
 
 import pytest
 
@@ -228,6 +228,15 @@ def test_a_runaway_template_is_stopped(name):
         compile_template(RUNAWAYS[name])(MESSAGES)
 
 
+@pytest.mark.parametrize(("length", "is_stopped"), [(100, False), (2000, True)])
+def test_the_budget_gives_one_verdict_wherever_a_conversation_is_cut(length, is_stopped):
+    render = compile_template(in_loop("m.content | join(m.content)"))
+    turns = [{"content": "x" * length}, *[{"content": ""}] * 999]
+    for size in (1, 30, 1000):
+        with pytest.raises(TemplateError, match="far more work") if is_stopped else nullcontext():
+            assert render(Excerpt(turns[:size], 0, len(turns), {})).text == "x" * length**2
+
+
 def test_an_endless_chain_of_operators_does_not_compile():
     with pytest.raises(TemplateError, match="too deeply"):
         compile_template("{{ " + "x ~ " * 5000 + "x }}")

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstar.llm.batches import limit_batches
 from tillstar.llm.chat_formats import CHATML, ChatFormat
 from tillstar.llm.columns import record, sorted_by, text_order, valid_text
 from tillstar.llm.storage import settle
-from tillstar.llm.templating.closures import compile_template, reach_in_parts
+from tillstar.llm.templating.closures import (
+    OutputTooLong,
+    Rendering,
+    compile_template,
+    reach_in_parts,
+)
 from tillstar.llm.templating.operations import Excerpt
 from tillstar.llm.templating.reach import Reach
 from tillstar.operators.ordering import running_totals
@@ -22,8 +29,8 @@ from tillstar.operators.partitioning import splittable_join
 _RENDERED = """
     part long, is_whole boolean, text string, loss_spans array<struct<start: long, end: long>>
 """
-_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _BYTES_PER_TURN = 256
+_CHARACTERS_AT_ONCE = 8 << 20
 
 
 def format_conversations(
@@ -32,17 +39,19 @@ def format_conversations(
     """From ``conv_id, turn, role, text`` rows to ``conv_id, part, is_whole, text, loss_spans``.
 
     ``loss_spans`` are the ``start, end``, in code points, of the template's generation blocks. A
-    conversation is one whole part, number 0, unless it is larger than ``part_bytes``. It is then
-    rendered by many tasks, in parts of whole turns whose texts add up to the whole. Each part is
-    sent the other messages that the template can read from there. So the template may loop once
-    over the messages or a slice of them, and pick messages at fixed distances from the current one
-    and from the ends. Any other is refused, however short the conversations are.
+    conversation is one whole part, number 0, unless it is larger than ``part_bytes`` or its text
+    too long to hold at once. It is then rendered in parts of whole turns, each numbered by the
+    turns before it, whose texts add up to the whole.
+
+    Each part is sent the other messages that the template can read from there. So the template may
+    loop once over the messages or a slice of them, and pick messages at fixed distances from the
+    current one and from the ends. Any other is refused, however short the conversations are.
 
     Turns go by ``turn``, null last, and ties by role and ``text_order``. A null role or text is
     empty, repeated rows are all rendered, and rows with a null ``conv_id`` form one conversation.
     Other columns are ignored, and an empty table gives no rows. A malformed or refused template
-    raises ``TemplateError`` at once. One that raises an error itself, or whose output is out of all
-    proportion to the messages of a part, fails the job.
+    raises ``TemplateError`` at once. One that raises an error itself, or whose work on a message is
+    out of all proportion to what it can read from there, fails the job at every ``part_bytes``.
     """
     reach = reach_in_parts(chat_format.template, chat_format.constants)
     render = compile_template(chat_format.template, chat_format.constants)
@@ -57,18 +66,36 @@ def format_conversations(
         return Excerpt(messages, part.get("offset") or 0, part["total"], context)
 
     def render_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            results = [render(messages_of(part)) for part in batch.to_pylist()]
-            texts = pa.array([result.text for result in results], pa.string())
-            spans = pa.array([result.spans for result in results], _SPANS)
-            keys = batch.select(["conv_id", "part", "is_whole"])
-            yield keys.append_column("text", texts).append_column("loss_spans", spans)
+        rows, held = [], 0
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            for excerpt, (text, spans) in _bounded_renderings(render, messages_of(part)):
+                is_whole = len(excerpt.messages) == excerpt.total
+                rows.append((part["conv_id"], excerpt.offset, is_whole, text, spans))
+                held += len(text) + _BYTES_PER_TURN * len(excerpt.messages)
+                if held >= _CHARACTERS_AT_ONCE:
+                    yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+                    rows, held = [], 0
+        if rows:
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
     limit_batches(turns.sparkSession)
-    labels = {"conv_id": F.col("key.conv_id"), "is_whole": F.size("messages") == F.col("total")}
-    parts = _parts(turns, part_bytes, reach).withColumns(labels).drop("key")
+    parts = _parts(turns, part_bytes, reach).withColumn("conv_id", F.col("key.conv_id"))
     schema = StructType([parts.schema["conv_id"], *StructType.fromDDL(_RENDERED)])
-    return parts.mapInArrow(render_parts, schema)
+    row_type = pa.struct(to_arrow_schema(schema))
+    return parts.drop("key", "part").mapInArrow(render_parts, schema)
+
+
+def _bounded_renderings(
+    render: Callable[..., Rendering], excerpt: Excerpt
+) -> Iterator[tuple[Excerpt, Rendering]]:
+    """Halve an excerpt until each text is short enough to hold, or that of a single message."""
+    waiting = [excerpt]
+    while waiting:
+        piece = waiting.pop()
+        try:
+            yield piece, render(piece, _CHARACTERS_AT_ONCE if piece.messages[1:] else math.inf)
+        except OutputTooLong:
+            waiting += reversed(piece.halves())
 
 
 def _parts(turns: DataFrame, part_bytes: int, reach: Reach) -> DataFrame:

@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
-from tillstar.llm.templating.operations import (
-    FILTERS,
-    OPERATORS,
-    TESTS,
-    Excerpt,
-    TemplateError,
-    as_text,
-)
+from tillstar.llm.templating.operations import FILTERS, OPERATORS, TESTS, TemplateError, as_text
 
 _STEPS_PER_CHARACTER = 64
 _LEAST_INPUT = 1 << 14
@@ -35,7 +29,16 @@ class Budget:
     """
 
     def __init__(self, *inputs: Any) -> None:
-        self._left = _STEPS_PER_CHARACTER * (_LEAST_INPUT + _weight(inputs))
+        self._input = _weight(inputs)
+        self._left = _STEPS_PER_CHARACTER * (_LEAST_INPUT + self._input)
+
+    @contextmanager
+    def apart(self, further_inputs: Sequence) -> Iterator[None]:
+        """Give a block steps of its own. It neither draws on those left nor adds to them."""
+        left = self._left
+        self._left = _STEPS_PER_CHARACTER * (self._input + _weight(further_inputs))
+        yield
+        self._left = left
 
     def spend(self, steps: int) -> None:
         """Raise ``TemplateError`` unless that many steps are left."""
@@ -52,8 +55,6 @@ class Budget:
 def cost(operation: Callable, arguments: Sequence) -> int:
     """The characters that an operation reads or writes, to within a small factor."""
     match arguments:
-        case (Excerpt(), _, _) if operation is OPERATORS["slice"]:
-            return 1
         case (text, old, new) if operation is FILTERS["replace"]:
             inserted = as_text(text).count(old) * _weight(new)
         case (values, separator) if operation is FILTERS["join"]:
@@ -71,6 +72,4 @@ def _weight(value: Any) -> int:
             return 1 + sum(map(_weight, value))
         case dict():
             return _MESSAGE_WEIGHT + sum(map(_weight, value.values()))
-        case Excerpt():
-            return _weight([*value.messages, *value.context.values()])
     return 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any, NamedTuple
 
@@ -36,11 +37,17 @@ class Rendering(NamedTuple):
     spans: list[tuple[int, int]]
 
 
+class OutputTooLong(Exception):
+    """A rendering has more characters than its caller has room for."""
+
+
 class _Output:
     """Collects a rendering. While it is ``muted``, the output belongs to another excerpt."""
 
-    def __init__(self, budget: Budget, opens: bool, closes: bool) -> None:
-        self.budget = budget
+    def __init__(
+        self, budget: Budget, reach: Reach, room: float, opens: bool, closes: bool
+    ) -> None:
+        self.budget, self.reach, self.room = budget, reach, room
         self.pieces: list[str] = []
         self.spans: list[tuple[int, int]] = []
         self.length = self.excerpt_loops = 0
@@ -51,6 +58,8 @@ class _Output:
         if not self.muted:
             self.pieces.append(text)
             self.length += len(text)
+            if self.length > self.room:
+                raise OutputTooLong
 
 
 Step = Callable[[Scope, _Output], None]
@@ -58,20 +67,25 @@ Step = Callable[[Scope, _Output], None]
 
 def compile_template(
     source: str, constants: Mapping[str, Any] | None = None
-) -> Callable[[Sequence[Mapping] | Excerpt], Rendering]:
+) -> Callable[..., Rendering]:
     """A function that renders ``messages``. ``constants`` are the template's other variables.
 
     The renderings of a conversation's excerpts add up to that of the whole: what comes before the
     loop over the messages, or a slice of them, goes to the first, and what follows to the last.
-    A rendering that overdraws its ``Budget`` raises ``TemplateError``; none is ever cut short.
+
+    No rendering is ever cut short. One that overdraws its ``Budget`` raises ``TemplateError``, and
+    one that is given too little ``room`` raises ``OutputTooLong``. In an excerpt, each message has
+    a budget of its own, so it makes no difference to that where a conversation is cut.
     """
     constants = dict(constants or {})
-    run, _ = _compiled(source, constants)
+    run, reach = _compiled(source, constants)
 
-    def render(messages: Sequence[Mapping] | Excerpt) -> Rendering:
+    def render(messages: Sequence[Mapping] | Excerpt, room: float = math.inf) -> Rendering:
         is_excerpt = isinstance(messages, Excerpt)
         output = _Output(
-            Budget(source, constants, messages),
+            Budget(source, constants, messages.ends(reach.ends) if is_excerpt else messages),
+            reach,
+            room,
             opens=not is_excerpt or messages.offset == 0,
             closes=not is_excerpt or messages.end == messages.total,
         )
@@ -129,19 +143,22 @@ def _statement(statement: Statement) -> Step:
 
 
 def _loop(name: str, source: Callable[[Scope], Any], body: Step) -> Step:
-    def passes(values: Sequence | Excerpt, indexes: range, scope: Scope, output: _Output) -> None:
-        output.budget.spend(len(indexes))
-        for index in indexes:
-            body({**scope, name: values[index], "loop": LoopPass(values, index)}, output)
+    def one_pass(values: Sequence | Excerpt, index: int, scope: Scope, output: _Output) -> None:
+        body({**scope, name: values[index], "loop": LoopPass(values, index)}, output)
 
     def run(scope: Scope, output: _Output) -> None:
         values = source(scope)
         if isinstance(values, Excerpt):
             output.muted, output.excerpt_loops = False, output.excerpt_loops + 1
-            passes(values, values.own_indexes, scope, output)
+            for index in values.own_indexes:
+                with output.budget.apart(values.around(index, output.reach.neighbours)):
+                    one_pass(values, index, scope, output)
             output.muted = not output.closes
         elif values:
-            passes(list(values), range(len(values)), scope, output)
+            output.budget.spend(len(values))
+            items = list(values)
+            for index in range(len(items)):
+                one_pass(items, index, scope, output)
 
     return run
 

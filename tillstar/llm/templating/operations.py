@@ -38,6 +38,25 @@ class Excerpt:
         start, stop = self._places.start, self._places.stop
         return range(max(self.offset, start) - start, min(self.end, stop) - start)
 
+    def around(self, index: int, neighbours: int) -> list[Mapping | None]:
+        """The message under an index, and so many on each side of it."""
+        place = self._places[index]
+        return [self._at(near) for near in range(place - neighbours, place + neighbours + 1)]
+
+    def ends(self, count: int) -> list[Mapping | None]:
+        """So many messages from each end of the whole conversation."""
+        places = range(self.total)
+        return [self._at(place) for place in {*places[:count], *places[::-1][:count]}]
+
+    def halves(self) -> tuple[Excerpt, Excerpt]:
+        """Two excerpts that add up to this one. Each can read all that this one can."""
+        cut = len(self.messages) // 2
+        context = {**self.context, **dict(enumerate(self.messages, self.offset))}
+        return (
+            Excerpt(self.messages[:cut], self.offset, self.total, context),
+            Excerpt(self.messages[cut:], self.offset + cut, self.total, context),
+        )
+
     def __len__(self) -> int:
         return len(self._places)
 
@@ -45,11 +64,14 @@ class Excerpt:
         place = self._places[index]
         if isinstance(place, range):
             return Excerpt(self.messages, self.offset, self.total, self.context, place)
+        if (message := self._at(place)) is not None:
+            return message
+        raise TemplateError("the template reads messages outside this part of a long conversation")
+
+    def _at(self, place: int) -> Mapping | None:
         if self.offset <= place < self.end:
             return self.messages[place - self.offset]
-        if place in self.context:
-            return self.context[place]
-        raise TemplateError("the template reads messages outside this part of a long conversation")
+        return self.context.get(place)
 
     @property
     def _places(self) -> range:
