@@ -28,9 +28,10 @@ _NOTICES = (
     "This work is licensed under {}",
     "Text is available under {}",
 )
+_TAG = "SPDX-License-Identifier: {}"
 # An identifier may be a single word with other meanings, so all words of these are required.
 _SHORT_NOTICES = (
-    "SPDX-License-Identifier: {}",
+    _TAG,
     "Licensed under {}",
     "Licensed under the {}",
     "Released under {}",
@@ -130,6 +131,8 @@ def standard_templates() -> list[LicenseTemplate]:
     names = list(_names())
     for license, name in names:
         templates += [LicenseTemplate(license, notice.format(name), name) for notice in _NOTICES]
+        tag = _TAG.format(name.removeprefix("the ").removeprefix("a "))
+        templates.append(LicenseTemplate(license, tag, tag))
     for license in [*dict(names), *_FURTHER_IDENTIFIERS.split()]:
         notices = (notice.format(license) for notice in _SHORT_NOTICES)
         templates += [LicenseTemplate(license, notice, notice) for notice in notices]
@@ -149,7 +152,8 @@ def _names() -> Iterator[tuple[str, str]]:
         yield from ((license, name) for name in names)
     for license, (name, version) in _GNU_LICENSES.items():
         initials = license.partition("-")[0]
-        leads = (f"{name}, version ", f"{name} v", f"GNU {initials} v", f"{initials}v")
+        shortened = (f"{gnu}{initials}{gap}v" for gnu in ("GNU ", "") for gap in (" ", ""))
+        leads = (f"{name}, version ", f"{name} v", *shortened)
         yield from ((license, f"the {lead}{version}") for lead in leads)
     for variant in _COMMONS_VARIANTS:
         terms = "-".join(_COMMONS_TERMS[term] for term in variant.split("-"))
