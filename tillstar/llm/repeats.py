@@ -4,13 +4,17 @@ No machine can sort the suffixes of a whole corpus, and shards of whole document
 repeats between them. Here a shard takes all the windows that have certain anchors, from every
 document. Equal windows then meet in one shard, and its suffix array finds them exactly. Hashes only
 route windows, and rule out those whose anchor occurs nowhere else.
+
+Whole texts are never shuffled. They are stored once, and what is found comes to them as side notes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +23,13 @@ from tillstar.llm import repeat_tasks
 from tillstar.llm.anchors import LONGEST_WINDOW, anchor_length
 from tillstar.llm.batches import limit_batches
 from tillstar.llm.columns import id_order, or_empty, record
+from tillstar.llm.side_notes import SideNotes
 from tillstar.llm.storage import settle, tasks_for
 from tillstar.operators.partitioning import join_totals
 
 _LISTED = "bucket long, entries binary"
+_RANGES = "text_id long, range long"
 _RUNS = "digest binary, runs array<struct<start: int, end: int, earliest: long>>"
-_NO_SPANS = "array<struct<start: int, end: int>>"
 _SHARDS_PER_TASK = 64
 
 
@@ -59,27 +64,28 @@ def remove_repeated_passages(
     texts = rows.where(F.col("size") >= window)
 
     copies = _later_copies(texts)
-    originals = texts.join(copies, "text_id", "left_anti")
-    occurrences = _cut_out(texts, _shared_ranges(originals, window, shard_bytes, fan_out), window)
+    shared = _shared_ranges(texts, SideNotes.store(copies), window, shard_bytes, fan_out)
+    occurrences = _cut_out(texts, shared, window)
     found = _repeated_spans(occurrences, _search(occurrences, window, shard_bytes))
     return (
-        rows.join(found.union(copies), "text_id", "left")
-        .withColumn("spans", F.coalesce("spans", F.array().cast(_NO_SPANS)))
+        rows.withColumn("packed", SideNotes.store(found.union(copies)).of("text_id"))
+        .withColumn("spans", _merged(F.col("packed")))
         .select("doc_id", size.cast("long").alias("n_bytes"), "spans", _kept().alias("kept"))
     )
 
 
 def _later_copies(texts: DataFrame) -> DataFrame:
-    """``text_id, spans`` of the texts that equal an earlier one, and so need no search."""
+    """``text_id, span`` for all of each text that equals an earlier one, and so needs no search."""
     ranks = texts.groupBy("digest").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
     copied = ranks.where(F.col("last") > F.col("first"))
     later = join_totals(texts, copied, ["digest"]).where(F.col("rank") > F.col("first"))
-    whole = F.array(record(start=F.lit(0), end=F.col("size")))
-    return settle(later.select("text_id", whole.alias("spans")))
+    return settle(later.select("text_id", _span(F.lit(0), F.col("size"))))
 
 
-def _shared_ranges(texts: DataFrame, window: int, shard_bytes: int, fan_out: int) -> DataFrame:
-    """``text_id, ranges``: where the passages lie whose anchor occurs more than once."""
+def _shared_ranges(
+    texts: DataFrame, copies: SideNotes, window: int, shard_bytes: int, fan_out: int
+) -> SideNotes:
+    """Where the passages lie whose anchor occurs more than once outside the copies."""
     windows_per_passage = (window - anchor_length(window)) // 2 + 1
     buckets = _shards(texts, "size", shard_bytes * windows_per_passage)
     routing = repeat_tasks.Routing.reaching(buckets, fan_out)
@@ -89,19 +95,20 @@ def _shared_ranges(texts: DataFrame, window: int, shard_bytes: int, fan_out: int
             lambda bucket: repeat_tasks.relay(bucket, routing, hops_left), _LISTED
         )
 
-    listed = texts.select("text_id", "body").mapInArrow(
-        lambda batches: repeat_tasks.list_anchors(batches, window, routing), _LISTED
-    )
+    def anchors_of_originals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def originals(batch: pa.RecordBatch) -> pa.RecordBatch:
+            return batch.filter(pc.equal(pc.list_value_length(spans_of(batch["text_id"])), 0))
+
+        spans_of = copies.reader()
+        return repeat_tasks.list_anchors(filter(len, map(originals, batches)), window, routing)
+
+    listed = texts.select("text_id", "body").mapInArrow(anchors_of_originals, _LISTED)
     listed = reduce(relayed, reversed(range(1, routing.hops)), listed)
-    return settle(
-        listed.groupBy("bucket")
-        .applyInArrow(repeat_tasks.shared_passages, "text_id long, range long")
-        .groupBy("text_id")
-        .agg(F.sort_array(F.collect_list("range")).alias("ranges"))
-    )
+    ranges = listed.groupBy("bucket").applyInArrow(repeat_tasks.shared_passages, _RANGES)
+    return SideNotes.store(ranges)
 
 
-def _cut_out(texts: DataFrame, shared: DataFrame, window: int) -> DataFrame:
+def _cut_out(texts: DataFrame, shared: SideNotes, window: int) -> DataFrame:
     """``text_id, rank, start, passage`` for each of the shared ranges."""
 
     def passage(body: Column, packed: Column) -> Column:
@@ -111,7 +118,8 @@ def _cut_out(texts: DataFrame, shared: DataFrame, window: int) -> DataFrame:
 
     # Spark copies a binary column at every use, so the body is bound once per text.
     cut = let(F.col("body"), lambda body: F.transform("ranges", lambda one: passage(body, one)))
-    return settle(texts.join(shared, "text_id").select("text_id", "rank", F.inline(cut)))
+    marked = texts.withColumn("ranges", shared.of("text_id"))
+    return settle(marked.select("text_id", "rank", F.inline(cut)))
 
 
 def _search(occurrences: DataFrame, window: int, shard_bytes: int) -> DataFrame:
@@ -152,20 +160,22 @@ def _search(occurrences: DataFrame, window: int, shard_bytes: int) -> DataFrame:
 
 
 def _repeated_spans(occurrences: DataFrame, runs: DataFrame) -> DataFrame:
-    """``text_id, spans`` for the texts that have windows of an earlier document."""
+    """``text_id, span`` for each run of windows that an earlier document has too."""
     places = occurrences.select("text_id", "rank", "start", _digest("passage").alias("digest"))
-    run, start = F.col("run"), F.col("start").cast("long")
-    # Packed into one number, the spans of a text sort as a primitive array.
-    packed = F.shiftleft(start + run.start, 32) + start + run.end
-    return settle(
+    run, start = F.col("run"), F.col("start")
+    return (
         places.join(runs, "digest")
         .withColumn("run", F.explode("runs"))
         .where(run.earliest < F.col("rank"))
-        .groupBy("text_id")
-        .agg(let(F.sort_array(F.collect_list(packed)), _merged).alias("spans"))
+        .select("text_id", _span(start + run.start, start + run.end))
     )
 
 
+def _span(start: Column, end: Column) -> Column:
+    """Two offsets as one number, which sorts by the first."""
+    return (F.shiftleft(start.cast("long"), 32) + end).alias("span")
+
+
 def _merged(packed: Column) -> Column:
     """Join sorted spans that touch. Each covers other windows, so their ends are sorted too."""
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -40,13 +42,28 @@ def settle(rows: DataFrame, bulky: bool = False) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
+    with _releasing_shuffles(spark):
+        rows.write.options(compression="zstd", **(_SMALL_ROW_GROUPS if bulky else {})).parquet(path)
+    return spark.read.schema(rows.schema).parquet(as_pattern(path))
+
+
+def store_parted(rows: DataFrame, key: str) -> str:
+    """Store rows as ``settle`` does, but in a subfolder ``<key>=<value>`` each. Returns the URI."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "parts")
+    with _releasing_shuffles(spark):
+        rows.repartition(key).write.parquet(path, partitionBy=key, compression="zstd")
+    return Folder(spark, path).uri
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.options(compression="zstd", **(_SMALL_ROW_GROUPS if bulky else {})).parquet(path)
+        yield
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(as_pattern(path))
 
 
 def shares_of(total: int | None, share: int) -> int:
@@ -131,6 +148,15 @@ def open_file(uri: str) -> pa.NativeFile:
     return system.open_input_stream(path, compression=None, buffer_size=1 << 20)
 
 
+def files_in(uri: str, subfolder: str) -> list[str]:
+    """The Parquet files of a subfolder, from within a task. Only the subfolder may be missing."""
+    system, path = _resolve(uri)
+    if system.get_file_info(path).type == fs.FileType.NotFound:
+        raise FileNotFoundError(f"this executor cannot see {uri}")
+    found = system.get_file_info(fs.FileSelector(f"{path}/{subfolder}", allow_not_found=True))
+    return [f"{uri}/{subfolder}/{file.base_name}" for file in found if file.extension == "parquet"]
+
+
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     # Hadoop leaves its paths unescaped, and has a scheme of its own for S3.
     scheme, _, rest = uri.partition(":")
