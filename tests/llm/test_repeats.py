@@ -133,6 +133,13 @@ def test_small_shards_and_a_frequent_phrase_change_nothing(spark, like_a_cluster
     assert_exact(spark, rows, window, shard_bytes=4096, fan_out=fan_out)
 
 
+def test_the_texts_are_cut_where_they_are_stored(spark, like_a_cluster):
+    text = prose(1, 40)
+    result = remove_repeated_passages(documents(spark, [(1, text), (2, f"{text}!"), (3, text)]))
+    assert [row.kept for row in sorted(result.collect())] == [text.encode(), b"!", b""]
+    assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_table_and_nothing_shared(spark):
     assert_exact(spark, [])
     assert_exact(spark, [(1, prose(1, 40)), (2, prose(2, 40))])
