@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.building import assert_rows, frame
 from tests.running import plan_of, recorded_plans
 from tillstar.jobs.merging import replace_groups
 from tillstar.operators import audits, demand, drops
 from tillstar.operators.differences import matching_rows
 from tillstar.operators.series import STORE_DAY
+from tillstar.operators.star import Star
 from tillstar.plans.catalogue import all_queries
 from tillstar.sources.folder import ParquetFolder
 from tillstar.sources.locations import read_tables
@@ -99,6 +101,22 @@ def test_a_hot_product_is_split_in_the_category_breakdown(spark, skewed):
     assert split_joins(QUERIES["alert_category_breakdown"](spark, skewed)) >= 1
 
 
+def test_the_wide_view_shuffles_the_sales_once_without_names_or_a_sort(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    sale = ("2025-01-05", 1, 2, 3, 1, 10)
+    wide = Star(
+        frame(spark, SALES, [sale]),
+        frame(spark, STORES, [(1, "Quay", "North", "Ashby")]),
+        frame(spark, PRODUCTS, [(2, "Phone", "Mobiles", 11)]),
+        spark.range(10_000).selectExpr("id AS customer_id", "string(id) AS customer_segment"),
+    ).wide()
+    assert_rows(wide, [(*sale, "Quay", "North", "Ashby", "Phone", "Mobiles", 11, "3")])
+    plan = plan_of(wide)
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["customer_id"] * 2
+    assert plan.partition("Exchange hashpartitioning")[0].count("BroadcastHashJoin") == 2
+    assert "Sort" not in plan
+
+
 def test_the_audit_of_repeats_shuffles_all_sales_only_once(spark, chain_folder):
     with recorded_plans() as plans:
         result = QUERIES["repeated_sales_audit"](spark, chain_folder)
