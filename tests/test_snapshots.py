@@ -1,13 +1,15 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import assert_rows, feed_of, frame, write_folder
-from tests.running import Stopped, StoppingWarehouse
+from tests.running import Stopped, StoppingWarehouse, opened_files
 from tillstar.jobs.batches import ChangedBatchError, append_sales
 from tillstar.jobs.feeds import ingest_feed
 from tillstar.jobs.ledgers import FEED_LINES, SALES_BATCHES
 from tillstar.jobs.snapshots import SALES_CHANGES, sync_snapshot
+from tillstar.operators.differences import changed_copies, sales_changes
 from tillstar.sources.folder import ParquetFolder
 from tillstar.sources.tables import CUSTOMERS, LOADED_SALES, PRODUCTS, SALES, STORED_SALES, STORES
 
@@ -56,6 +58,39 @@ def test_unchanged_sales_keep_their_load_times(spark, warehouse):
     assert_rows(warehouse.read(LOADED_SALES), [(*MISTYPED, "2025-02-07"), (*CORRECTED, None)])
 
 
+def test_days_without_a_change_are_read_only_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counting_steady_reads(day, units):
+        reads.add(str(day) == STEADY[0])
+        return units
+
+    after = frame(spark, SALES, SECOND)
+    after = after.withColumn("units_sold", counting_steady_reads("sale_date", "units_sold"))
+    assert_rows(sales_changes(frame(spark, SALES, FIRST), after), [row[1:] for row in CHANGES])
+    assert reads.value == SECOND.count(STEADY)
+
+
+def test_sales_that_go_or_come_whole_are_not_copied_over_and_over(spark, warehouse):
+    old, new = ([("2025-01-05", 1, 1, n, 1, amount) for n in range(100)] for amount in (10, 20))
+    sync_snapshot(frame(spark, SALES, old), warehouse)
+    with opened_files() as files:
+        sync_snapshot(frame(spark, SALES, new), warehouse)
+    assert_rows(warehouse.read(SALES), new)
+    scratch = [path for path in files if spark.conf.get("spark.checkpoint.dir") in path]
+    assert spark.read.parquet(*scratch).count() < 2 * len(old + new)
+
+
+def test_copies_are_added_across_chunks_and_the_latest_are_removed(spark, like_a_cluster):
+    times = ["2025-02-08", None, "2025-02-07", "2025-02-07"]
+    stored = frame(spark, LOADED_SALES, [(*BLANK, None), *((*REPEATED, at) for at in times)])
+    changes = sales_changes(stored, frame(spark, SALES, [BLANK] * 8 + [REPEATED] * 2))
+    fates = zip(times, ["removed", "kept", "kept", "removed"])
+    expected = [(*BLANK, None, "added")] * 7 + [(*REPEATED, *fate) for fate in fates]
+    assert_rows(changed_copies(stored, changes, chunk_size=3), expected)
+
+
 def test_feed_lines_that_a_snapshot_removed_are_stored_again(spark, warehouse, tmp_path):
     known = {STORES: [(1, None, None, None)], PRODUCTS: [(1, None, None, 1)], CUSTOMERS: [(1, "")]}
     dimensions = ParquetFolder(spark, write_folder(tmp_path / "in", known))

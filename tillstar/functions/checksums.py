@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_PIECE_BITS = 22
+
 
 def row_hash(columns: Sequence[Column | str]) -> Column:
     """A 64-bit hash of some values. Spark's own skips nulls, so it would not see which is null."""
@@ -14,5 +16,13 @@ def row_hash(columns: Sequence[Column | str]) -> Column:
 
 
 def checksum(columns: Sequence[str]) -> Column:
-    """An aggregate that ignores the order of a group's rows, but not how often each occurs."""
-    return F.sum(row_hash(columns).cast("decimal(28,0)"))
+    """An aggregate that ignores the order of a group's rows, but not how often each occurs.
+
+    It is the exact sum of their hashes. Wide decimals are slow to add, so each hash is added in
+    three pieces, whose sums fit a long for two trillion rows.
+    """
+    hashed, base = row_hash(columns), 2**_PIECE_BITS
+    high = F.sum(F.shiftright(hashed, 2 * _PIECE_BITS))
+    middle = F.sum(F.shiftright(hashed, _PIECE_BITS).bitwiseAND(base - 1))
+    low = F.sum(hashed.bitwiseAND(base - 1))
+    return (high.cast("decimal(38,0)") * base + middle) * base + low

@@ -35,17 +35,16 @@ def sync_snapshot(snapshot: DataFrame, warehouse: Warehouse) -> DataFrame:
             return draft.read(SALES_CHANGES)
         changes = materialize(sales_changes(draft.read(SALES), snapshot))
         if periods := draft.grain.periods_of(changes, "sale_date"):
-            _apply(draft, snapshot, changes, periods)
+            _apply(draft, changes, periods)
         edition = F.lit(warehouse.edition_number() + 1)
         return draft.append(SALES_CHANGES, changes.withColumn("edition", edition))
 
 
-def _apply(draft: Draft, snapshot: DataFrame, changes: DataFrame, periods: set[str]) -> None:
+def _apply(draft: Draft, changes: DataFrame, periods: set[str]) -> None:
     stored = draft.read_periods(STORED_SALES, periods)
-    offered = STORED_SALES.conform(snapshot.where(draft.grain.holds(periods, "sale_date")))
-    copies = materialize(changed_copies(stored, offered, changes))
-    is_removed = F.col("fate") == "removed"
-    unchanged = matching_rows(stored, changes, SALES.columns, "left_anti")
+    copies, is_removed = changed_copies(stored, changes), F.col("fate") == "removed"
+    rarer = changes.where(F.col("action") == "removed")
+    unchanged = matching_rows(stored, rarer, SALES.columns, "left_anti")
     remaining = copies.where(~is_removed).drop("fate")
     draft.swap_periods(STORED_SALES, periods, unchanged.union(remaining))
     withdraw_sales(draft, copies.where(is_removed))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.checksums import checksum
 from tillstar.operators.ordering import running_totals
+from tillstar.operators.partitioning import distribute
 from tillstar.operators.series import STORE_DAY
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import SALES
@@ -17,25 +18,17 @@ from tillstar.sources.tables import SALES
 def sales_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The sales that occur a different number of times, and whether copies were added or removed.
 
-    Store-days are compared by count and checksum first, inside the scanning tasks. Only the rows
-    of those that differ are then compared one by one.
+    Days are compared by count and checksum first, inside the scanning tasks, and then the
+    store-days of those that differ. Only the rows of differing store-days are compared one by one.
     """
     late = F.col("is_after")
     both = before.select(*SALES.columns, F.lit(False).alias("is_after")).union(
         after.select(*SALES.columns, F.lit(True))
     )
-    contents = F.struct(F.count("*"), checksum(SALES.columns)).alias("contents")
-    differing = materialize(
-        both.groupBy(*STORE_DAY, late)
-        .agg(contents)
-        .groupBy(*STORE_DAY, "contents")
-        .count()
-        .where(F.col("count") == 1)
-        .select(*STORE_DAY)
-    )
+    both = both.where(_on_days_of(_differing(both, ["sale_date"])))
     surplus = F.col("copies_after") - F.col("copies_before")
     return (
-        matching_rows(both, differing, STORE_DAY, "left_semi")
+        matching_rows(both, materialize(_differing(both, STORE_DAY)), STORE_DAY, "left_semi")
         .groupBy(*SALES.columns)
         .agg(F.count_if(~late).alias("copies_before"), F.count_if(late).alias("copies_after"))
         .where(surplus != 0)
@@ -43,26 +36,53 @@ def sales_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def changed_copies(stored: DataFrame, offered: DataFrame, changes: DataFrame) -> DataFrame:
+def changed_copies(stored: DataFrame, changes: DataFrame, chunk_size: int = 100_000) -> DataFrame:
     """The single rows behind ``sales_changes``, each with its ``fate``.
 
     Of a sale that has become rarer, the copies that were loaded last are ``removed`` and the others
-    ``kept``. Of one that has become more frequent, all are kept and the missing ones ``added``.
-    Copies are counted off across the cluster, however many a sale has.
+    ``kept``. Of one that has become more frequent, the missing copies are listed as ``added``.
+    Copies are counted off and made across the cluster, however many a sale has.
     """
-    sale = F.struct(*SALES.columns)
-    both = stored.withColumn("is_stored", F.lit(True)).union(offered.select("*", F.lit(False)))
-    counts = changes.select(sale.alias("sale"), F.least("copies_before", "copies_after").alias("n"))
-    copies = both.withColumn("sale", sale).join(counts, "sale")
+    sale, left = F.struct(*SALES.columns), F.col("copies_after")
+    rarer = changes.where(F.col("action") == "removed").select(sale.alias("sale"), left)
+    copies = stored.join(rarer, sale == F.col("sale")).drop("sale")
     told_apart = materialize(copies.withColumn("copy", F.monotonically_increasing_id()))
     arrival = [*stored.drop(*SALES.columns).columns, "copy"]
-    counted = running_totals(told_apart, arrival, {"rows": F.lit(1)}, ["sale", "is_stored"])
-    is_stored, is_surplus = F.col("is_stored"), F.col("rows_before") >= F.col("n")
-    fate = F.when(~is_surplus, "kept").when(is_stored, "removed").otherwise("added")
-    return counted.where(is_stored | is_surplus).select(*stored.columns, fate.alias("fate"))
+    # The order of a sale's copies matters only if some of them stay.
+    counted = running_totals(told_apart.where(left > 0), arrival, {"rows": F.lit(1)}, SALES.columns)
+    fate = F.when(F.col("rows_before") < left, "kept").otherwise("removed")
+    thinned = materialize(counted.select(*stored.columns, fate.alias("fate")))
+    gone = told_apart.where(left == 0).select(*stored.columns, F.lit("removed"))
+    added = _missing_copies(changes, chunk_size).withColumn("fate", F.lit("added"))
+    return thinned.union(gone).unionByName(added, allowMissingColumns=True)
 
 
 def matching_rows(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A semi or anti join in which null agrees with null."""
     key = F.struct(*keys)
     return rows.join(others.select(key.alias("_key")), key == F.col("_key"), how)
+
+
+def _differing(both: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The groups whose count or checksum is not the same in both versions, each once."""
+    contents = F.struct(F.count("*"), checksum(SALES.columns)).alias("contents")
+    versions = both.groupBy(*keys, "is_after").agg(contents).groupBy(*keys, "contents").count()
+    return versions.where(F.col("count") == 1).select(*keys).distinct()
+
+
+def _on_days_of(days: DataFrame) -> Column:
+    """Whether a sale is on one of some days, null included. The calendar bounds their number."""
+    numbers = {number for (number,) in days.select(F.unix_date("sale_date")).collect()}
+    dates = [F.date_from_unix_date(F.lit(number)) for number in sorted(numbers - {None})]
+    is_listed = F.col("sale_date").isin(dates)
+    return is_listed | F.isnull("sale_date") if None in numbers else is_listed
+
+
+def _missing_copies(changes: DataFrame, chunk_size: int) -> DataFrame:
+    """A row for each copy that a sale has gained. Chunks of them are spread over the cluster."""
+    last = F.col("copies_after")
+    starts = F.sequence(F.col("copies_before") + 1, last, F.lit(chunk_size))
+    chunks = changes.where(F.col("action") == "added").withColumn("start", F.explode(starts))
+    numbers = F.sequence("start", F.least(F.col("start") + chunk_size - 1, last))
+    spread = distribute(chunks, *SALES.columns, "start")
+    return spread.withColumn("copy", F.explode(numbers)).select(SALES.columns)
