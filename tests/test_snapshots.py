@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import assert_rows, feed_of, frame, write_folder
-from tests.running import Stopped, StoppingWarehouse, opened_files
+from tests.running import Stopped, StoppingWarehouse, opened_files, recorded_plans
 from tillstar.jobs.batches import ChangedBatchError, append_sales
 from tillstar.jobs.feeds import ingest_feed
 from tillstar.jobs.ledgers import FEED_LINES, SALES_BATCHES
@@ -124,3 +124,35 @@ def test_batches_get_back_just_the_rows_that_a_snapshot_removed(spark, warehouse
     assert_rows(warehouse.read(SALES), [MISTYPED, MISTYPED, REPEATED, REPEATED, STEADY, BLANK])
     receipts = [("whole", 1, 10, 1), ("thinned", 3, 30, 5), ("gone", 1, None, 6)]
     assert_rows(warehouse.read(SALES_BATCHES), receipts)
+
+
+@pytest.fixture
+def thinned(spark, warehouse, tmp_path):
+    """Three stored batches, one per store, of which a snapshot has left only January."""
+    days = ["2025-01-05", "2025-02-05", "2025-02-05", None]
+    rows = [(day, store, 1, 1, 1, 10) for day in days for store in (1, 2, 3)]
+    sales = ParquetFolder(spark, write_folder(tmp_path / "in", {SALES: rows})).read(SALES)
+    by_store = F.col("store_id").cast("string")
+    append_sales(sales, warehouse, by_store)
+    sync_snapshot(frame(spark, SALES, rows[:3]), warehouse)
+    return rows, sales, by_store
+
+
+def test_batches_are_restored_in_one_pass_over_the_periods_they_lack(warehouse, thinned, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    rows, sales, by_store = thinned
+    with recorded_plans() as plans:
+        assert append_sales(sales, warehouse, by_store) == 9
+    (scan,) = (line for line in "\n".join(plans).splitlines() if "in/fact_sales.parquet" in line)
+    assert "GreaterThanOrEqual(sale_date,2025-02-01)" in scan
+    assert_rows(warehouse.read(SALES), rows)
+
+
+def test_a_stopped_restoration_resumes_with_the_next_batch(spark, warehouse, thinned):
+    rows, sales, by_store = thinned
+    stopping = StoppingWarehouse(spark, warehouse.root, after_edition=5)
+    with pytest.raises(Stopped):
+        append_sales(sales, stopping, by_store)
+    assert append_sales(sales, warehouse, by_store, rows_per_pass=1) == 6
+    assert_rows(warehouse.read(SALES), rows)
+    assert_rows(warehouse.read(SALES_BATCHES), [("1", 4, 40, 6), ("2", 4, 40, 9), ("3", 4, 40, 12)])

@@ -16,6 +16,7 @@ from tillstar.operators.drops import DEFAULT_RULE, DropRule
 from tillstar.operators.feed import ACCEPTED, accepted_sales, rejected_lines, validate_lines
 from tillstar.operators.reports import sales_totals
 from tillstar.operators.series import STORE_DAY
+from tillstar.sources.concurrency import concurrent_map
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import DIMENSIONS, SALES, SALES_FEED, STORED_SALES, Source, Table
 from tillstar.sources.warehouse import Draft, Warehouse
@@ -38,9 +39,12 @@ def ingest_feed(feed: DataFrame, dimensions: Source, warehouse: Warehouse) -> Da
 def ingest_lines(draft: Draft, feed: DataFrame, dimensions: Source) -> DataFrame:
     """Do :func:`ingest_feed` as part of a larger edit."""
     lines = _not_yet_in(draft, FEED_LINES, _validated(feed, dimensions))
-    draft.append(FEED_LINES, lines)
-    draft.append(STORED_SALES, accepted_sales(lines))
-    draft.append(QUARANTINE, _not_yet_in(draft, QUARANTINE, rejected_lines(lines)))
+    additions = {
+        FEED_LINES: lines,
+        STORED_SALES: accepted_sales(lines),
+        QUARANTINE: _not_yet_in(draft, QUARANTINE, rejected_lines(lines)),
+    }
+    concurrent_map(draft.spark, draft.append, additions.keys(), additions.values())
     return lines
 
 

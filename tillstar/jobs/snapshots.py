@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from operator import call
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.jobs.ledgers import withdraw_sales
 from tillstar.operators.differences import changed_copies, matching_rows, sales_changes
+from tillstar.sources.concurrency import concurrent_map
 from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import SALES, STORED_SALES, Table
 from tillstar.sources.warehouse import Draft, Warehouse
@@ -34,17 +37,23 @@ def sync_snapshot(snapshot: DataFrame, warehouse: Warehouse) -> DataFrame:
             draft.replace(STORED_SALES, snapshot)
             return draft.read(SALES_CHANGES)
         changes = materialize(sales_changes(draft.read(SALES), snapshot))
-        if periods := draft.grain.periods_of(changes, "sale_date"):
-            _apply(draft, changes, periods)
-        edition = F.lit(warehouse.edition_number() + 1)
-        return draft.append(SALES_CHANGES, changes.withColumn("edition", edition))
+        entries = changes.withColumn("edition", F.lit(warehouse.edition_number() + 1))
+        steps = [lambda: draft.append(SALES_CHANGES, entries), lambda: _apply(draft, changes)]
+        logged, _ = concurrent_map(draft.spark, call, steps)
+        return logged
 
 
-def _apply(draft: Draft, changes: DataFrame, periods: set[str]) -> None:
+def _apply(draft: Draft, changes: DataFrame) -> None:
+    periods = draft.grain.periods_of(changes, "sale_date")
+    if not periods:
+        return
     stored = draft.read_periods(STORED_SALES, periods)
     copies, is_removed = changed_copies(stored, changes), F.col("fate") == "removed"
     rarer = changes.where(F.col("action") == "removed")
     unchanged = matching_rows(stored, rarer, SALES.columns, "left_anti")
     remaining = copies.where(~is_removed).drop("fate")
-    draft.swap_periods(STORED_SALES, periods, unchanged.union(remaining))
-    withdraw_sales(draft, copies.where(is_removed))
+    steps = [
+        lambda: draft.swap_periods(STORED_SALES, periods, unchanged.union(remaining)),
+        lambda: withdraw_sales(draft, copies.where(is_removed)),
+    ]
+    concurrent_map(draft.spark, call, steps)
