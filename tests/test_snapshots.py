@@ -82,6 +82,39 @@ def test_sales_that_go_or_come_whole_are_not_copied_over_and_over(spark, warehou
     assert spark.read.parquet(*scratch).count() < 2 * len(old + new)
 
 
+def test_changes_are_compared_in_one_shuffle_and_written_only_to_the_log(spark, warehouse):
+    old, new = ([("2025-01-05", 1, 1, n, 1, amount) for n in range(100)] for amount in (10, 20))
+    sync_snapshot(frame(spark, SALES, old), warehouse)
+    with opened_files() as files, recorded_plans() as plans:
+        sync_snapshot(frame(spark, SALES, new), warehouse)
+    (store_days,) = (plan for plan in plans if "xxhash64" in plan)
+    assert store_days.count("Exchange") == 1
+    scratch = [path for path in files if spark.conf.get("spark.checkpoint.dir") in path]
+    set_aside = spark.read.schema("store_id bigint, sale_date date").parquet(*scratch)
+    assert_rows(set_aside, [(1, "2025-01-05")])
+
+
+def test_undated_and_far_off_sales_lose_single_copies(spark, warehouse):
+    def snapshot(copies):
+        far_off = frame(spark, SALES, [STEADY] * copies)
+        far_off = far_off.withColumn("sale_date", F.lit("+12025-01-05").cast("date"))
+        return far_off.union(frame(spark, SALES, [BLANK] * copies))
+
+    for copies in (3, 2, 0):
+        sync_snapshot(snapshot(copies), warehouse)
+        assert_rows(warehouse.read(SALES).select(F.year("sale_date")), [(12025,), (None,)] * copies)
+
+
+def test_partitions_that_only_an_earlier_snapshot_changed_are_not_rewritten(spark, warehouse):
+    for rows in ([], [STEADY, REPEATED]):
+        sync_snapshot(frame(spark, SALES, rows), warehouse)
+    files = set(warehouse.read(SALES).inputFiles())
+    sync_snapshot(frame(spark, SALES, [STEADY, CORRECTED]), warehouse)
+    assert_rows(warehouse.read(SALES), [STEADY, CORRECTED])
+    untouched = files & set(warehouse.read(SALES).inputFiles())
+    assert {Path(path).parent.name for path in untouched} == {"period=2025-01-01"}
+
+
 def test_copies_are_added_across_chunks_and_the_latest_are_removed(spark, like_a_cluster):
     times = ["2025-02-08", None, "2025-02-07", "2025-02-07"]
     stored = frame(spark, LOADED_SALES, [(*BLANK, None), *((*REPEATED, at) for at in times)])

@@ -15,14 +15,19 @@ def row_hash(columns: Sequence[Column | str]) -> Column:
     return F.xxhash64(*columns, *map(F.isnull, columns))
 
 
-def checksum(columns: Sequence[str]) -> Column:
+def checksum(columns: Sequence[str], sign: Column | None = None) -> Column:
     """An aggregate that ignores the order of a group's rows, but not how often each occurs.
 
     It is the exact sum of their hashes. Wide decimals are slow to add, so each hash is added in
-    three pieces, whose sums fit a long for two trillion rows.
+    three pieces, whose sums fit a long for two trillion rows. Rows whose ``sign`` is -1 instead of
+    1 are subtracted, which gives the difference of two checksums.
     """
+
+    def total(piece: Column) -> Column:
+        return F.sum(piece if sign is None else piece * sign)
+
     hashed, base = row_hash(columns), 2**_PIECE_BITS
-    high = F.sum(F.shiftright(hashed, 2 * _PIECE_BITS))
-    middle = F.sum(F.shiftright(hashed, _PIECE_BITS).bitwiseAND(base - 1))
-    low = F.sum(hashed.bitwiseAND(base - 1))
+    high = total(F.shiftright(hashed, 2 * _PIECE_BITS))
+    middle = total(F.shiftright(hashed, _PIECE_BITS).bitwiseAND(base - 1))
+    low = total(hashed.bitwiseAND(base - 1))
     return (high.cast("decimal(38,0)") * base + middle) * base + low

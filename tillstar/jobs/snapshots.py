@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.jobs.ledgers import withdraw_sales
-from tillstar.operators.differences import changed_copies, matching_rows, sales_changes
+from tillstar.operators.differences import changed_copies, matching_rows, on_days_of, sales_changes
 from tillstar.sources.concurrency import concurrent_map
-from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import SALES, STORED_SALES, Table
 from tillstar.sources.warehouse import Draft, Warehouse
 
@@ -36,20 +35,26 @@ def sync_snapshot(snapshot: DataFrame, warehouse: Warehouse) -> DataFrame:
         if not draft.has(SALES):
             draft.replace(STORED_SALES, snapshot)
             return draft.read(SALES_CHANGES)
-        changes = materialize(sales_changes(draft.read(SALES), snapshot))
+        changes = sales_changes(draft.read(SALES), snapshot)
         entries = changes.withColumn("edition", F.lit(warehouse.edition_number() + 1))
-        steps = [lambda: draft.append(SALES_CHANGES, entries), lambda: _apply(draft, changes)]
-        logged, _ = concurrent_map(draft.spark, call, steps)
+        earlier = draft.versions(SALES_CHANGES)
+        logged = draft.append(SALES_CHANGES, entries)
+        # The log is partitioned like the sales, so it has grown just where they must be rewritten.
+        periods = {period for period, _ in draft.versions(SALES_CHANGES).items() - earlier.items()}
+        if periods:
+            _apply(draft, logged.drop("edition"), periods)
         return logged
 
 
-def _apply(draft: Draft, changes: DataFrame) -> None:
-    periods = draft.grain.periods_of(changes, "sale_date")
-    if not periods:
-        return
+def _apply(draft: Draft, changes: DataFrame, periods: set[str]) -> None:
     stored = draft.read_periods(STORED_SALES, periods)
-    copies, is_removed = changed_copies(stored, changes), F.col("fate") == "removed"
     rarer = changes.where(F.col("action") == "removed")
+    # Single copies matter only if a ledger lists them or their sale keeps some. The anti join
+    # drops all others unseen, so the search for copies can skip their files.
+    thinned_days = rarer.where(F.col("copies_after") > 0).select("sale_date").distinct()
+    in_ledger = F.isnotnull("line_id") | F.isnotnull("batch_id")
+    searched = stored.where(in_ledger | on_days_of(thinned_days))
+    copies, is_removed = changed_copies(searched, changes), F.col("fate") == "removed"
     unchanged = matching_rows(stored, rarer, SALES.columns, "left_anti")
     remaining = copies.where(~is_removed).drop("fate")
     steps = [

@@ -25,7 +25,7 @@ def sales_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     both = before.select(*SALES.columns, F.lit(False).alias("is_after")).union(
         after.select(*SALES.columns, F.lit(True))
     )
-    both = both.where(_on_days_of(_differing(both, ["sale_date"])))
+    both = both.where(on_days_of(_differing(both, ["sale_date"])))
     surplus = F.col("copies_after") - F.col("copies_before")
     return (
         matching_rows(both, materialize(_differing(both, STORE_DAY)), STORE_DAY, "left_semi")
@@ -65,12 +65,14 @@ def matching_rows(rows: DataFrame, others: DataFrame, keys: Sequence[str], how:
 
 def _differing(both: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The groups whose count or checksum is not the same in both versions, each once."""
-    contents = F.struct(F.count("*"), checksum(SALES.columns)).alias("contents")
-    versions = both.groupBy(*keys, "is_after").agg(contents).groupBy(*keys, "contents").count()
-    return versions.where(F.col("count") == 1).select(*keys).distinct()
+    sign = F.when(F.col("is_after"), 1).otherwise(-1)
+    balances = both.groupBy(*keys).agg(
+        F.sum(sign).alias("rows"), checksum(SALES.columns, sign).alias("hashes")
+    )
+    return balances.where((F.col("rows") != 0) | (F.col("hashes") != 0)).select(*keys)
 
 
-def _on_days_of(days: DataFrame) -> Column:
+def on_days_of(days: DataFrame) -> Column:
     """Whether a sale is on one of some days, null included. The calendar bounds their number."""
     numbers = {number for (number,) in days.select(F.unix_date("sale_date")).collect()}
     dates = [F.date_from_unix_date(F.lit(number)) for number in sorted(numbers - {None})]
