@@ -1,11 +1,14 @@
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.building import frame
-from tillstar.operators.affinity import product_pair_affinity
+from tests.building import assert_rows, frame
+from tests.running import recorded_plans
+from tillstar.operators.affinity import _lines_by_visit, product_pair_affinity
 from tillstar.sources.tables import PRODUCTS, SALES
 
 
@@ -34,3 +37,34 @@ def test_crowded_visits_are_counted_like_any_other(spark, like_a_cluster, basket
 def test_one_visit_with_a_whole_catalogue_is_not_expanded(spark):
     five_billion_pairs = range(100_000)
     assert affinity(spark, [five_billion_pairs, [7, 8], [9]]) == {(7, 8): (2, pytest.approx(1.5))}
+
+
+def test_the_lines_are_shuffled_once_and_sorted_once(spark):
+    with recorded_plans() as plans:
+        assert affinity(spark, [[1, 2, 2]] * 10_000) == {(1, 2): (10_000, 1)}
+    (plan,) = plans
+    assert len(re.findall("Exchange hashpartitioning.*customer_id", plan)) == 1
+    assert plan.count("Sort [") == 1
+    assert "ObjectHashAggregate" not in plan
+
+
+def test_tasks_stay_small_with_many_lines_and_one_dominant_visit(spark):
+    ordinary = [("2025-01-01", 1, 1, customer, 1, 1) for customer in range(20_000)]
+    dominant = [("2025-01-01", 1, product, 0, 1, 1) for product in (1, 2)] * 2500
+    sales = frame(spark, SALES, ordinary + dominant)
+    products = frame(spark, PRODUCTS, [(1, None, None, None), (2, None, None, None)])
+    lines = _lines_by_visit(sales, products, lines_per_task=1000)
+    assert max(size for _, size in lines.groupBy(F.spark_partition_id()).count().collect()) <= 1000
+
+
+def test_repeated_and_incomplete_lines_add_nothing(spark, like_a_cluster):
+    good = [("2025-01-01", 1, item, customer, 1, 1) for customer in range(500) for item in (1, 2)]
+    nowhere = [(None, 1, 0), ("2025-01-01", None, 0), ("2025-01-01", 1, None)]
+    odd = [(day, store, item, buyer, 1, 1) for day, store, buyer in nowhere for item in (1, 2)]
+    unsold = [(None, 1), (99, 1), (3, 0), (3, -1), (3, None)]
+    odd += [("2025-01-01", 1, item, n, units, 1) for item, units in unsold for n in (0, 1, 900)]
+    alone = [("2025-01-02", 1, 3, 0, 1, None)]
+    products = frame(spark, PRODUCTS, [(item, None, None, None) for item in (1, 1, 2, 3, None)])
+    sales = frame(spark, SALES, (good + odd + alone) * 2)
+    assert_rows(product_pair_affinity(sales, products), [(1, 2, 500, 500 / (500 * 500 / 501))])
+    assert_rows(product_pair_affinity(frame(spark, SALES, []), products), [])

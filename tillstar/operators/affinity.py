@@ -8,27 +8,36 @@ the cluster and does not list pairs that only one of them contains.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.partitioning import distribute, splittable_join
+from tillstar.operators.partitioning import distribute, parallelism, splittable_join
 from tillstar.sources.scratch import materialize
 
 _VISIT = ["customer_id", "store_id", "sale_date"]
 _PAIR = ["product_a", "product_b"]
+_VISIT_BUCKETS = 4096
 
 
 def product_pair_affinity(
-    sales: DataFrame, products: DataFrame, min_shared: int = 2, basket_size: int = 64
+    sales: DataFrame,
+    products: DataFrame,
+    min_shared: int = 2,
+    basket_size: int = 64,
+    lines_per_task: int = 500_000,
 ) -> DataFrame:
     """Pairs of products that share at least ``min_shared`` visits, with their ``lift``.
 
     A lift of 1 is what chance would give. Visits of more than ``basket_size`` products count as
-    crowded; that changes how the work is done, never the result.
+    crowded, and a task sorts no more than about ``lines_per_task`` lines. Both change how the work
+    is done, never the result.
     """
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2: one common visit is no affinity")
-    packed = materialize(_pack_visits(sales, products, basket_size))
+    lines = _lines_by_visit(sales, products, lines_per_task)
+    packed = materialize(_pack_visits(lines, basket_size))
     baskets = packed.where(F.col("crowded_visit").isNull())
     items = packed.dropna(subset="crowded_visit").select(
         "crowded_visit.*", F.col("basket")[0].alias("product_id")
@@ -49,25 +58,49 @@ def product_pair_affinity(
     )
 
 
-def _pack_visits(sales: DataFrame, products: DataFrame, basket_size: int) -> DataFrame:
+def _lines_by_visit(sales: DataFrame, products: DataFrame, lines_per_task: int) -> DataFrame:
+    """The lines that count, partitioned by visit. A product may still repeat within a visit.
+
+    Dropping all repeats first would hold every line in two hash tables and shuffle it once more.
+    That pays only for visits long enough to overload a task. Counting the lines by hash bucket
+    finds those in bounded memory, and tells how many tasks are needed.
+    """
+    lines = sales.dropna(subset=_VISIT).where(F.col("units_sold") > 0).select(*_VISIT, "product_id")
+    bucket = F.pmod(F.xxhash64(*_VISIT), F.lit(_VISIT_BUCKETS))
+    sizes = dict(lines.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    num_tasks = max(parallelism(sales.sparkSession), math.ceil(total / lines_per_task))
+    # A bucket may exceed the mean by a quarter of a task's share.
+    tolerated = total / _VISIT_BUCKETS + total / num_tasks / 4
+    if overfull := [number for number, size in sizes.items() if size > tolerated]:
+        is_hot = bucket.isin(overfull)
+        lines = lines.where(~is_hot).union(lines.where(is_hot).distinct())
+    return lines.join(products, "product_id", "left_semi").repartition(num_tasks, *_VISIT)
+
+
+def _pack_visits(lines: DataFrame, basket_size: int) -> DataFrame:
     """Each distinct ``basket`` with its number of ``visits``.
 
     A crowded visit is left unpacked, as one row per product that names the ``crowded_visit``.
+    The windows share one sort, whereas grouping by visit would sort the lines twice more.
     """
-    items = (
-        sales.dropna(subset=_VISIT)
-        .where(F.col("units_sold") > 0)
-        .select(*_VISIT, "product_id")
-        # The scanning tasks drop repeats, which leaves a visit one row per product at most.
-        .distinct()
-        .join(products, "product_id", "left_semi")
-        .withColumn("crowded", F.count("*").over(Window.partitionBy(_VISIT)) > basket_size)
+    product, place, crowded = F.col("product_id"), F.col("place"), F.col("crowded")
+    in_order = Window.partitionBy(_VISIT).orderBy(product)
+    visit = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    items = lines.select(
+        "*",
+        F.dense_rank().over(in_order).alias("place"),
+        F.lag(product).over(in_order).alias("previous"),
+    ).where(~product.eqNullSafe(F.col("previous")))
+    listed = items.select(
+        "*",
+        (F.count("*").over(visit) > basket_size).alias("crowded"),
+        F.collect_list(F.when(place <= basket_size, product)).over(visit).alias("products"),
     )
-    crowded = F.col("crowded")
+    basket = F.when(crowded, F.array(product)).otherwise(F.sort_array("products"))
     return (
-        items.groupBy(*_VISIT, crowded, F.when(crowded, F.col("product_id")))
-        .agg(F.sort_array(F.collect_list("product_id")).alias("basket"))
-        .groupBy("basket", F.when(crowded, F.struct(*_VISIT)).alias("crowded_visit"))
+        listed.where(crowded | (place == 1))
+        .groupBy(basket.alias("basket"), F.when(crowded, F.struct(*_VISIT)).alias("crowded_visit"))
         .agg(F.count("*").alias("visits"))
     )
 
