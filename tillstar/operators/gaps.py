stockout_suspects: shuffle the selling days once, and join one calendar

Symptom: Nearly every sold line crossed two shuffles, and every trading day crossed three and was joined twice.
Evidence: the profiler on 0.11 GB: 242 MB of shuffle written and 258 read, 67 MB in the largest task, 350 CPU seconds a GB, 19,398,594 rows read.
Fix: Shuffle the lines once by store and product, dropping repeats beforehand only where they are many, and count missed days in one list of trading days per store.
Effect: at 1 GB of input CPU 837 -> 495 s, shuffle 2.71 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 1.07 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 570 -> 134 MB; at 6 GB of input CPU 3281 -> 2096 s, shuffle 16.76 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 6.38 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 673 -> 624 s, shuffle 2.36 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 1.11 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 570 -> 134 MB.

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import DateRange, date_literal
+from tillstar.operators.partitioning import join_totals, parallelism
 from tillstar.operators.series import STORE_DAY, daily_revenue, trading_days
 
+_STORE_PRODUCT = ["store_id", "product_id"]
+_BUCKETS = 1024
+# Up to this many lines per selling day, one shuffle of the lines is smaller than two of the days.
+_MAX_LINES_PER_DAY = 2
+
 
 def silent_store_gaps(sales: DataFrame, stores: DataFrame, days: DateRange) -> DataFrame:
     """Every unbroken run of days on which a store has no row at all.
@@ -43,40 +51,55 @@ def stockout_suspects(
 
     ``selling_days`` counts the product's days among the ``window_days`` up to ``last_sold``, and
     ``missed_days`` the store's trading days from then until ``next_sold``, if that ever comes.
-    Trading days are numbered per store, so a gap is the difference of two numbers.
+    Trading days are listed per store, so a gap is the difference of two positions in that list.
     """
     dated = sales.dropna(subset=list(STORE_DAY))
-    newest_first = Window.partitionBy("store_id").orderBy(F.desc("sale_date"))
-    days_left = F.row_number().over(newest_first)
-    calendar = dated.select(*STORE_DAY).distinct().withColumn("days_left", days_left)
-
-    def days_left_on(day: str) -> DataFrame:
-        return calendar.withColumnsRenamed({"sale_date": day, "days_left": f"left_on_{day}"})
-
-    timeline = Window.partitionBy("store_id", "product_id").orderBy("day_number")
-    pause = F.datediff("next_sold", "last_sold") - 1
-    missed = F.col("left_on_last_sold") - F.coalesce("left_on_next_sold", F.lit(0)) - 1
-    stops = (
-        dated.where(F.col("product_id").isNotNull() & (F.col("units_sold") > 0))
-        .select("store_id", "product_id", F.col("sale_date").alias("last_sold"))
+    calendars = (
+        dated.select(*STORE_DAY)
         .distinct()
-        .withColumn("day_number", F.unix_date("last_sold"))
+        .groupBy("store_id")
+        .agg(F.sort_array(F.collect_list("sale_date")).alias("traded_on"))
+    )
+    sold = dated.where(F.col("product_id").isNotNull() & (F.col("units_sold") > 0))
+    timeline = Window.partitionBy(_STORE_PRODUCT).orderBy("day")
+    day, next_day = F.col("day"), F.col("next_day")
+    stops = (
+        _by_store_and_product(sold.select(*_STORE_PRODUCT, F.unix_date("sale_date").alias("day")))
+        .withColumn("next_day", F.lead(day).over(timeline))
+        # The last line of a day stands for all of them.
+        .where(~day.eqNullSafe(next_day))
+        .withColumn("selling_days", F.count("*").over(timeline.rangeBetween(1 - window_days, 0)))
+        .where(F.col("selling_days") >= min_selling_days)
+        .where(next_day.isNull() | (next_day - day - 1 >= min_missed_days))
         .select(
-            "store_id",
-            "product_id",
-            "last_sold",
-            F.lead("last_sold").over(timeline).alias("next_sold"),
-            F.count("*")
-            .over(timeline.rangeBetween(1 - window_days, 0))
-            .cast("int")
-            .alias("selling_days"),
+            *_STORE_PRODUCT,
+            F.date_from_unix_date(day).alias("last_sold"),
+            F.date_from_unix_date(next_day).alias("next_sold"),
+            F.col("selling_days").cast("int"),
         )
-        .where(F.col("selling_days") >= min_selling_days)
-        .where(F.col("next_sold").isNull() | (pause >= min_missed_days))
     )
+    stopped = F.array_position("traded_on", F.col("last_sold"))
+    resumed = F.coalesce(F.array_position("traded_on", F.col("next_sold")), F.size("traded_on") + 1)
     return (
-        stops.join(days_left_on("last_sold"), ["store_id", "last_sold"])
-        .join(days_left_on("next_sold"), ["store_id", "next_sold"], "left")
-        .select(*stops.columns, missed.alias("missed_days"))
+        join_totals(stops, calendars, ["store_id"])
+        .select(*stops.columns, (resumed - stopped - 1).cast("int").alias("missed_days"))
         .where(F.col("missed_days") >= min_missed_days)
     )
+
+
+def _by_store_and_product(lines: DataFrame, lines_per_task: int = 500_000) -> DataFrame:
+    """Partition lines by store and product, into as many tasks as they need. Repeats may remain.
+
+    Dropping repeats first takes a shuffle of its own, which pays only where they are many, as with
+    a best seller. Counting the lines by hash bucket finds such products in bounded memory.
+    """
+    bucket = F.pmod(F.xxhash64(*_STORE_PRODUCT), F.lit(_BUCKETS))
+    different = F.approx_count_distinct(F.xxhash64(*lines.columns), rsd=0.1)
+    counts = lines.groupBy(bucket).agg(F.count("*"), different).collect()
+    if repetitive := [number for number, size, days in counts if size > _MAX_LINES_PER_DAY * days]:
+        is_repetitive = bucket.isin(repetitive)
+        thinned = lines.where(is_repetitive).distinct()
+        is_all = len(repetitive) == len(counts)
+        lines = thinned if is_all else thinned.union(lines.where(~is_repetitive))
+    num_tasks = math.ceil(sum(size for _, size, _ in counts) / lines_per_task)
+    return lines.repartition(max(parallelism(lines.sparkSession), num_tasks), *_STORE_PRODUCT)
